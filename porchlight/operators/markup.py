@@ -131,7 +131,7 @@ class Markup:
             token = _read_token(split.values[at : firsts[firsts.searchsorted(at, side="right")]])
             kept[at + 1 : at + 1 + token[0].count("<")] = False
             self._tag_codes[at], self._text_codes[at] = len(self._tags), n_texts + len(texts)
-            self._tags.append(token["tag"])
+            self._tags.append(token["tag"] if token["closed"] else "")
             verbatim = (token["text_only"] or "").lower() in ("script", "style")
             texts.append(token["text"] if verbatim else html.unescape(token["text"]))
         return kept, pa.array(texts, pa.string())

@@ -17,7 +17,7 @@ from porchlight.workspace import materialize, materialize_measured
 BANDS = 32
 HASHES_PER_BAND = 5
 
-_COPIES_PER_CHUNK = 1000
+COPIES_PER_CHUNK = 1000
 
 
 def shingles(text: Column, width: int) -> Column:
@@ -40,7 +40,7 @@ def similar_pairs(texts: DataFrame, threshold: float, width: int = 3, max_bucket
     """
     members = with_computed(texts, "items", shingles(F.col("text"), width)).where(F.col("items").isNotNull())
     members = materialize(members.select("id", "items", F.unhex(F.md5(F.col("items").cast("string"))).alias("set")))
-    chunks = F.ceil(F.count("*") / _COPIES_PER_CHUNK).alias("chunks")
+    chunks = F.ceil(F.count("*") / COPIES_PER_CHUNK).alias("chunks")
     sets = materialize(members.groupBy("set", "items").agg(chunks, (F.count("*") > 1).alias("copied")))
 
     def side(name: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Learns where reports show each field, and proposes a new layout after the site changes.
 
 Every entry votes for the place of the value beside or below each of its captions. The votes of the most recent
-days describe the site as it is now, and those of the days before as the configured layout knew it.
+days describe the site as it is now, and those of the days before as the configured layout knew it. Captions are
+compared by their ``key``, which ignores case and punctuation.
 """
 
 from __future__ import annotations
@@ -9,17 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from porchlight.functions.arrays import constant
+from porchlight.functions.arrays import bind, constant
 from porchlight.functions.dates import utc_date
-from porchlight.functions.text import slug, strip_ws, value_shape
-from porchlight.operators.columns import with_computed
+from porchlight.functions.text import slug, strip_ws, substitute, value_shape
 from porchlight.operators.joins import attach
 from porchlight.operators.ordering import top_rows
 from porchlight.plans.listings.pages import listing_explode
 from porchlight.site import LAYOUT, ReportLayout
-from porchlight.workspace import materialize
+from porchlight.workspace import materialize, materialize_measured
 
-# A caption counts if more than this share of entries agree on its place.
+# A caption counts if more than this share of a period's entries agree on its place.
 MIN_SHARE = 0.5
 # A new caption takes over a lost field if at least this share of their values look alike.
 MIN_OVERLAP = 0.6
@@ -28,45 +28,37 @@ _PLACE = ["recent", "caption", "table_idx", "cell_idx"]
 
 
 def induce_layout(pages: DataFrame, recent_days: int = 3, layout: ReportLayout = LAYOUT) -> DataFrame:
-    """One row per known field and per new caption, with its learnt place and a ``status``.
+    """One row per known field and per other caption, with its learnt place and a ``status``; none without entries.
 
     A field is ``unchanged``, ``moved``, ``renamed`` (its caption is gone, but a new one has values like its
-    own) or ``missing``. A caption that belongs to no field is ``new``, and ``field`` suggests a name for it.
-    ``share`` is the share of recent entries that agree, and ``filled_share`` the share of those with a value.
+    own) or ``missing``. A caption that belongs to no field is ``new`` or was ``unused`` all along, and ``field``
+    suggests a name for it. ``share`` is the share of recent entries that agree on the place, and
+    ``filled_share`` the share of those that have a value there.
     """
-    votes = materialize(_votes(pages, recent_days, layout))
-    places = materialize(_agreed_places(votes))
-    now = places.where("recent").drop("recent")
-    fields = _earlier_captions(_configured(pages.sparkSession, layout), places.where("NOT recent"))
-    matched = materialize(fields.join(now, "key", "full"))
-
-    renames = _renames(matched, attach(votes, places.select(*_PLACE, "key", "n_entries"), _PLACE))
-    followed = fields.join(renames, "field", "left").withColumn("key", F.coalesce("new_key", "key"))
+    votes, n_entries = materialize_measured(
+        _votes(pages, recent_days, layout),
+        recent=F.sum(F.when(F.col("caption").isNull() & F.col("recent"), F.col("n"))),
+        earlier=F.sum(F.when(F.col("caption").isNull() & ~F.col("recent"), F.col("n"))),
+    )
+    places = materialize(_agreed_places(votes, n_entries["recent"], n_entries["earlier"]))
+    fields = materialize(_earlier_captions(_configured(pages.sparkSession, layout), places.where("NOT recent")))
+    followed = fields.join(_renames(places, votes), "key", "left").withColumn("key", F.coalesce("new_key", "key"))
+
     has_moved = (F.col("table_idx") != F.col("configured_table")) | (F.col("cell_idx") != F.col("configured_cell"))
     status = (
-        F.when(F.col("field").isNull(), "new")
+        F.when(F.col("field").isNull(), F.when(F.col("lasting"), "unused").otherwise("new"))
         .when(F.col("caption").isNull(), "missing")
         .when(F.col("new_key").isNotNull(), "renamed")
         .when(has_moved, "moved")
         .otherwise("unchanged")
     )
-    return (
-        followed.join(now, "key", "full")
-        .where(F.col("field").isNotNull() | F.col("caption").endswith(":") | F.col("varies"))
-        .select(
-            F.coalesce("field", "key").alias("field"),
-            status.alias("status"),
-            "caption",
-            "table_idx",
-            "cell_idx",
-            "configured_table",
-            "configured_cell",
-            "n_entries",
-            "share",
-            "filled_share",
-            "usual_shape",
-        )
+    proposal = followed.join(places.where("recent"), "key", "full").select(
+        F.coalesce("field", "key").alias("field"),
+        status.alias("status"),
+        *["caption", "table_idx", "cell_idx", "configured_table", "configured_cell"],
+        *["n_entries", "share", "filled_share", "usual_shape"],
     )
+    return proposal if n_entries["recent"] or n_entries["earlier"] else proposal.limit(0)
 
 
 def proposed_layout(proposal: DataFrame, layout: ReportLayout = LAYOUT) -> ReportLayout:
@@ -77,58 +69,61 @@ def proposed_layout(proposal: DataFrame, layout: ReportLayout = LAYOUT) -> Repor
 
 
 def _votes(pages: DataFrame, recent_days: int, layout: ReportLayout) -> DataFrame:
-    """Counts by period, caption, place and value shape. The rows without a caption count the entries."""
+    """Counts by period, caption, place and value shape. Each entry also casts one vote without a caption."""
     grid = F.transform("entry.tables.cell_texts", lambda cells: F.transform(cells, strip_ws))
-    entries = with_computed(listing_explode(pages, ["cell_texts"], layout), "grid", grid)
-    first_moving = layout.header_rows[0].table
-
-    def captioned(cells: Column, table: Column) -> Column:
-        above = F.get("grid", table - 1)
-        by_pair = F.get(cells, 0).endswith(":")
-        by_header = (F.array_size(above) > 1) & (F.array_size(cells) > 1) & ~F.get(above, 0).endswith(":")
-        place = F.when(table >= first_moving + F.col("offset"), table - F.col("offset")).otherwise(table)
-        return F.transform(
-            cells,
-            lambda value, cell: F.struct(
-                F.when(by_pair, F.when(cell % 2 == 1, F.get(cells, cell - 1)))
-                .when(by_header, F.get(above, cell))
-                .alias("caption"),
-                place.alias("table_idx"),
-                cell.alias("cell_idx"),
-                value.alias("value"),
-            ),
-        )
-
-    cast = F.filter(F.flatten(F.transform("grid", captioned)), lambda vote: vote["caption"] != "")
+    votes = bind(grid, lambda texts: _captioned_values(texts, F.col("offset"), layout))
     age = F.datediff(pages.select(utc_date(F.max("fetched_at"))).scalar(), utc_date("fetched_at"))
     return (
-        entries.withColumn("recent", age < recent_days)
-        .select("recent", F.inline(F.array_append(cast, None)))
-        .groupBy(*_PLACE, "value")
-        .agg(F.count("*").alias("n"))
+        listing_explode(pages, ["cell_texts"], layout)
+        .withColumn("recent", age < recent_days)
+        .select("recent", F.inline(F.array_append(votes, None)))
         .groupBy(*_PLACE, value_shape(F.col("value")).alias("shape"))
-        .agg(F.sum("n").alias("n"), F.count("*").alias("n_values"))
+        .agg(F.count("*").alias("n"))
     )
 
 
-def _agreed_places(votes: DataFrame) -> DataFrame:
-    """The place of each caption on which most entries of a period agree; so at most twice an entry's cells."""
-    n, filled = F.col("n"), F.col("shape") != ""
-    places = votes.groupBy(_PLACE).agg(
-        F.sum(n).alias("n_entries"),
-        (F.sum(F.when(filled, n).otherwise(0)) / F.sum(n)).alias("filled_share"),
-        F.min(F.when(filled, F.struct(-n, "shape")))["shape"].alias("usual_shape"),
-        (F.max(n / F.col("n_values")) < 0.9 * F.sum(n)).alias("varies"),
-    )
+def _captioned_values(grid: Column, offset: Column, layout: ReportLayout) -> Column:
+    """An entry's values with their captions and places.
 
-    def period_size(recent: bool) -> Column:
-        return votes.where(F.col("caption").isNull() & (F.col("recent") == recent)).select(F.sum(n)).scalar()
+    In a table that starts with a text ending in a colon, captions and values alternate. Other tables of several
+    cells pair up: a row of headers, then a row of values.
+    """
+
+    def alternates(cells: Column) -> Column:
+        return F.get(cells, 0).endswith(":")
+
+    def read_table(cells: Column, table: Column, roles: Column) -> Column:
+        place = F.when(table >= layout.header_rows[0].table + offset, table - offset).otherwise(table)
+
+        def read_cell(value: Column, cell: Column) -> Column:
+            beside, above = F.when(cell % 2 == 1, F.get(cells, cell - 1)), F.get(F.get(grid, table - 1), cell)
+            caption = F.when(alternates(cells), beside).when(F.substring(roles, table + 1, 1) == "v", above)
+            return F.struct(caption.alias("caption"), place.alias("table_idx"), cell.alias("cell_idx"), value.alias("value"))
+
+        return F.filter(F.transform(cells, read_cell), lambda vote: vote["caption"] != "")
 
-    share = F.col("n_entries") / F.when(F.col("recent"), period_size(True)).otherwise(period_size(False))
-    agreed = places.withColumns({"share": share, "key": slug(F.col("caption"))})
-    agreed = agreed.where((F.col("share") > MIN_SHARE) & (F.col("key") != ""))
+    rows = F.transform(grid, lambda cells: F.when((F.array_size(cells) > 1) & ~alternates(cells), "r").otherwise("-"))
+    paired = substitute(F.array_join(rows, ""), "rr", "hv")
+    return bind(paired, lambda roles: F.flatten(F.transform(grid, lambda cells, table: read_table(cells, table, roles))))
+
+
+def _agreed_places(votes: DataFrame, n_recent: int | None, n_earlier: int | None) -> DataFrame:
+    """The place of each caption on which most entries of a period agree; ``lasting`` if both periods have it."""
+    n, filled = F.col("n"), F.col("shape") != ""
+    agreed = (
+        votes.groupBy(_PLACE)
+        .agg(
+            F.sum(n).alias("n_entries"),
+            (F.sum(n) / F.when(F.col("recent"), n_recent).otherwise(n_earlier)).alias("share"),
+            (F.sum(F.when(filled, n).otherwise(0)) / F.sum(n)).alias("filled_share"),
+            F.min(F.when(filled, F.struct(-n, "shape")))["shape"].alias("usual_shape"),
+        )
+        .withColumn("key", slug(F.col("caption")))
+        .where((F.col("share") > MIN_SHARE) & (F.col("key") != ""))
+    )
     # An enclosing table repeats the captions of the tables inside it; the innermost comes last.
-    return top_rows(agreed, ["recent", "key"], [F.desc("n_entries"), F.desc("table_idx"), "cell_idx"], 1).drop("place")
+    best = top_rows(agreed, ["recent", "key"], [F.desc("n_entries"), F.desc("table_idx"), "cell_idx"], 1)
+    return best.drop("place").withColumn("lasting", F.count("*").over(Window.partitionBy("key")) == 2)
 
 
 def _configured(spark: SparkSession, layout: ReportLayout) -> DataFrame:
@@ -149,34 +144,30 @@ def _configured(spark: SparkSession, layout: ReportLayout) -> DataFrame:
 def _earlier_captions(fields: DataFrame, earlier: DataFrame) -> DataFrame:
     """Give each field the ``key`` of its caption: its label, else its name, else what stood at its place."""
     named = earlier.select(F.col("key").alias("field"), F.col("key").alias("named"))
-    placed = earlier.select(
-        F.col("table_idx").alias("configured_table"),
-        F.col("cell_idx").alias("configured_cell"),
-        F.col("key").alias("placed"),
-    ).join(fields.select(F.col("field").alias("placed")), "placed", "anti")
+    placed = earlier.select("table_idx", "cell_idx", "key").toDF("configured_table", "configured_cell", "placed")
+    unclaimed = placed.join(fields.select(F.col("field").alias("placed")), "placed", "anti")
     return (
         fields.join(named, "field", "left")
-        .join(placed, ["configured_table", "configured_cell"], "left")
+        .join(unclaimed, ["configured_table", "configured_cell"], "left")
         .withColumn("key", F.coalesce(slug(F.col("label")), "named", "placed", "field"))
         .select("field", "key", "configured_table", "configured_cell")
     )
 
 
-def _renames(matched: DataFrame, agreed_votes: DataFrame) -> DataFrame:
-    """Pair lost fields with unclaimed captions whose value shapes are distributed alike, nearest place first."""
-    profiles = agreed_votes.select("recent", "key", "shape", (F.col("n") / F.col("n_entries")).alias("weight"))
-    lost = matched.where(F.col("caption").isNull()).select("field", "key", "configured_table", "configured_cell")
-    unclaimed = matched.where(F.col("field").isNull()).select("key", "table_idx", "cell_idx")
-    before = lost.join(profiles.where("NOT recent"), "key").withColumnRenamed("weight", "old_weight").drop("key")
-    after = unclaimed.join(profiles.where("recent"), "key").withColumnRenamed("key", "new_key")
-    distance = F.struct(
-        F.abs(F.col("table_idx") - F.col("configured_table")), F.abs(F.col("cell_idx") - F.col("configured_cell"))
+def _renames(places: DataFrame, votes: DataFrame) -> DataFrame:
+    """Pair each lost ``key`` with a ``new_key`` whose value shapes are distributed alike, nearest place first."""
+    profiles = attach(votes, places.where("NOT lasting"), _PLACE).select(
+        "recent", "shape", F.struct("key", "table_idx", "cell_idx"), F.col("n") / F.col("n_entries")
     )
+    lost = profiles.where("NOT recent").drop("recent").toDF("shape", "old", "old_weight")
+    appeared = profiles.where("recent").drop("recent").toDF("shape", "new", "new_weight")
     alike = (
-        before.join(after, "shape")
-        .groupBy("field", "new_key", distance.alias("distance"))
-        .agg(F.sum(F.least("old_weight", "weight")).alias("overlap"))
+        lost.join(appeared, "shape")
+        .groupBy("old", "new")
+        .agg(F.sum(F.least("old_weight", "new_weight")).alias("overlap"))
         .where(F.col("overlap") >= MIN_OVERLAP)
     )
-    preference = ["distance", F.desc("overlap"), "field", "new_key"]
-    return top_rows(top_rows(alike, ["field"], preference, 1), ["new_key"], preference, 1).select("field", "new_key")
+    distances = (F.abs(F.col("new")[index] - F.col("old")[index]) for index in ("table_idx", "cell_idx"))
+    preference = [*distances, F.desc("overlap"), "old", "new"]
+    chosen = top_rows(top_rows(alike, ["old"], preference, 1), ["new"], preference, 1)
+    return chosen.select("old.key", F.col("new.key").alias("new_key"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from porchlight.functions import fields
 from porchlight.functions.arrays import bind, constant, count_where
 from porchlight.functions.text import empty_sentinel, int_parse, money_clean, strip_ws, substitute, title_case
-from porchlight.site import BLANK, FIELD_NAMES, URL_SEPARATOR, HeaderRow, LabelledField, ReportLayout
+from porchlight.site import BLANK, FIELD_NAMES, URL_SEPARATOR, CellField, HeaderRow, LabelledField, ReportLayout
 
 
 def has_tour(entry: Column, layout: ReportLayout) -> Column:
@@ -66,10 +66,6 @@ def header_values(entry: Column, offset: Column, layout: ReportLayout) -> Column
 
 def cell_values(entry: Column, offset: Column, layout: ReportLayout) -> Column:
     """The fields that are found by table and cell number."""
-    spec = constant(
-        [asdict(field) for field in layout.cell_fields],
-        "array<struct<table: int, cell: int, trimmed: boolean, keeps_nbsp: boolean, optional: boolean>>",
-    )
 
     def read(field: Column) -> Column:
         text = money_clean(fields.cell_at(entry["tables"], offset + field["table"], field["cell"]))
@@ -77,7 +73,7 @@ def cell_values(entry: Column, offset: Column, layout: ReportLayout) -> Column:
         value = F.when(field["trimmed"], strip_ws(marked)).otherwise(marked)
         return F.coalesce(value, F.when(field["optional"], BLANK))
 
-    return F.transform(spec, read)
+    return F.transform(cell_spec(layout.cell_fields), read)
 
 
 def box_lines(entry: Column) -> Column:
@@ -124,7 +120,12 @@ def unreadable_names(values: Column) -> Column:
     return F.filter(constant(list(FIELD_NAMES), "array<string>"), lambda _, index: values[index].isNull())
 
 
+def cell_spec(spec: Sequence[CellField]) -> Column:
+    """Cell fields as a literal array of structs."""
+    members = "name: string, table: int, cell: int, trimmed: boolean, keeps_nbsp: boolean, optional: boolean"
+    return constant([asdict(field) for field in spec], f"array<struct<{members}>>")
+
+
 def _labelled(spec: Sequence[LabelledField]) -> Column:
-    return constant(
-        [asdict(field) for field in spec], "array<struct<name: string, label: string, money: boolean, integer: boolean>>"
-    )
+    members = "name: string, label: string, money: boolean, integer: boolean"
+    return constant([asdict(field) for field in spec], f"array<struct<{members}>>")

@@ -20,6 +20,8 @@ DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    """The active session as it is, or else a new one. Without ``master``, ``spark-submit`` decides where it runs."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("porchlight").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -9,6 +9,7 @@ from urllib.parse import urljoin
 
 from porchlight import site
 from tests.support.compare import table_rows
+from tests.support.plain_history import grouped
 from tests.support.plain_html import Element, parse, title_of
 
 
@@ -134,6 +135,19 @@ def load_rows(data_dir: str) -> list[dict]:
     return [row for page in pages(data_dir) for row in page.load_rows()]
 
 
+def daily_totals(data_dir: str) -> list[dict]:
+    return [
+        {
+            "ingest_date": day,
+            "n_pages": len(fetched),
+            "n_rejected": sum(not page.loadable for page in fetched),
+            "n_rows": sum(len(page.load_rows()) for page in fetched),
+            "price_sum": sum(row["last_price"] for page in fetched for row in page.load_rows()),
+        }
+        for day, fetched in grouped(pages(data_dir), lambda page: page.date).items()
+    ]
+
+
 def packed(row: dict) -> dict:
     return {**row, "cell_fields": [row[name] for name in site.CELL_NAMES]}
 
