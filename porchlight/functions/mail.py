@@ -72,7 +72,8 @@ def mail_instant(date_text: Column) -> Column:
             F.lpad(second, 2, "0").cast("int"),
             F.lit("UTC"),
         )
-        return F.when(text.rlike(_DATE_TIME), F.timestamp_seconds(F.unix_seconds(on_the_clock) - bind(zone, _seconds_east)))
+        in_utc = F.timestamp_seconds(F.unix_seconds(on_the_clock) - bind(zone, _seconds_east))
+        return F.when(text.rlike(_DATE_TIME), in_utc)
 
     return bind(F.lower(F.regexp_replace(date_text, _COMMENT, " ")), instant)
 

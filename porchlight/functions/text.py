@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from porchlight.functions.arrays import bind
 from porchlight.site import BLANK
 
 NBSP = "\xa0"
@@ -84,8 +85,8 @@ def empty_sentinel(text: Column) -> Column:
 
 def present_text(text: Column) -> Column:
     """The trimmed text, or null if it only stands for a missing value."""
-    trimmed = strip_ws(text)
-    return F.when(~trimmed.isin(*MISSING_TEXTS), trimmed)
+    # Half of all stored values are the blank marker, and comparing is far cheaper than trimming.
+    return F.when(text != BLANK, bind(strip_ws(text), lambda trimmed: F.when(~trimmed.isin(*MISSING_TEXTS), trimmed)))
 
 
 def value_shape(text: Column) -> Column:

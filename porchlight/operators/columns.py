@@ -1,19 +1,12 @@
-"""Operators that add, convert or reshape columns without moving rows."""
+"""Operators that add or reshape columns without moving rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-# Documents are converted about this many bytes at a time, which keeps a task's working arrays in the CPU cache.
-_SLICE_BYTES = 1 << 20
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -25,29 +18,6 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def convert_column(
-    rows: DataFrame, source: str, convert: Callable[[pa.Array], Sequence[pa.Array]], added: str
-) -> DataFrame:
-    """Replace the text or binary column ``source`` with the columns that ``convert`` makes of it in Arrow tasks.
-
-    ``added`` declares those columns in DDL. Spark neither prunes nor filters through this step, so select and
-    filter first.
-    """
-    kept = [field for field in rows.schema if field.name != source]
-    schema = StructType([*kept, *StructType.fromDDL(added)])
-    names = schema.fieldNames()
-
-    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = np.cumsum(pc.binary_length(batch[source]).fill_null(0).to_numpy())
-            _, starts, sizes = np.unique(ends // _SLICE_BYTES, return_index=True, return_counts=True)
-            for start, size in zip(starts, sizes):
-                part = batch.slice(start, size)
-                yield pa.record_batch([*part.drop_columns(source).columns, *convert(part[source])], names)
-
-    return rows.mapInArrow(convert_batches, schema)
-
-
 def as_array(names: Sequence[str]) -> Column:
     """The named columns as one array of text, so that a rule is stated once and applied to all of them."""
     return F.expr(f"array({', '.join(f'CAST({name} AS STRING)' for name in names)})")

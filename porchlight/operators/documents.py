@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from porchlight.operators.columns import convert_column
+from porchlight.operators.arrow import convert_column
 from porchlight.operators.markup import Elements, Markup
 from porchlight.site import LAYOUT, ReportLayout
 

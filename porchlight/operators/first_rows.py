@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.operators.columns import as_struct
+from porchlight.operators.columns import as_struct, with_computed
 from porchlight.operators.joins import attach
 from porchlight.workspace import materialize, materialize_measured
 
 
 def descending(rank: Column) -> Column:
-    """An integer that sorts the other way round. Unlike negation, the complement cannot overflow."""
+    """An integer that sorts in reverse. Unlike negation, the complement cannot overflow."""
     return F.bitwise_not(rank)
 
 
@@ -25,8 +25,9 @@ def first_whole_rows(rows: DataFrame, keys: Sequence[str], ranks: Sequence[Colum
     """
     others = [name for name in rows.columns if name not in (*keys, *totals)]
     return (
-        rows.groupBy(*keys)
-        .agg(F.min(_ranked(ranks, others)).alias("_first"), *_named(totals))
+        with_computed(rows, "_ranked", _ranked(ranks, others))
+        .groupBy(*keys)
+        .agg(F.min("_ranked").alias("_first"), *_named(totals))
         .selectExpr(*keys, "_first.row.*", *totals)
         .selectExpr(*(name for name in rows.columns if name not in totals), *totals)
     )

@@ -27,7 +27,7 @@ _TOKEN = re.compile(
 )
 _NAME = re.compile(r"[^\s/>]*")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
-_REFERENCE = re.compile(r"&(#[xX]?[0-9a-fA-F]+;?|[a-zA-Z0-9]+[;=]?)")
+_ENTITY = re.compile(r"&(#[xX]?[0-9a-fA-F]+;?|[a-zA-Z0-9]+[;=]?)")
 
 
 class Elements(NamedTuple):
@@ -180,11 +180,11 @@ def _read_token(pieces: pa.Array) -> re.Match:
 def _attribute(tag: str, name: str) -> str | None:
     for key, *spellings in _ATTRIBUTE.findall(tag)[1:]:
         if key.lower() == name:
-            return _REFERENCE.sub(_decode_in_attribute, "".join(spellings))
+            return _ENTITY.sub(_decode_in_attribute, "".join(spellings))
     return None
 
 
-def _decode_in_attribute(reference: re.Match) -> str:
-    """In attributes only whole names are references, so that ``&copy=1`` survives in a URL."""
-    written, name = reference[0], reference[1]
+def _decode_in_attribute(entity: re.Match) -> str:
+    """In attributes only whole names are entities, so that ``&copy=1`` survives in a URL."""
+    written, name = entity[0], entity[1]
     return html.unescape(written) if name.startswith("#") else html.entities.html5.get(name, written)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.arrays import bind
 from porchlight.functions.text import words
+from porchlight.operators.arrow import convert_column
 from porchlight.operators.columns import with_computed
 from porchlight.operators.joins import attach
 from porchlight.workspace import materialize, materialize_measured
@@ -56,8 +57,7 @@ def similar_pairs(texts: DataFrame, threshold: float, width: int = 3, max_bucket
 
 
 def _candidates(sets: DataFrame, threshold: float, max_bucket: int) -> DataFrame:
-    band_keys = F.arrow_udf(_band_keys, "array<bigint>")
-    keyed = materialize(sets.select("set", band_keys("items").alias("buckets")))
+    keyed = materialize(convert_column(sets.select("set", "items"), "items", _band_keys, "buckets array<bigint>"))
     keyed = keyed.select("set", F.explode("buckets").alias("bucket"))
     sizes = keyed.groupBy("bucket").count().where("count > 1").select("bucket", F.col("count") > max_bucket)
     shared, measures = materialize_measured(
@@ -72,7 +72,7 @@ def _candidates(sets: DataFrame, threshold: float, max_bucket: int) -> DataFrame
     return pairs.distinct()
 
 
-def _band_keys(sets: pa.Array) -> pa.Array:
+def _band_keys(sets: pa.Array) -> list[pa.Array]:
     """One hash per band of each set's MinHash signature."""
     items = sets.flatten().to_numpy().view(np.uint64)
     sizes = sets.value_lengths().to_numpy()
@@ -81,7 +81,7 @@ def _band_keys(sets: pa.Array) -> pa.Array:
     keys = np.zeros((len(sets), BANDS), np.uint64)
     for (band, _), multiplier in np.ndenumerate(multipliers):
         keys[:, band] += np.minimum.reduceat(items * multiplier, starts)
-    return pa.ListArray.from_arrays(np.arange(len(sets) + 1) * BANDS, keys.ravel().view(np.int64))
+    return [pa.ListArray.from_arrays(np.arange(len(sets) + 1) * BANDS, keys.ravel().view(np.int64))]
 
 
 def _prefix_candidates(sets: DataFrame, threshold: float) -> DataFrame:

@@ -10,7 +10,7 @@ from porchlight.functions.dates import month_start
 from porchlight.functions.text import MISSING_TEXTS, strip_ws
 from porchlight.operators.columns import as_array, as_struct, with_computed
 from porchlight.sinks.folders import write_new
-from porchlight.site import BLANK, INTEGER_NAMES, TEXT_NAMES
+from porchlight.site import BLANK, TEXT_NAMES
 from porchlight.sources.tables import HISTORY_COLUMNS, LISTING_HISTORY
 
 # Neither asking price may exceed the other by more than this factor.
@@ -22,15 +22,15 @@ RERUN_SHARE = 0.25
 def rules() -> dict[str, Column]:
     """Each rule's name, and the test that a row breaks it."""
     low, high = F.least("last_price", "original_lp"), F.greatest("last_price", "original_lp")
-    texts = as_array(TEXT_NAMES)
-    typed_null = F.exists(as_array(["ingest_date", *INTEGER_NAMES]), F.isnull)
+    texts = as_array(HISTORY_COLUMNS)
     return {
         "blank_number": F.col("ml_num") == "",
         "bad_price": (low < 1) | (high > F.try_multiply(low, F.lit(MAX_PRICE_FACTOR))),
         "bad_days": F.col("days_on_mkt") < 0,
         "bad_zip": ~F.col("zipcode").rlike(r"\A[0-9]{5}(-[0-9]{4})?\z"),
-        "glued": F.exists(texts, lambda text: text.contains(BLANK) & (text != BLANK)),
-        "null": typed_null | F.exists(texts, lambda text: text.isNull() | (text == "nan")),
+        "glued": F.concat_ws(" ", F.array_remove(texts, BLANK)).contains(BLANK),
+        # Without a match, array_contains is null exactly if the array holds a null.
+        "null": F.coalesce(F.array_contains(texts, "nan"), F.lit(True)),
     }
 
 

@@ -4,26 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from porchlight.plans.history import changes, cleanup, photos, quality, shift_repair
+from porchlight.plans.history import anomalies, changes, cleanup, photos, quality, shift_repair
 from porchlight.plans.ingest.load import load_rows
 from porchlight.plans.listings.extract import pack_cell_fields
 from porchlight.plans.listings.pages import check_pages
 from porchlight.sinks.dated import ingest_create
 from porchlight.sinks.folders import write_new
-from porchlight.sources.tables import LISTING_HISTORY, REPORT_PAGES
+from porchlight.sources.tables import LISTING_HISTORY, REPORT_PAGES, WHOLE_HISTORY
 from porchlight.workspace import new_folder
 
 
 def history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table rewritten with one row per listing and day."""
     folder = new_folder(spark, "dedup")
-    kept = cleanup.write_deduplicated(LISTING_HISTORY.load(spark, data_dir), f"{folder}/kept", f"{folder}/unnumbered")
+    kept = cleanup.write_deduplicated(WHOLE_HISTORY.load(spark, data_dir), f"{folder}/kept", f"{folder}/unnumbered")
     return pack_cell_fields(kept)
 
 
 def history_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers and flags of the table rewritten with real types."""
-    typed = ingest_create(cleanup.with_types(LISTING_HISTORY.load(spark, data_dir)), new_folder(spark, "typed"))
+    typed = ingest_create(cleanup.with_types(WHOLE_HISTORY.load(spark, data_dir)), new_folder(spark, "typed"))
     rooms = ["bedrooms", "full_baths", "half_baths"]
     measures = ["year_built", "sqft", *cleanup.AMOUNT_TEXTS]
     return typed.select("ingest_date", "ml_num", "last_price", "style", *rooms, *measures, "for_lease", "n_photos")
@@ -36,7 +36,7 @@ def history_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly profile of every text field."""
-    return quality.field_profile(LISTING_HISTORY.load(spark, data_dir))
+    return quality.field_profile(WHOLE_HISTORY.load(spark, data_dir))
 
 
 def history_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,16 @@ def history_column_shift_repair(spark: SparkSession, data_dir: str) -> DataFrame
     return repaired.select("ingest_date", "ml_num", *shift_repair.SHIFTED_COLUMNS, "shift_evidence", "stored_values")
 
 
+def price_typo_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mistyped and placeholder prices, each with a suggested correction."""
+    return anomalies.price_typos(LISTING_HISTORY.load(spark, data_dir))
+
+
+def market_age_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings whose days on the market were set back, with their true age."""
+    return anomalies.age_resets(LISTING_HISTORY.load(spark, data_dir))
+
+
 def listing_price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of each listing's prices with their validity periods."""
     return write_new(changes.price_versions(LISTING_HISTORY.load(spark, data_dir)), new_folder(spark, "prices"))

@@ -1,6 +1,8 @@
 -- Nulls, blanks, different values and the commonest value of each text column by month.
 WITH texts AS (
-    SELECT date_trunc('month', ingest_date)::DATE AS month_start, * EXCLUDE (ingest_date, last_price, original_lp, days_on_mkt)
+    SELECT
+        date_trunc('month', ingest_date)::DATE AS month_start,
+        * EXCLUDE (ingest_date, last_price, original_lp, days_on_mkt)
     FROM listing_history
 ),
 counts AS (

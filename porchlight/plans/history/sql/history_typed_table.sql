@@ -13,7 +13,9 @@ WITH trimmed AS (
 SELECT
     ingest_date, ml_num, last_price,
     if(style IN ('', 'empty', 'nan'), NULL, style) AS style,
-    try_cast(regexp_extract(COLUMNS(['bedrooms', 'full_baths', 'half_baths', 'year_built']), '^[+-]?\d{1,18}$') AS BIGINT),
+    try_cast(
+        regexp_extract(COLUMNS(['bedrooms', 'full_baths', 'half_baths', 'year_built']), '^[+-]?\d{1,18}$') AS BIGINT
+    ),
     try_cast(regexp_extract(sqft, '^[+-]?\d{1,18}$') AS BIGINT) AS sqft,
     try_cast(
         regexp_extract(COLUMNS(['taxes', 'monthly_maintenance', 'municipal_assessment']), '^\d{1,12}(\.\d{1,2})?$')

@@ -8,7 +8,10 @@ SELECT
     max(ingest_date) AS last_seen,
     count(*) AS days_seen
 FROM (
-    SELECT *, (count_if(price IS DISTINCT FROM old_price) OVER (PARTITION BY ml_num ORDER BY ingest_date))::INTEGER AS version_no
+    SELECT
+        *,
+        (count_if(price IS DISTINCT FROM old_price) OVER (PARTITION BY ml_num ORDER BY ingest_date))::INTEGER
+            AS version_no
     FROM price_steps
 )
 GROUP BY ml_num, version_no, price

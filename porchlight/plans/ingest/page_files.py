@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.plans.listings.pages import split_pages
-from porchlight.sinks.dated import ingest_overwrite
+from porchlight.sinks.dated import ingest_append
 from porchlight.sinks.folders import read_back
 from porchlight.site import LAYOUT, ReportLayout
 from porchlight.sources.files import page_scan
 
 
 def ingest_page_files(spark: SparkSession, folder: str, target: str, layout: ReportLayout = LAYOUT) -> DataFrame:
-    """Store each file with its title check and entry count, replacing the dates found, and return the table."""
+    """Append each file with its title check and entry count to a page table, and return the table."""
     files = page_scan(spark, folder).withColumn("source", F.col("html"))
     pages = split_pages(files, layout=layout).select(
         "page_id", "fetch_date", "n_bytes", "title", "is_report", "n_entries", F.col("source").alias("html")
     )
-    ingest_overwrite(pages, target, "fetch_date")
+    ingest_append(pages, target, "fetch_date")
     return read_back(spark, target, pages.schema)

@@ -69,7 +69,7 @@ def load_runs(
 
 
 def _run_outcomes(runs: DataFrame, reports: DataFrame) -> DataFrame:
-    verdicts = reports.select("page_id", "is_report", "n_entries", (F.col("outcome") == LOADABLE).alias("loadable"))
+    verdicts = reports.select("run_id", "is_report", "n_entries", (F.col("outcome") == LOADABLE).alias("loadable"))
     outcome = (
         F.when(F.col("found_by") == "wrong_title", "portal_title")
         .when(F.col("found_by") == "none", "no_link")
@@ -79,6 +79,6 @@ def _run_outcomes(runs: DataFrame, reports: DataFrame) -> DataFrame:
         .otherwise("loaded")
     )
     n_rows = F.when(F.col("loadable"), F.col("n_entries")).otherwise(0).cast("bigint")
-    return runs.join(verdicts, "page_id", "left").select(
+    return runs.join(verdicts, "run_id", "left").select(
         "run_id", outcome.alias("outcome"), "page_id", n_rows.alias("n_rows")
     )

@@ -32,9 +32,8 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a replay makes of each entry of the rejected reports."""
     folder = new_folder(spark, "replay")
     entries = replay.replay_rejected(REPORT_PAGES.load(spark, data_dir), f"{folder}/listings", f"{folder}/quarantine")
-    return entries.select(
-        "page_id", "listing_idx", "used_offset", "n_unreadable", "recovered", "ml_num", "last_price", "bedrooms", "heating"
-    )
+    verdict = ["used_offset", "n_unreadable", "recovered"]
+    return entries.select("page_id", "listing_idx", *verdict, "ml_num", "last_price", "bedrooms", "heating")
 
 
 def portal_report_link(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,8 @@ def portal_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def mail_to_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loaded listing with the message that led to it."""
     folder = new_folder(spark, "traced")
-    runs = end_to_end.credit_runs(*(table.load(spark, data_dir) for table in (MAILBOX_PAGES, RAW_MESSAGES, PORTAL_PAGES)))
+    sources = (table.load(spark, data_dir) for table in (MAILBOX_PAGES, RAW_MESSAGES, PORTAL_PAGES))
+    runs = end_to_end.credit_runs(*sources)
     end_to_end.load_credited(runs, REPORT_PAGES.load(spark, data_dir), f"{folder}/listings", f"{folder}/unexplained")
     return read_back(spark, f"{folder}/listings", end_to_end.TRACED_SCHEMA).select(
         "page_id", "listing_idx", "run_id", "mailbox", "id", "ingest_date", "ml_num", "town", "last_price"

@@ -1,4 +1,4 @@
-"""Reports that show when the site no longer matches the layout that loads assume."""
+"""Reports on saved pages: what a load would reject or repeat, and where the site departs from the layout."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ from porchlight.functions.arrays import constant
 from porchlight.functions.dates import utc_date
 from porchlight.operators.columns import with_computed
 from porchlight.operators.documents import FIELD_PARTS
+from porchlight.operators.joins import attach
 from porchlight.plans.listings import record
 from porchlight.plans.listings.pages import check_pages, listing_explode
 from porchlight.site import LAYOUT, HeaderRow, ReportLayout
+from porchlight.workspace import materialize
 
 
 def load_outcomes(pages: DataFrame, layout: ReportLayout = LAYOUT) -> DataFrame:
@@ -19,6 +21,24 @@ def load_outcomes(pages: DataFrame, layout: ReportLayout = LAYOUT) -> DataFrame:
     return check_pages(pages, layout).select("page_id", "title", "n_entries", "n_bad", "over_cap", "outcome")
 
 
+def repeated_pages(pages: DataFrame) -> DataFrame:
+    """Pages whose HTML an earlier page of the same day already has, so that loading them would double rows.
+
+    Only digests are shuffled, and no page is parsed.
+    """
+    content = ["fetch_date", "digest"]
+    fetches = materialize(
+        pages.dropna(subset="html").select(
+            "page_id", "fetched_at", utc_date("fetched_at").alias("fetch_date"), F.sha2("html", 256).alias("digest")
+        )
+    )
+    originals = fetches.groupBy(content).agg(
+        F.min(F.struct("fetched_at", "page_id"))["page_id"].alias("first_page_id"), F.count("*").alias("n_copies")
+    )
+    copies = attach(fetches, originals.where("n_copies > 1"), content).where("page_id <> first_page_id")
+    return copies.select("page_id", "fetch_date", "first_page_id", "n_copies")
+
+
 def wrong_offsets(pages: DataFrame, layout: ReportLayout = LAYOUT) -> DataFrame:
     """Entries whose tables are not where their tour words suggest, with the number of fields that this costs."""
     entry = F.col("entry")

@@ -118,7 +118,8 @@ def header_records(pages: DataFrame, layout: ReportLayout = LAYOUT) -> DataFrame
     An entry with a label in both header rows gives only those labels, without values and marked ``clash``.
     """
     no_labels = F.create_map().cast("map<string,string>")
-    maps = [F.coalesce(record.header_map(F.col("entry"), F.col("offset"), row), no_labels) for row in layout.header_rows]
+    entry, offset = F.col("entry"), F.col("offset")
+    maps = [F.coalesce(record.header_map(entry, offset, row), no_labels) for row in layout.header_rows]
     first, second = F.col("maps")[0], F.col("maps")[1]
     clashes = F.map_from_entries(
         F.transform(shared_labels(first, second), lambda label: F.struct(label, F.lit(None).cast("string")))

@@ -98,13 +98,16 @@ def _captioned_values(grid: Column, offset: Column, layout: ReportLayout) -> Col
         def read_cell(value: Column, cell: Column) -> Column:
             beside, above = F.when(cell % 2 == 1, F.get(cells, cell - 1)), F.get(F.get(grid, table - 1), cell)
             caption = F.when(alternates(cells), beside).when(F.substring(roles, table + 1, 1) == "v", above)
-            return F.struct(caption.alias("caption"), place.alias("table_idx"), cell.alias("cell_idx"), value.alias("value"))
+            return F.struct(
+                caption.alias("caption"), place.alias("table_idx"), cell.alias("cell_idx"), value.alias("value")
+            )
 
         return F.filter(F.transform(cells, read_cell), lambda vote: vote["caption"] != "")
 
     rows = F.transform(grid, lambda cells: F.when((F.array_size(cells) > 1) & ~alternates(cells), "r").otherwise("-"))
     paired = substitute(F.array_join(rows, ""), "rr", "hv")
-    return bind(paired, lambda roles: F.flatten(F.transform(grid, lambda cells, table: read_table(cells, table, roles))))
+    by_table = bind(paired, lambda roles: F.transform(grid, lambda cells, table: read_table(cells, table, roles)))
+    return F.flatten(by_table)
 
 
 def _agreed_places(votes: DataFrame, n_recent: int | None, n_earlier: int | None) -> DataFrame:

@@ -42,7 +42,7 @@ def split_pages(pages: DataFrame, table_parts: Sequence[str] = (), layout: Repor
 
 
 def listing_explode(pages: DataFrame, table_parts: Sequence[str] = (), layout: ReportLayout = LAYOUT) -> DataFrame:
-    """One row per entry of each report: the page's columns, ``listing_idx``, the parsed ``entry`` and its ``offset``."""
+    """One row per entry: its page's columns, ``listing_idx``, the parsed ``entry`` and its ``offset``."""
     page_columns = [name for name in pages.columns if name != "html"]
     entries = split_pages(pages, table_parts, layout).select(*page_columns, F.explode("entries").alias("entry"))
     offset = record.guessed_offset(F.col("entry"), F.col("url"), layout)

@@ -61,6 +61,11 @@ def page_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.load_outcomes(REPORT_PAGES.load(spark, data_dir))
 
 
+def repeated_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that reruns saved a second time on one day."""
+    return audits.repeated_pages(REPORT_PAGES.load(spark, data_dir))
+
+
 def layout_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose layout the tour-word rule gets wrong."""
     return audits.wrong_offsets(REPORT_PAGES.load(spark, data_dir))

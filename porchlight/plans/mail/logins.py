@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.dates import SECONDS_PER_DAY, seconds_between
+from porchlight.functions.mail import is_base64url
 from porchlight.operators.joins import attach
 from porchlight.operators.ordering import max_so_far
 from porchlight.plans.ingest.portal import portal_visits
@@ -40,7 +41,8 @@ def token_ffill(links: DataFrame) -> DataFrame:
     ``token_seq`` names the message that the token comes from, and ``carried`` says that it is another one.
     """
     own = F.when(F.col("login_url").isNotNull(), F.struct("seq", "login_url"))
-    filled = max_so_far(materialize(links), ["scan_id"], F.floor(F.col("seq") / _MESSAGES_PER_BLOCK), ["seq"], own, "last")
+    block = F.floor(F.col("seq") / _MESSAGES_PER_BLOCK)
+    filled = max_so_far(materialize(links), ["scan_id"], block, ["seq"], own, "last")
     return filled.withColumns(
         {
             "login_url": F.col("last.login_url"),
@@ -109,3 +111,25 @@ def success_by_age(raw_messages: DataFrame, portal_pages: DataFrame) -> DataFram
         .agg(F.count("*").alias("n_runs"), F.count_if("signed_in").alias("n_ok"))
         .withColumn("ok_share", F.col("n_ok") / F.col("n_runs"))
     )
+
+
+def funnel(results: DataFrame, raw_messages: DataFrame, portal_pages: DataFrame) -> DataFrame:
+    """Per mailbox, how many of its listed messages get through each step on the way to a signed-in run."""
+    listed = scans.listed_ids(results).select(MESSAGE_KEY).distinct()
+    fetched = raw_messages.select(*MESSAGE_KEY, is_base64url(F.col("raw")).alias("readable")).distinct()
+    opened = portal_visits(portal_pages).groupBy(F.col("url").alias("login_url"))
+    from_agent = attach(agent_mail(raw_messages), opened.agg(F.max("signed_in").alias("ok")), ["login_url"], "left")
+    return (
+        listed.join(fetched, MESSAGE_KEY, "left")
+        .join(from_agent, MESSAGE_KEY, "left")
+        .groupBy("mailbox")
+        .agg(
+            F.count("*").alias("n_listed"),
+            F.count("readable").alias("n_fetched"),
+            F.count_if("readable").alias("n_readable"),
+            F.count("received_at").alias("n_from_agent"),
+            F.count("login_url").alias("n_with_token"),
+            F.count("ok").alias("n_opened"),
+            F.count_if("ok").alias("n_signed_in"),
+        )
+    )

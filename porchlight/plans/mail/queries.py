@@ -34,6 +34,12 @@ def login_success_by_token_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return logins.success_by_age(RAW_MESSAGES.load(spark, data_dir), PORTAL_PAGES.load(spark, data_dir))
 
 
+def login_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each mailbox's messages drop out between the scan and the portal."""
+    results = scans.parse_results(MAILBOX_PAGES.load(spark, data_dir))
+    return logins.funnel(results, RAW_MESSAGES.load(spark, data_dir), PORTAL_PAGES.load(spark, data_dir))
+
+
 def mailbox_message_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan's ordered list of message ids."""
     return scans.list_messages(MAILBOX_PAGES.load(spark, data_dir), new_folder(spark, "quarantine"))

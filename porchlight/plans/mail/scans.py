@@ -69,7 +69,8 @@ def message_ordinal(results: DataFrame) -> DataFrame:
     """
     block = F.floor(F.col("page_no") / _PAGES_PER_BLOCK)
     pages = sum_before(results, ["scan_id"], block, ["page_no"], F.array_size("ids"), "n_earlier")
-    return listed_ids(pages).select("scan_id", (F.col("n_earlier") + F.col("pos")).alias("seq"), "mailbox", "page_no", "id")
+    seq = (F.col("n_earlier") + F.col("pos")).alias("seq")
+    return listed_ids(pages).select("scan_id", seq, "mailbox", "page_no", "id")
 
 
 def message_count(results: DataFrame) -> DataFrame:

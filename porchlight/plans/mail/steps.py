@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from porchlight.plans.mail import logins, messages, scans
 from porchlight.plans.mail.messages import MESSAGE_KEY

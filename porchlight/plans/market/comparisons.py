@@ -63,7 +63,7 @@ def comparables(history: DataFrame, k: int = 5) -> DataFrame:
     return (
         attach(listings, shortlists, area)
         .select("ml_num", "price", F.posexplode(others))
-        .select("ml_num", (F.col("pos") + 1).alias("place"), "col.comp_ml_num", "col.sqft_gap", "price", "col.comp_price")
+        .selectExpr("ml_num", "pos + 1 AS place", "col.comp_ml_num", "col.sqft_gap", "price", "col.comp_price")
     )
 
 

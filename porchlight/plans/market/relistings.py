@@ -55,4 +55,5 @@ def near_duplicates(history: DataFrame, threshold: float = 0.7) -> DataFrame:
 def _normalised(name: str) -> Column:
     """Upper case without periods or spare white space; a missing value is ''."""
     missing = [text.upper() for text in MISSING_TEXTS]
-    return bind(squeeze_ws(substitute(F.upper(name), ".")), lambda text: F.when(~text.isin(missing), text).otherwise(""))
+    cleaned = squeeze_ws(substitute(F.upper(name), "."))
+    return bind(cleaned, lambda text: F.when(~text.isin(missing), text).otherwise(""))

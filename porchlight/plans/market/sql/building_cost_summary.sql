@@ -13,7 +13,8 @@ FROM (
         upper(town) AS town,
         upper(regexp_replace(building_complex, '^[\pZ\s]+|[\pZ\s]+$', '', 'g')) AS building,
         last_price,
-        try_cast(regexp_extract(monthly_maintenance, '^[\pZ\s]*(\d{1,12}(\.\d{1,2})?)[\pZ\s]*$', 1) AS DOUBLE) AS maintenance,
+        try_cast(regexp_extract(monthly_maintenance, '^[\pZ\s]*(\d{1,12}(\.\d{1,2})?)[\pZ\s]*$', 1) AS DOUBLE)
+            AS maintenance,
         try_cast(regexp_extract(taxes, '^[\pZ\s]*(\d{1,12}(\.\d{1,2})?)[\pZ\s]*$', 1) AS DOUBLE) AS taxes
     FROM latest_rows
 )

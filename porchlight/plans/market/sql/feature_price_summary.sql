@@ -1,7 +1,9 @@
 -- Median price per square foot by feature value, against the county's.
 WITH listings AS (
     SELECT county, last_price / sqft AS unit_price, median(unit_price) OVER (PARTITION BY county) AS county_median,
-        lower(regexp_replace(COLUMNS(['waterfront', 'garage', 'cooling', 'ownership', 'high_school']), '^[\pZ\s]+|[\pZ\s]+$', '', 'g'))
+        lower(regexp_replace(
+            COLUMNS(['waterfront', 'garage', 'cooling', 'ownership', 'high_school']), '^[\pZ\s]+|[\pZ\s]+$', '', 'g'
+        ))
     FROM latest_rows
     WHERE last_price > 0 AND sqft > 0
 )

@@ -1,6 +1,9 @@
 -- New, gone and active listings for every county and week.
 WITH spans AS (
-    SELECT ml_num, date_trunc('week', min(ingest_date))::DATE AS first_week, date_trunc('week', max(ingest_date))::DATE AS last_week
+    SELECT
+        ml_num,
+        date_trunc('week', min(ingest_date))::DATE AS first_week,
+        date_trunc('week', max(ingest_date))::DATE AS last_week
     FROM listing_history
     GROUP BY ml_num
 ),

@@ -1,7 +1,10 @@
 -- Listings beyond 1.5 interquartile ranges from their town's quartiles.
 SELECT
     ml_num, county, town, unit_price, q1, q3,
-    CASE WHEN unit_price < q1 - 1.5 * (q3 - q1) THEN 'low' WHEN unit_price > q3 + 1.5 * (q3 - q1) THEN 'high' END AS side
+    CASE
+        WHEN unit_price < q1 - 1.5 * (q3 - q1) THEN 'low'
+        WHEN unit_price > q3 + 1.5 * (q3 - q1) THEN 'high'
+    END AS side
 FROM (
     SELECT
         ml_num, county, upper(town) AS town, last_price / sqft AS unit_price,

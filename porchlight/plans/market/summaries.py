@@ -63,7 +63,8 @@ def weekly_summary(history: DataFrame) -> DataFrame:
         F.count("*").alias("n_listings"),
         _reduced_share(),
     )
-    before = F.lag(F.struct("week_start", "median_price")).over(Window.partitionBy("county", "town").orderBy("week_start"))
+    town_weeks = Window.partitionBy("county", "town").orderBy("week_start")
+    before = F.lag(F.struct("week_start", "median_price")).over(town_weeks)
     ratio = F.when(F.datediff("week_start", before["week_start"]) == 7, F.col("median_price") / before["median_price"])
     return weeks.select(
         "week_start", "county", "town", "n_listings", "median_price", "median_days", "reduced_share"

@@ -45,7 +45,8 @@ def month_end_snapshots(history: DataFrame) -> DataFrame:
     recent = numbered(history).withColumn("as_of", F.last_day("ingest_date"))
     recent = recent.where((F.datediff(as_of, "ingest_date") <= GRACE_DAYS) & (as_of <= last_load_date(history)))
     columns = ["ingest_date", "county", "town", "last_price", "days_on_mkt"]
-    return first_rows(recent, ["as_of", "ml_num"], latest_first(), columns).withColumnRenamed("ingest_date", "last_seen")
+    snapshots = first_rows(recent, ["as_of", "ml_num"], latest_first(), columns)
+    return snapshots.withColumnRenamed("ingest_date", "last_seen")
 
 
 def survival_curves(history: DataFrame) -> DataFrame:

@@ -61,10 +61,11 @@ def fit(training: DataFrame, features: Features, estimator: Estimator) -> Pipeli
         standard = f"({name} - {measured[f'mean_{name}'] or 0.0:.17e}) / {measured[f'spread_{name}'] or 1.0:.17e}"
         return f"greatest(-{_MAX_DEVIATIONS}, least({_MAX_DEVIATIONS}, coalesce({standard}, 0))) AS scaled_{name}"
 
-    slots = _SLOTS_PER_CATEGORY * sum(measured[f"values_{name}"] for name in features.categories)
+    n_categories = sum(measured[f"values_{name}"] for name in features.categories)
+    slots = min(_SLOTS_PER_CATEGORY * n_categories, features.max_slots)
     stages = [
         SQLTransformer(statement=f"SELECT *, {', '.join(map(scaled, features.numbers))} FROM __THIS__"),
-        FeatureHasher(inputCols=list(features.categories), outputCol="hashed", numFeatures=min(slots, features.max_slots)),
+        FeatureHasher(inputCols=list(features.categories), outputCol="hashed", numFeatures=slots),
         VectorAssembler(inputCols=[*(f"scaled_{name}" for name in features.numbers), "hashed"], outputCol="features"),
         estimator,
     ]

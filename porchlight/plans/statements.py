@@ -45,7 +45,8 @@ price_steps AS (
 
 SCAN_VIEWS = """
 WITH result_pages AS (
-    SELECT DISTINCT *, CASE WHEN json_valid(response) THEN if(json_type(response) = 'OBJECT', response, NULL) END AS answer
+    SELECT DISTINCT
+        *, CASE WHEN json_valid(response) THEN if(json_type(response) = 'OBJECT', response, NULL) END AS answer
     FROM mailbox_pages
 ),
 listed_ids AS (

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.text import substitute
 
+# Spark puts at most 32 small files into a split, which is less work than starting a Python task.
+_SPLITS_PER_TASK = 32
+
 
 def page_scan(spark: SparkSession, folder: str) -> DataFrame:
     """``<fetch date>/<page id>.html`` files as ``page_id``, ``fetch_date``, ``n_bytes`` and UTF-8 ``html``."""
@@ -30,6 +33,7 @@ def message_scan(spark: SparkSession, folder: str) -> DataFrame:
 def _whole_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """Files at any depth with their own and their folder's name, which may be percent-encoded."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    files = files.coalesce(max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
 
     def path_part(group: int) -> Column:
         part = F.regexp_extract("path", rf"([^/]*)/([^/]*){re.escape(suffix)}\z", group)

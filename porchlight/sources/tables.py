@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,15 +12,17 @@ from porchlight.site import FIELD_NAMES, INTEGER_NAMES
 
 # Spark makes no scan task smaller than this, however much work the compressed bytes stand for.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+# This much compressed HTML, JSON or mail is already worth a task of its own.
+_SMALLEST_TASK_BYTES = 128 << 10
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema. Tables whose rows are costly to decode name a column to ``spread_by``."""
+    """A table's name and schema. Tables whose rows are costly to decode name columns to ``spread_by``."""
 
     name: str
     schema: str
-    spread_by: str | None = None
+    spread_by: tuple[str, ...] = ()
 
     def path(self, data_dir: str) -> str:
         """Where a data folder keeps this table, as one file or a folder of files."""
@@ -53,30 +55,39 @@ class Table:
             )
 
     def _spread(self, rows: DataFrame, path: str) -> DataFrame:
-        """Deal a small table out to all cores. A table that fills them by itself is never shuffled."""
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        if self.spread_by and storage.is_smaller(spark, path, cores * _SMALLEST_SPLIT_BYTES // 2):
-            return rows.repartition(cores, self.spread_by)
-        return rows
+        """Deal a table out to more tasks if its scan would leave most cores idle. A larger one is never shuffled."""
+        if not self.spread_by:
+            return rows
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        enough = cores * _SMALLEST_SPLIT_BYTES * 3 // 4
+        n_bytes = storage.size_up_to(rows.sparkSession, path, enough)
+        n_tasks = min(cores, n_bytes // _SMALLEST_TASK_BYTES)
+        return rows.repartition(n_tasks, *self.spread_by) if n_tasks > 1 and n_bytes < enough else rows
 
 
 HISTORY_COLUMNS = ("ingest_date", *FIELD_NAMES)
+_FIELD_SCHEMA = ", ".join(f"{name} {'bigint' if name in INTEGER_NAMES else 'string'}" for name in FIELD_NAMES)
 
 REPORT_PAGES = Table(
-    "report_pages", "page_id bigint, run_id bigint, fetched_at timestamp, url string, html string", spread_by="page_id"
+    "report_pages",
+    "page_id bigint, run_id bigint, fetched_at timestamp, url string, html string",
+    spread_by=("page_id",),
+)
+PORTAL_PAGES = Table(
+    "portal_pages",
+    "run_id bigint, fetched_at timestamp, url string, html string",
+    spread_by=("run_id",),
 )
-PORTAL_PAGES = Table("portal_pages", "run_id bigint, fetched_at timestamp, url string, html string")
 MAILBOX_PAGES = Table(
     "mailbox_pages",
     "scan_id bigint, mailbox string, page_no int, page_token string, listed_at timestamp, response string",
+    spread_by=("scan_id", "page_no"),
 )
 RAW_MESSAGES = Table(
     "raw_messages",
     "id string, mailbox string, received_at timestamp, label_ids array<string>, snippet string, raw string",
-    spread_by="id",
-)
-LISTING_HISTORY = Table(
-    "listing_history",
-    ", ".join(["ingest_date date", *(f"{name} {'bigint' if name in INTEGER_NAMES else 'string'}" for name in FIELD_NAMES)]),
+    spread_by=("mailbox", "id"),
 )
+LISTING_HISTORY = Table("listing_history", f"ingest_date date, {_FIELD_SCHEMA}")
+# The same table, for jobs that work through every column of every row.
+WHOLE_HISTORY = replace(LISTING_HISTORY, spread_by=("ingest_date", "ml_num"))

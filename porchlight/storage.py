@@ -36,16 +36,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def is_smaller(spark: SparkSession, path: str, n_bytes: int) -> bool:
-    """Whether the files below ``path`` hold fewer than ``n_bytes``. Listing stops as soon as they do not."""
+def size_up_to(spark: SparkSession, path: str, limit: int) -> int:
+    """The bytes in the files below ``path``, or ``limit`` if that is less. Listing stops at the limit."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return False
-    folders = [location]
+    n_bytes, folders = 0, [location] if file_system.exists(location) else []
     while folders:
         for status in file_system.listStatus(folders.pop()):
             if status.isDirectory():
                 folders.append(status.getPath())
-            elif (n_bytes := n_bytes - status.getLen()) <= 0:
-                return False
-    return True
+            elif (n_bytes := n_bytes + status.getLen()) >= limit:
+                return limit
+    return n_bytes

@@ -40,11 +40,6 @@ def sample_feed():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large_feed():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
 @pytest.fixture(scope="session")
 def odd_feed(spark, tmp_path_factory):
     return write_odd_feed(str(tmp_path_factory.mktemp("odd")))

@@ -56,7 +56,8 @@ def entry_html(
     """One listing as the site shows it. A box value of None leaves the label out."""
     labelled = {label: value for label, value in {**BOX, **(box or {})}.items() if value is not None}
     lines = [part for label, value in labelled.items() for part in (f"<b>{label}:</b>", value)]
-    card = f'<table><tr><td>{table_html(photo)}{table_html(counter)}</td><td width="55%">{table_html(*lines)}</td></tr></table>'
+    pictures = table_html(photo) + table_html(counter)
+    card = f'<table><tr><td>{pictures}</td><td width="55%">{table_html(*lines)}</td></tr></table>'
     grid = {index: [] for index in range(19, 44)}
     for field in site.CELL_FIELDS:
         caption = (captions or {}).get(field.name, field.name.replace("_", " ").title())

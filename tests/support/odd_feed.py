@@ -103,9 +103,10 @@ def odd_report_pages() -> list[dict]:
 
 
 def odd_portal_pages() -> list[dict]:
+    icon = '<a class="icon-print-report" href="icon"></a>'
     return [
         portal_page(1, REPORT_LINK, "t1"),
-        portal_page(2, '<a class="icon-print-report" href="icon"></a><A HREF=../a/./r>\n<b>Printable</b> Reports</A>', "t1"),
+        portal_page(2, f"{icon}<A HREF=../a/./r>\n<b>Printable</b> Reports</A>", "t1"),
         portal_page(3, '<i class="big\ticon-print-report"></i><a class="icon-print-report" href="late"></a>', "t2"),
         portal_page(4, '<a class="icon-print-report" href="?again#top">Print</a>', "t1", seconds=DAY - 1),
         portal_page(5, '<a href="//other.example/r">Printable Reports</a>', "t1", seconds=DAY),
@@ -175,7 +176,7 @@ def odd_messages() -> list[dict]:
         raw_message("bare", mail_bytes("<p>No link</p>"), seconds=99, label_ids=[]),
         raw_message("wrapped", login_mail("3D" + "long" * 30), seconds=1),
         raw_message("latin", mail_bytes('<a href="?token=é">Café</a>', charset="iso-8859-1")),
-        raw_message("folded", b"from:\r\n <agent@realty.example> \r\nFrom: <second@example>\r\nSubject:\r\n\r\n" + link),
+        raw_message("folded", b"from:\r\n <agent@realty.example> \r\nFrom: <b@example>\r\nSubject:\r\n\r\n" + link),
         raw_message("headless", b"\r\nFrom: <agent@realty.example>\r\n\r\n" + link),
         raw_message("bytes", b"Content-Type: text/html; charset=made-up\n\n\xff\xfe <a href=x>\xe9</a>"),
         raw_message("nested", nested),
@@ -188,7 +189,11 @@ def odd_messages() -> list[dict]:
         raw_message("blank", b""),
         raw_message("_a/b: c+%.eml", login_mail("t4"), mailbox=".odd box@example"),
         *(raw_message(f"date{n}", mail_bytes("", date_text=text)) for n, text in enumerate(dates)),
-        *(raw_message(f"from{n}", login_mail("t5", sender=text), box) for n, text in enumerate(senders) for box in "ab"),
+        *(
+            raw_message(f"from{n}", login_mail("t5", sender=sender), mailbox)
+            for n, sender in enumerate(senders)
+            for mailbox in "ab"
+        ),
     ]
 
 

@@ -156,9 +156,10 @@ def portal_runs(data_dir: str) -> list[dict]:
     runs = []
     for row in table_rows(data_dir, "portal_pages"):
         document = parse(row["html"])
+        icons = [tag for tag in document.all() if site.REPORT_ICON_CLASS in tag.attributes.get("class", "").split()]
         choices = [
             *(("text", link) for link in document.all("a") if link.text.strip() == site.REPORT_LINK_TEXT),
-            *(("icon", tag) for tag in document.all() if site.REPORT_ICON_CLASS in tag.attributes.get("class", "").split()),
+            *(("icon", tag) for tag in icons),
             ("none", document),
         ]
         signed_in = title_of(document) == site.PORTAL_TITLE

@@ -44,7 +44,8 @@ def test_ingest_under_a_run_date_and_keep_the_other_tables_current(spark, run, w
 def test_login_links_for_one_mailbox_sender_and_address(run, written):
     line = "login-links in/mailbox_pages.parquet in/raw_messages.parquet out/found --mailbox ann"
     run(line, "--sender", "=?utf-8?q?Caf=C3=A9?= <café@shop.example>", "--login-address", "https://shop.example/enter")
-    assert written("found/links").select("id", "login_url").collect() == [("other", "https://shop.example/enter?token=t9")]
+    links = written("found/links").select("id", "login_url")
+    assert links.collect() == [("other", "https://shop.example/enter?token=t9")]
 
 
 def test_search_mail_shows_its_result(run, capsys):

@@ -13,6 +13,7 @@ from porchlight.sources.tables import REPORT_PAGES
 from tests.support import plain_pages
 from tests.support.builders import entry_html, frame, report_html, report_page
 from tests.support.compare import assert_rows, rows_of
+from tests.support.plain_history import grouped
 
 
 def pages_of(spark, *sources):
@@ -129,6 +130,18 @@ def test_load_outcomes(spark, feed):
     assert_rows(queries.page_load_outcomes(spark, feed), expected)
 
 
+def test_repeated_pages(spark, feed):
+    saved = [page for page in plain_pages.pages(feed) if page.row["html"] is not None]
+    saved.sort(key=lambda page: (page.row["fetched_at"], page.row["page_id"]))
+    expected = [
+        {**copy.row, "fetch_date": copy.date, "first_page_id": first.row["page_id"], "n_copies": 1 + len(copies)}
+        for first, *copies in grouped(saved, lambda page: (page.date, page.row["html"])).values()
+        for copy in copies
+    ]
+    assert expected
+    assert_rows(queries.repeated_report_pages(spark, feed), expected)
+
+
 def test_offset_audit(spark, feed):
     expected = [
         {

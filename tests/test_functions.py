@@ -18,7 +18,8 @@ def check(spark):
     def run(function, expected):
         expected = {None: None, **expected}
         inputs = spark.createDataFrame([(value,) for value in expected], "given string")
-        assert {row["given"]: row["got"] for row in rows_of(inputs.withColumn("got", function(F.col("given"))))} == expected
+        rows = rows_of(inputs.withColumn("got", function(F.col("given"))))
+        assert {row["given"]: row["got"] for row in rows} == expected
 
     return run
 

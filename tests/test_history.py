@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from porchlight.plans.history import cleanup, quality
+from porchlight.plans.history import anomalies, cleanup, quality
 from porchlight.plans.history.shift_repair import SHIFTED_COLUMNS, repair_shifts
 from porchlight.sources.tables import LISTING_HISTORY
 from tests.support.builders import frame, sighting, write_table
@@ -13,7 +13,8 @@ from tests.support.compare import assert_rows, rows_of, table_rows
 def test_deduplication_accounts_for_every_row(spark, odd_feed, tmp_path):
     history = LISTING_HISTORY.load(spark, odd_feed)
     kept = cleanup.write_deduplicated(history, f"{tmp_path}/kept", f"{tmp_path}/unnumbered")
-    assert kept.agg(F.sum("n_rows")).first()[0] + spark.read.parquet(f"{tmp_path}/unnumbered").count() == history.count()
+    unnumbered = spark.read.parquet(f"{tmp_path}/unnumbered")
+    assert kept.agg(F.sum("n_rows")).first()[0] + unnumbered.count() == history.count()
     assert (tmp_path / "kept" / "ingest_date=2024-01-01").is_dir()
     assert_rows(cleanup.one_row_per_day(kept.drop("n_rows")), [{**row, "n_rows": 1} for row in rows_of(kept)])
 
@@ -48,3 +49,23 @@ def test_rows_shifted_on_purpose_are_restored_and_sound_rows_are_kept(spark, sam
     assert_rows(table, truth)
     assert repaired.dropna(subset="stored_values").count() == len(sound[::10])
     assert repair_shifts(table).dropna(subset="shift_evidence").count() == 0
+
+
+def test_price_typos_get_a_correction_from_the_listing_itself(spark):
+    prices = [0, 310_000, 1, 2_900_000, 290_000, 10**12]
+    rows = [sighting("1", day, price) for day, price in enumerate(prices)]
+    rows += [rows[2], sighting("", 0, 1), sighting("unpriced", 0, 5, original_lp=0)]
+    typos = anomalies.price_typos(frame(spark, LISTING_HISTORY, rows)).collect()
+    assert [typo[2:] for typo in sorted(typos)] == [
+        (0, "placeholder", 320_000),
+        (1, "placeholder", 310_000),
+        (2_900_000, "extra_digit", 290_000),
+        (10**12, "placeholder", 290_000),
+    ]
+
+
+def test_age_resets_keep_counting_from_the_first_start(spark):
+    ages = {0: 40, 5: 45, 7: -1, 10: 0, 20: 10, 30: 2}
+    rows = [sighting("1", day, days_on_mkt=age) for day, age in ages.items()] * 2 + [sighting("2", 31, days_on_mkt=0)]
+    resets = anomalies.age_resets(frame(spark, LISTING_HISTORY, rows)).collect()
+    assert [reset[2:] for reset in sorted(resets)] == [(0, 45, 50), (2, 10, 70)]

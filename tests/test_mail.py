@@ -11,6 +11,7 @@ from porchlight.sources.tables import MAILBOX_PAGES, RAW_MESSAGES
 from tests.support import plain_mail, plain_pages
 from tests.support.builders import frame, login_mail, login_url, mail_bytes, raw_message
 from tests.support.compare import assert_rows, rows_of
+from tests.support.plain_history import grouped
 
 
 def test_parse(spark, feed):
@@ -46,7 +47,7 @@ def test_latest_link(spark, feed):
     for run in plain_pages.portal_runs(feed):
         opened[run["url"]].append(run["fetched_at"])
     expected = [
-        {**link, "n_runs": len(opened[link["login_url"]]), "last_opened_at": max(opened[link["login_url"]], default=None)}
+        {**link, "n_runs": len(times := opened[link["login_url"]]), "last_opened_at": max(times, default=None)}
         for link in {message["mailbox"]: message for message in in_order}.values()
     ]
     assert_rows(queries.latest_login_link(spark, feed), expected)
@@ -64,6 +65,25 @@ def test_success_by_age(spark, feed):
     assert_rows(queries.login_success_by_token_age(spark, feed), expected)
 
 
+def test_funnel(spark, feed):
+    runs, expected = plain_pages.portal_runs(feed), []
+    for mailbox, rows in grouped(plain_mail.listed(feed), lambda row: row["mailbox"]).items():
+        ids = {row["id"] for row in rows}
+        fetched = [mail for (box, id_), mail in plain_mail.messages(feed).items() if box == mailbox and id_ in ids]
+        urls = [message["login_url"] for message in fetched if message["sender"] == site.AGENT_SENDER]
+        counts = {
+            "n_listed": len(ids),
+            "n_fetched": len(fetched),
+            "n_readable": sum(message["readable"] for message in fetched),
+            "n_from_agent": len(urls),
+            "n_with_token": sum(map(bool, urls)),
+            "n_opened": sum(any(run["url"] == url for run in runs) for url in urls),
+            "n_signed_in": sum(any(run["url"] == url and run["signed_in"] for run in runs) for url in urls),
+        }
+        expected.append({"mailbox": mailbox, **counts})
+    assert_rows(queries.login_funnel(spark, feed), expected)
+
+
 def test_near_misses(spark, feed):
     by_sender = defaultdict(list)
     for message in plain_mail.messages(feed).values():

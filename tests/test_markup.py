@@ -13,7 +13,10 @@ LEAVES = [
     *["text", " ", "\n\t", "é", "&amp;", "&nbsp;", "&#x41;", "&amp;lt;", "a > b", "1 < 2 ", '"', "it's", "<br>"],
     *["<!-- <td> > -->", "<!-- it's -->", "<script>if (a<b) '<td>&amp;<!--'</script>", "<style></style>"],
 ]
-ATTRIBUTES = ["", ' id="a"', " ID=b", " id='c>d'", ' title="<td> id=e" id = "&lt;f"', " id", ' data-id="g"', "\nid=h id=i"]
+ATTRIBUTES = [
+    *["", ' id="a"', " ID=b", " id='c>d'", " id", "\nid=h id=i"],
+    *[' title="<td> id=e" id = "&lt;f"', ' data-id="g"'],
+]
 
 
 def element(name, attributes, children, shout):
@@ -23,7 +26,9 @@ def element(name, attributes, children, shout):
 
 FRAGMENTS = st.recursive(
     st.sampled_from(LEAVES),
-    lambda inner: st.builds(element, st.sampled_from(NAMES), st.sampled_from(ATTRIBUTES), st.lists(inner), st.booleans()),
+    lambda inner: st.builds(
+        element, st.sampled_from(NAMES), st.sampled_from(ATTRIBUTES), st.lists(inner), st.booleans()
+    ),
     max_leaves=25,
 )
 BATCHES = st.lists(st.none() | st.lists(FRAGMENTS, max_size=4).map("".join), min_size=1, max_size=4)
@@ -62,6 +67,6 @@ def test_unclosed_anchors(html, texts):
     assert markup.text(markup.elements("a")).to_pylist() == texts
 
 
-def test_query_parameters_are_not_taken_for_references():
+def test_query_parameters_are_not_taken_for_entities():
     markup = Markup(pa.array(['<a href="?a=1&copy=2&amp;region=3&notify&#38;b">']))
     assert markup.attribute(markup.elements("a").opens, "href").to_pylist() == ["?a=1&copy=2&region=3&notify&b"]

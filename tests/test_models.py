@@ -96,8 +96,8 @@ def test_cut_model_ranks_cut_listings_higher(spark, sample_feed, tmp_path):
 
 @pytest.mark.parametrize("n_older", [0, 1, 5])
 def test_models_cope_with_no_or_identical_training_listings(spark, tmp_path, n_older):
-    older = [sighting(str(n), 0) for n in range(n_older)]
-    young, middle = (frame(spark, LISTING_HISTORY, [*older, sighting("new", day), sighting("", 99)]) for day in (90, 60))
+    others = [*(sighting(str(n), 0) for n in range(n_older)), sighting("", 99)]
+    young, middle = (frame(spark, LISTING_HISTORY, [*others, sighting("new", day)]) for day in (90, 60))
     [priced] = valuation.train_price_model(young, f"{tmp_path}/price").collect()
     [sized] = valuation.impute_floor_areas(young).where("role = 'held_out'").collect()
     [scored] = price_cuts.train_cut_model(middle, f"{tmp_path}/cuts").collect()
@@ -117,7 +117,8 @@ def test_segments_are_compact_and_stable(spark, sample_feed):
     distances = np.stack([((points - points[labels == n].mean(axis=0)) ** 2).sum(axis=1) for n in range(6)], axis=1)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.99
     assert distances[np.arange(len(labels)), labels].sum() <= 0.25 * (points**2).sum()
-    assert [row.n_listings for row in sorted(segments.segment_centres(segmented).collect())] == list(np.bincount(labels))
+    centres = sorted(segments.segment_centres(segmented).collect())
+    assert [row.n_listings for row in centres] == list(np.bincount(labels))
 
 
 def test_equal_listings_share_one_segment(spark):

@@ -1,13 +1,15 @@
 """The shared operators against brute force, with hot keys and with limits small enough to reach every path."""
 
 import random
+import time
 from itertools import accumulate, combinations
+from operator import length_hint
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from porchlight.operators import similarity
+from porchlight.operators import arrow, similarity
 from porchlight.operators.columns import union_by_name
 from porchlight.operators.components import connected_components
 from porchlight.operators.first_rows import descending, first_rows
@@ -130,7 +132,8 @@ def test_similar_pairs_amid_boilerplate_and_copies(spark, max_bucket, monkeypatc
     boilerplate = prose(30)
     originals = [*(boilerplate + prose(draw.randrange(2, 30)) for _ in range(60)), *(prose(40) for _ in range(30))]
     edited = [words[: -draw.randrange(1, 9)] + prose(2) for words in originals]
-    texts = [*map(" ".join, originals + edited), *["one  two\xa0three"] * 14, "one two three", "too short", "too short", ""]
+    copies = ["one two three", *["one  two\xa0three"] * 14]
+    texts = [*map(" ".join, originals + edited), *copies, "too short", "too short", ""]
 
     sets = [set(zip(words, words[1:], words[2:])) for words in map(str.split, texts)]
     exact = {(a, b): len(x & y) / len(x | y) for (a, x), (b, y) in combinations(enumerate(sets), 2) if x and y}
@@ -143,6 +146,16 @@ def test_similar_pairs_amid_boilerplate_and_copies(spark, max_bucket, monkeypatc
     assert all(pair in found for pair, value in expected.items() if value == 1)
 
 
+def test_a_stalled_hand_over_reads_ahead_and_loses_nothing(monkeypatch):
+    monkeypatch.setattr(arrow, "_STALL_SECONDS", 0.01)
+    batches = iter([1, 2, 3])
+    results = arrow._relay(batches, lambda batch: [batch, -batch])
+    assert next(results) == 1
+    time.sleep(0.5)
+    assert length_hint(batches) == 1
+    assert list(results) == [-1, 2, -2, 3, -3]
+
+
 def test_union_by_name_fills_missing_columns(spark):
     batches = [spark.createDataFrame([(1, 2)], "a int, b int"), spark.createDataFrame([(3, 4)], "c int, a int")]
     assert_rows(union_by_name(*batches), [{"a": 1, "b": 2, "c": None}, {"a": 4, "b": None, "c": 3}])

@@ -53,12 +53,14 @@ def test_price_history_reads_three_of_the_columns(spark, sample_feed):
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, odd_feed):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(comparisons.deepest_cuts(LISTING_HISTORY.load(spark, odd_feed))))
+    plan = plan_of(comparisons.deepest_cuts(LISTING_HISTORY.load(spark, odd_feed)))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_reading_one_date_prunes_partitions(spark, odd_feed, tmp_path):
     table = ingest_create(LISTING_HISTORY.load(spark, odd_feed), f"{tmp_path}/table")
-    assert re.search(r"PartitionFilters: \[[^]]*2024-01-01", plan_of(table.where(F.col("ingest_date") == date(2024, 1, 1))))
+    plan = plan_of(table.where(F.col("ingest_date") == date(2024, 1, 1)))
+    assert re.search(r"PartitionFilters: \[[^]]*2024-01-01", plan)
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

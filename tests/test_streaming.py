@@ -133,7 +133,7 @@ def test_login_links_survive_a_restart(spark, odd_feed, folder, run_roughly, del
     after_late_copies = deliver(job, {RAW_MESSAGES: table_rows(odd_feed, "raw_messages")})
     assert_rows(after_late_copies, plain_mail.login_mail(odd_feed))
     unreadable = [message for message in plain_mail.messages(odd_feed).values() if not message["readable"]]
-    reasons = [{**message, "reason": "null_raw" if message["raw"] is None else "bad_encoding"} for message in unreadable]
+    reasons = [{**mail, "reason": "null_raw" if mail["raw"] is None else "bad_encoding"} for mail in unreadable]
     assert_rows(job.quarantine.read(), reasons)
 
 
