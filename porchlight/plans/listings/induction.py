@@ -13,27 +13,32 @@ from pyspark.sql import functions as F
 from porchlight.functions.arrays import bind, constant
 from porchlight.functions.dates import utc_date
 from porchlight.functions.text import slug, strip_ws, substitute, value_shape
+from porchlight.operators.columns import union_by_name
 from porchlight.operators.joins import attach
 from porchlight.operators.ordering import top_rows
 from porchlight.plans.listings.pages import listing_explode
 from porchlight.site import LAYOUT, ReportLayout
 from porchlight.workspace import materialize, materialize_measured
 
-# A caption counts if more than this share of a period's entries agree on its place.
-MIN_SHARE = 0.5
-# A new caption takes over a lost field if at least this share of their values look alike.
+# Captions on a smaller share of a period's entries are noise.
+MIN_SHARE = 0.005
+# A caption is on the rise if its share has grown by this much, and by this factor.
+MIN_GAIN = 0.05
+RISE_FACTOR = 2
+# A rising caption can stand for a declining one if at least this share of their values look alike.
 MIN_OVERLAP = 0.6
 
 _PLACE = ["recent", "caption", "table_idx", "cell_idx"]
 
 
 def induce_layout(pages: DataFrame, recent_days: int = 3, layout: ReportLayout = LAYOUT) -> DataFrame:
-    """One row per known field and per other caption, with its learnt place and a ``status``; none without entries.
+    """One row per caption of the recent entries, with its field, its learnt place and a ``status``.
 
-    A field is ``unchanged``, ``moved``, ``renamed`` (its caption is gone, but a new one has values like its
-    own) or ``missing``. A caption that belongs to no field is ``new`` or was ``unused`` all along, and ``field``
-    suggests a name for it. ``share`` is the share of recent entries that agree on the place, and
-    ``filled_share`` the share of those that have a value there.
+    A field's caption is ``unchanged`` or has ``moved``. It is ``renamed`` if another caption with values like its
+    own is taking over; while the site serves both, the field has a row for each. A field without any caption is
+    ``missing``. A caption of no field is ``new`` or was ``unused`` all along, and ``field`` suggests a name for it.
+    ``share`` is the share of recent entries with the caption at that place, and ``filled_share`` the share of
+    those that have a value there.
     """
     votes, n_entries = materialize_measured(
         _votes(pages, recent_days, layout),
@@ -41,31 +46,37 @@ def induce_layout(pages: DataFrame, recent_days: int = 3, layout: ReportLayout =
         earlier=F.sum(F.when(F.col("caption").isNull() & ~F.col("recent"), F.col("n"))),
     )
     places = materialize(_agreed_places(votes, n_entries["recent"], n_entries["earlier"]))
-    fields = materialize(_earlier_captions(_configured(pages.sparkSession, layout), places.where("NOT recent")))
-    followed = fields.join(_renames(places, votes), "key", "left").withColumn("key", F.coalesce("new_key", "key"))
+    usual_earlier = places.where("NOT recent AND share > 0.5")
+    fields = materialize(_earlier_captions(_configured(pages.sparkSession, layout), usual_earlier))
+    renamed = fields.join(_renames(fields, places, votes), "key").withColumn("key", F.col("new_key"))
+    captions = union_by_name(fields, renamed).join(places.where("recent"), "key", "full")
 
     has_moved = (F.col("table_idx") != F.col("configured_table")) | (F.col("cell_idx") != F.col("configured_cell"))
     status = (
-        F.when(F.col("field").isNull(), F.when(F.col("lasting"), "unused").otherwise("new"))
+        F.when(F.col("field").isNull(), F.when(F.col("gain") < F.col("share"), "unused").otherwise("new"))
         .when(F.col("caption").isNull(), "missing")
         .when(F.col("new_key").isNotNull(), "renamed")
         .when(has_moved, "moved")
         .otherwise("unchanged")
     )
-    proposal = followed.join(places.where("recent"), "key", "full").select(
-        F.coalesce("field", "key").alias("field"),
-        status.alias("status"),
-        *["caption", "table_idx", "cell_idx", "configured_table", "configured_cell"],
-        *["n_entries", "share", "filled_share", "usual_shape"],
+    proposal = (
+        captions.withColumn("n_captions", F.count("caption").over(Window.partitionBy("field")))
+        .where("caption IS NOT NULL OR n_captions = 0")
+        .select(
+            F.coalesce("field", "key").alias("field"),
+            status.alias("status"),
+            *["caption", "table_idx", "cell_idx", "configured_table", "configured_cell"],
+            *["n_entries", "share", "filled_share", "usual_shape"],
+        )
     )
     return proposal if n_entries["recent"] or n_entries["earlier"] else proposal.limit(0)
 
 
 def proposed_layout(proposal: DataFrame, layout: ReportLayout = LAYOUT) -> ReportLayout:
-    """``layout`` with the moves and renames of a proposal, which has at most one row for each of its fields."""
-    changes = proposal.where(F.col("status").isin("moved", "renamed")).collect()
-    moved = layout.moved({change.field: (change.table_idx, change.cell_idx) for change in changes})
-    return moved.relabelled({change.field: change.caption.removesuffix(":") for change in changes})
+    """``layout`` with each field at its commonest place in a proposal, and readable under its new caption too."""
+    found = proposal.where(F.col("status").isin("unchanged", "moved", "renamed")).orderBy("share").collect()
+    aliases = {row.field: row.caption.removesuffix(":") for row in found if row.status == "renamed"}
+    return layout.moved({row.field: (row.table_idx, row.cell_idx) for row in found}).also_labelled(aliases)
 
 
 def _votes(pages: DataFrame, recent_days: int, layout: ReportLayout) -> DataFrame:
@@ -111,7 +122,7 @@ def _captioned_values(grid: Column, offset: Column, layout: ReportLayout) -> Col
 
 
 def _agreed_places(votes: DataFrame, n_recent: int | None, n_earlier: int | None) -> DataFrame:
-    """The place of each caption on which most entries of a period agree; ``lasting`` if both periods have it."""
+    """Each caption's commonest place per period, and the ``gain`` in its share from the earlier to the recent."""
     n, filled = F.col("n"), F.col("shape") != ""
     agreed = (
         votes.groupBy(_PLACE)
@@ -126,7 +137,8 @@ def _agreed_places(votes: DataFrame, n_recent: int | None, n_earlier: int | None
     )
     # An enclosing table repeats the captions of the tables inside it; the innermost comes last.
     best = top_rows(agreed, ["recent", "key"], [F.desc("n_entries"), F.desc("table_idx"), "cell_idx"], 1)
-    return best.drop("place").withColumn("lasting", F.count("*").over(Window.partitionBy("key")) == 2)
+    gain = F.sum(F.when(F.col("recent"), F.col("share")).otherwise(-F.col("share"))).over(Window.partitionBy("key"))
+    return best.drop("place").withColumn("gain", gain)
 
 
 def _configured(spark: SparkSession, layout: ReportLayout) -> DataFrame:
@@ -157,20 +169,26 @@ def _earlier_captions(fields: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _renames(places: DataFrame, votes: DataFrame) -> DataFrame:
-    """Pair each lost ``key`` with a ``new_key`` whose value shapes are distributed alike, nearest place first."""
-    profiles = attach(votes, places.where("NOT lasting"), _PLACE).select(
-        "recent", "shape", F.struct("key", "table_idx", "cell_idx"), F.col("n") / F.col("n_entries")
-    )
-    lost = profiles.where("NOT recent").drop("recent").toDF("shape", "old", "old_weight")
-    appeared = profiles.where("recent").drop("recent").toDF("shape", "new", "new_weight")
+def _renames(fields: DataFrame, places: DataFrame, votes: DataFrame) -> DataFrame:
+    """Pair a field's ``key`` with a rising ``new_key`` that is taking its share and has values of like shapes."""
+    old, new = F.col("old"), F.col("new")
+    profiles = attach(votes, places, _PLACE).withColumn("weight", F.col("n") / F.col("n_entries"))
+    declining = profiles.where("NOT recent AND gain < 0").join(fields, "key", "semi")
+    rising = profiles.where(F.col("recent") & (F.col("share") >= RISE_FACTOR * (F.col("share") - F.col("gain"))))
+
+    def side(captions: DataFrame, name: str) -> DataFrame:
+        caption = F.struct("key", "table_idx", "cell_idx", "gain").alias(name)
+        return captions.select("shape", caption, F.col("weight").alias(f"{name}_weight"))
+
     alike = (
-        lost.join(appeared, "shape")
+        side(declining, "old")
+        .join(side(rising.join(fields, "key", "anti"), "new"), "shape")
+        .where((new["gain"] >= MIN_GAIN) & (-old["gain"] >= new["gain"] / 2))
         .groupBy("old", "new")
         .agg(F.sum(F.least("old_weight", "new_weight")).alias("overlap"))
         .where(F.col("overlap") >= MIN_OVERLAP)
     )
-    distances = (F.abs(F.col("new")[index] - F.col("old")[index]) for index in ("table_idx", "cell_idx"))
+    distances = (F.abs(new[index] - old[index]) for index in ("table_idx", "cell_idx"))
     preference = [*distances, F.desc("overlap"), "old", "new"]
     chosen = top_rows(top_rows(alike, ["old"], preference, 1), ["new"], preference, 1)
     return chosen.select("old.key", F.col("new.key").alias("new_key"))

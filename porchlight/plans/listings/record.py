@@ -43,7 +43,11 @@ def table_pieces(entry: Column, table: Column) -> Column:
 def header_map(entry: Column, offset: Column, row: HeaderRow) -> Column:
     """Every label of a header row with its value; null if either table is missing."""
     values = F.transform(table_pieces(entry, offset + (row.table + 1)), empty_sentinel)
-    return fields.row_map(table_pieces(entry, offset + row.table), values)
+    labels = table_pieces(entry, offset + row.table)
+    if aliases := _aliases(row.fields):
+        known_as = constant(aliases, "map<string,string>")
+        labels = F.transform(labels, lambda label: F.coalesce(F.try_element_at(known_as, label), label))
+    return fields.row_map(labels, values)
 
 
 def header_values(entry: Column, offset: Column, layout: ReportLayout) -> Column:
@@ -92,8 +96,10 @@ def box_values(entry: Column, layout: ReportLayout) -> Column:
             .otherwise(plain)
         )
 
-    spec = _labelled(layout.box_fields)
-    texts = bind(box_lines(entry), lambda box: F.transform(spec, lambda field: fields.label_field(box, field["label"])))
+    spec, lines = _labelled(layout.box_fields), box_lines(entry)
+    for alias, label in _aliases(layout.box_fields).items():
+        lines = substitute(lines, f"{alias}:\n", f"{label}:\n")
+    texts = bind(lines, lambda box: F.transform(spec, lambda field: fields.label_field(box, field["label"])))
     return F.zip_with(texts, spec, clean)
 
 
@@ -126,6 +132,10 @@ def cell_spec(spec: Sequence[CellField]) -> Column:
     return constant([asdict(field) for field in spec], f"array<struct<{members}>>")
 
 
+def _aliases(spec: Sequence[LabelledField]) -> dict[str, str]:
+    return {alias: field.label for field in spec for alias in field.aliases}
+
+
 def _labelled(spec: Sequence[LabelledField]) -> Column:
     members = "name: string, label: string, money: boolean, integer: boolean"
     return constant([asdict(field) for field in spec], f"array<struct<{members}>>")

@@ -23,12 +23,13 @@ URL_SEPARATOR = "||"
 
 @dataclass(frozen=True)
 class LabelledField:
-    """A field that is found by its printed label; ``money`` fields lose ``$`` and commas."""
+    """A field that is found by its printed label or one of its ``aliases``; ``money`` loses ``$`` and commas."""
 
     name: str
     label: str
     money: bool = False
     integer: bool = False
+    aliases: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -170,11 +171,14 @@ class ReportLayout:
         )
         return replace(self, cell_fields=cells, header_rows=rows)
 
-    def relabelled(self, labels: Mapping[str, str]) -> ReportLayout:
-        """This layout with new printed labels for header and box fields."""
+    def also_labelled(self, labels: Mapping[str, str]) -> ReportLayout:
+        """This layout with one more printed label for some header and box fields."""
 
         def relabel(fields: tuple[LabelledField, ...]) -> tuple[LabelledField, ...]:
-            return tuple(replace(field, label=labels.get(field.name, field.label)) for field in fields)
+            return tuple(
+                replace(field, aliases=(*field.aliases, labels[field.name])) if field.name in labels else field
+                for field in fields
+            )
 
         rows = tuple(replace(row, fields=relabel(row.fields)) for row in self.header_rows)
         return replace(self, header_rows=rows, box_fields=relabel(self.box_fields))
