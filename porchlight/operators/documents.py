@@ -151,8 +151,8 @@ def _bodies(contents: pa.Array) -> list[pa.Array]:
     return [pa.array(multipart, pa.bool_()), pa.array(bodies, pa.string())]
 
 
-def _body(content: bytes | None) -> tuple[bool | None, str | None]:
-    """Whether a message is multipart, and its only payload or else its first HTML part."""
+def _body(content: bytes | None) -> tuple[bool | None, bytes | None]:
+    """Whether a message is multipart, and its only payload or else its first HTML part, as valid UTF-8."""
     if content is None:
         return None, None
     part = email.message_from_bytes(content)
@@ -161,11 +161,13 @@ def _body(content: bytes | None) -> tuple[bool | None, str | None]:
         part = next((inner for inner in part.walk() if inner.get_content_type() == "text/html"), None)
     if part is None:
         return multipart, None
+    if encoding := part["Content-Transfer-Encoding"]:
+        part.replace_header("Content-Transfer-Encoding", str(encoding).strip())
     payload = part.get_payload(decode=True)
     try:
-        return multipart, payload.decode(part.get_content_charset("utf-8"), errors="replace")
+        return multipart, payload.decode(part.get_content_charset("utf-8"), errors="replace").encode()
     except (LookupError, ValueError):
-        return multipart, payload.decode("utf-8", errors="replace")
+        return multipart, payload.decode("utf-8", errors="replace").encode()
 
 
 def _per_document(markup: Markup, tags: np.ndarray, values: pa.Array) -> pa.Array:

@@ -23,14 +23,8 @@ def first_whole_rows(rows: DataFrame, keys: Sequence[str], ranks: Sequence[Colum
     ``totals`` are aggregates over all rows of the key; one named like a column takes its place. Being an
     aggregation, this reduces a hot key inside each task before the shuffle.
     """
-    others = [name for name in rows.columns if name not in (*keys, *totals)]
-    return (
-        with_computed(rows, "_ranked", _ranked(ranks, others))
-        .groupBy(*keys)
-        .agg(F.min("_ranked").alias("_first"), *_named(totals))
-        .selectExpr(*keys, "_first.row.*", *totals)
-        .selectExpr(*(name for name in rows.columns if name not in totals), *totals)
-    )
+    columns = [name for name in rows.columns if name not in totals]
+    return _least_rows(rows, keys, ranks, columns, totals).selectExpr(*columns, *totals)
 
 
 def first_rows(
@@ -54,7 +48,17 @@ def first_rows(
         return decided
 
     tied_rows = attach(rows, candidates.where("NOT _decided").select(*keys), keys, "semi")
-    return materialize(decided.union(first_whole_rows(tied_rows, keys, ranks, **totals).select(decided.columns)))
+    up_to_last_wanted = rows.columns[: max(map(rows.columns.index, columns)) + 1]
+    settled = _least_rows(tied_rows, keys, ranks, up_to_last_wanted, totals)
+    return decided.union(materialize(settled.select(decided.columns)))
+
+
+def _least_rows(
+    rows: DataFrame, keys: Sequence[str], ranks: Sequence[Column], compared: Sequence[str], totals: dict[str, Column]
+) -> DataFrame:
+    ranked = with_computed(rows, "_ranked", _ranked(ranks, [name for name in compared if name not in keys]))
+    least = ranked.groupBy(*keys).agg(F.min("_ranked").alias("_first"), *_named(totals))
+    return least.selectExpr(*keys, "_first.row.*", *totals)
 
 
 def _ranked(ranks: Sequence[Column], columns: Sequence[str]) -> Column:

@@ -7,42 +7,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.workspace import materialize, materialize_counted, materialize_measured
+from porchlight.workspace import materialize_measured
 
 BROADCAST_SETTING = "spark.porchlight.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_VALUE = 16
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_source: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a lookup with few rows per key; ``how`` is inner, left, semi or anti.
 
     The lookup is materialized and measured. It is broadcast if it is within ``spark.porchlight.broadcastBytes``,
-    and joined with hot keys salted if it is larger.
+    and goes through ``salted_join`` if it is larger.
     """
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_VALUE * len(lookup.columns)
     lookup, measures = materialize_measured(lookup, n_bytes=F.sum(row_bytes))
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     if (measures["n_bytes"] or 0) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, key_source)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_source: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that cuts each hot key of ``rows`` into slices and repeats its lookup rows for each slice.
 
-    A key is hot if it has more rows than one shuffle partition's share. There are fewer such keys than
-    partitions, which bounds the broadcast.
+    The keys are counted first. Where ``rows`` are costly to compute, ``key_source`` names a cheaper frame with
+    the same keys, such as the pages that they are parsed from.
     """
     keys = list(keys)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The row numbers are stored so that a repeated task sends each row to the same slice again.
-    rows, n_rows = materialize_counted(rows.withColumn("_row", F.monotonically_increasing_id()))
-    slices = F.ceil(F.count("*") * partitions / max(n_rows, 1)).alias("_slices")
-    hot_keys = F.broadcast(materialize(rows.groupBy(keys).agg(slices).where(F.col("_slices") > 1)))
-
+    hot_keys = F.broadcast(_hot_keys(rows if key_source is None else key_source, keys))
     n_slices = F.coalesce("_slices", F.lit(1))
-    sliced = rows.join(hot_keys, keys, "left").withColumn("_slice", F.pmod(F.xxhash64("_row"), n_slices))
+    # The salt is the input partition and not a random number, so a repeated task sends its rows the same way.
+    salted = rows.withColumn("_slice", F.spark_partition_id()).join(hot_keys, keys, "left")
+    sliced = salted.withColumn("_slice", F.col("_slice") % n_slices)
     repeated = lookup.join(hot_keys, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    joined = sliced.drop("_slices", "_row").join(repeated.drop("_slices").hint("merge"), [*keys, "_slice"], how)
-    return joined.drop("_slice")
+    return sliced.drop("_slices").join(repeated.drop("_slices").hint("merge"), [*keys, "_slice"], how).drop("_slice")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with more rows than one shuffle partition's share, which must be fewer than the partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts, measures = materialize_measured(rows.groupBy(keys).count(), n_rows=F.sum("count"))
+    slices = F.ceil(F.col("count") * partitions / (measures["n_rows"] or 1))
+    return counts.select(*keys, slices.alias("_slices")).where(F.col("_slices") > 1)

@@ -68,8 +68,8 @@ class Markup:
         texts = pc.list_slice(halves, 1, 2, return_fixed_size_list=True).values
 
         self._tags = tags.dictionary.to_pylist()
-        self._text_codes = pieces.indices.to_numpy().copy()
-        self._tag_codes = tags.indices.to_numpy().take(self._text_codes)
+        self._text_codes = pieces.indices.to_numpy().astype(np.intp)
+        self._tag_codes = tags.indices.to_numpy().astype(np.intp).take(self._text_codes)
         whole = np.array([_is_whole(tag) for tag in self._tags]).take(tags.indices) & np.asarray(texts.is_valid())
         kept, recut_texts = self._recut(split, ~whole.take(self._text_codes))
 

@@ -15,7 +15,7 @@ from porchlight.sinks.dated import ingest_append
 from porchlight.sinks.folders import set_aside
 from porchlight.site import AGENT_SENDER, LAYOUT, LOGIN_ADDRESS, ReportLayout
 from porchlight.sources.tables import LISTING_HISTORY
-from porchlight.workspace import cached
+from porchlight.workspace import materialize
 
 TRACED_SCHEMA = f"page_id bigint, listing_idx int, run_id bigint, mailbox string, id string, {LISTING_HISTORY.schema}"
 
@@ -37,7 +37,7 @@ def credit_runs(
         .agg(F.min(F.struct("received_at", *MESSAGE_KEY)).alias("message"))
     )
     in_time = F.when(F.col("message.received_at") <= F.col("fetched_at"), F.col("message"))
-    return attach(portal_visits(portal_pages), first_messages, ["url"], "left").select(
+    return attach(portal_visits(portal_pages), first_messages, ["url"], "left", key_source=portal_pages).select(
         "run_id", "fetched_at", "url", "signed_in", *(in_time[name].alias(name) for name in MESSAGE_KEY)
     )
 
@@ -46,8 +46,9 @@ def load_credited(
     runs: DataFrame, report_pages: DataFrame, target: str, unexplained: str, layout: ReportLayout = LAYOUT
 ) -> None:
     """Append the reports of credited, signed-in runs to ``target``, and runs without a message to ``unexplained``."""
-    with cached(runs):
-        set_aside(runs.where(F.col("id").isNull()).drop(*MESSAGE_KEY), unexplained)
-        origins = runs.where(F.col("signed_in") & F.col("id").isNotNull()).select("run_id", *MESSAGE_KEY)
-        reports = attach(check_pages(report_pages.where(F.col("run_id").isNotNull()), layout), origins, ["run_id"])
+    runs = materialize(runs)
+    set_aside(runs.where(F.col("id").isNull()).drop(*MESSAGE_KEY), unexplained)
+    origins = runs.where(F.col("signed_in") & F.col("id").isNotNull()).select("run_id", *MESSAGE_KEY)
+    pages = report_pages.where(F.col("run_id").isNotNull())
+    reports = attach(check_pages(pages, layout), origins, ["run_id"], key_source=pages)
     ingest_append(load_rows(reports, "page_id", "listing_idx", "run_id", *MESSAGE_KEY), target)

@@ -14,7 +14,7 @@ from porchlight.plans.listings.pages import LOADABLE, check_pages, insist, rejec
 from porchlight.sinks.dated import ingest_append, ingest_overwrite
 from porchlight.sinks.folders import set_aside
 from porchlight.site import LAYOUT, ReportLayout
-from porchlight.workspace import cached
+from porchlight.workspace import materialize
 
 
 def add_ingest_date(pages: DataFrame, run_date: date | None = None) -> DataFrame:
@@ -49,11 +49,11 @@ def load_pages(
     that get rows. With ``strict``, one rejected page fails the run and nothing is written.
     """
     checked = check_pages(pages, layout)
+    checked = materialize(insist(checked) if strict else checked)
+    set_aside(rejected_pages(checked), quarantine)
+    # The table comes last, so that a run which failed can be repeated without doubling its rows.
     write = ingest_overwrite if replace_dates else ingest_append
-    with cached(insist(checked) if strict else checked) as checked:
-        # The table comes last, so that a run which failed can be repeated without doubling its rows.
-        set_aside(rejected_pages(checked), quarantine)
-        write(load_rows(checked, run_date=run_date), target)
+    write(load_rows(checked, run_date=run_date), target)
 
 
 def reload_totals(listings: DataFrame, batch: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from porchlight.plans.listings.pages import split_pages
 from porchlight.sinks.dated import ingest_append
 from porchlight.sinks.folders import read_back
 from porchlight.site import LAYOUT, ReportLayout
-from porchlight.sources.files import page_scan
+from porchlight.sources.files import read_page_files
 
 
 def ingest_page_files(spark: SparkSession, folder: str, target: str, layout: ReportLayout = LAYOUT) -> DataFrame:
     """Append each file with its title check and entry count to a page table, and return the table."""
-    files = page_scan(spark, folder).withColumn("source", F.col("html"))
+    files = read_page_files(spark, folder).withColumn("source", F.col("html"))
     pages = split_pages(files, layout=layout).select(
         "page_id", "fetch_date", "n_bytes", "title", "is_report", "n_entries", F.col("source").alias("html")
     )

@@ -13,7 +13,7 @@ from porchlight.plans.listings.pages import LOADABLE, check_pages, title_gate
 from porchlight.sinks.dated import ingest_append
 from porchlight.sinks.folders import set_aside
 from porchlight.site import LAYOUT, PORTAL_TITLE, REPORT_ICON_CLASS, REPORT_LINK_TEXT, ReportLayout
-from porchlight.workspace import cached, materialize
+from porchlight.workspace import materialize
 
 
 def portal_visits(portal_pages: DataFrame) -> DataFrame:
@@ -61,9 +61,9 @@ def load_runs(
     )
 
     # Pages are parsed where they are read and joined afterwards: their records are far smaller than their HTML.
-    with cached(check_pages(report_pages, layout).join(runs, "page_id", "semi")) as reports:
-        ingest_append(load_rows(reports), target)
-        outcomes = materialize(_run_outcomes(runs, reports))
+    reports = materialize(check_pages(report_pages, layout).join(runs, "page_id", "semi"))
+    ingest_append(load_rows(reports), target)
+    outcomes = _run_outcomes(runs, reports)
     set_aside(outcomes, run_log)
     return outcomes
 

@@ -106,7 +106,7 @@ def success_by_age(raw_messages: DataFrame, portal_pages: DataFrame) -> DataFram
     age = seconds_between("issued_at", "fetched_at")
     age_days = F.when(age >= 0, F.floor(age / SECONDS_PER_DAY)).otherwise(-1).cast("int")
     return (
-        attach(portal_visits(portal_pages), issued, ["url"], "left")
+        attach(portal_visits(portal_pages), issued, ["url"], "left", key_source=portal_pages)
         .groupBy(age_days.alias("age_days"))
         .agg(F.count("*").alias("n_runs"), F.count_if("signed_in").alias("n_ok"))
         .withColumn("ok_share", F.col("n_ok") / F.col("n_runs"))

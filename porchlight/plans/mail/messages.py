@@ -20,7 +20,7 @@ from porchlight.operators.joins import attach
 from porchlight.operators.ordering import number_rows
 from porchlight.sinks.folders import read_back
 from porchlight.site import AGENT_ADDRESS, AGENT_SENDER, LOGIN_ADDRESS
-from porchlight.sources.files import message_scan
+from porchlight.sources.files import read_mail_files
 
 # An id names a message only within its mailbox.
 MESSAGE_KEY = ["mailbox", "id"]
@@ -137,7 +137,7 @@ def near_misses(raw_messages: DataFrame, address: str = AGENT_ADDRESS) -> DataFr
 
 def ingest_mail_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Append each exported mail file, with its bytes, sender, date and token, to a message table; return the table."""
-    files = with_headers(message_scan(spark, folder)).withColumn("original", F.col("content"))
+    files = with_headers(read_mail_files(spark, folder)).withColumn("original", F.col("content"))
     messages = with_token(files).withColumnRenamed("original", "content")
     messages.hint("rebalance").write.mode("append").parquet(target)
     return read_back(spark, target, messages.schema)

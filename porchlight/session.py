@@ -12,9 +12,11 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A page can hold 700 KB, so the default batch of 4,096 rows could take gigabytes per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The JVM does not compile methods above 8,000 bytes, which fused code over 71 columns can exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording the Python call site of every Column call triples the time to build a plan.
+    # Recording the Python call site of every Column call slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -13,7 +13,7 @@ from porchlight.functions.text import substitute
 _SPLITS_PER_TASK = 32
 
 
-def page_scan(spark: SparkSession, folder: str) -> DataFrame:
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """``<fetch date>/<page id>.html`` files as ``page_id``, ``fetch_date``, ``n_bytes`` and UTF-8 ``html``."""
     return _whole_files(spark, folder, ".html").select(
         F.col("name").try_cast("bigint").alias("page_id"),
@@ -23,7 +23,7 @@ def page_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def message_scan(spark: SparkSession, folder: str) -> DataFrame:
+def read_mail_files(spark: SparkSession, folder: str) -> DataFrame:
     """``<mailbox>/<id>.eml`` files as ``mailbox``, ``id``, ``n_bytes`` and the unchanged ``content``."""
     return _whole_files(spark, folder, ".eml").select(
         F.col("parent").alias("mailbox"), F.col("name").alias("id"), "n_bytes", "content"

@@ -36,11 +36,9 @@ class Table:
         """The table in a data folder."""
         return self.read(spark, self.path(data_dir))
 
-    def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table at ``path`` as a stream of its files."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, spark: SparkSession, path: str, batch_bytes: int = 100 << 30) -> DataFrame:
+        """The table at ``path`` as a stream of its files. A backlog is cut into batches of ``batch_bytes``."""
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
         source = f"{path[:-1]}[{path[-1]}]" if storage.is_file(spark, path) else path
         return self._spread(reader.parquet(source), path)

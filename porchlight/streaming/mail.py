@@ -9,7 +9,7 @@ from porchlight.functions.links import login_url
 from porchlight.plans.mail.messages import MESSAGE_KEY, with_content, with_headers, with_token
 from porchlight.site import AGENT_SENDER, LOGIN_ADDRESS
 from porchlight.streaming.job import StreamJob
-from porchlight.workspace import cached
+from porchlight.workspace import materialize
 
 
 class LoginLinks(StreamJob):
@@ -40,9 +40,9 @@ class LoginLinks(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.links.write(batch.where(F.col("reason").isNull()).drop("reason"), batch_id)
-            self.quarantine.write(batch.where(F.col("reason").isNotNull()).drop("date_text", "login_url"), batch_id)
+        messages = materialize(batch)
+        self.links.write(messages.where(F.col("reason").isNull()).drop("reason"), batch_id)
+        self.quarantine.write(messages.where(F.col("reason").isNotNull()).drop("date_text", "login_url"), batch_id)
 
     def result(self) -> DataFrame:
         return self.links.read()

@@ -14,7 +14,7 @@ from porchlight.plans.listings.pages import LOADABLE, REJECTED_SCHEMA, check_pag
 from porchlight.site import LAYOUT, ReportLayout
 from porchlight.sources.tables import LISTING_HISTORY
 from porchlight.streaming.job import StreamJob
-from porchlight.workspace import cached
+from porchlight.workspace import materialize
 
 HEALTH_PERIOD = "6 hours"
 REPORT_TIMEOUT_SECONDS = 600
@@ -34,9 +34,9 @@ class ListingIngest(StreamJob):
         return check_pages(pages, self._layout)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.listings.write(load_rows(batch, "page_id", "listing_idx"), batch_id)
-            self.quarantine.write(rejected_pages(batch), batch_id)
+        checked = materialize(batch)
+        self.listings.write(load_rows(checked, "page_id", "listing_idx"), batch_id)
+        self.quarantine.write(rejected_pages(checked), batch_id)
 
     def result(self) -> DataFrame:
         return self.listings.read()

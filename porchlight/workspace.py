@@ -5,8 +5,6 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -51,13 +49,3 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them in the same pass."""
     stored, measures = materialize_measured(rows, n_rows=F.count("*"))
     return stored, measures["n_rows"]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several writes read them; lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

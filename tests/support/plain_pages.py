@@ -38,6 +38,7 @@ class Entry:
         self.first_img = image and image.attributes.get("src")
         counter = None if self.listing_id is None else span.first("div", id=f"CountDiv{self.listing_id}")
         self.photo_count = counter and integer("".join(counter.text.replace("\xa0HD", "").split()[-1:]))
+        self.counter, self.box = counter, span.first("td", width="55%")
         self.fields = self.read(self.offset)
         self.errors = [name for name, value in self.fields.items() if value is None]
 
@@ -78,22 +79,27 @@ class Entry:
         value = own.get(field.label, site.BLANK)
         return re.sub("[$,]", "", value) if field.money else value
 
-    def _cell_field(self, field, offset):
+    def cell_text(self, field, offset: int) -> str | None:
         cells = self.cells.get(field.table + offset, [])
-        value = cells[field.cell].first_text if field.cell < len(cells) else None
+        return cells[field.cell].first_text if field.cell < len(cells) else None
+
+    def box_text(self, label: str) -> str | None:
+        match = self.box and re.search(f"{re.escape(label)}:\n([^\n]*)", self.box.text.strip().replace("\t", ""))
+        return match and match[1].strip()
+
+    def _cell_field(self, field, offset):
+        value = self.cell_text(field, offset)
         if value is None:
             return site.BLANK if field.optional else None
         value = re.sub("[$,]", "", value if field.keeps_nbsp else value.replace("\xa0", site.BLANK))
         return value.strip() if field.trimmed else value
 
     def _box_field(self, field):
-        box = self.span.first("td", width="55%")
-        match = box and re.search(f"{re.escape(field.label)}:\n([^\n]*)", box.text.strip().replace("\t", ""))
-        if not match:
+        value = self.box_text(field.label)
+        if value is None:
             return None
-        value = (re.sub("[$,]", "", match[1]) if field.money else match[1]).strip()
         if field.integer:
-            return integer(value)
+            return integer(re.sub("[$,]", "", value) if field.money else value)
         return value.title() if field.name == "county" else value
 
 

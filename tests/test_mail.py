@@ -150,3 +150,14 @@ def test_mail_files_keep_their_bytes(spark, tmp_path):
     [message] = rows_of(messages.ingest_mail_files(spark, f"{tmp_path}/export", f"{tmp_path}/messages"))
     expected = {"mailbox": "ann+homes@example", "id": "m1", "n_bytes": len(content), "content": content, "token": "t1"}
     assert message.items() >= expected.items()
+
+
+@pytest.mark.parametrize(
+    "content, body",
+    [
+        (b"Content-Transfer-Encoding:\r\n Quoted-Printable \r\n\r\na=3D=\r\nb", "a=b"),
+        (b"Content-Type: text/html; charset=utf-7\n\n+2AA-", "+2AA-"),
+    ],
+)
+def test_unusual_encodings_do_not_stop_the_job(spark, content, body):
+    assert messages.decode_messages(frame(spark, RAW_MESSAGES, [raw_message("m", content)])).first().body == body
