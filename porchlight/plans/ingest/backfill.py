@@ -13,7 +13,7 @@ from porchlight.plans.ingest.load import add_ingest_date, load_rows
 from porchlight.plans.listings.pages import LOADABLE, check_pages
 from porchlight.sinks.dated import ingest_overwrite, read_back
 from porchlight.site import LAYOUT, ReportLayout
-from porchlight.workspace import cached
+from porchlight.workspace import materialize
 
 
 class Ledger:
@@ -52,9 +52,9 @@ def backfill(
     unfinished = in_range.select("ingest_date").distinct().join(ledger.read(), "ingest_date", "anti")
     pending = sorted(day for (day,) in unfinished.collect())
     for start in range(0, len(pending), dates_per_step):
-        with cached(check_pages(_fetched_on(pages, pending[start : start + dates_per_step]), layout)) as checked:
-            ingest_overwrite(load_rows(checked), target)
-            ledger.record(checked)
+        checked = materialize(check_pages(_fetched_on(pages, pending[start : start + dates_per_step]), layout))
+        ingest_overwrite(load_rows(checked), target)
+        ledger.record(checked)
     return pending
 
 
