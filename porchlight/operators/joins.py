@@ -12,6 +12,7 @@ from porchlight.workspace import materialize_measured
 BROADCAST_SETTING = "spark.porchlight.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_VALUE = 16
+_SIEVE_WORDS = 1 << 21
 
 
 def attach(
@@ -20,14 +21,27 @@ def attach(
     """Join ``rows`` to a lookup with few rows per key; ``how`` is inner, left, semi or anti.
 
     The lookup is materialized and measured. It is broadcast if it is within ``spark.porchlight.broadcastBytes``,
-    and goes through ``salted_join`` if it is larger.
+    and goes through ``salted_join`` if it is larger. A semi join then first drops most unwanted rows in place.
     """
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_VALUE * len(lookup.columns)
     lookup, measures = materialize_measured(lookup, n_bytes=F.sum(row_bytes))
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     if (measures["n_bytes"] or 0) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, key_source)
+    return salted_join(sieve(rows, lookup, keys) if how == "semi" else rows, lookup, keys, how, key_source)
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without a shuffle, keep every row whose key is in ``wanted`` and few of the others.
+
+    This is a Bloom filter of a fixed size, with three bits of one 64-bit word per key. It lets about one other
+    row in a hundred through at ten million wanted keys.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({digest}, {_SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 48, 56)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")
 
 
 def salted_join(

@@ -53,35 +53,13 @@ class Elements(NamedTuple):
 
 
 class Markup:
-    """The tags of some documents, each with the text that follows it.
-
-    Templated pages repeat nearly all of their tags, so the batch is cut at every ``<``, dictionary-encoded, and
-    only the distinct tags are looked at in Python.
-    """
+    """The tags of some documents, each with the text that follows it."""
 
     def __init__(self, documents: pa.Array):
-        sources = pc.binary_join_element_wise("document>", documents.cast(pa.string()).fill_null(""), "")
-        split = pc.split_pattern(sources, "<")
-        pieces, firsts = split.values.dictionary_encode(), split.offsets.to_numpy()
-        halves = pc.split_pattern(pieces.dictionary, ">", max_splits=1)
-        tags = pc.list_element(halves, 0).dictionary_encode()
-        texts = pc.list_slice(halves, 1, 2, return_fixed_size_list=True).values
-
-        self._tags = tags.dictionary.to_pylist()
-        self._text_codes = pieces.indices.to_numpy().astype(np.intp)
-        self._tag_codes = tags.indices.to_numpy().astype(np.intp).take(self._text_codes)
-        whole = np.array([_is_whole(tag) for tag in self._tags]).take(tags.indices) & np.asarray(texts.is_valid())
-        kept, recut_texts = self._recut(split, ~whole.take(self._text_codes))
-
-        escaped = pc.match_substring(texts, "&").fill_null(False)
-        decoded = pa.array([html.unescape(text) for text in texts.filter(escaped).to_pylist()], pa.string())
-        self._texts = pa.concat_arrays([pc.replace_with_mask(texts, escaped, decoded).fill_null(""), recut_texts])
-        self._text_codes, self._tag_codes = self._text_codes[kept], self._tag_codes[kept]
+        self._tags, self._tag_codes, self._texts, self._text_codes, edges = _tokenize(documents)
         self._closing = np.array([tag.startswith("/") for tag in self._tags])
         self._names = np.array([_NAME.match(tag.removeprefix("/"))[0].lower() for tag in self._tags], object)
         self._elements: dict[str, Elements] = {}
-
-        edges = firsts - np.flatnonzero(~kept).searchsorted(firsts)
         self.documents = Elements(edges[:-1], edges[1:])
 
     def elements(self, name: str) -> Elements:
@@ -116,26 +94,6 @@ class Markup:
         values = [_attribute(self._tags[code], name) for code in codes.dictionary.to_pylist()]
         return pa.array(values, pa.string()).take(codes.indices)
 
-    def _recut(self, split: pa.ListArray, doubtful: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        """Read again, in their context, the pieces where a ``<`` or ``>`` may be no tag's edge.
-
-        Returns which pieces still start a tag, and the texts that the corrected codes refer to.
-        """
-        firsts = split.offsets.to_numpy()
-        kept, texts, n_texts = np.ones(len(doubtful), bool), [], self._text_codes.max() + 1
-        for at in np.flatnonzero(doubtful).tolist():
-            if not kept[at]:
-                continue
-            if not _TOKEN.match(split.values[at].as_py()):
-                at -= 1
-            token = _read_token(split.values[at : firsts[firsts.searchsorted(at, side="right")]])
-            kept[at + 1 : at + 1 + token[0].count("<")] = False
-            self._tag_codes[at], self._text_codes[at] = len(self._tags), n_texts + len(texts)
-            self._tags.append(token["tag"] if token["closed"] else "")
-            verbatim = (token["text_only"] or "").lower() in ("script", "style")
-            texts.append(token["text"] if verbatim else html.unescape(token["text"]))
-        return kept, pa.array(texts, pa.string())
-
     def _pair_tags(self, name: str) -> Elements:
         """An opening tag is closed by the next tag of its name at the same depth."""
         tags = np.flatnonzero((self._names == name).take(self._tag_codes))
@@ -154,6 +112,64 @@ class Markup:
         return Elements(opens, closes)
 
 
+class _Tokens(NamedTuple):
+    """Tag n is ``tags[tag_codes[n]]``, followed by ``texts[text_codes[n]]``; documents start at the ``edges``."""
+
+    tags: list[str]
+    tag_codes: np.ndarray
+    texts: pa.Array
+    text_codes: np.ndarray
+    edges: np.ndarray
+
+
+def _tokenize(documents: pa.Array) -> _Tokens:
+    """Cut the documents into pieces at every ``<``, and each piece into tag and text at its first ``>``.
+
+    Templated pages repeat nearly all of their pieces, so these are dictionary-encoded and Python sees only the
+    distinct ones. An extra first tag stands for each document as a whole.
+    """
+    sources = pc.binary_join_element_wise("document>", documents.cast(pa.string()).fill_null(""), "")
+    pieces = pc.split_pattern(sources, "<")
+    distinct, edges = pieces.values.dictionary_encode(), pieces.offsets.to_numpy()
+    codes = distinct.indices.to_numpy().astype(np.intp)
+
+    halves = pc.split_pattern(distinct.dictionary, ">", max_splits=1)
+    tags = pc.list_element(halves, 0).dictionary_encode()
+    texts = pc.list_slice(halves, 1, 2, return_fixed_size_list=True).values
+    tag_codes = tags.indices.to_numpy().astype(np.intp)
+    tokens = _Tokens(tags.dictionary.to_pylist(), tag_codes.take(codes), _decode(texts), codes, edges)
+
+    whole = np.array([_is_whole(tag) for tag in tokens.tags]).take(tag_codes) & np.asarray(texts.is_valid())
+    return _recut(tokens, pieces.values, np.flatnonzero(~whole.take(codes)))
+
+
+def _recut(tokens: _Tokens, pieces: pa.Array, doubtful: np.ndarray) -> _Tokens:
+    """Read again, in context, the few pieces whose brackets may be no tag's edges: comments, scripts and the like."""
+    tags, tag_codes, texts, text_codes, edges = tokens
+    kept, more_texts = np.ones(len(pieces), bool), []
+    for at in doubtful.tolist():
+        if not kept[at]:
+            continue
+        if not _TOKEN.match(pieces[at].as_py()):
+            # A stray "<" belongs to the text of the tag before it.
+            at -= 1
+        token = _read_token(pieces[at : edges[edges.searchsorted(at, side="right")]])
+        kept[at + 1 : at + 1 + token[0].count("<")] = False
+        tag_codes[at], text_codes[at] = len(tags), len(texts) + len(more_texts)
+        tags.append(token["tag"] if token["closed"] else "")
+        verbatim = (token["text_only"] or "").lower() in ("script", "style")
+        more_texts.append(token["text"] if verbatim else html.unescape(token["text"]))
+
+    texts = pa.concat_arrays([texts, pa.array(more_texts, pa.string())])
+    return _Tokens(tags, tag_codes[kept], texts, text_codes[kept], edges - np.flatnonzero(~kept).searchsorted(edges))
+
+
+def _decode(texts: pa.Array) -> pa.Array:
+    escaped = pc.match_substring(texts, "&").fill_null(False)
+    decoded = pa.array([html.unescape(text) for text in texts.filter(escaped).to_pylist()], pa.string())
+    return pc.replace_with_mask(texts, escaped, decoded).fill_null("")
+
+
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The integers of all ranges in one array, and the offset at which each range begins there."""
     offsets = np.concatenate(([0], np.cumsum(ends - starts)))

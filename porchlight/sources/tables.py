@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,23 +46,26 @@ class Table:
         return self._spread(reader.parquet(source), path)
 
     def check(self, spark: SparkSession, path: str) -> None:
-        """Raise ``ValueError`` unless the files at ``path`` have exactly the declared column names and types."""
+        """Raise ``ValueError`` unless the files at ``path`` have every declared column with its type.
+
+        More columns are allowed, because some loads store each row's origin beside it.
+        """
         stored = set(spark.read.parquet(path).dtypes)
         declared = {(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(self.schema)}
-        if stored != declared:
+        if not declared <= stored:
             raise ValueError(
                 f"{path} is no {self.name} table: lacks {sorted(declared - stored)}, has {sorted(stored - declared)}"
             )
 
     def _spread(self, rows: DataFrame, path: str) -> DataFrame:
-        """Deal a table out to more tasks if its scan would leave most cores idle. A larger one is never shuffled."""
+        """Deal a table out to more tasks if its scan would leave many cores idle. A larger one is never shuffled."""
         if not self.spread_by:
             return rows
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        enough = cores * _SMALLEST_SPLIT_BYTES * 3 // 4
-        n_bytes = storage.size_up_to(rows.sparkSession, path, enough)
-        n_tasks = min(cores, n_bytes // _SMALLEST_TASK_BYTES)
-        return rows.repartition(n_tasks, *self.spread_by) if n_tasks > 1 and n_bytes < enough else rows
+        sizes = list(islice(storage.file_sizes(rows.sparkSession, path), cores))
+        n_splits = sum(math.ceil(size / _SMALLEST_SPLIT_BYTES) for size in sizes)
+        n_tasks = min(cores, sum(sizes) // _SMALLEST_TASK_BYTES)
+        return rows.repartition(n_tasks, *self.spread_by) if n_tasks > 1.5 * n_splits else rows
 
 
 HISTORY_COLUMNS = ("ingest_date", *FIELD_NAMES)

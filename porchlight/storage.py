@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -36,14 +38,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def size_up_to(spark: SparkSession, path: str, limit: int) -> int:
-    """The bytes in the files below ``path``, or ``limit`` if that is less. Listing stops at the limit."""
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The size of each file at or below ``path``. Folders are listed only as far as the caller reads."""
     file_system, location = _locate(spark, path)
-    n_bytes, folders = 0, [location] if file_system.exists(location) else []
+    folders = [location] if file_system.exists(location) else []
     while folders:
         for status in file_system.listStatus(folders.pop()):
             if status.isDirectory():
                 folders.append(status.getPath())
-            elif (n_bytes := n_bytes + status.getLen()) >= limit:
-                return limit
-    return n_bytes
+            else:
+                yield status.getLen()

@@ -58,6 +58,12 @@ def test_follow_the_runs_of_one_login_url(run, written):
     assert written("listings_runs").collect() == [(3, "report_title", 4, 0)]
 
 
+def test_a_table_with_origin_columns_passes_the_schema_check(run, written):
+    run("replay in/report_pages.parquet out/listings")
+    run("validate out/listings out/failing --output out/counts")
+    assert sum(row.n_rows for row in written("counts").collect()) == written("listings").count() > 0
+
+
 def test_backfill_a_date_range(run, written):
     run("backfill in/report_pages.parquet out/listings --first-date 2024-04-27 --last-date 2024-04-29")
     assert written("listings_ledger").collect() == [(date(2024, 4, 27), 1, 0)]
@@ -85,7 +91,6 @@ def test_stream_until_caught_up(spark, run, odd_feed, tmp_path):
     "line",
     [
         "mail-to-listings in/ out/table",
-        "replay in/report_pages.parquet out/table",
         "deduplicate in/listing_history.parquet out/table",
         "repair in/listing_history.parquet out/table",
         "query top_price_cuts in/ --output out/table",

@@ -13,7 +13,7 @@ from porchlight.operators import arrow, similarity
 from porchlight.operators.columns import union_by_name
 from porchlight.operators.components import connected_components
 from porchlight.operators.first_rows import descending, first_rows
-from porchlight.operators.joins import attach, salted_join
+from porchlight.operators.joins import attach, salted_join, sieve
 from porchlight.operators.ordering import max_so_far, number_rows, sum_before
 from porchlight.operators.quantiles import aggregate_with_quantiles
 from tests.support.compare import assert_rows, plan_of
@@ -44,6 +44,13 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark, skewed):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_sieve_keeps_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(1_000_000).selectExpr("string(id) AS key", "id % 5 = 0 AS wanted")
+    kept = dict(sieve(rows, rows.where("wanted").select("key"), ["key"]).groupBy("wanted").count().collect())
+    assert kept[True] == 200_000
+    assert kept.get(False, 0) < 800
+
+
 def test_attach_broadcasts_a_small_lookup(spark, skewed):
     assert "Exchange hashpartitioning" not in plan_of(attach(skewed, spark.range(50).toDF("key"), ["key"]))
 

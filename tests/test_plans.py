@@ -1,5 +1,6 @@
 """The properties of physical plans on which scaling depends."""
 
+import random
 import re
 from datetime import date
 
@@ -15,7 +16,7 @@ from porchlight.plans.mail.messages import agent_mail, message_filter
 from porchlight.plans.market import comparisons
 from porchlight.sinks.dated import ingest_create
 from porchlight.sources.tables import LISTING_HISTORY, MAILBOX_PAGES, PORTAL_PAGES, RAW_MESSAGES, REPORT_PAGES
-from tests.support.builders import write_table
+from tests.support.builders import report_page, write_table
 from tests.support.compare import plan_of
 
 
@@ -40,6 +41,16 @@ def test_a_load_parses_and_reads_each_page_once_without_a_shuffle(spark, sample_
     assert plan.count("MapInArrow") == plan.count(".JPG") == 1
 
 
+def test_pages_are_dealt_out_only_if_their_files_are_too_few(spark, tmp_path):
+    pages = [report_page(n, random.Random(n).randbytes(200_000).hex()) for n in range(4)]
+    write_table(tmp_path, REPORT_PAGES, pages)
+    cores = spark.sparkContext.defaultParallelism
+    assert ("Exchange" in plan_of(REPORT_PAGES.load(spark, str(tmp_path)))) == (cores > 1)
+    for part in range(cores):
+        write_table(tmp_path, REPORT_PAGES, pages, part)
+    assert "Exchange" not in plan_of(REPORT_PAGES.load(spark, str(tmp_path)))
+
+
 def test_mail_is_filtered_before_it_reaches_python(spark, sample_feed):
     plan = plan_of(agent_mail(message_filter(RAW_MESSAGES.load(spark, sample_feed), mailbox="ann")))
     below_python = plan.partition("MapInArrow")[2]
