@@ -2,67 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.operators.joins import attach
 from porchlight.workspace import materialize, materialize_counted
 
 
-def connected_components(edges: DataFrame, task_edges: int = 250_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges (``a``, ``b``) a ``component``, which is one of its component's nodes.
 
-    Self-loops are ignored. Each pass merges every node into the neighbour with the least hash, under a new hash
-    per pass. That removes a constant share of the nodes whatever the graph's shape, so chains need only
+    Self-loops are ignored. The graph is contracted until no edge is left. The first pass merges every node into its
+    least neighbour, which finishes stars and cliques. Later passes take the neighbour with the least hash, under a
+    new hash per pass. That removes a constant share of the nodes whatever the graph's shape, so chains need only
     logarithmically many passes (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    A remainder counted at no more than ``task_edges`` edges is finished by union-find.
     """
     merges = []
-    for seed in count():
+    for pass_no in count():
         between_nodes = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges, n_edges = materialize_counted(between_nodes.distinct())
-        if n_edges <= task_edges:
+        if not n_edges:
             break
-        merges.append(materialize(_merge_targets(edges, seed)))
-        edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
+        merges.append(materialize(_merge_targets(edges, pass_no)))
+        edges = relabel(relabel(edges, "a", merges[-1]), "b", merges[-1])
 
-    labels = edges.coalesce(1).mapInPandas(_union_find, edges.toDF("node", "component").schema)
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        labels = _relabel(merge, "component", labels)
+        labels = relabel(merge, "component", labels)
     return labels.select("node", "component")
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b")]
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their components, where they have one.
+
+    Adaptive execution splits the rows of a hub over several tasks, as it does in any skewed join.
+    """
+    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
+def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
+    """For each node, the one that comes first in this pass among itself and its neighbours."""
+    ends = [
+        F.struct((F.xxhash64(F.lit(pass_no), end) if pass_no else F.lit(0)).alias("hash"), F.col(end).alias("node"))
+        for end in ("a", "b")
+    ]
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("target"))
         .groupBy("node")
         .agg(F.min("target")["node"].alias("component"))
     )
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, where they have one."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return attach(rows, lookup, [column], "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parents: dict = {}
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"], batch["b"]):
-            parents[root(b)] = root(a)
-    if parents:
-        yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
