@@ -6,6 +6,7 @@ their names, and may use the views defined here.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from importlib.resources import files
 
@@ -64,5 +65,7 @@ def duckdb_sql(query: Callable) -> str:
     package = query.__module__.rpartition(".")[0]
     statement = (files(package) / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")
     all_columns = ", ".join(f"{name} NULLS FIRST" for name in FIELD_NAMES)
-    views = SCAN_VIEWS if package.endswith(".mail") else HISTORY_VIEWS.format(all_columns=all_columns)
-    return f"{views}SELECT * FROM (\n{statement})"
+    for views in (SCAN_VIEWS, HISTORY_VIEWS.format(all_columns=all_columns)):
+        if any(name in statement for name in re.findall(r"^(?:WITH )?(\w+) AS \($", views, re.MULTILINE)):
+            return f"{views}SELECT * FROM (\n{statement})"
+    return statement
