@@ -1,8 +1,9 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses, and settings that hold for a while."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,8 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A page can hold 700 KB, so the default batch of 4,096 rows could take gigabytes per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A task and its Python worker can stall for good on some kernels if both write megabytes to each other at once.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "512k",
     # The JVM does not compile methods above 8,000 bytes, which fused code over 71 columns can exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column call slows the building of plans.
@@ -27,3 +30,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         return active
     builder = SparkSession.builder.appName("porchlight").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of Spark's own session settings, and restore them afterwards."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
