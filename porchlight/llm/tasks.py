@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from porchlight.llm.arrays import portions
 from porchlight.llm.words import Words
+from porchlight.session import temporary_settings
 from porchlight.workspace import new_folder
 
 # Texts are worked on about this many bytes at a time, which bounds a task's arrays. A longer text goes whole.
 _SLICE_BYTES = 1 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
@@ -62,15 +62,9 @@ def one_group_per_task(rows: DataFrame, number: str, n_groups: int) -> GroupedDa
     return rows.repartitionById(n_groups, number).groupBy(number)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have Spark free each action's shuffle files when the action ends, instead of at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def store(rows: DataFrame) -> DataFrame:
