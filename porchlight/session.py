@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# On some kernels a task and its Python worker stall for good if both write megabytes to each other at once.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "384k"}
+
 # Results do not depend on any of these settings.
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -15,8 +18,7 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A page can hold 700 KB, so the default batch of 4,096 rows could take gigabytes per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # A task and its Python worker can stall for good on some kernels if both write megabytes to each other at once.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "512k",
+    **SMALL_ARROW_BATCHES,
     # The JVM does not compile methods above 8,000 bytes, which fused code over 71 columns can exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column call slows the building of plans.
