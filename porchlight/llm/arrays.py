@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Ragged = tuple[np.ndarray, np.ndarray]
+
 # The two multipliers of the SplitMix64 finalizer.
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -15,7 +17,7 @@ _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row begins, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
+    np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
     return offsets
 
 
@@ -36,7 +38,7 @@ def portions(sizes: np.ndarray, target: int) -> Iterator[slice]:
     return map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(sizes)])
 
 
-def unnest(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def unnest(lists: pa.Array) -> Ragged:
     """The items and offsets of lists of numbers. A null list is empty."""
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
@@ -53,7 +55,7 @@ def pack(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, data])
 
 
-def unpack(values: pa.Array, dtype: np.dtype | type | str) -> tuple[np.ndarray, np.ndarray]:
+def unpack(values: pa.Array, dtype: np.dtype | type | str) -> Ragged:
     """The inverse of ``pack``. It also reads the bytes of strings. A null value is empty."""
     values = values.cast(pa.binary()).fill_null(b"")
     if not len(values):
@@ -64,7 +66,7 @@ def unpack(values: pa.Array, dtype: np.dtype | type | str) -> tuple[np.ndarray,
     return items, (offsets - offsets[0]) // items.itemsize
 
 
-def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def code_points(strings: pa.Array) -> Ragged:
     """The characters of strings as numbers, with their offsets. A null string is empty."""
     points = np.frombuffer(str(unpack(strings, np.uint8)[0], "utf-8").encode("utf-32-le"), "<u4")
     return points, offsets_of(pc.utf8_length(strings).fill_null(0).to_numpy())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from porchlight.llm.arrays import nest, offsets_of, pack, ranges
 from porchlight.llm.bin_plan import Plan, plan_sequences
-from porchlight.llm.tasks import map_texts, store
+from porchlight.llm.tasks import map_texts, store, worker_cache
 from porchlight.llm.tokenizing import TextEncoder
 from porchlight.operators.ordering import sum_before
 
@@ -26,10 +26,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is one piece holding ``end_id``. Every row
     is a document, even with a null or repeated id, and other columns are ignored.
     """
-    encoder = TextEncoder(tokenizer_path)
+    encoder, cache = TextEncoder(tokenizer_path), worker_cache()
 
     def cut(texts: pa.Array) -> pa.Array:
-        ids, offsets = encoder(texts)
+        ids, offsets = encoder.encode(texts, cache())
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         n_pieces = -(-np.diff(offsets) // capacity)
         starts = np.repeat(offsets[:-1], n_pieces) + capacity * ranges(np.zeros_like(n_pieces), n_pieces)

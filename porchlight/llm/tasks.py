@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.llm.arrays import portions
-from porchlight.llm.words import Words
-from porchlight.session import temporary_settings
+from porchlight.llm.words import WordCache, Words
+from porchlight.session import SMALL_ARROW_BATCHES, temporary_settings
 from porchlight.workspace import new_folder
 
 # Texts are worked on about this many bytes at a time, which bounds a task's arrays. A longer text goes whole.
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 384 << 10
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
@@ -57,6 +57,19 @@ def count_words(texts: DataFrame, split: Callable[[pa.Array], Words]) -> DataFra
     return counts.groupBy("tag", "word").agg(F.sum("n").alias("n"))
 
 
+def worker_cache() -> Callable[[], WordCache]:
+    """A function that gives each Python worker a cache of its own, which lasts from task to task."""
+    # A worker keeps a broadcast value for as long as its tasks use it.
+    holder = SparkSession.active().sparkContext.broadcast([])
+
+    def get_cache() -> WordCache:
+        if not holder.value:
+            holder.value.append(WordCache())
+        return holder.value[0]
+
+    return get_cache
+
+
 def one_group_per_task(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
     """Group by an integer column that counts from 0. Hashing would give some tasks several groups and others none."""
     return rows.repartitionById(n_groups, number).groupBy(number)
@@ -71,6 +84,6 @@ def store(rows: DataFrame) -> DataFrame:
     """Write a large intermediate result to the shared folder, compressed, and continue from there."""
     spark = rows.sparkSession
     path = new_folder(spark, "corpus")
-    with releasing_shuffles(spark):
+    with releasing_shuffles(spark), temporary_settings(spark, SMALL_ARROW_BATCHES):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,10 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from porchlight.llm.arrays import code_points, find, offsets_of
+from porchlight.llm.arrays import Ragged, code_points, find, offsets_of
 from porchlight.llm.pieces import COUNT_BITS, PieceModel
-from porchlight.llm.tasks import map_texts
-from porchlight.llm.words import WordCache
+from porchlight.llm.tasks import map_texts, worker_cache
 
 _POINT_BITS = 21
 _IMPOSSIBLE = 1 << 61
@@ -22,12 +21,12 @@ def token_count(text: Column | str, model: PieceModel) -> Column:
 
     A null or empty text counts 0, and a long one is counted whole. Of equally probable encodings the shortest counts.
     """
-    terminal_counts = WordCache(_ForwardPass(model).terminal_counts)
+    forward_pass, cache = _ForwardPass(model), worker_cache()
 
     def count(texts: pa.Array) -> pa.Array:
         words = model.pre_tokens(texts)
-        running_total = offsets_of(terminal_counts(words.distinct).to_numpy()[words.codes])
-        return pa.array(np.diff(running_total[words.offsets]))
+        counts, _ = cache().look_up(words.distinct, forward_pass.terminal_counts)
+        return pa.array(np.diff(offsets_of(counts[words.codes])[words.offsets]))
 
     return map_texts(count, "bigint", text)
 
@@ -51,8 +50,8 @@ class _ForwardPass:
         self._costs[[number[piece] for piece in pieces]] = model.table["cost"].to_numpy()
         self._unknown_cost = model.unknown_cost
 
-    def terminal_counts(self, words: pa.Array) -> pa.Array:
-        """The number of ids stored at the node where each pre-token ends."""
+    def terminal_counts(self, words: pa.Array) -> Ragged:
+        """The number of ids stored at the node where each pre-token ends, as one item per pre-token."""
         points, offsets = code_points(words)
         lengths = np.diff(offsets)
         counts = np.zeros(len(words), np.int32)
@@ -65,7 +64,7 @@ class _ForwardPass:
             ends = lengths[inserting] == depth + 1
             counts[inserting[ends]] = forward[nodes[ends], 0] % (1 << COUNT_BITS)
             inserting, nodes = inserting[~ends], nodes[~ends]
-        return pa.array(counts)
+        return counts, np.arange(len(words) + 1)
 
     def _extend(self, forward: np.ndarray, matches: np.ndarray, characters: np.ndarray) -> tuple[np.ndarray, ...]:
         """The columns of new nodes, from those of their parents."""

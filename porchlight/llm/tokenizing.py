@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from porchlight.llm.arrays import nest, offsets_of, unnest
+from porchlight.llm.arrays import Ragged, offsets_of, unnest
 from porchlight.llm.words import WordCache, Words
 
 _WORDS_PER_CALL = 512
@@ -20,7 +20,7 @@ _PROBE = " It's  a probe,\t12 words\n\nlong .\r\nor\vso\f "
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for a batch of texts.
 
-    If the tokenizer splits at white space and drops it, each distinct word is encoded only once per task.
+    If the tokenizer splits at white space and drops it, only words that the cache lacks are encoded.
     """
 
     def __init__(self, path: str):
@@ -28,25 +28,24 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         whole, *word_by_word = self._encode([_PROBE, *_PROBE.split()])
-        self._word_ids = None
-        if whole == list(chain(*word_by_word)):
+        self._word_by_word = whole == list(chain(*word_by_word))
+        if self._word_by_word:
             # No word holds a line feed, so it can mark where one word's ids end.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-            self._word_ids = WordCache(self._encode_words)
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, cache: WordCache) -> Ragged:
         """The ids of all texts and their offsets. A null text has none."""
-        if self._word_ids is None:
+        if not self._word_by_word:
             return unnest(pa.array(self._encode(texts.fill_null("").to_pylist()), pa.list_(pa.uint32())))
         words = Words.of_lists(pc.ascii_split_whitespace(texts))
-        return words.substitute(*unnest(self._word_ids(words.distinct)))
+        return words.substitute(*cache.look_up(words.distinct, self._encode_words))
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+    def _encode_words(self, words: pa.Array) -> Ragged:
         spellings = words.to_numpy(zero_copy_only=False)
         lines = ["\n".join(spellings[at : at + _WORDS_PER_CALL]) + "\n" for at in range(0, len(words), _WORDS_PER_CALL)]
         ids = np.fromiter(chain.from_iterable(self._encode([line])[0] for line in lines), np.uint32)
         in_word = ids != self._tokenizer.token_to_id("\n")
-        return nest(ids[in_word], np.append(0, offsets_of(in_word)[:-1][~in_word]))
+        return ids[in_word], np.append(0, offsets_of(in_word)[:-1][~in_word])
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         # Spark already runs one task per core.

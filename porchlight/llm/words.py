@@ -10,9 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from porchlight.llm.arrays import offsets_of, owners, ranges
+from porchlight.llm.arrays import Ragged, offsets_of, owners, ranges
 
-_CACHE_BYTES = 32 << 20
+_SLOT = np.dtype([("check", np.uint64), ("start", np.int32), ("length", np.int32)])
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class Words:
         spellings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
 
-    def substitute(self, items: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def substitute(self, items: np.ndarray, offsets: np.ndarray) -> Ragged:
         """Each text's items and offsets, given those of each distinct word."""
         lengths = np.diff(offsets)[self.codes]
         return items[ranges(offsets[self.codes], lengths)], offsets_of(lengths)[self.offsets]
@@ -66,21 +66,42 @@ def lower_words(texts: pa.Array) -> Words:
     return Words.of_lists(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
 
 
+def fingerprints(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The two halves of a 128-bit hash of each word."""
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spellings)), np.uint64)
+    return halves[::2], halves[1::2]
+
+
 class WordCache:
-    """Remembers what a function of distinct words gave earlier in the task. It starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
-        self._compute = compute
-        self._words = self._values = None
-
-    def __call__(self, words: pa.Array) -> pa.Array:
-        if self._words is None or self._words.nbytes + self._values.nbytes > _CACHE_BYTES:
-            self._words, self._values = words, self._compute(words)
-            return self._values
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        unseen = places < 0
-        places[unseen] = len(self._words) + np.arange(unseen.sum())
-        new_words = words.filter(unseen)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._values = pa.concat_arrays([self._values, self._compute(new_words)])
-        return self._values.take(places)
+    """Remembers the ids that a function gave for each word, in memory of a fixed size.
+
+    A word has one slot, which it takes over from any other. When the ids fill their buffer, the cache starts afresh.
+    """
+
+    def __init__(self, n_slots: int = 1 << 21, n_ids: int = 1 << 23):
+        self._slots = np.zeros(n_slots, _SLOT)
+        self._ids = np.empty(n_ids, np.uint32)
+        self._n_ids = 0
+
+    def look_up(self, words: pa.Array, compute: Callable[[pa.Array], Ragged]) -> Ragged:
+        """The ids and offsets of distinct words. ``compute`` gets those that are not remembered."""
+        homes, checks = fingerprints(words)
+        homes = (homes % len(self._slots)).astype(np.int64)
+        entries = self._slots[homes]
+        unseen = entries["check"] != checks
+        ids, offsets = compute(words.filter(unseen))
+
+        entries["check"] = checks
+        entries["start"][unseen], entries["length"][unseen] = self._n_ids + offsets[:-1], np.diff(offsets)
+        known_ids = self._remember(homes[unseen], entries[unseen], ids)
+        return known_ids[ranges(entries["start"], entries["length"])], offsets_of(entries["length"])
+
+    def _remember(self, homes: np.ndarray, entries: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Return the ids so far followed by the new ones, and keep them if they fit."""
+        start, stop = self._n_ids, self._n_ids + len(ids)
+        if stop > len(self._ids):
+            self._slots[:], self._n_ids = 0, 0
+            return np.append(self._ids[:start], ids.astype(np.uint32))
+        self._slots[homes], self._ids[start:stop], self._n_ids = entries, ids, stop
+        return self._ids
