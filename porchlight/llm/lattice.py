@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.llm.arrays import nest, offsets_of, unnest
+from porchlight.llm.arrays import find, nest, offsets_of, ranges, unnest
 from porchlight.llm.pieces import PieceModel
 from porchlight.llm.tasks import count_words, map_texts, store
-from porchlight.llm.words import Words
+from porchlight.llm.words import Words, fingerprints
 
 _LONGEST_COMMON_WORD_BYTES = 32
+# A word has dozens of edges, which its task holds while grouping them.
+_WORDS_PER_TASK = 20_000
 
 
 def encode(docs: DataFrame, model: PieceModel, n_common: int = 1 << 18) -> DataFrame:
@@ -26,8 +27,8 @@ def encode(docs: DataFrame, model: PieceModel, n_common: int = 1 << 18) -> DataF
     to all tasks; the others reach their documents through a join. The setting never changes the ids.
     """
     texts = docs.select("doc_id", "text")
-    words = count_words(texts.withColumn("tag", F.lit("")), model.pre_tokens)
-    lexicon = store(segment(words, model))
+    words = store(count_words(texts.withColumn("tag", F.lit("")), model.pre_tokens).drop("tag"))
+    lexicon = store(segment(words.repartition(1 + words.count() // _WORDS_PER_TASK, "word"), model))
     short = lexicon.where(F.octet_length("word") <= _LONGEST_COMMON_WORD_BYTES)
     common = _CommonWords(model, short.orderBy(F.desc("n")).limit(n_common).select("word", "ids").toArrow())
 
@@ -63,8 +64,10 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
     kept = words.columns
     stop, start = F.col("stop"), F.col("start")
     starts = F.sequence(F.greatest(stop - model.longest_piece, F.lit(0)), stop - 1)
+    # With the words in order, so are their many more edges, and grouping those costs one comparison each.
     substrings = (
-        words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        words.sortWithinPartitions(*kept)
+        .withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode(starts))
         .withColumn("piece", F.substring("word", start + 1, stop - start))
     )
@@ -102,12 +105,15 @@ def _viterbi(edges: Column, word: Column, model: PieceModel) -> Column:
 
 
 class _CommonWords:
-    """The part of the lexicon that every task holds."""
+    """The part of the lexicon that every task holds, sorted by the words' fingerprints."""
 
     def __init__(self, model: PieceModel, lexicon: pa.Table):
+        keys, checks = fingerprints(lexicon["word"].combine_chunks())
+        order = np.argsort(keys)
         self._model = model
-        self._words = lexicon["word"].combine_chunks()
-        self._ids = nest(*unnest(lexicon["ids"].combine_chunks()))
+        # The last check answers the place -1.
+        self._keys, self._checks = keys[order], np.append(checks[order], np.uint64(0))
+        self._ids, self._offsets = unnest(lexicon["ids"].combine_chunks().take(order))
 
     def missing_words(self, texts: pa.Array) -> pa.Array:
         """Each text's other words, in order."""
@@ -117,11 +123,18 @@ class _CommonWords:
     def assemble(self, texts: pa.Array, missing_ids: pa.Array) -> pa.Array:
         """Each text's ids, given those of its ``missing_words``."""
         words, places = self._look_up(texts)
-        places[places < 0] = len(self._words) + np.arange((places < 0).sum())
-        spellings = pa.concat_arrays([self._ids, nest(*unnest(missing_ids.flatten()))])
-        ids, offsets = unnest(spellings.take(places))
-        return nest(ids, offsets[words.offsets])
+        is_common, (rare_ids, rare_offsets) = places >= 0, unnest(missing_ids.flatten())
+        starts = self._offsets[places]
+        lengths = self._offsets[places + 1] - starts
+        lengths[~is_common] = np.diff(rare_offsets)
+
+        ids, from_common = np.empty(lengths.sum(), np.int32), np.repeat(is_common, lengths)
+        ids[from_common], ids[~from_common] = self._ids[ranges(starts[is_common], lengths[is_common])], rare_ids
+        return nest(ids, offsets_of(lengths)[words.offsets])
 
     def _look_up(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
+        """The texts' words, and each running word's place in the lexicon or -1."""
         words = self._model.pre_tokens(texts)
-        return words, pc.index_in(words.distinct, self._words).fill_null(-1).to_numpy()[words.codes]
+        keys, checks = fingerprints(words.distinct)
+        places = find(self._keys, keys)
+        return words, np.where(self._checks[places] == checks, places, -1)[words.codes]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from porchlight.workspace import new_folder
 
 # Texts are worked on about this many bytes at a time, which bounds a task's arrays. A longer text goes whole.
 _SLICE_BYTES = 384 << 10
+_SLICES_PER_TOTAL = 128
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
@@ -42,15 +44,23 @@ def count_words(texts: DataFrame, split: Callable[[pa.Array], Words]) -> DataFra
 
     Words are counted per slice and then per task, so a frequent word is one shuffled row per task.
     """
+    names = ["tag", "word", "n"]
+
+    def count_slice(tags: pa.Array, words: Words) -> pa.Table:
+        tags = tags.dictionary_encode()
+        tagged = (tags.indices.to_numpy().astype(np.int64)[words.rows()] << 32) | words.codes
+        pairs, counts = np.unique(tagged, return_counts=True)
+        return pa.table([tags.dictionary.take(pairs >> 32), words.distinct.take(pairs & 0xFFFFFFFF), counts], names)
+
+    def add_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
+        totals = pa.concat_tables(counts).group_by(names[:2], use_threads=False).aggregate([("n", "sum")])
+        return totals.rename_columns(names).to_batches()
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                words, tags = split(batch["text"][part]), batch["tag"][part].dictionary_encode()
-                tagged = (tags.indices.to_numpy().astype(np.int64)[words.rows()] << 32) | words.codes
-                pairs, counts = np.unique(tagged, return_counts=True)
-                columns = [tags.dictionary.take(pairs >> 32), words.distinct.take(pairs & 0xFFFFFFFF), counts]
-                yield pa.record_batch(columns, ["tag", "word", "n"])
+        slices = (batch[part] for batch in batches for part in text_slices(batch["text"]))
+        counted = (count_slice(rows["tag"], split(rows["text"])) for rows in slices)
+        while counts := list(islice(counted, _SLICES_PER_TOTAL)):
+            yield from add_up(counts)
 
     texts = texts.select("tag", F.make_valid_utf8("text").alias("text"))
     counts = texts.mapInArrow(count_slices, "tag string, word string, n bigint")
