@@ -7,7 +7,6 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from porchlight.llm import corpus, queries, toxicity
 from porchlight.llm.language import fit_languages
@@ -77,7 +76,8 @@ def test_document_statistics_by_hand(spark):
     def share(part, whole):
         return math.asin(math.sqrt(part / whole))
 
-    null, empty, counted = values(documents(spark, [None, "", "Go go go go,\n42 ## go go go"]), document_statistics("text"))
+    docs = documents(spark, [None, "", "Go go go go,\n42 ## go go go"])
+    null, empty, counted = values(docs, document_statistics("text"))
     assert null == empty == [0] * len(STATISTICS)
     assert dict(zip(STATISTICS, counted)) == pytest.approx(
         {
@@ -165,7 +165,8 @@ def test_toxicity_learns_a_skip_gram_whatever_the_order_of_rows(spark):
     assert fit_toxicity(examples.union(examples).repartition(5), epochs=1).weights == pytest.approx(model.weights)
 
     late = "calm " * 300_000 + "you old turnip " * 1000
-    scores = values(documents(spark, [text(900, 1), text(901, 0), late, late[:-15_000], *ODD_TEXTS]), model.score("text"))
+    docs = documents(spark, [text(900, 1), text(901, 0), late, late[:-15_000], *ODD_TEXTS])
+    scores = values(with_clashing_columns(docs), model.score("text"))
     assert scores[0] > 0.8 and scores[1] < 0.2
     assert scores[2] > scores[3]
     assert scores[4] == scores[5] and all(0 < score < 1 for score in scores)

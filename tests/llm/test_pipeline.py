@@ -19,8 +19,8 @@ def document(doc_id, text, lang=None) -> dict:
 
 @pytest.fixture(scope="module")
 def planted(tmp_path_factory):
-    languages = [*SYLLABLES] * 30
-    clean = [document(n, prose(n, 80 + 9 * n, SYLLABLES[lang]), lang if n % 7 else None) for n, lang in enumerate(languages)]
+    languages = enumerate([*SYLLABLES] * 30)
+    clean = [document(n, prose(n, 80 + 9 * n, SYLLABLES[lang]), lang if n % 7 else None) for n, lang in languages]
     junk = [document(n, prose(n, n).upper().replace(" ", "### "), "en") for n in JUNK]
     unreadable = [document(n, text, "en") for n, text in zip(UNREADABLE, ODD_TEXTS[:5])] + [document(205, "漢字")]
     copies = [document(n, clean[5]["text"] + ending) for n, ending in zip(COPIES, ["", " os", " as"])]
