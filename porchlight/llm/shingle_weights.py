@@ -6,11 +6,14 @@ texts sends its distinct shingles to the counting tasks as packed arrays, and ge
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from porchlight.llm.arrays import gram_hashes, offsets_of, pack, unpack
+from porchlight.llm.arrays import find, gram_hashes, pack, unpack
 from porchlight.llm.tasks import one_group_per_task, text_slices
 from porchlight.llm.words import lower_words
 
@@ -21,6 +24,16 @@ _SENT_HASH = np.dtype([("low", "<u4"), ("middle", "<u2")])
 _VECTORS = "digest binary, total double, shared double, rarity double, items binary"
 
 
+@dataclass(frozen=True)
+class _Postings:
+    """Each shingle of each of some texts once: its hash, the text's row among the ``digests``, and its damped count."""
+
+    digests: pa.Array
+    shingles: np.ndarray
+    rows: np.ndarray
+    tf: np.ndarray
+
+
 def shingle_vectors(blocks: GroupedData, n_blocks: int, n_texts: int, width: int, min_shared: float) -> DataFrame:
     """The weighted shingles of ``n_texts`` rows of ``digest`` and ``text``, grouped by ``block``.
 
@@ -30,44 +43,31 @@ def shingle_vectors(blocks: GroupedData, n_blocks: int, n_texts: int, width: int
     """
 
     def send_shingles(block: pa.Table) -> pa.Table:
-        shingles, n_texts_here = np.unique(_postings(block, width)[0], return_counts=True)
-        offsets = np.searchsorted((shingles >> 32) * n_blocks >> 32, np.arange(n_blocks + 1, dtype=np.uint64))
+        shingles, n_texts_here = _distinct_shingles(_postings(block, width))
+        least_hashes = np.arange(n_blocks, dtype=np.uint64) * np.uint64((2**64 - 1) // n_blocks)
+        offsets = np.append(np.searchsorted(shingles, least_hashes), len(shingles))
         sent = np.empty(len(shingles), _SENT_HASH)
         sent["low"], sent["middle"] = shingles, shingles >> 32
         requests = {
             "counter": np.arange(n_blocks, dtype=np.int32),
             "block": pa.repeat(block["block"][0], n_blocks),
             "shingles": pack(sent, offsets),
-            "counts": pack(n_texts_here.astype(np.float32), offsets),
+            "counts": pack(n_texts_here, offsets),
         }
         return pa.table(requests).filter(np.diff(offsets) > 0)
 
-    def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
-        shingles, rows, occurrences = _postings(block, width)
+    def weigh_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        slices = list(_postings(block, width))
         counts = unpack(answers.sort_by("counter")["counts"].combine_chunks(), np.float32)[0]
-        counts = counts[np.cumsum(_run_starts(shingles), dtype=np.int32) - 1]
-        tf = 1 + np.log(occurrences, dtype=np.float32)
-        weights = tf * (1 + np.log((1 + n_texts) / (1 + counts)))
-
-        total, shared, total_tf = (_sums(rows, part, len(block)) for part in (weights, weights * (counts > 1), tf))
-        may_match = (total > 0) & (shared >= min_shared * total)
-        chosen = np.flatnonzero(may_match[rows] & (counts > 1))
-        chosen = chosen[np.argsort(rows[chosen], kind="stable")]
-        items = np.empty(len(chosen), ITEM)
-        items["shingle"], items["weight"] = shingles[chosen], weights[chosen]
-        vectors = {
-            "digest": block["digest"],
-            "total": total,
-            "shared": shared,
-            "rarity": total / np.maximum(total_tf, 1),
-            "items": pack(items, offsets_of(np.bincount(rows[chosen], minlength=len(block)))),
-        }
-        return pa.table(vectors).filter(may_match)
+        # The last count answers the place -1, that of a shingle which no other text has.
+        shared, counts = _distinct_shingles(slices)[0][counts > 1], np.append(counts[counts > 1], np.float32(1))
+        idf = 1 + np.log((1 + n_texts) / (1 + counts))
+        return pa.concat_tables(_weigh(postings, shared, idf, min_shared) for postings in slices).combine_chunks()
 
     requests = blocks.applyInArrow(send_shingles, "counter int, block int, shingles binary, counts binary")
     counters = one_group_per_task(requests, "counter", n_blocks)
     answers = counters.applyInArrow(_add_up_counts, "counter int, block int, counts binary")
-    return blocks.cogroup(one_group_per_task(answers, "block", n_blocks)).applyInArrow(weigh, _VECTORS)
+    return blocks.cogroup(one_group_per_task(answers, "block", n_blocks)).applyInArrow(weigh_block, _VECTORS)
 
 
 def _add_up_counts(requests: pa.Table) -> pa.Table:
@@ -78,35 +78,64 @@ def _add_up_counts(requests: pa.Table) -> pa.Table:
     return requests.select(["counter", "block"]).append_column("counts", pack(totals[shingles], offsets))
 
 
-def _postings(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each shingle of each text once, sorted by its hash: the hash, the text's row and its occurrences there."""
-    shingles, rows = _running_shingles(block["text"].combine_chunks(), width)
-    order = np.argsort(shingles, kind="stable")
-    shingles, rows = shingles[order], rows[order]
-    firsts = np.flatnonzero(_run_starts(shingles) | _run_starts(rows))
-    return shingles[firsts], rows[firsts], np.diff(firsts, append=len(rows)).astype(np.int32)
+def _weigh(postings: _Postings, shared: np.ndarray, idf: np.ndarray, min_shared: float) -> pa.Table:
+    def per_text(values: np.ndarray) -> np.ndarray:
+        return np.bincount(postings.rows, values, len(postings.digests)).astype(np.float64)
+
+    places = find(shared, postings.shingles)
+    weights = postings.tf * idf[places]
+    chosen = np.flatnonzero(places >= 0)
+    chosen = chosen[np.lexsort((places[chosen], postings.rows[chosen]))]
+    items = np.empty(len(chosen), ITEM)
+    items["shingle"], items["weight"] = postings.shingles[chosen], weights[chosen]
+
+    total, shared_weight = per_text(weights), per_text(weights * (places >= 0))
+    vectors = {
+        "digest": postings.digests,
+        "total": total,
+        "shared": shared_weight,
+        "rarity": total / np.maximum(per_text(postings.tf), 1),
+        "items": pack(items, np.searchsorted(postings.rows[chosen], np.arange(len(total) + 1))),
+    }
+    return pa.table(vectors).filter((total > 0) & (shared_weight >= min_shared * total))
+
+
+def _distinct_shingles(slices: Iterable[_Postings]) -> tuple[np.ndarray, np.ndarray]:
+    """A block's shingles in order, and how many of its texts have each."""
+    shingles = np.concatenate([postings.shingles for postings in slices])
+    shingles.sort()
+    firsts, lengths = _runs(shingles)
+    return shingles[firsts], lengths
+
+
+def _postings(block: pa.Table, width: int) -> Iterator[_Postings]:
+    for texts in (batch[part] for batch in block.to_batches() for part in text_slices(batch["text"])):
+        shingles, rows = _running_shingles(texts["text"], width)
+        # With the row in a hash's lowest bits, one sort brings the repeats within each text together.
+        row_bits = len(texts).bit_length()
+        keys = shingles >> row_bits << row_bits | rows.astype(np.uint64)
+        order = np.argsort(keys)
+        firsts, occurrences = _runs(keys[order])
+        kept = order[firsts]
+        yield _Postings(texts["digest"], shingles[kept], rows[kept].astype(np.int32), 1 + np.log(occurrences))
 
 
 def _running_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash and row of every run of ``width`` words. A shorter text is one shingle."""
-    hashes, rows = [], []
-    for part in text_slices(texts):
-        words = lower_words(texts[part])
-        word_hashes, word_rows = words.hashes(), words.rows()
-        widths = np.minimum(np.diff(words.offsets), width)
-        for n_words in np.unique(widths[widths > 0]):
-            alike = (widths == n_words)[word_rows]
-            shingles, shingle_rows = gram_hashes(word_hashes[alike], word_rows[alike], range(n_words))
-            hashes.append(shingles)
-            rows.append((shingle_rows + part.start).astype(np.int32))
-    return np.concatenate([np.empty(0, np.uint64), *hashes]), np.concatenate([np.empty(0, np.int32), *rows])
-
-
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    starts = np.ones(len(values), bool)
-    starts[1:] = values[1:] != values[:-1]
-    return starts
+    words = lower_words(texts)
+    hashes, rows, lengths = words.hashes(), words.rows(), np.diff(words.offsets)
+    found = [gram_hashes(hashes, rows, range(width))]
+    for length in set(lengths[(lengths > 0) & (lengths < width)].tolist()):
+        as_short = lengths[rows] == length
+        found.append(gram_hashes(hashes[as_short], rows[as_short], range(length)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
-def _sums(rows: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
-    return np.bincount(rows, values, n_rows).astype(np.float64)
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value starts a run of equal ones, and the length of each run."""
+    starts = np.ones(len(values), bool)
+    starts[1:] = values[1:] != values[:-1]
+    repeats = np.flatnonzero(~starts)
+    lengths = np.ones(len(values) - len(repeats), np.float32)
+    np.add.at(lengths, repeats - np.arange(1, len(repeats) + 1), np.float32(1))
+    return starts, lengths
