@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -13,8 +14,9 @@ from pyspark.sql.types import IntegralType
 from porchlight.llm.arrays import owners, unnest
 from porchlight.llm.block_search import Hits, best_places, is_finite, search_in_blocks
 
-# Queries share a pass over the postings in tiles of this many, whose score arrays stay in the processor's cache.
-_TILE_QUERIES = 16
+# So many queries meet so many rows at a time, which keeps their scores in the processor's cache.
+_TILE_QUERIES = 512
+_STRIPE_ROWS = 128
 
 
 def sparse_columns(vector: Column) -> list[Column]:
@@ -45,31 +47,47 @@ def exact_top_k(
             F.col("weights").cast(f"array<{score_type}>"),
         )
 
-    search = partial(_accumulate, k=k + 1)
+    search = partial(_search_block, k=k + 1)
     return search_in_blocks(usable(queries), usable(rows), search, k, score_type, block_queries, block_rows)
 
 
-def _accumulate(queries: pa.RecordBatch, rows: pa.RecordBatch, k: int) -> Hits:
-    postings = _invert(rows)
-    score_type = rows["weights"].type.value_type.to_pandas_dtype()
+def _search_block(queries: pa.RecordBatch, rows: pa.RecordBatch, k: int) -> Hits:
+    score_type = _score_type(queries, rows)
+    stripes = [_Postings(rows.slice(start, _STRIPE_ROWS), score_type) for start in range(0, len(rows), _STRIPE_ROWS)]
     for start in range(0, len(queries), _TILE_QUERIES):
-        tile = queries.slice(start, _TILE_QUERIES)
-        scores = np.zeros((len(rows), len(tile)), score_type)
-        for term, (asking, query_weights) in _invert(tile).items():
-            if term in postings:
-                places, weights = postings[term]
-                factors = np.zeros(len(tile), score_type)
+        tile = _Postings(queries.slice(start, _TILE_QUERIES), score_type)
+        for scores in np.hstack([stripe.accumulate(tile).T for stripe in stripes]).copy(order="C"):
+            best = best_places(scores, k)
+            yield best, scores[best].astype(np.result_type(score_type, np.int64))
+
+
+class _Postings:
+    """For each term of some vectors, the places of those that have it and their weights."""
+
+    def __init__(self, vectors: pa.RecordBatch, score_type: type):
+        terms, offsets = unnest(vectors["terms"])
+        by_term = np.argsort(terms, kind="stable")
+        distinct, starts = np.unique(terms[by_term], return_index=True)
+        places, weights = owners(offsets)[by_term], unnest(vectors["weights"])[0][by_term].astype(score_type)
+        self._lists = dict(zip(distinct.tolist(), zip(np.split(places, starts[1:]), np.split(weights, starts[1:]))))
+        self._n_vectors, self._score_type = len(vectors), score_type
+
+    def accumulate(self, queries: _Postings) -> np.ndarray:
+        """One dense column of scores per query. Each term's postings are scattered once for all the queries."""
+        scores = np.zeros((self._n_vectors, queries._n_vectors), self._score_type)
+        for term, (asking, query_weights) in queries._lists.items():
+            if term in self._lists:
+                places, weights = self._lists[term]
+                factors = np.zeros(queries._n_vectors, self._score_type)
                 factors[asking] = query_weights
-                scores[places] += np.outer(weights, factors)
-        for query_scores in np.ascontiguousarray(scores.T):
-            best = best_places(query_scores, k)
-            yield best, query_scores[best]
-
-
-def _invert(vectors: pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Each term's postings: the places of the vectors that have it, and their weights."""
-    terms, offsets = unnest(vectors["terms"])
-    by_term = np.argsort(terms, kind="stable")
-    distinct, starts = np.unique(terms[by_term], return_index=True)
-    places, weights = owners(offsets)[by_term], unnest(vectors["weights"])[0][by_term]
-    return dict(zip(distinct.tolist(), zip(np.split(places, starts[1:]), np.split(weights, starts[1:]))))
+                scores[places] += weights[:, None] * factors
+        return scores
+
+
+def _score_type(*sides: pa.RecordBatch) -> type:
+    """The narrowest type that holds every partial sum. None exceeds the product of the two greatest norms."""
+    weights = [unnest(side["weights"]) for side in sides]
+    if weights[0][0].dtype.kind == "f":
+        return np.float64
+    squares = [np.bincount(owners(offsets), np.square(values, dtype=float)) for values, offsets in weights]
+    return np.int32 if math.prod(norms.max(initial=1) for norms in squares) < 2.0**60 else np.int64
