@@ -36,12 +36,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change some of Spark's own session settings, and restore them afterwards."""
-    before = {key: spark.conf.get(key) for key in settings}
+    """Change some session settings, and restore them afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
