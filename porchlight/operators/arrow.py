@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from threading import Timer
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-Batches = Iterator[pa.RecordBatch]
+from porchlight.session import use_small_arrow_batches
 
 # A column is converted about this many bytes at a time, which keeps a task's working arrays small.
 _SLICE_BYTES = 1 << 20
-_STALL_SECONDS = 5
 
 
 def convert_column(
@@ -25,39 +21,15 @@ def convert_column(
 
     Spark neither prunes nor filters through this step, so select and filter first.
     """
+    use_small_arrow_batches(rows.sparkSession)
     schema = StructType([*(field for field in rows.schema if field.name != source), *StructType.fromDDL(added)])
     names = schema.fieldNames()
 
-    def convert_batch(batch: pa.RecordBatch) -> Batches:
-        step = 1 + batch.num_rows * _SLICE_BYTES // (1 + batch[source].nbytes)
-        for start in range(0, batch.num_rows, step):
-            part = batch.slice(start, step)
-            yield pa.record_batch([*part.drop_columns(source).columns, *convert(part[source])], names)
+    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            step = 1 + batch.num_rows * _SLICE_BYTES // (1 + batch[source].nbytes)
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                yield pa.record_batch([*part.drop_columns(source).columns, *convert(part[source])], names)
 
-    return rows.mapInArrow(lambda batches: _relay(batches, convert_batch), schema)
-
-
-def _relay(batches: Batches, convert_batch: Callable[[pa.RecordBatch], Batches]) -> Batches:
-    """Yield each batch's results, and read one batch ahead whenever handing over a result takes long.
-
-    A worker and its JVM share one TCP connection. When both directions are full, some Linux kernels drop the
-    segments that would reopen it, and the task hangs for good. Taking in more input frees the connection.
-    """
-    with ThreadPoolExecutor(max_workers=1) as reader:
-        requested = deque()
-
-        def request() -> None:
-            requested.append(reader.submit(next, batches, None))
-
-        request()
-        while (batch := requested.popleft().result()) is not None:
-            for result in convert_batch(batch):
-                stalled = Timer(_STALL_SECONDS, request)
-                stalled.start()
-                try:
-                    yield result
-                finally:
-                    stalled.cancel()
-                    stalled.join()
-            if not requested:
-                request()
+    return rows.mapInArrow(convert_batches, schema)

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses, and settings that hold for a while."""
+"""The Spark session that the command line uses, and the settings that jobs need in any session."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# On some kernels a task and its Python worker stall for good if both write megabytes to each other at once.
-SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "384k"}
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Results do not depend on any of these settings.
 DEFAULTS = {
@@ -18,7 +17,6 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A page can hold 700 KB, so the default batch of 4,096 rows could take gigabytes per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    **SMALL_ARROW_BATCHES,
     # The JVM does not compile methods above 8,000 bytes, which fused code over 71 columns can exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column call slows the building of plans.
@@ -34,6 +32,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Hand Python workers little at a time, unless the session has its own value for that.
+
+    Spark's default of 64 MB costs each task several times as much memory. And on some kernels a task and its worker
+    stall for good if both write megabytes to each other at once.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "384k")
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some session settings, and restore them afterwards."""

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -28,19 +29,43 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location, False).close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, with its scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def move(spark: SparkSession, source: str, target: str, names: Iterable[str]) -> None:
+    """Move files or folders below ``source`` to the same names below ``target``, failing if one is taken."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    file_system, _ = locate(spark, source)
+    for name in names:
+        destination = path(f"{target}/{name}")
+        file_system.mkdirs(destination.getParent())
+        if file_system.exists(destination) or not file_system.rename(path(f"{source}/{name}"), destination):
+            raise OSError(f"cannot move {name} from {source} to {target}")
+
+
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file directly inside ``folder`` that Spark's readers do not skip."""
+    file_system, location = locate(spark, folder)
+    sizes = {status.getPath().getName(): status.getLen() for status in file_system.listStatus(location)}
+    return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
     """The size of each file at or below ``path``. Folders are listed only as far as the caller reads."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     folders = [location] if file_system.exists(location) else []
     while folders:
         for status in file_system.listStatus(folders.pop()):
