@@ -7,46 +7,61 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from porchlight.functions.arrays import bind
 from porchlight.llm.arrays import find, nest, offsets_of, ranges, unnest
 from porchlight.llm.pieces import PieceModel
-from porchlight.llm.tasks import count_words, map_texts, store
+from porchlight.llm.tasks import count_words, map_texts, store, stored_meanwhile
 from porchlight.llm.words import Words, fingerprints
 
 _LONGEST_COMMON_WORD_BYTES = 32
 # A word has dozens of edges, which its task holds while grouping them.
 _WORDS_PER_TASK = 20_000
+_END_OF_WORD = -1
+
+# Folds a word's edges, sorted by their ends, into the best path to each position, and gives the last path's ids.
+_VITERBI = """
+    aggregate(
+        edges,
+        array(named_struct('cost', 0L, 'ids', CAST(array() AS ARRAY<INT>))),
+        (best, edge) -> IF(
+            get(best, edge.stop).cost <= get(best, edge.start).cost + edge.cost,
+            best,
+            array_append(
+                IF(size(best) = edge.stop, best, slice(best, 1, edge.stop)),
+                named_struct(
+                    'cost', get(best, edge.start).cost + edge.cost,
+                    'ids', array_append(get(best, edge.start).ids, edge.id)
+                )
+            )
+        ),
+        best -> element_at(best, -1).ids
+    )
+"""
 
 
-def encode(docs: DataFrame, model: PieceModel, n_common: int = 1 << 18) -> DataFrame:
+def encode(docs: DataFrame, model: PieceModel, n_common: int = 1 << 18, sample_share: float = 0.1) -> DataFrame:
     """The ``doc_id``, ``text`` and ``ids`` of each row. Other columns are ignored, and repeated rows stay.
 
     A null text has null ids and an empty one none. Long texts are encoded whole. Of equally probable encodings the
     shortest wins, and then the one whose last pieces are longest.
 
-    Every distinct word is segmented once. The ``n_common`` most frequent short ones, which are the hot keys, are sent
-    to all tasks; the others reach their documents through a join. The setting never changes the ids.
+    Every distinct word is segmented once. The hot keys, the ``n_common`` most frequent short words in a sample of the
+    texts, are then sent to all tasks. All others reach their documents through a join, so no setting changes an id.
     """
-    texts = docs.select("doc_id", "text")
-    words = store(count_words(texts.withColumn("tag", F.lit("")), model.pre_tokens).drop("tag"))
-    lexicon = store(segment(words.repartition(1 + words.count() // _WORDS_PER_TASK, "word"), model))
-    short = lexicon.where(F.octet_length("word") <= _LONGEST_COMMON_WORD_BYTES)
-    common = _CommonWords(model, short.orderBy(F.desc("n")).limit(n_common).select("word", "ids").toArrow())
-
-    key = F.struct("doc_id", F.hash("text").alias("text_hash")).alias("key")
-    rare = map_texts(common.missing_words, "array<string>", "text")
-    rare_ids = store(
-        texts.select(key, rare.alias("words"))
-        .select("key", F.posexplode("words").alias("place", "word"))
-        .join(lexicon, "word")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids"))
-    )
-    ids = map_texts(common.assemble, "array<int>", "text", F.col("rare_ids"))
-    return (
-        texts.select("*", key)
-        .join(rare_ids, "key", "left")
-        .select("doc_id", "text", F.when(F.col("text").isNotNull(), ids).alias("ids"))
-    )
+    texts = docs.select("doc_id", "text", F.struct("doc_id", F.hash("text").alias("text_hash")).alias("key"))
+    counts = count_words(texts.sample(sample_share, 0).withColumn("tag", F.lit("")), model.pre_tokens)
+    short = counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD_BYTES)
+    with stored_meanwhile(short.orderBy(F.desc("n")).limit(n_common)) as frequent:
+        common = _CommonWords(model, _lexicon(frequent, model).toArrow())
+
+    missing = texts.select("key", map_texts(common.missing_words, "array<string>", "text").alias("words"))
+    with stored_meanwhile(missing.select("key", F.posexplode("words").alias("place", "word"))) as rare:
+        closed = F.struct("place", F.array_append("ids", _END_OF_WORD).alias("ids"))
+        in_order = F.flatten(F.sort_array(F.collect_set(closed))["ids"]).alias("rare_ids")
+        rare_ids = store(rare.join(_lexicon(rare, model), "word").repartition("key").groupBy("key").agg(in_order))
+
+    ids = F.when(F.col("text").isNotNull(), map_texts(common.assemble, "array<int>", "text", F.col("rare_ids")))
+    return texts.join(rare_ids, "key", "left").select("doc_id", "text", ids.alias("ids"))
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -54,9 +69,11 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
     Null gives null. Control ids and ids outside the model give nothing, and bytes that are not UTF-8 read as U+FFFD.
     """
-    surfaces = F.split(F.lit(",".join(surface.hex() for surface in model.surfaces)), ",")
-    spelt = F.unhex(F.array_join(F.transform(ids, lambda piece_id: F.get(surfaces, piece_id)), ""))
-    return F.regexp_replace(F.make_valid_utf8(spelt.cast("string")), r"\A ", "")
+    # A character can be spread over several ids, so the bytes are joined first, each as one Latin-1 character.
+    surfaces = F.split(F.lit("\u0100".join(surface.decode("latin-1") for surface in model.surfaces)), "\u0100")
+    spelt = F.encode(F.array_join(F.transform(ids, lambda piece_id: F.get(surfaces, piece_id)), ""), "ISO-8859-1")
+    text = F.make_valid_utf8(spelt.cast("string"))
+    return bind(text, lambda spaced: F.substr(spaced, spaced.startswith(" ").cast("int") + 1))
 
 
 def segment(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -72,36 +89,32 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("piece", F.substring("word", start + 1, stop - start))
     )
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.table))
-    # A single character without a piece keeps its edge, with a null id, so every word has a path.
+    # A single character without a piece keeps its edge, so every word has a path. Its id is its place, negated.
     edges = (
         substrings.join(pieces, "piece", "left")
         .where(F.col("id").isNotNull() | (stop - start == 1))
         .withColumn("cost", F.coalesce("cost", F.octet_length("piece") + F.lit(model.unknown_cost)))
+        .withColumn("edge", F.struct("stop", "start", "cost", F.coalesce("id", -stop).alias("id")))
     )
-    lattices = edges.groupBy(*kept).agg(F.collect_list(F.struct("stop", "start", "cost", "id")).alias("edges"))
-    return lattices.select(*kept, _viterbi(F.sort_array("edges"), F.col("word"), model).alias("ids"))
+    lattices = edges.groupBy(*kept).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    return lattices.select(*kept, bind(F.expr(_VITERBI), lambda ids: _spell_unknown(ids, model)).alias("ids"))
 
 
-def _viterbi(edges: Column, word: Column, model: PieceModel) -> Column:
-    """Fold edges, sorted by their ends, into the best path to each position, and give the last path's ids."""
+def _lexicon(rows: DataFrame, model: PieceModel) -> DataFrame:
+    """The ``ids`` of each distinct ``word`` of some stored rows."""
+    n_tasks = 1 + rows.select(F.approx_count_distinct("word")).first()[0] // _WORDS_PER_TASK
+    return segment(rows.select("word").distinct().repartition(n_tasks, "word"), model)
 
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
 
-    def edge_ids(edge: Column) -> Column:
-        hex_bytes = F.regexp_extract_all(F.hex(F.substring(word, edge["stop"], 1)), F.lit(".."), 0)
-        byte_ids = F.transform(hex_bytes, lambda byte: F.conv(byte, 16, 10).cast("int") + model.first_byte_id)
-        return F.when(edge["id"].isNull(), byte_ids).otherwise(F.array(edge["id"]))
+def _spell_unknown(ids: Column, model: PieceModel) -> Column:
+    """Replace each negative id by the ids of its character's bytes."""
 
-    def relax(best: Column, edge: Column) -> Column:
-        before = F.get(best, edge["start"])
-        cost = before["cost"] + edge["cost"]
-        extended = F.array(path(cost, F.concat(before["ids"], edge_ids(edge))))
-        no_better = F.get(best, edge["stop"])["cost"] <= cost
-        return F.when(no_better, best).otherwise(F.concat(F.slice(best, 1, edge["stop"]), extended))
+    def spelt(piece_id: Column) -> Column:
+        hex_bytes = F.regexp_extract_all(F.hex(F.substring("word", -piece_id, 1)), F.lit(".."), 0)
+        byte_ids = F.transform(hex_bytes, lambda byte: F.conv(byte, 16, 10).cast("int") + model.first_byte_id)
+        return F.when(piece_id < 0, byte_ids).otherwise(F.array(piece_id))
 
-    origin = F.array(path(F.lit(0).cast("bigint"), F.array().cast("array<int>")))
-    return F.aggregate(edges, origin, relax, lambda best: F.element_at(best, -1)["ids"])
+    return F.when(F.array_min(ids) < 0, F.flatten(F.transform(ids, spelt))).otherwise(ids)
 
 
 class _CommonWords:
@@ -121,20 +134,22 @@ class _CommonWords:
         return nest(words.distinct.take(words.codes[places < 0]), offsets_of(places < 0)[words.offsets])
 
     def assemble(self, texts: pa.Array, missing_ids: pa.Array) -> pa.Array:
-        """Each text's ids, given those of its ``missing_words``."""
+        """Each text's ids, given those of its ``missing_words`` with a mark after each word."""
         words, places = self._look_up(texts)
-        is_common, (rare_ids, rare_offsets) = places >= 0, unnest(missing_ids.flatten())
+        is_common, rare_ids = places >= 0, unnest(missing_ids)[0]
         starts = self._offsets[places]
         lengths = self._offsets[places + 1] - starts
-        lengths[~is_common] = np.diff(rare_offsets)
+        lengths[~is_common] = np.diff(np.flatnonzero(rare_ids == _END_OF_WORD), prepend=-1) - 1
 
         ids, from_common = np.empty(lengths.sum(), np.int32), np.repeat(is_common, lengths)
-        ids[from_common], ids[~from_common] = self._ids[ranges(starts[is_common], lengths[is_common])], rare_ids
+        ids[from_common] = self._ids[ranges(starts[is_common], lengths[is_common])]
+        ids[~from_common] = rare_ids[rare_ids != _END_OF_WORD]
         return nest(ids, offsets_of(lengths)[words.offsets])
 
     def _look_up(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         """The texts' words, and each running word's place in the lexicon or -1."""
         words = self._model.pre_tokens(texts)
         keys, checks = fingerprints(words.distinct)
-        places = find(self._keys, keys)
+        order, places = np.argsort(keys), np.empty(len(keys), np.int64)
+        places[order] = find(self._keys, keys[order])
         return words, np.where(self._checks[places] == checks, places, -1)[words.codes]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import islice
 
 import numpy as np
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from porchlight.llm.arrays import portions
 from porchlight.llm.words import WordCache, Words
-from porchlight.session import SMALL_ARROW_BATCHES, temporary_settings
-from porchlight.workspace import new_folder
+from porchlight.session import temporary_settings, use_small_arrow_batches
+from porchlight.workspace import new_folder, scratch_folder
 
 # Texts are worked on about this many bytes at a time, which bounds a task's arrays. A longer text goes whole.
 _SLICE_BYTES = 384 << 10
@@ -36,6 +36,7 @@ def map_texts(convert: Callable[..., pa.Array], returns: str, text: Column | str
     def convert_batch(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([convert(*(column[part] for column in columns)) for part in text_slices(columns[0])])
 
+    use_small_arrow_batches(SparkSession.active())
     return F.arrow_udf(convert_batch, returns)(F.make_valid_utf8(text), *others)
 
 
@@ -62,6 +63,7 @@ def count_words(texts: DataFrame, split: Callable[[pa.Array], Words]) -> DataFra
         while counts := list(islice(counted, _SLICES_PER_TOTAL)):
             yield from add_up(counts)
 
+    use_small_arrow_batches(texts.sparkSession)
     texts = texts.select("tag", F.make_valid_utf8("text").alias("text"))
     counts = texts.mapInArrow(count_slices, "tag string, word string, n bigint")
     return counts.groupBy("tag", "word").agg(F.sum("n").alias("n"))
@@ -92,8 +94,17 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a large intermediate result to the shared folder, compressed, and continue from there."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "corpus")
-    with releasing_shuffles(spark), temporary_settings(spark, SMALL_ARROW_BATCHES):
+    return _write_and_read(rows, new_folder(rows.sparkSession, "corpus"))
+
+
+@contextmanager
+def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``store``, for a result that is needed only until the block ends."""
+    with scratch_folder(rows.sparkSession, "corpus") as path:
+        yield _write_and_read(rows, path)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    with releasing_shuffles(rows.sparkSession):
         rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
