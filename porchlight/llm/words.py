@@ -63,7 +63,8 @@ class Words:
 
 def lower_words(texts: pa.Array) -> Words:
     """The texts in lower case, split at white space."""
-    return Words.of_lists(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
+    # After a final space, Arrow's splitter looks at the next byte in memory, and may then leave the space in the word.
+    return Words.of_lists(pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts))))
 
 
 def fingerprints(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -6,11 +6,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from porchlight.llm import queries
 from porchlight.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_classes
 from porchlight.llm.weighted_sampling import ConsistentSampler
+from porchlight.llm.words import lower_words
 from tests.llm.support import ODD_TEXTS, documents, prose, values, with_clashing_columns
 from tests.support.compare import table_rows
 
@@ -75,6 +78,12 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_says():
     assert agreed.mean() == pytest.approx(np.minimum(first, second).sum() / np.maximum(first, second).sum(), abs=0.025)
 
 
+def test_a_final_space_is_dropped_whatever_follows_it_in_memory(monkeypatch):
+    monkeypatch.setattr(pc, "utf8_lower", lambda texts: texts)
+    before_a_stray_byte = pa.array([b"one two ", b"\xff"]).view(pa.string())[:1]
+    assert lower_words(before_a_stray_byte).distinct.to_pylist() == ["one", "two"]
+
+
 def test_classes_equal_those_of_all_pairs(spark):
     texts = tangled_texts()
     assert values(near_duplicate_classes(documents(spark, texts)), "class_id") == plain_classes(texts)
