@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.operators.columns import as_struct, with_computed
-from porchlight.operators.joins import attach
+from porchlight.operators.joins import attach, row_bytes
 from porchlight.workspace import materialize, materialize_measured
 
 
@@ -28,28 +28,40 @@ def first_whole_rows(rows: DataFrame, keys: Sequence[str], ranks: Sequence[Colum
 
 
 def first_rows(
-    rows: DataFrame, keys: Sequence[str], ranks: Sequence[Column], columns: Sequence[str], **totals: Column
+    rows: DataFrame, keys: Sequence[str], ranks: Sequence[Column], columns: Sequence[str], day: str, **totals: Column
 ) -> DataFrame:
     """The non-null keys, ``columns`` and ``totals`` of ``first_whole_rows``, materialized.
 
-    The first pass reads only those columns. The rest of the row can matter only where the best-ranked rows
-    disagree in them, so it is read and shuffled for just those keys, and not at all if there are none.
+    The first pass reads only those columns. The rest of a row can matter only where the best-ranked rows disagree in
+    them. If some do, a second pass reads it for the days of those rows and shuffles just those rows. ``day`` names the
+    table's partition column, in which rows of equal rank must agree.
     """
-    reversed_ranks = [descending(rank) for rank in ranks]
+    carried = list(dict.fromkeys([*columns, day]))
     candidates = rows.groupBy(*keys).agg(
-        F.min(_ranked(ranks, columns)).alias("_first"),
-        F.max(_ranked(reversed_ranks, columns)).alias("_rival"),
+        F.min(_ranked(ranks, carried)).alias("_first"),
+        F.max(_ranked([descending(rank) for rank in ranks], carried)).alias("_rival"),
         *_named(totals),
     )
-    candidates = candidates.selectExpr(*keys, "_first.row.*", *totals, "_first.row <=> _rival.row AS _decided")
-    candidates, measures = materialize_measured(candidates, n_tied=F.count_if(~F.col("_decided")))
-    decided = candidates.where("_decided").drop("_decided")
-    if not measures["n_tied"]:
+    candidates = candidates.selectExpr(
+        *keys, "_first.row.*", *totals, "_first.ranks AS _ranks", "NOT _first.row <=> _rival.row AS _tied"
+    )
+    tie_columns, tied = [*keys, "_ranks", *totals], F.col("_tied")
+    candidates, ties = materialize_measured(
+        candidates,
+        n_bytes=F.sum(F.when(tied, row_bytes(candidates.select(tie_columns)))),
+        days=F.array_join(F.collect_set(F.when(tied, F.col(day).cast("string"))), " "),
+    )
+    decided = candidates.where(~tied).select(*keys, *columns, *totals)
+    if not ties["n_bytes"]:
         return decided
 
-    tied_rows = attach(rows, candidates.where("NOT _decided").select(*keys), keys, "semi")
-    up_to_last_wanted = rows.columns[: max(map(rows.columns.index, columns)) + 1]
-    settled = _least_rows(tied_rows, keys, ranks, up_to_last_wanted, totals)
+    compared = rows.columns[: max(map(rows.columns.index, columns)) + 1]
+    day_type = rows.schema[day].dataType.simpleString()
+    tied_days = ", ".join(f"CAST('{text}' AS {day_type})" for text in ties["days"].split())
+    on_tied_days = rows.where(f"{day} IN ({tied_days})").select(*dict.fromkeys([*keys, *compared]), _as_one(ranks))
+    best_ranks = candidates.where(tied).select(tie_columns)
+    rivals = attach(on_tied_days, best_ranks, [*keys, "_ranks"], n_bytes=ties["n_bytes"])
+    settled = _least_rows(rivals, [*keys, *totals], [], compared, {})
     return decided.union(materialize(settled.select(decided.columns)))
 
 
@@ -62,7 +74,11 @@ def _least_rows(
 
 
 def _ranked(ranks: Sequence[Column], columns: Sequence[str]) -> Column:
-    return F.struct(*(rank.alias(f"rank_{n}") for n, rank in enumerate(ranks)), as_struct(columns).alias("row"))
+    return F.struct(_as_one(ranks).alias("ranks"), as_struct(columns).alias("row"))
+
+
+def _as_one(ranks: Sequence[Column]) -> Column:
+    return F.struct(*(rank.alias(f"rank_{n}") for n, rank in enumerate(ranks))).alias("_ranks")
 
 
 def _named(totals: dict[str, Column]) -> list[Column]:

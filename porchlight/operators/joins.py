@@ -1,63 +1,56 @@
-"""Many-to-one joins that stay balanced when one key holds much of the larger side."""
+"""Many-to-one joins for keys that can be hot. Keys that are unique, or nearly so, need only a plain join."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from porchlight.workspace import materialize_measured
 
 BROADCAST_SETTING = "spark.porchlight.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_VALUE = 16
-_SIEVE_WORDS = 1 << 21
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_source: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", n_bytes: int | None = None
 ) -> DataFrame:
     """Join ``rows`` to a lookup with few rows per key; ``how`` is inner, left, semi or anti.
 
-    The lookup is materialized and measured. It is broadcast if it is within ``spark.porchlight.broadcastBytes``,
-    and goes through ``salted_join`` if it is larger. A semi join then first drops most unwanted rows in place.
+    The lookup is broadcast if it is within ``spark.porchlight.broadcastBytes``, and goes through ``salted_join`` if
+    it is larger. It is materialized and measured here, unless the caller has done so and gives its ``n_bytes``.
     """
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_VALUE * len(lookup.columns)
-    lookup, measures = materialize_measured(lookup, n_bytes=F.sum(row_bytes))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    if (measures["n_bytes"] or 0) <= limit:
+    if n_bytes is None:
+        lookup, measures = materialize_measured(lookup, n_bytes=F.sum(row_bytes(lookup)))
+        n_bytes = measures["n_bytes"] or 0
+    if n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(sieve(rows, lookup, keys) if how == "semi" else rows, lookup, keys, how, key_source)
+    return salted_join(rows, lookup, keys, how)
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Without a shuffle, keep every row whose key is in ``wanted`` and few of the others.
-
-    This is a Bloom filter of a fixed size, with three bits of one 64-bit word per key. It lets about one other
-    row in a hundred through at ten million wanted keys.
-    """
-    digest = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod({digest}, {_SIEVE_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 48, 56)))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each row takes."""
+    varying = (StringType, BinaryType, ArrayType, MapType, StructType)
+    names = [field.name for field in rows.schema if isinstance(field.dataType, varying)]
+    lengths = [f"coalesce(octet_length(string({name})), 0)" for name in names]
+    return F.expr(" + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *lengths]))
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_source: DataFrame | None = None
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that cuts each hot key of ``rows`` into slices and repeats its lookup rows for each slice.
 
-    The keys are counted first. Where ``rows`` are costly to compute, ``key_source`` names a cheaper frame with
-    the same keys, such as the pages that they are parsed from.
+    The keys are counted first. A null key matches nothing, so its rows are sliced as finely as they come.
     """
     keys = list(keys)
-    hot_keys = F.broadcast(_hot_keys(rows if key_source is None else key_source, keys))
+    has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    hot_keys = F.broadcast(_hot_keys(rows.where(has_key), keys))
     n_slices = F.coalesce("_slices", F.lit(1))
     # The salt is the input partition and not a random number, so a repeated task sends its rows the same way.
     salted = rows.withColumn("_slice", F.spark_partition_id()).join(hot_keys, keys, "left")
-    sliced = salted.withColumn("_slice", F.col("_slice") % n_slices)
+    sliced = salted.withColumn("_slice", F.when(has_key, F.col("_slice") % n_slices).otherwise(F.col("_slice")))
     repeated = lookup.join(hot_keys, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     return sliced.drop("_slices").join(repeated.drop("_slices").hint("merge"), [*keys, "_slice"], how).drop("_slice")
 

@@ -8,48 +8,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.operators.joins import attach
-from porchlight.workspace import materialize_counted
+from porchlight.workspace import materialize_measured
 
 MEDIAN = 0.5
 
+# A pass marks a range's values at this many even steps, and keeps no more than a few steps around the quantile.
+_STEPS = 1000
+_KEPT_STEPS = 6
+
 
 def aggregate_with_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     quantiles: Mapping[str, tuple[str, float]],
     *aggregates: Column,
-    accuracy: int = 10_000,
+    task_values: int = 100_000,
 ) -> DataFrame:
     """Group by non-null ``keys`` and give ``aggregates`` and exact, linearly interpolated ``quantiles``.
 
-    ``quantiles`` maps a result name to a numeric column and a fraction. ``rows`` is read twice.
+    ``quantiles`` maps a result name to a numeric column and a fraction. ``rows`` is read at least twice.
 
-    Spark's exact ``percentile`` gathers all distinct values of a group in one task. So for groups above
-    ``accuracy`` rows, a mergeable sketch first finds a narrow range that must hold the quantile, and all values
-    are clamped to it. That leaves the quantile as it is, and the task only the values inside the range: at most
-    8 in every ``accuracy``.
+    Spark's exact ``percentile`` gathers all distinct values of a group in one task. So the groups are counted first.
+    For the large ones, mergeable sketches narrow a range around the quantile until about ``task_values`` values are
+    left in it. Clamping all values to that range leaves the quantile as it is.
     """
-    ranges = [_enclosing_range(*quantile, accuracy).alias(f"_{name}") for name, quantile in quantiles.items()]
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows"), *ranges)
-    large_groups, n_large = materialize_counted(groups.where(F.col("_n_rows") > accuracy))
+    large = rows.groupBy(*keys).count().where(F.col("count") > task_values)
+    ranges, measures = materialize_measured(large, most=F.max("count"))
     values = {name: F.col(column) for name, (column, _) in quantiles.items()}
-    if n_large:
-        rows = attach(rows, large_groups, keys, "left")
-        values = {name: _clamp(value, F.col(f"_{name}")) for name, value in values.items()}
+
+    if n_in_range := measures["most"]:
+        open_ends = {
+            f"_{end}_{name}": F.lit(None).cast(rows.schema[column].dataType)
+            for name, (column, _) in quantiles.items()
+            for end in ("low", "high")
+        }
+        ranges = ranges.drop("count").withColumns(open_ends)
+        while n_in_range > task_values:
+            ranges = _narrow(attach(rows, ranges, keys), keys, quantiles)
+            n_in_range = n_in_range * _KEPT_STEPS // _STEPS
+        rows = attach(rows, ranges, keys, "left")
+        values = {name: _clamp(value, *_ends(name)) for name, value in values.items()}
+
     exact = [F.percentile(values[name], fraction).alias(name) for name, (_, fraction) in quantiles.items()]
     return rows.groupBy(*keys).agg(*aggregates, *exact)
 
 
-def _enclosing_range(column: str, fraction: float, accuracy: int) -> Column:
-    """Two values around the quantile, or null if the column has few values.
+def _narrow(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, tuple[str, float]]) -> DataFrame:
+    """Each group's next ranges, from rows that carry its present ones. A null end is open."""
+    steps = F.expr(f"array({', '.join(f'{step / _STEPS}D' for step in range(_STEPS + 1))})")
+    sketches, next_ends = [], []
+    for name, (column, fraction) in quantiles.items():
+        value, (low, high) = F.col(column), _ends(name)
+        inside = F.when((value <= low) | (value >= high), None).otherwise(value)
+        rank = fraction * (F.count(value) - 1) - F.count_if(value <= low)
+        marks = F.percentile_approx(inside, steps, 2 * _STEPS)
+        sketch = {"rank": rank, "n_inside": F.count(inside), "marks": marks, "low": F.min(low), "high": F.max(high)}
+        sketches.append(F.struct(*(part.alias(member) for member, part in sketch.items())).alias(name))
 
-    The sketch errs by at most n / accuracy ranks. Twice that again is over two ranks, which covers the two
-    neighbours that interpolation needs.
-    """
-    margin = 3 / accuracy
-    ends = F.percentile_approx(column, [max(fraction - margin, 0.0), min(fraction + margin, 1.0)], accuracy)
-    return F.when(F.count(column) > accuracy, ends)
+        # The margins cover the two neighbours that interpolation needs, and the sketch's error of half a step.
+        rank, n_inside, marks, low, high = (F.col(name)[member] for member in sketch)
+        first = F.floor(F.try_divide((rank - 1) * _STEPS, n_inside)) - 1
+        last = F.ceil(F.try_divide((rank + 3) * _STEPS, n_inside)) + 1
+        next_ends += [
+            F.coalesce(F.get(marks, _clamp(first, -1, _STEPS).cast("int")), low).alias(f"_low_{name}"),
+            F.coalesce(F.get(marks, _clamp(last, 0, _STEPS + 1).cast("int")), high).alias(f"_high_{name}"),
+        ]
+    return rows.groupBy(*keys).agg(*sketches).select(*keys, *next_ends)
+
+
+def _ends(name: str) -> tuple[Column, Column]:
+    return F.col(f"_low_{name}"), F.col(f"_high_{name}")
 
 
-def _clamp(value: Column, ends: Column) -> Column:
-    return F.when(value < ends[0], ends[0]).when(value > ends[1], ends[1]).otherwise(value)
+def _clamp(value: Column, low: Column | int, high: Column | int) -> Column:
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -34,7 +34,7 @@ def latest_first() -> list[Column]:
 
 def latest_rows(history: DataFrame, columns: Sequence[str], **totals: Column) -> DataFrame:
     """``ml_num``, ``columns`` of each listing's latest row, and ``totals`` over all its rows."""
-    return first_rows(numbered(history), ["ml_num"], latest_first(), columns, **totals)
+    return first_rows(numbered(history), ["ml_num"], latest_first(), columns, "ingest_date", **totals)
 
 
 def day_prices(history: DataFrame, *also_by: Column | str) -> DataFrame:

@@ -55,6 +55,7 @@ def weekly_summary(history: DataFrame) -> DataFrame:
         ["ml_num", "week_start"],
         latest_first(),
         ["county", "town", "last_price", "original_lp", "days_on_mkt"],
+        "ingest_date",
     )
     weeks = aggregate_with_quantiles(
         sightings.withColumn("town", town_key()),

@@ -45,7 +45,7 @@ def month_end_snapshots(history: DataFrame) -> DataFrame:
     recent = numbered(history).withColumn("as_of", F.last_day("ingest_date"))
     recent = recent.where((F.datediff(as_of, "ingest_date") <= GRACE_DAYS) & (as_of <= last_load_date(history)))
     columns = ["ingest_date", "county", "town", "last_price", "days_on_mkt"]
-    snapshots = first_rows(recent, ["as_of", "ml_num"], latest_first(), columns)
+    snapshots = first_rows(recent, ["as_of", "ml_num"], latest_first(), columns, "ingest_date")
     return snapshots.withColumnRenamed("ingest_date", "last_seen")
 
 
