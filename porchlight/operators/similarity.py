@@ -12,12 +12,13 @@ from porchlight.functions.text import words
 from porchlight.operators.arrow import convert_column
 from porchlight.operators.columns import with_computed
 from porchlight.operators.joins import attach
-from porchlight.workspace import materialize, materialize_measured
+from porchlight.workspace import materialize
 
 # A pair with Jaccard index j shares a MinHash band with probability 1 - (1 - j^5)^32: 99.7 percent at 0.7.
 BANDS = 32
 HASHES_PER_BAND = 5
 
+SETS_PER_TILE = 64
 COPIES_PER_CHUNK = 1000
 
 
@@ -32,12 +33,12 @@ def shingles(text: Column, width: int) -> Column:
     return bind(words(text), hashed_runs)
 
 
-def similar_pairs(texts: DataFrame, threshold: float, width: int = 3, max_bucket: int = 64) -> DataFrame:
+def similar_pairs(texts: DataFrame, threshold: float, width: int = 3) -> DataFrame:
     """The pairs ``id_a`` < ``id_b`` of (``id``, ``text``) rows whose exact ``similarity`` reaches ``threshold``.
 
     Texts with equal shingles are compared once and always paired. Other candidates come from MinHash buckets,
-    which suit thresholds from 0.7. Buckets of more than ``max_bucket`` texts, as shared boilerplate makes them,
-    are not paired off; their texts go through an exact prefix filter instead.
+    which suit thresholds from 0.7. Every bucket is cut into tiles, and each two tiles meet under a key of their own,
+    so a bucket that shared boilerplate has crowded is spread over many tasks.
     """
     members = with_computed(texts, "items", shingles(F.col("text"), width)).where(F.col("items").isNotNull())
     members = materialize(members.select("id", "items", F.unhex(F.md5(F.col("items").cast("string"))).alias("set")))
@@ -49,27 +50,35 @@ def similar_pairs(texts: DataFrame, threshold: float, width: int = 3, max_bucket
 
     shared = F.array_size(F.array_intersect("items_a", "items_b"))
     jaccard = shared / (F.array_size("items_a") + F.array_size("items_b") - shared)
-    candidates = _candidates(sets, threshold, max_bucket).join(side("a"), "set_a").join(side("b"), "set_b")
+    candidates = _candidates(sets, threshold).join(side("a"), "set_a").join(side("b"), "set_b")
     similar = with_computed(candidates, "similarity", jaccard).where(F.col("similarity") >= threshold)
     equal = sets.where("copied").select("set", "chunks", "set", "chunks", F.lit(1.0))
     set_pairs = similar.select("set_a", "chunks_a", "set_b", "chunks_b", "similarity").union(equal)
     return _expand(set_pairs, members, sets)
 
 
-def _candidates(sets: DataFrame, threshold: float, max_bucket: int) -> DataFrame:
-    keyed = materialize(convert_column(sets.select("set", "items"), "items", _band_keys, "buckets array<bigint>"))
-    keyed = keyed.select("set", F.explode("buckets").alias("bucket"))
-    sizes = keyed.groupBy("bucket").count().where("count > 1").select("bucket", F.col("count") > max_bucket)
-    shared, measures = materialize_measured(
-        attach(keyed, sizes.toDF("bucket", "crowded"), ["bucket"]), n_crowded=F.count_if("crowded")
-    )
+def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of sets that share a bucket and whose sizes allow the threshold."""
+    sized = sets.select("set", F.array_size("items").alias("size"), "items")
+    keyed = materialize(convert_column(sized, "items", _band_keys, "buckets array<bigint>"))
+    seats = keyed.select("set", "size", F.explode("buckets").alias("bucket"))
+    buckets = seats.groupBy("bucket").count().where("count > 1")
+    tiled = attach(seats, buckets.select("bucket", F.ceil(F.col("count") / SETS_PER_TILE).alias("tiles")), ["bucket"])
+
+    def side(name: str, other: str, first: Column, last: Column) -> DataFrame:
+        own = [F.col(column).alias(f"{column}_{name}") for column in ("set", "size", "tile")]
+        partners = F.explode(F.sequence(first, last)).alias(f"tile_{other}")
+        return tiled.withColumn("tile", F.pmod(F.xxhash64("set"), "tiles")).select("bucket", *own, partners)
 
-    small = shared.where("NOT crowded").select("bucket", "set")
-    pairs = small.toDF("bucket", "set_a").join(small.toDF("bucket", "set_b"), "bucket").where("set_a < set_b")
-    pairs = pairs.drop("bucket")
-    if measures["n_crowded"]:
-        pairs = pairs.union(_prefix_candidates(sets.join(shared.where("crowded"), "set", "semi"), threshold))
-    return pairs.distinct()
+    tile, meeting = F.col("tile"), ["bucket", "tile_a", "tile_b"]
+    return (
+        side("a", "b", tile, F.col("tiles") - 1)
+        .join(side("b", "a", F.lit(0), tile).hint("merge"), meeting)
+        .where("tile_a < tile_b OR set_a < set_b")
+        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
+        .select(F.least("set_a", "set_b").alias("set_a"), F.greatest("set_a", "set_b").alias("set_b"))
+        .distinct()
+    )
 
 
 def _band_keys(sets: pa.Array) -> list[pa.Array]:
@@ -84,32 +93,6 @@ def _band_keys(sets: pa.Array) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(np.arange(len(sets) + 1) * BANDS, keys.ravel().view(np.int64))]
 
 
-def _prefix_candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """All pairs that can reach the threshold (Xiao et al., "Efficient similarity joins", 2008).
-
-    With every set's items ordered rarest first, two similar sets must share an item among the first few of the
-    larger and the even fewer of the smaller. Boilerplate is common, comes last, and so pairs nothing.
-    """
-    items = sets.select("set", F.explode("items").alias("item"))
-    ranked = (
-        attach(items, items.groupBy("item").count(), ["item"])
-        .groupBy("set")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"))
-        .select("set", F.array_size("items").alias("size"), F.posexplode("items").alias("rank", "item"))
-    )
-
-    def prefix(overlap_share: float, name: str) -> DataFrame:
-        within = F.col("rank") <= F.col("size") * (1 - overlap_share) + 1e-9
-        return ranked.where(within).select("item", F.struct("size", "set").alias(name))
-
-    return (
-        prefix(threshold, "larger")
-        .join(prefix(2 * threshold / (1 + threshold), "smaller"), "item")
-        .where("smaller < larger")
-        .select(F.least("smaller.set", "larger.set"), F.greatest("smaller.set", "larger.set"))
-    )
-
-
 def _expand(set_pairs: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
     """Turn pairs of sets into pairs of ids, chunk by chunk, so that a much-copied text is spread over many tasks."""
     chunked = attach(members.select("set", "id"), sets.where("chunks > 1").select("set", "chunks"), ["set"], "left")

@@ -14,14 +14,13 @@ from porchlight.functions.arrays import bind, constant
 from porchlight.functions.dates import utc_date
 from porchlight.functions.text import slug, strip_ws, substitute, value_shape
 from porchlight.operators.columns import union_by_name
-from porchlight.operators.joins import attach
 from porchlight.operators.ordering import top_rows
 from porchlight.plans.listings.pages import listing_explode
 from porchlight.site import LAYOUT, ReportLayout
 from porchlight.workspace import materialize, materialize_measured
 
-# Captions on a smaller share of a period's entries are noise.
-MIN_SHARE = 0.005
+# A caption on no more than this share of a period's entries is reported as rare, and does not change the layout.
+RARE_SHARE = 0.005
 # A caption is on the rise if its share has grown by this much, and by this factor.
 MIN_GAIN = 0.05
 RISE_FACTOR = 2
@@ -37,6 +36,7 @@ def induce_layout(pages: DataFrame, recent_days: int = 3, layout: ReportLayout =
     A field's caption is ``unchanged`` or has ``moved``. It is ``renamed`` if another caption with values like its
     own is taking over; while the site serves both, the field has a row for each. A field without any caption is
     ``missing``. A caption of no field is ``new`` or was ``unused`` all along, and ``field`` suggests a name for it.
+    Any caption on very few entries is ``rare``: it may be a stray cell, or the start or the end of a rollout.
     ``share`` is the share of recent entries with the caption at that place, and ``filled_share`` the share of
     those that have a value there.
     """
@@ -53,14 +53,16 @@ def induce_layout(pages: DataFrame, recent_days: int = 3, layout: ReportLayout =
 
     has_moved = (F.col("table_idx") != F.col("configured_table")) | (F.col("cell_idx") != F.col("configured_cell"))
     status = (
-        F.when(F.col("field").isNull(), F.when(F.col("gain") < F.col("share"), "unused").otherwise("new"))
+        F.when(F.col("share") <= RARE_SHARE, "rare")
+        .when(F.col("field").isNull(), F.when(F.col("share") - F.col("gain") > RARE_SHARE, "unused").otherwise("new"))
         .when(F.col("caption").isNull(), "missing")
         .when(F.col("new_key").isNotNull(), "renamed")
         .when(has_moved, "moved")
         .otherwise("unchanged")
     )
+    of_one_field = Window.partitionBy("field", F.when(F.col("field").isNull(), F.col("key")))
     proposal = (
-        captions.withColumn("n_captions", F.count("caption").over(Window.partitionBy("field")))
+        captions.withColumn("n_captions", F.count("caption").over(of_one_field))
         .where("caption IS NOT NULL OR n_captions = 0")
         .select(
             F.coalesce("field", "key").alias("field"),
@@ -133,7 +135,7 @@ def _agreed_places(votes: DataFrame, n_recent: int | None, n_earlier: int | None
             F.min(F.when(filled, F.struct(-n, "shape")))["shape"].alias("usual_shape"),
         )
         .withColumn("key", slug(F.col("caption")))
-        .where((F.col("share") > MIN_SHARE) & (F.col("key") != ""))
+        .where(F.col("key") != "")
     )
     # An enclosing table repeats the captions of the tables inside it; the innermost comes last.
     best = top_rows(agreed, ["recent", "key"], [F.desc("n_entries"), F.desc("table_idx"), "cell_idx"], 1)
@@ -172,7 +174,7 @@ def _earlier_captions(fields: DataFrame, earlier: DataFrame) -> DataFrame:
 def _renames(fields: DataFrame, places: DataFrame, votes: DataFrame) -> DataFrame:
     """Pair a field's ``key`` with a rising ``new_key`` that is taking its share and has values of like shapes."""
     old, new = F.col("old"), F.col("new")
-    profiles = attach(votes, places, _PLACE).withColumn("weight", F.col("n") / F.col("n_entries"))
+    profiles = votes.join(places, _PLACE).withColumn("weight", F.col("n") / F.col("n_entries"))
     declining = profiles.where("NOT recent AND gain < 0").join(fields, "key", "semi")
     rising = profiles.where(F.col("recent") & (F.col("share") >= RISE_FACTOR * (F.col("share") - F.col("gain"))))
 

@@ -7,9 +7,8 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.functions.arrays import constant
 from porchlight.functions.dates import utc_date
-from porchlight.operators.columns import as_array, with_computed
+from porchlight.operators.columns import with_computed
 from porchlight.operators.documents import FIELD_PARTS
 from porchlight.plans.listings import record
 from porchlight.plans.listings.pages import LOADABLE, judge_pages
@@ -17,58 +16,45 @@ from porchlight.sinks.dated import ingest_create
 from porchlight.site import BLANK, LAYOUT, ReportLayout
 from porchlight.workspace import materialize
 
-# More labels than this mean that values are being read as labels; no usable table has so many columns.
-MAX_LABELS = 10_000
 
-
-def write_label_table(pages: DataFrame, target: str, layout: ReportLayout = LAYOUT) -> DataFrame:
-    """Write one row per entry of the loadable pages, with one text column per label, and return the table.
-
-    All dates are projected onto the union of their labels at once, which equals a union by name of the daily
-    batches without a plan that grows with the number of days.
-    """
-    entry = F.col("entry")
+def labelled_entries(pages: DataFrame, layout: ReportLayout = LAYOUT) -> DataFrame:
+    """Each entry of the loadable pages with its ``header`` values by label, materialized. The second row wins."""
+    entry, first, second = F.col("entry"), F.col("maps")[0], F.col("maps")[1]
     entries = (
         judge_pages(pages, FIELD_PARTS, layout)
         .where(F.col("outcome") == LOADABLE)
         .select("page_id", "url", utc_date("fetched_at").alias("fetch_date"), F.explode("entries").alias("entry"))
     )
-    first, second = (record.header_map(entry, F.col("offset"), row) for row in layout.header_rows)
-    maps = materialize(
-        with_computed(entries, "offset", record.guessed_offset(entry, F.col("url"), layout)).select(
-            "fetch_date", "page_id", "entry.listing_idx", first.alias("first"), second.alias("second")
-        )
-    )
-    columns = [
-        F.coalesce(F.col("second")[label], F.col("first")[label]).alias(name, metadata={"label": label})
-        for label, name in _column_names(_labels(maps)).items()
-    ]
-    return ingest_create(maps.select("fetch_date", "page_id", "listing_idx", *columns), target, "fetch_date")
+    entries = with_computed(entries, "offset", record.guessed_offset(entry, F.col("url"), layout))
+    maps = F.array(*(record.header_map(entry, F.col("offset"), row) for row in layout.header_rows))
+    header = F.map_concat(F.map_filter(first, lambda label, _: second[label].isNull()), second).alias("header")
+    entries = with_computed(entries, "maps", maps)
+    return materialize(entries.select("fetch_date", "page_id", "entry.listing_idx", header))
 
 
-def label_coverage(table: DataFrame) -> DataFrame:
-    """Per date and label of a label table: its rows, those that have the label, and those where it is not blank."""
-    labels = {field.name: field.metadata["label"] for field in table.schema if "label" in field.metadata}
-    pairs = F.map_from_arrays(constant(list(labels.values()), "array<string>"), as_array(list(labels)))
-    return (
-        table.select("fetch_date", F.explode(pairs).alias("label", "value"))
-        .groupBy("fetch_date", "label")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count("value").alias("n_present"),
-            F.count_if(F.col("value") != BLANK).alias("n_filled"),
-        )
-    )
+def write_label_table(entries: DataFrame, target: str) -> DataFrame:
+    """Write labelled entries with one text column per label, and return the table.
+
+    All dates are projected onto the union of their labels at once, which equals a union by name of the daily
+    batches without a plan that grows with the number of days. Only the labels are collected, as the table's schema.
+    """
+    labels = sorted(label for (label,) in entries.select(F.explode(F.map_keys("header"))).distinct().collect())
+    columns = [F.col("header")[label].alias(name, metadata={"label": label}) for label, name in _names(labels).items()]
+    return ingest_create(entries.select("fetch_date", "page_id", "listing_idx", *columns), target, "fetch_date")
 
 
-def _labels(maps: DataFrame) -> list[str]:
-    used = maps.select(F.explode(F.concat(F.map_keys("first"), F.map_keys("second")))).distinct()
-    labels = sorted(label for (label,) in used.take(MAX_LABELS + 1))
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"the pages use more than {MAX_LABELS} header labels")
-    return labels
+def label_coverage(entries: DataFrame) -> DataFrame:
+    """For each date and label: the date's entries, those that have the label, and those where it is not blank."""
+    counts = (
+        entries.select("fetch_date", F.explode("header").alias("label", "value"))
+        .groupBy("fetch_date", "label")
+        .agg(F.count("*").alias("n_present"), F.count_if(F.col("value") != BLANK).alias("n_filled"))
+    )
+    days = entries.groupBy("fetch_date").agg(F.count("*").alias("n_rows")).select(F.collect_list(F.struct("*")))
+    grid = counts.select("label").distinct().withColumn("days", days.scalar()).select("label", F.inline("days"))
+    return grid.join(counts, ["fetch_date", "label"], "left").fillna(0)
 
 
-def _column_names(labels: list[str]) -> dict[str, str]:
+def _names(labels: list[str]) -> dict[str, str]:
     """Labels may differ only in case or punctuation and column names may not, so each name gets a number."""
     return {label: f"h{n}_{'_'.join(re.findall('[a-z0-9]+', label.lower()))}" for n, label in enumerate(labels, 1)}

@@ -52,8 +52,9 @@ def listing_record_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_batch_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each day fills each column of the table that combines all days' header labels."""
-    table = label_table.write_label_table(REPORT_PAGES.load(spark, data_dir), new_folder(spark, "labels"))
-    return label_table.label_coverage(table)
+    entries = label_table.labelled_entries(REPORT_PAGES.load(spark, data_dir))
+    label_table.write_label_table(entries, new_folder(spark, "labels"))
+    return label_table.label_coverage(entries)
 
 
 def page_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +28,7 @@ SIGHTING_COLUMNS = (
     "municipal_assessment",
     "approx_unit_sqtf",
 )
-# Reweighted least squares needs only a few passes over the data, but takes at most 4,096 features.
-FEATURES = Features(
-    ["over_assessment", "over_taxes", "over_area", "over_original", "market_age"], ["county"], max_slots=4000
-)
+FEATURES = Features(["over_assessment", "over_taxes", "over_area", "over_original", "market_age"], ["county"])
 
 _SCORE_STEPS = 10_000
 
@@ -42,17 +40,22 @@ def train_cut_model(history: DataFrame, folder: str) -> DataFrame:
     """
     earliest_first = [F.unix_date("ingest_date"), F.col("last_price")]
     listings = materialize(
-        first_rows(priced(history), ["ml_num"], earliest_first, ["ingest_date", *SIGHTING_COLUMNS])
+        first_rows(priced(history), ["ml_num"], earliest_first, ["ingest_date", *SIGHTING_COLUMNS], "ingest_date")
         .withColumn("age", days_before_last_load(history, "ingest_date"))
         .where(F.col("age") >= HORIZON_DAYS)
         .join(_outcomes(history), "ml_num")
     )
     trains = F.col("age") >= HORIZON_DAYS + training.HOLD_OUT_DAYS
     examples = _features(listings.where(trains)).withColumn("label", F.col("was_cut").cast("double"))
-    model = training.fit(examples, FEATURES, GeneralizedLinearRegression(family="binomial", regParam=0.02, tol=1e-3))
+    regression = LogisticRegression(family="binomial", regParam=0.02, standardization=False)
+    model = training.fit(examples, FEATURES, regression)
+    if model:
+        # Until it is saved and loaded, a logistic model holds on to its session and cannot be sent to tasks.
+        training.save(model, folder)
+        model = training.load(folder)
     scored = materialize(predict_cuts(listings.where(~trains), model).select("ml_num", "was_cut", "cut_probability"))
     if model:
-        training.save(model, held_out_quality(scored), folder)
+        training.save_report(held_out_quality(scored), folder)
     return scored
 
 
@@ -60,7 +63,7 @@ def predict_cuts(sightings: DataFrame, model: PipelineModel | None) -> DataFrame
     """Add ``cut_probability`` to rows that have the ``SIGHTING_COLUMNS``; null without a model."""
     if model is None:
         return sightings.withColumn("cut_probability", F.lit(None).cast("double"))
-    probability = F.col("prediction")
+    probability = vector_to_array("probability")[1]
     return model.transform(_features(sightings)).select(*sightings.columns, probability.alias("cut_probability"))
 
 

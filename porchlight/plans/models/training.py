@@ -18,16 +18,15 @@ from porchlight.workspace import materialize_measured
 HOLD_OUT_DAYS = 28
 
 _MAX_DEVIATIONS = 4
-_SLOTS_PER_CATEGORY = 8
+_HASH_SLOTS = 1 << 16
 
 
 @dataclass(frozen=True)
 class Features:
-    """The names of a model's numeric and categorical input columns, and the size limit of their hash space."""
+    """The names of a model's numeric and categorical input columns."""
 
     numbers: Sequence[str]
     categories: Sequence[str]
-    max_slots: int = 2**18
 
 
 def category(*parts: Column | str) -> Column:
@@ -37,22 +36,20 @@ def category(*parts: Column | str) -> Column:
 
 def ridge_regression() -> LinearRegression:
     """Least squares, with just enough penalty to tell apart categories that always occur together."""
-    return LinearRegression(regParam=0.003)
+    return LinearRegression(regParam=0.003, solver="l-bfgs", maxIter=50)
 
 
 def fit(training: DataFrame, features: Features, estimator: Estimator) -> PipelineModel | None:
     """Fit ``estimator`` to the ``label`` column; None if there are no rows.
 
     Numbers are standardised and clipped, and a missing one reads as the mean. Categories are hashed, so there is
-    no vocabulary to gather and an unseen value needs no special case. The hash space grows with their number,
-    which lets Spark solve small models in one pass and iterate for large ones.
+    no vocabulary to gather and an unseen value needs no special case. The hash space is the same at every size.
     """
     training, measured = materialize_measured(
         training.select("label", *features.numbers, *features.categories),
         n_rows=F.count("*"),
         **{f"mean_{name}": F.avg(name) for name in features.numbers},
         **{f"spread_{name}": F.stddev_pop(name) for name in features.numbers},
-        **{f"values_{name}": F.approx_count_distinct(name, 0.1) for name in features.categories},
     )
     if not measured["n_rows"]:
         return None
@@ -61,20 +58,22 @@ def fit(training: DataFrame, features: Features, estimator: Estimator) -> Pipeli
         standard = f"({name} - {measured[f'mean_{name}'] or 0.0:.17e}) / {measured[f'spread_{name}'] or 1.0:.17e}"
         return f"greatest(-{_MAX_DEVIATIONS}, least({_MAX_DEVIATIONS}, coalesce({standard}, 0))) AS scaled_{name}"
 
-    n_categories = sum(measured[f"values_{name}"] for name in features.categories)
-    slots = min(_SLOTS_PER_CATEGORY * n_categories, features.max_slots)
     stages = [
         SQLTransformer(statement=f"SELECT *, {', '.join(map(scaled, features.numbers))} FROM __THIS__"),
-        FeatureHasher(inputCols=list(features.categories), outputCol="hashed", numFeatures=slots),
+        FeatureHasher(inputCols=list(features.categories), outputCol="hashed", numFeatures=_HASH_SLOTS),
         VectorAssembler(inputCols=[*(f"scaled_{name}" for name in features.numbers), "hashed"], outputCol="features"),
         estimator,
     ]
     return Pipeline(stages=stages).fit(training)
 
 
-def save(model: PipelineModel, report: DataFrame, folder: str) -> None:
-    """Write a model and its held-out report to a new folder."""
+def save(model: PipelineModel, folder: str) -> None:
+    """Write a model to a new folder."""
     model.save(f"{folder}/model")
+
+
+def save_report(report: DataFrame, folder: str) -> None:
+    """Write a model's held-out report beside it."""
     report.write.json(f"{folder}/report")
 
 

@@ -37,7 +37,8 @@ def train_price_model(history: DataFrame, folder: str) -> DataFrame:
             training.median_error(F.col("predicted_price"), actual).alias("median_error"),
             training.median_error(F.col("baseline"), actual).alias("baseline_median_error"),
         )
-        training.save(model, report, folder)
+        training.save(model, folder)
+        training.save_report(report, folder)
     return priced
 
 

@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from porchlight import site
 from porchlight.plans.listings import queries
 from porchlight.plans.listings.extract import extract_listings
-from porchlight.plans.listings.label_table import write_label_table
+from porchlight.plans.listings.label_table import label_coverage, labelled_entries, write_label_table
 from porchlight.sources.tables import REPORT_PAGES
 from tests.support import plain_pages
 from tests.support.builders import entry_html, frame, report_html, report_page
@@ -119,12 +119,22 @@ def test_batch_union(spark, feed):
 
 def test_labels_that_differ_only_in_case_get_their_own_columns(spark, tmp_path):
     html = report_html(entry_html(headers=[(["Pool", "a.b"], ["first", "dot"]), (["pool", "Pool"], ["low", "second"])]))
-    table = write_label_table(pages_of(spark, html), str(tmp_path / "labels"))
+    table = write_label_table(labelled_entries(pages_of(spark, html)), str(tmp_path / "labels"))
     [row] = rows_of(table)
     by_label = {field.metadata["label"]: row[field.name] for field in table.schema if field.metadata}
     assert by_label == {"Pool": "second", "pool": "low", "a.b": "dot"}
 
 
+def test_more_than_ten_thousand_labels_are_all_counted(spark):
+    def entry(number):
+        own_labels = [f"{number}.{n}" for n in range(101)]
+        return entry_html(number, headers=[(own_labels, ["x"] * 101), (["Pool"], ["&nbsp;"])])
+
+    coverage = label_coverage(labelled_entries(pages_of(spark, report_html(*map(entry, range(100))))))
+    counts = coverage.groupBy("n_rows", "n_present", "n_filled").count()
+    assert sorted(counts.collect()) == [(100, 1, 1, 10_100), (100, 100, 0, 1)]
+
+
 def test_load_outcomes(spark, feed):
     expected = [{**page.row, **vars(page), "n_entries": len(page.entries)} for page in plain_pages.pages(feed)]
     assert_rows(queries.page_load_outcomes(spark, feed), expected)

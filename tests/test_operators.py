@@ -1,21 +1,20 @@
 """The shared operators against brute force, with hot keys and with limits small enough to reach every path."""
 
 import random
-import time
 from itertools import accumulate, combinations
-from operator import length_hint
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from porchlight.operators import arrow, similarity
+from porchlight.operators import quantiles, similarity
 from porchlight.operators.columns import union_by_name
 from porchlight.operators.components import connected_components
 from porchlight.operators.first_rows import descending, first_rows
-from porchlight.operators.joins import attach, salted_join, sieve
+from porchlight.operators.joins import attach, salted_join
 from porchlight.operators.ordering import max_so_far, number_rows, sum_before
 from porchlight.operators.quantiles import aggregate_with_quantiles
+from porchlight.session import temporary_settings
 from tests.support.compare import assert_rows, plan_of
 from tests.support.plain_history import grouped
 
@@ -35,20 +34,15 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
     )
 
 
-def test_salted_join_spreads_a_hot_key_over_tasks(spark, skewed):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        joined = salted_join(skewed, spark.range(50).toDF("key"), ["key"]).withColumn("task", F.spark_partition_id())
-        assert len({row.task for row in joined.collect() if row.key == 0}) > 1
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
-def test_sieve_keeps_all_wanted_rows_and_few_others(spark):
-    rows = spark.range(1_000_000).selectExpr("string(id) AS key", "id % 5 = 0 AS wanted")
-    kept = dict(sieve(rows, rows.where("wanted").select("key"), ["key"]).groupBy("wanted").count().collect())
-    assert kept[True] == 200_000
-    assert kept.get(False, 0) < 800
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_salted_join_spreads_a_hot_or_null_key_over_tasks(spark, hot_key):
+    key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id"))
+    rows = spark.range(8000, numPartitions=16).withColumn("key", key)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = salted_join(rows, spark.range(50).toDF("key"), ["key"], "left")
+        loads = [n_rows for _, n_rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 8000
+    assert max(loads) < 3000
 
 
 def test_attach_broadcasts_a_small_lookup(spark, skewed):
@@ -60,9 +54,9 @@ def test_attach_salts_when_the_lookup_is_too_large(spark, skewed):
     assert "_slice" in plan_of(attach(skewed, spark.range(50).toDF("key"), ["key"]))
 
 
-@pytest.mark.parametrize("accuracy", [10, 100, 10_000])
-def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
-    draw = np.random.default_rng(accuracy)
+@pytest.mark.parametrize("task_values", [10, 1000, 100_000])
+def test_quantiles_are_exact_however_few_values_a_task_may_hold(spark, task_values):
+    draw = np.random.default_rng(task_values)
     groups = {
         "hot": draw.lognormal(12, 1, 30_000),
         "ties": draw.integers(0, 4, 2_000),
@@ -78,7 +72,7 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
         ["name"],
         {column: ("value", fraction) for column, fraction in fractions.items()},
         F.count("value").alias("n"),
-        accuracy=accuracy,
+        task_values=task_values,
     )
     expected = [
         {"name": name, "n": len(values), **{column: float(np.quantile(values, q)) for column, q in fractions.items()}}
@@ -87,6 +81,12 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     assert_rows(result, [*expected, {"name": "only_nulls", "n": 0, **dict.fromkeys(fractions)}])
 
 
+def test_a_large_group_is_narrowed_until_few_distinct_values_are_left(spark, monkeypatch):
+    monkeypatch.setattr(quantiles.F, "percentile", lambda value, _: F.count_distinct(value))
+    rows = spark.range(200_000).withColumn("name", F.lit("all"))
+    assert aggregate_with_quantiles(rows, ["name"], {"n_left": ("id", 0.5)}, task_values=50).first().n_left <= 50
+
+
 def test_running_aggregates_carry_across_blocks(spark):
     draw = random.Random(1)
     values = {key: [draw.choice([None, None, None, draw.randrange(1, 99)]) for _ in range(60)] for key in "ab"}
@@ -114,22 +114,22 @@ def test_rows_of_a_hot_group_are_numbered_without_gaps(skewed):
 def test_ties_are_broken_by_columns_that_were_not_asked_for(spark):
     rows = [("tied", 2, "b", "x"), ("tied", 2, None, "y"), ("tied", 1, None, "a"), ("clear", 5, "z", None)]
     table = spark.createDataFrame(rows, "key string, day int, earlier string, wanted string")
-    chosen = first_rows(table, ["key"], [descending(F.col("day"))], ["wanted"], n=F.count("*"))
+    chosen = first_rows(table, ["key"], [descending(F.col("day"))], ["wanted"], "day", n=F.count("*"))
     assert sorted(chosen.collect()) == [("clear", None, 1), ("tied", "y", 3)]
 
 
-@pytest.mark.parametrize("task_edges", [0, 40, 10_000])
-def test_components_of_a_chain_a_star_and_pairs(spark, task_edges):
+def test_components_of_a_chain_a_star_and_pairs(spark):
     chain = [(n, n + 1) for n in range(120)]
     star = [(1000, 1001 + n) for n in range(80)]
     edges = [*chain, *star, *star[:5], (2001, 2000), (2000, 2001), (3000, 3000), (4000, None)]
-    labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), task_edges).collect()
+    labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
     components = [sorted(row.node for row in rows) for rows in grouped(labels, lambda row: row.component).values()]
     assert sorted(components) == [list(range(121)), list(range(1000, 1081)), [2000, 2001]]
 
 
-@pytest.mark.parametrize("max_bucket", [1, 8, 1000])
-def test_similar_pairs_amid_boilerplate_and_copies(spark, max_bucket, monkeypatch):
+@pytest.mark.parametrize("sets_per_tile", [1, 8, 1000])
+def test_similar_pairs_amid_boilerplate_and_copies(spark, sets_per_tile, monkeypatch):
+    monkeypatch.setattr(similarity, "SETS_PER_TILE", sets_per_tile)
     monkeypatch.setattr(similarity, "COPIES_PER_CHUNK", 4)
     draw = random.Random(5)
 
@@ -146,23 +146,13 @@ def test_similar_pairs_amid_boilerplate_and_copies(spark, max_bucket, monkeypatc
     exact = {(a, b): len(x & y) / len(x | y) for (a, x), (b, y) in combinations(enumerate(sets), 2) if x and y}
     expected = {pair: value for pair, value in exact.items() if value >= 0.7}
     frame = spark.createDataFrame([*enumerate(texts), (len(texts), None)], "id int, text string")
-    rows = similarity.similar_pairs(frame, 0.7, max_bucket=max_bucket).collect()
+    rows = similarity.similar_pairs(frame, 0.7).collect()
     found = {(row.id_a, row.id_b): row.similarity for row in rows}
     assert len(found) == len(rows) >= 0.99 * len(expected)
     assert found.items() <= expected.items()
     assert all(pair in found for pair, value in expected.items() if value == 1)
 
 
-def test_a_stalled_hand_over_reads_ahead_and_loses_nothing(monkeypatch):
-    monkeypatch.setattr(arrow, "_STALL_SECONDS", 0.01)
-    batches = iter([1, 2, 3])
-    results = arrow._relay(batches, lambda batch: [batch, -batch])
-    assert next(results) == 1
-    time.sleep(0.5)
-    assert length_hint(batches) == 1
-    assert list(results) == [-1, 2, -2, 3, -3]
-
-
 def test_union_by_name_fills_missing_columns(spark):
     batches = [spark.createDataFrame([(1, 2)], "a int, b int"), spark.createDataFrame([(3, 4)], "c int, a int")]
     assert_rows(union_by_name(*batches), [{"a": 1, "b": 2, "c": None}, {"a": 4, "b": None, "c": 3}])
