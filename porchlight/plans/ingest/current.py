@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from porchlight.operators.first_rows import first_whole_rows
 from porchlight.plans.history.sightings import latest_first, numbered
-from porchlight.sinks.snapshot import SnapshotTable
+from porchlight.sinks.snapshot import KeyedTable
 
 
-def upsert_listings(listings: DataFrame, current: SnapshotTable) -> None:
+def upsert_listings(listings: DataFrame, current: KeyedTable) -> None:
     """Insert new listings and update known ones. The latest row wins whole, and ``first_seen`` only moves back.
 
     Both are minima over a listing's rows, so neither the order of merges nor repeating one changes the table.

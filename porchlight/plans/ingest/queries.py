@@ -8,7 +8,7 @@ from porchlight.plans.ingest import current, end_to_end, load, portal, replay
 from porchlight.plans.listings.extract import pack_cell_fields
 from porchlight.plans.listings.pages import check_pages
 from porchlight.sinks.folders import read_back
-from porchlight.sinks.snapshot import SnapshotTable
+from porchlight.sinks.snapshot import KeyedTable
 from porchlight.sources.tables import LISTING_HISTORY, MAILBOX_PAGES, PORTAL_PAGES, RAW_MESSAGES, REPORT_PAGES
 from porchlight.workspace import new_folder
 
@@ -22,7 +22,7 @@ def listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per listing, after merging the history and then the report pages."""
-    table = SnapshotTable(spark, new_folder(spark, "current"))
+    table = KeyedTable(spark, new_folder(spark, "current"), "ml_num")
     current.upsert_listings(LISTING_HISTORY.load(spark, data_dir), table)
     current.upsert_listings(load.load_rows(check_pages(REPORT_PAGES.load(spark, data_dir))), table)
     return pack_cell_fields(table.read())

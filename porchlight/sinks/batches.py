@@ -2,56 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.sinks.folders import read_back
+from porchlight.sinks.snapshot import SnapshotTable
 
 
 class BatchTable:
-    """A table whose last partition column is ``batch_id``.
+    """A table partitioned by ``batch_id``.
 
-    After a failure Spark repeats a micro-batch under the same id. The repeat replaces that id's partitions, so
+    After a failure Spark repeats a micro-batch under the same id. The repeat replaces that id's partition, so
     every batch is stored exactly once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._partition_by = partition_by
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one micro-batch."""
         (
-            rows.hint("rebalance", *self._partition_by)
+            rows.hint("rebalance")
             .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self._partition_by, "batch_id")
+            .partitionBy("batch_id")
             .parquet(self._path)
         )
 
     def read(self) -> DataFrame:
-        """The rows of all batches."""
+        """The table as it stands."""
         return self._with_batch_ids().drop("batch_id")
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._with_batch_ids().where(F.col("batch_id") == batch_id).drop("batch_id")
+    def _with_batch_ids(self) -> DataFrame:
+        return read_back(self._spark, self._path, f"{self._schema}, batch_id bigint")
+
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The rows of earlier batches, which stay the same however often ``batch_id`` is repeated."""
-        return self._with_batch_ids().where(F.col("batch_id") < batch_id).drop("batch_id")
+class UpdateTable(BatchTable):
+    """A table with one row per ``key``, to which a batch writes only the rows that it changes.
 
-    def read_latest(self, *keys: str) -> DataFrame:
-        """Per key, the row of the last batch that wrote it. An update thus costs only the rows that it changes."""
-        rows = self._with_batch_ids()
-        columns = rows.columns[:-1]
-        others = F.struct(*(name for name in columns if name not in keys))
-        return rows.groupBy(*keys).agg(F.max_by(others, "batch_id").alias("row")).select(*keys, "row.*").select(columns)
+    Of a key's rows, the one with the least ``precedence`` stands; by default that of the last batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, precedence: Column | None = None):
+        super().__init__(spark, path, schema)
+        self._key = key
+        self._precedence = -F.col("batch_id") if precedence is None else precedence
+        self._folded = SnapshotTable(spark, f"{path}/_folded")
+
+    def fold(self) -> None:
+        """Store the table as it stands, so that readers can skip the batches so far. The stream may keep running."""
+        self._folded.replace(self._with_batch_ids())
 
     def _with_batch_ids(self) -> DataFrame:
-        return read_back(self._spark, self._path, f"{self._schema}, batch_id bigint")
+        rows = super()._with_batch_ids()
+        if self._folded.exists():
+            folded = self._folded.read()
+            # The last folded batch is read again, because it may have been half written at the time.
+            rows = folded.union(rows.where(F.col("batch_id") >= (folded.agg(F.max("batch_id")).first()[0] or 0)))
+        return rows.groupBy(self._key).agg(F.min_by(F.struct("*"), self._precedence).alias("row")).select("row.*")

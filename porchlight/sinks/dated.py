@@ -1,28 +1,77 @@
-"""Tables partitioned by date."""
+"""Tables partitioned by date. Loads and streams append to them in the same layout."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import uuid
 
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from porchlight import storage
 from porchlight.sinks.folders import read_back
 
+DATE_COLUMN = "ingest_date"
+
 
-def ingest_append(rows: DataFrame, path: str, date_column: str = "ingest_date") -> None:
+def ingest_append(rows: DataFrame, path: str, date_column: str = DATE_COLUMN) -> None:
     """Add rows to their dates, keeping all earlier rows. Appending a batch twice stores it twice."""
     _by_date(rows, date_column).mode("append").parquet(path)
 
 
-def ingest_overwrite(rows: DataFrame, path: str, date_column: str = "ingest_date") -> None:
+def ingest_append_once(rows: DataFrame, path: str, receipt: str) -> None:
+    """Append rows once, however often this is stopped and repeated with the same ``receipt`` folder."""
+    spark = rows.sparkSession
+    if not storage.child_names(spark, receipt):
+        storage.create_marker(spark, f"{receipt}/{stage_rows(rows, path)}")
+    publish_staged(spark, path, storage.child_names(spark, receipt)[0])
+
+
+def ingest_overwrite(rows: DataFrame, path: str, date_column: str = DATE_COLUMN) -> None:
     """Replace the dates that occur in ``rows``. The files of other dates are not touched."""
     _by_date(rows, date_column).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
-def ingest_create(rows: DataFrame, path: str, date_column: str = "ingest_date") -> DataFrame:
+def ingest_create(rows: DataFrame, path: str, date_column: str = DATE_COLUMN) -> DataFrame:
     """Write a new table, failing if ``path`` exists, and return it as stored."""
     _by_date(rows, date_column).parquet(path)
     return read_back(rows.sparkSession, path, rows.schema)
 
 
+def ingest_split(rows: DataFrame, flag: str, flagged_path: str, other_path: str) -> None:
+    """Append each row to one of two tables of one file system, by the boolean column ``flag``, in a single pass."""
+    folder = staged_folder(other_path, uuid.uuid4().hex)
+    _by_date(rows, DATE_COLUMN).partitionBy(flag, DATE_COLUMN).parquet(folder)
+    move_dates(rows.sparkSession, f"{folder}/{flag}=true", flagged_path)
+    move_dates(rows.sparkSession, f"{folder}/{flag}=false", other_path)
+
+
+def stage_rows(rows: DataFrame, path: str) -> str:
+    """Write rows where the table's readers do not look, and return the name under which they wait."""
+    name = uuid.uuid4().hex
+    _by_date(rows, DATE_COLUMN).parquet(staged_folder(path, name))
+    return name
+
+
+def staged_folder(path: str, name: str) -> str:
+    return f"{path}/_staged/{name}"
+
+
+def publish_staged(spark: SparkSession, path: str, name: str) -> None:
+    """Move staged rows into the table. Repeating this moves only what is left."""
+    move_dates(spark, staged_folder(path, name), path)
+
+
+def move_dates(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of each date folder of ``source`` to the same date of ``target``."""
+    days, present = set(date_folders(spark, source)), set(date_folders(spark, target))
+    files = [f"{day}/{name}" for day in days & present for name in storage.child_names(spark, f"{source}/{day}")]
+    storage.move(spark, source, target, sorted([*days - present, *files]))
+
+
+def date_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of a table's partition folders, oldest first."""
+    return [name for name in storage.child_names(spark, path) if name.startswith(f"{DATE_COLUMN}=")]
+
+
 def _by_date(rows: DataFrame, date_column: str) -> DataFrameWriter:
     """Rebalancing gives a small date one file and splits a large date over as many tasks as it needs."""
     return rows.hint("rebalance", date_column).write.partitionBy(date_column)

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -37,6 +38,8 @@ def without_broadcasts(spark):
 
 @pytest.fixture(scope="session")
 def sample_feed():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

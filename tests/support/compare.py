@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 
-TABLES = ("report_pages", "portal_pages", "mailbox_pages", "raw_messages", "listing_history")
+TABLES = ("report_pages", "portal_pages", "mailbox_pages", "raw_messages", "listing_history", "embeddings")
 
 
 def rows_of(frame) -> list[dict]:
@@ -42,6 +42,18 @@ def assert_rows(frame, expected: list[dict]) -> None:
     assert len(got) == len(wanted), f"got {len(got)} rows, wanted {len(wanted)}"
 
 
+def assert_tuples(frame, *expected: tuple) -> None:
+    """The frame has exactly these rows, and no column more or less."""
+    assert_rows(frame, [dict(zip(frame.columns, row, strict=True)) for row in expected])
+
+
+def declared_columns(query: str) -> list[tuple[str, str]]:
+    """The names and types that a query must return, in order."""
+    lines = (Path(__file__).parent / "query_columns.txt").read_text().splitlines()
+    columns = dict(line.split(": ") for line in lines)[query]
+    return [tuple(column.split(" ")) for column in columns.split(", ")]
+
+
 def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
