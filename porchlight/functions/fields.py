@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from porchlight.functions.arrays import bind
 from porchlight.functions.text import NBSP, int_parse, last_token, strip_ws, substitute
 
+# Spark cannot hold a larger row.
+MAX_ROW_BYTES = 2**31 - 1
+
 
 def label_field(text: Column, label: Column) -> Column:
     """The trimmed line after the first ``label:`` that ends a line; null if there is none."""
@@ -68,22 +71,35 @@ def photo_count(counter_text: Column) -> Column:
     return int_parse(last_token(substitute(counter_text, f"{NBSP}HD")))
 
 
-def photo_urls(listing_id: Column, count: Column, fallback: Column, template: str) -> Column:
-    """The URLs of photos 1 to ``count``; without an id or count just ``fallback``, and null without that.
+def photo_series(listing_id: Column, count: Column, fallback: Column, template: str) -> Column:
+    """A listing's photo URLs in short: ``prefix``, a number and ``suffix`` for each number from 1 to ``count``.
 
-    ``template`` holds the placeholders ``{id}`` and ``{number}``.
+    ``template`` holds the placeholders ``{id}`` and ``{number}``. Without an id or a count, ``count`` is null and
+    the only URL is ``fallback``, if there is one.
     """
+    prefix, suffix = (F.replace(F.lit(part), F.lit("{id}"), listing_id) for part in template.split("{number}"))
+    count = F.when(listing_id.isNotNull(), count)
+    return F.struct(prefix.alias("prefix"), suffix.alias("suffix"), count.alias("count"), fallback.alias("fallback"))
+
+
+def has_photo_list(series: Column) -> Column:
+    """Whether a series stands for a list of URLs, even an empty one."""
+    return series["count"].isNotNull() | series["fallback"].isNotNull()
+
 
-    def url(number: Column) -> Column:
-        fillers = {"{id}": listing_id, "{number}": number.cast("string")}
-        parts = re.split(r"(\{id\}|\{number\})", template)
-        return F.concat(*(fillers[part] if part in fillers else F.lit(part) for part in parts))
+def photo_bytes(series: Column, separator: str) -> Column:
+    """At most how long the numbered URLs are when joined. It is a double, so no count can make it overflow."""
+    longest = F.concat(series["prefix"], series["count"].cast("string"), series["suffix"], F.lit(separator))
+    return F.greatest(series["count"].cast("double") * F.octet_length(longest), F.lit(0.0))
 
-    def urls(total: Column) -> Column:
-        return (
-            F.when(listing_id.isNull() | total.isNull(), F.when(fallback.isNotNull(), F.array(fallback)))
-            .when(total >= 1, F.transform(F.sequence(F.lit(1), total), url))
-            .otherwise(F.array())
-        )
 
-    return bind(count, urls)
+def photo_urls(series: Column) -> Column:
+    """The URLs of a series; null if it has no list, or one that is too large for a row."""
+    count = series["count"]
+    numbers = F.sequence(F.lit(1), count).cast("array<string>")
+    urls = F.transform(numbers, lambda number: F.concat(series["prefix"], number, series["suffix"]))
+    return (
+        F.when(count.isNull(), F.when(has_photo_list(series), F.array(series["fallback"])))
+        .when(count < 1, F.array())
+        .when(photo_bytes(series, "") <= MAX_ROW_BYTES, urls)
+    )

@@ -21,6 +21,8 @@ _DATE_TIME = (
     r"(\d\d)\s*:\s*(\d\d)(?:\s*:\s*(\d\d))?\s+"
     rf"([+-]\d\d[0-5]\d|{'|'.join(_ZONE_HOURS)}|utc?|gmt|[a-ik-z])\s*\z"
 )
+_WELL_FORMED_HEAD = r"\A(?:[!-9;-~]++:(?:[\t -~]++|\r?\n[ \t])*+\r?\n)*+\r?\n"
+_SIMPLE_TYPE = r'\Atext/[a-z]+(?:; *charset=("?)utf-8\1)?\z'
 
 
 def is_base64url(raw: Column) -> Column:
@@ -35,6 +37,11 @@ def b64url_decode(raw: Column) -> Column:
     return F.when(is_base64url(raw), F.unbase64(substitute(substitute(raw, "-", "+"), "_", "/")))
 
 
+def b64url_encode(content: Column) -> Column:
+    """Bytes as one line of base64url."""
+    return F.translate(F.base64(content), "+/\r\n", "-_")
+
+
 def raw_fault(raw: Column) -> Column:
     """Why a raw message cannot be read: ``null_raw``, ``bad_encoding``, or null if it can."""
     return F.when(raw.isNull(), "null_raw").when(~is_base64url(raw), "bad_encoding")
@@ -52,6 +59,24 @@ def header(block: Column, name: str) -> Column:
     return strip_ws(substitute(substitute(folded, "\r"), "\n"))
 
 
+def simple_body(content: Column) -> Column:
+    """The body of a well-formed single-part message in UTF-8, plain or quoted-printable; null for any other."""
+    text = content.cast("string")
+
+    def body_after(head: Column) -> Column:
+        block = F.concat(F.lit("\n"), F.lower(head))
+        payload = F.try_validate_utf8(F.substr(content, F.octet_length(head) + 1).cast("string"))
+        simple_type = F.coalesce(header(block, "content-type"), F.lit("text/plain")).rlike(_SIMPLE_TYPE)
+
+        def decoded(encoding: Column) -> Column:
+            as_written = encoding.isNull() | encoding.isin("7bit", "8bit", "binary")
+            return F.when(as_written, payload).when(encoding == "quoted-printable", bind(payload, _unquote_printable))
+
+        return F.when(simple_type, bind(header(block, "content-transfer-encoding"), decoded))
+
+    return bind(F.nullif(F.regexp_extract(text, _WELL_FORMED_HEAD, 0), F.lit("")), body_after)
+
+
 def mail_address(sender: Column) -> Column:
     """The text in a From header's last pair of angle brackets, or the whole header without such a pair."""
     return F.coalesce(F.try_element_at(F.regexp_extract_all(sender, F.lit("<([^<>]*)>"), 1), F.lit(-1)), sender)
@@ -78,6 +103,14 @@ def mail_instant(date_text: Column) -> Column:
     return bind(F.lower(F.regexp_replace(date_text, _COMMENT, " ")), instant)
 
 
+def _unquote_printable(payload: Column) -> Column:
+    """Null if an escape is malformed or the bytes are not UTF-8. Escapes differ from a URL's only in their sign."""
+    unwrapped = F.regexp_replace(payload, r"=\r?\n", "")
+    as_url = substitute(substitute(substitute(unwrapped, "%", "%25"), "+", "%2B"), "=", "%")
+    decoded = bind(F.try_url_decode(as_url), lambda body: F.when(~body.contains("\ufffd"), body))
+    return F.when(~payload.rlike(r"=(?![0-9A-Fa-f]{2}|\r?\n)"), decoded)
+
+
 def _seconds_east(zone: Column) -> Column:
     digits = zone.cast("int")
     named_hours = F.coalesce(F.try_element_at(constant(_ZONE_HOURS, "map<string,int>"), zone), F.lit(0))

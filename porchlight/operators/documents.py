@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-import email
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from porchlight.functions.mail import simple_body
 from porchlight.operators.arrow import convert_column
+from porchlight.operators.columns import with_computed
 from porchlight.operators.markup import Elements, Markup
+from porchlight.operators.mime import read_body
 from porchlight.site import LAYOUT, ReportLayout
 
 # What can be asked for about each table of a listing.
@@ -23,6 +26,8 @@ TABLE_PARTS = {
 }
 FIELD_PARTS = ("text", "first_texts")
 
+_READ_BODY = pa.struct([("multipart", pa.bool_()), ("body", pa.string())])
+
 
 def parse_reports(pages: DataFrame, table_parts: Sequence[str], layout: ReportLayout = LAYOUT) -> DataFrame:
     """Replace ``html`` with the page's ``title``, its ``entries`` by number, and all its ``span_numbers``.
@@ -82,7 +87,7 @@ def parse_links(pages: DataFrame) -> DataFrame:
 
 def parse_bodies(messages: DataFrame) -> DataFrame:
     """Replace the RFC 822 bytes in ``content`` with ``multipart`` and the decoded ``body``."""
-    return convert_column(messages, "content", _bodies, "multipart boolean, body string")
+    return convert_column(_decode_simple(messages), "content", _bodies, "multipart boolean, body string")
 
 
 def parse_body_links(messages: DataFrame) -> DataFrame:
@@ -94,7 +99,8 @@ def parse_body_links(messages: DataFrame) -> DataFrame:
         links = {"href": markup.attribute(anchors.opens, "href"), "text": markup.text(anchors)}
         return [_per_document(markup, anchors.opens, _struct(links))]
 
-    return convert_column(messages, "content", convert, "links array<struct<href: string, text: string>>")
+    added = "links array<struct<href: string, text: string>>"
+    return convert_column(_decode_simple(messages), "content", convert, added)
 
 
 def _numbered_spans(markup: Markup) -> tuple[Elements, np.ndarray]:
@@ -146,28 +152,18 @@ def _title(markup: Markup) -> pa.Array:
     return markup.text(markup.elements("title").nth_inside(markup.documents))
 
 
+def _decode_simple(messages: DataFrame) -> DataFrame:
+    """Make ``content`` a pair: the body if the JVM can decode it, and otherwise the bytes that are left to Python."""
+    body, content = F.col("_body"), F.col("content")
+    pair = F.struct(body.alias("body"), F.when(body.isNull(), content).alias("undecoded"))
+    return with_computed(messages, "_body", simple_body(content)).withColumn("content", pair).drop("_body")
+
+
 def _bodies(contents: pa.Array) -> list[pa.Array]:
-    multipart, bodies = zip(*(_body(content) for content in contents.to_pylist()))
-    return [pa.array(multipart, pa.bool_()), pa.array(bodies, pa.string())]
-
-
-def _body(content: bytes | None) -> tuple[bool | None, bytes | None]:
-    """Whether a message is multipart, and its only payload or else its first HTML part, as valid UTF-8."""
-    if content is None:
-        return None, None
-    part = email.message_from_bytes(content)
-    multipart = part.get_content_maintype() == "multipart"
-    if multipart or part.is_multipart():
-        part = next((inner for inner in part.walk() if inner.get_content_type() == "text/html"), None)
-    if part is None:
-        return multipart, None
-    if encoding := part["Content-Transfer-Encoding"]:
-        part.replace_header("Content-Transfer-Encoding", str(encoding).strip())
-    payload = part.get_payload(decode=True)
-    try:
-        return multipart, payload.decode(part.get_content_charset("utf-8"), errors="replace").encode()
-    except (LookupError, ValueError):
-        return multipart, payload.decode("utf-8", errors="replace").encode()
+    bodies, undecoded = contents.flatten()
+    read = pa.array(map(read_body, undecoded.drop_null().to_pylist()), _READ_BODY).flatten()
+    simple = (pc.if_else(bodies.is_valid(), False, None), bodies)
+    return [pc.replace_with_mask(column, undecoded.is_valid(), others) for column, others in zip(simple, read)]
 
 
 def _per_document(markup: Markup, tags: np.ndarray, values: pa.Array) -> pa.Array:

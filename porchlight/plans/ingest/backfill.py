@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.dates import utc_date, utc_midnight
 from porchlight.plans.ingest.load import add_ingest_date, load_rows
-from porchlight.plans.listings.pages import LOADABLE, check_pages
-from porchlight.sinks.dated import ingest_overwrite, read_back
+from porchlight.plans.listings.pages import check_pages, is_rejected
+from porchlight.sinks.dated import ingest_overwrite
+from porchlight.sinks.folders import read_back
 from porchlight.site import LAYOUT, ReportLayout
 from porchlight.workspace import materialize
 
@@ -28,10 +29,9 @@ class Ledger:
 
     def record(self, checked: DataFrame) -> None:
         """Enter the dates of these checked pages as finished."""
-        counts = add_ingest_date(checked).groupBy("ingest_date")
-        counts.agg(
-            F.count("*").alias("n_pages"), F.count_if(F.col("outcome") != LOADABLE).alias("n_rejected")
-        ).write.mode("append").parquet(self._path)
+        days = add_ingest_date(checked).groupBy("ingest_date")
+        counts = days.agg(F.count("*").alias("n_pages"), F.count_if(is_rejected()).alias("n_rejected"))
+        counts.write.mode("append").parquet(self._path)
 
 
 def backfill(

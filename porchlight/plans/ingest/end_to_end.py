@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.operators.joins import attach
 from porchlight.plans.ingest.load import load_rows
 from porchlight.plans.ingest.portal import portal_visits
 from porchlight.plans.listings.pages import check_pages
@@ -37,7 +36,7 @@ def credit_runs(
         .agg(F.min(F.struct("received_at", *MESSAGE_KEY)).alias("message"))
     )
     in_time = F.when(F.col("message.received_at") <= F.col("fetched_at"), F.col("message"))
-    return attach(portal_visits(portal_pages), first_messages, ["url"], "left", key_source=portal_pages).select(
+    return portal_visits(portal_pages).join(first_messages, "url", "left").select(
         "run_id", "fetched_at", "url", "signed_in", *(in_time[name].alias(name) for name in MESSAGE_KEY)
     )
 
@@ -50,5 +49,5 @@ def load_credited(
     set_aside(runs.where(F.col("id").isNull()).drop(*MESSAGE_KEY), unexplained)
     origins = runs.where(F.col("signed_in") & F.col("id").isNotNull()).select("run_id", *MESSAGE_KEY)
     pages = report_pages.where(F.col("run_id").isNotNull())
-    reports = attach(check_pages(pages, layout), origins, ["run_id"], key_source=pages)
+    reports = check_pages(pages, layout).join(origins, "run_id")
     ingest_append(load_rows(reports, "page_id", "listing_idx", "run_id", *MESSAGE_KEY), target)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.dates import utc_date
 from porchlight.functions.text import strip_quotes
-from porchlight.plans.listings.extract import rename_by_spec
-from porchlight.plans.listings.pages import LOADABLE, check_pages, insist, rejected_pages
+from porchlight.plans.listings.extract import explode_records, rename_by_spec
+from porchlight.plans.listings.pages import check_pages, insist, is_rejected, rejected_pages
 from porchlight.sinks.dated import ingest_append, ingest_overwrite
 from porchlight.sinks.folders import set_aside
 from porchlight.site import LAYOUT, ReportLayout
@@ -29,8 +30,7 @@ def stored_form(values: Column | str) -> Column:
 
 def load_rows(checked: DataFrame, *origin: str, run_date: date | None = None) -> DataFrame:
     """The listing-table rows of the loadable pages, after any ``origin`` columns such as ``listing_idx``."""
-    loadable = add_ingest_date(checked.where(F.col("outcome") == LOADABLE), run_date)
-    records = loadable.select("*", F.inline("records"))
+    records = explode_records(add_ingest_date(checked.where(~is_rejected()), run_date))
     return rename_by_spec(records.select(*origin, "ingest_date", stored_form("values").alias("values")))
 
 
@@ -42,18 +42,20 @@ def load_pages(
     replace_dates: bool = False,
     strict: bool = False,
     layout: ReportLayout = LAYOUT,
+    origin: Sequence[str] = (),
 ) -> None:
     """Append the loadable pages to the listing table at ``target``, and the others to ``quarantine``.
 
     Nothing is deduplicated, so loading a batch again doubles it; ``replace_dates`` instead replaces the dates
-    that get rows. With ``strict``, one rejected page fails the run and nothing is written.
+    that get rows. With ``strict``, one rejected page fails the run and nothing is written. The ``origin`` columns,
+    such as ``page_id``, are stored with each row.
     """
     checked = check_pages(pages, layout)
     checked = materialize(insist(checked) if strict else checked)
     set_aside(rejected_pages(checked), quarantine)
     # The table comes last, so that a run which failed can be repeated without doubling its rows.
     write = ingest_overwrite if replace_dates else ingest_append
-    write(load_rows(checked, run_date=run_date), target)
+    write(load_rows(checked, *origin, run_date=run_date), target)
 
 
 def reload_totals(listings: DataFrame, batch: DataFrame) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.links import link_by_text, link_fallback, resolve_url
 from porchlight.operators.documents import parse_links, parse_titles
-from porchlight.operators.joins import attach
 from porchlight.plans.ingest.load import load_rows
-from porchlight.plans.listings.pages import LOADABLE, check_pages, title_gate
+from porchlight.plans.listings.pages import check_pages, is_rejected, title_gate
 from porchlight.sinks.dated import ingest_append
 from porchlight.sinks.folders import set_aside
 from porchlight.site import LAYOUT, PORTAL_TITLE, REPORT_ICON_CLASS, REPORT_LINK_TEXT, ReportLayout
@@ -52,7 +51,7 @@ def load_runs(
     """
     if login_url:
         portal_pages = portal_pages.where(F.col("url") == login_url)
-        report_pages = attach(report_pages, portal_pages.select("run_id"), ["run_id"], "semi")
+        report_pages = report_pages.join(portal_pages.select("run_id"), "run_id", "semi")
     first_pages = report_pages.groupBy("run_id").agg(F.min(F.struct("fetched_at", "page_id"))["page_id"].alias("first"))
     runs = materialize(
         report_links(portal_pages)
@@ -69,7 +68,7 @@ def load_runs(
 
 
 def _run_outcomes(runs: DataFrame, reports: DataFrame) -> DataFrame:
-    verdicts = reports.select("run_id", "is_report", "n_entries", (F.col("outcome") == LOADABLE).alias("loadable"))
+    verdicts = reports.select("run_id", "is_report", "n_entries", (~is_rejected()).alias("loadable"))
     outcome = (
         F.when(F.col("found_by") == "wrong_title", "portal_title")
         .when(F.col("found_by") == "none", "no_link")

@@ -10,7 +10,7 @@ from porchlight.operators.documents import FIELD_PARTS
 from porchlight.plans.ingest.load import add_ingest_date, stored_form
 from porchlight.plans.listings import record
 from porchlight.plans.listings.extract import rename_by_spec
-from porchlight.plans.listings.pages import LOADABLE, judge_pages
+from porchlight.plans.listings.pages import is_rejected, judge_pages
 from porchlight.sinks.dated import ingest_append
 from porchlight.sinks.folders import read_back
 from porchlight.site import FIELD_NAMES, LAYOUT, ReportLayout
@@ -22,11 +22,12 @@ _KEY = ["page_id", "listing_idx", "ingest_date"]
 def reread_rejected(pages: DataFrame, layout: ReportLayout = LAYOUT) -> DataFrame:
     """Each entry of the rejected reports, read at the offset where its header row really is."""
     entry, values = F.col("entry"), F.col("values")
-    rejected = judge_pages(pages, [*FIELD_PARTS, "lead_text"], layout).where(F.col("outcome") != LOADABLE)
+    rejected = judge_pages(pages, [*FIELD_PARTS, "lead_text"], layout).where(is_rejected())
     entries = add_ingest_date(rejected).select("page_id", "url", "ingest_date", F.explode("entries").alias("entry"))
     offset = F.coalesce(record.found_offset(entry, layout), record.guessed_offset(entry, F.col("url"), layout))
     entries = entries.withColumn("used_offset", offset)
-    records = with_computed(entries, "values", stored_form(record.field_values(entry, F.col("used_offset"), layout)))
+    records = with_computed(entries, "read", record.read_record(entry, F.col("used_offset"), layout))
+    records = records.withColumn("values", stored_form(record.spelt_out(F.col("read.values"), F.col("read.photos"))))
     return rename_by_spec(
         records.select(
             "page_id",

@@ -9,6 +9,7 @@ from porchlight.functions import links, text
 from porchlight.functions.arrays import constant
 from porchlight.operators.documents import parse_links
 from porchlight.plans.ingest import load
+from porchlight.plans.listings.extract import explode_records
 from porchlight.plans.listings.pages import check_pages
 from porchlight.site import FIELD_NAMES, REPORT_ICON_CLASS, REPORT_LINK_TEXT
 from porchlight.sources.tables import PORTAL_PAGES, REPORT_PAGES
@@ -33,7 +34,7 @@ def add_ingest_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field value that loses a quote on its way into the listing table."""
-    records = check_pages(REPORT_PAGES.load(spark, data_dir)).select("page_id", F.inline("records"))
+    records = explode_records(check_pages(REPORT_PAGES.load(spark, data_dir)))
     named = F.map_from_arrays(constant(list(FIELD_NAMES), "array<string>"), "values")
     values = records.select("page_id", "listing_idx", F.explode(named).alias("field", "extracted"))
     return values.withColumn("stored", text.strip_quotes(F.col("extracted"))).where("stored <> extracted")

@@ -52,7 +52,7 @@ def wrong_offsets(pages: DataFrame, layout: ReportLayout = LAYOUT) -> DataFrame:
             F.col("offset").alias("guessed_offset"),
             "found_offset",
             F.array_size("entry.tables").alias("n_tables"),
-            record.count_unreadable(record.field_values(entry, F.col("offset"), layout)).alias("n_unreadable"),
+            record.count_unreadable(record.read_record(entry, F.col("offset"), layout)["values"]).alias("n_unreadable"),
         )
     )
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.functions.fields import merge_records, photo_count, shared_labels
+from porchlight.functions.fields import merge_records, photo_urls, shared_labels
 from porchlight.functions.text import squeeze_ws
 from porchlight.operators.columns import name_items, with_computed
 from porchlight.plans.listings import record
-from porchlight.plans.listings.pages import LOADABLE, check_pages, insist, listing_explode, rejected_pages
+from porchlight.plans.listings.pages import check_pages, insist, listing_explode, rejected_pages
 from porchlight.sinks.folders import set_aside
 from porchlight.site import BOX_NAMES, CELL_NAMES, FIELD_NAMES, HEADER_NAMES, INTEGER_NAMES, LAYOUT, ReportLayout
 from porchlight.workspace import materialize
@@ -17,6 +17,12 @@ from porchlight.workspace import materialize
 ENTRY_KEY = ("page_id", "listing_idx")
 
 
+def explode_records(checked: DataFrame) -> DataFrame:
+    """One row per record of the checked pages, with its ``listing_idx`` and its whole ``values``."""
+    records = checked.select("*", F.inline("records"))
+    return records.withColumn("values", record.spelt_out(F.col("values"), F.col("photos"))).drop("records", "photos")
+
+
 def rename_by_spec(records: DataFrame) -> DataFrame:
     """Replace the ``values`` array with the listing table's 70 named and typed columns."""
     named = name_items("values", FIELD_NAMES, INTEGER_NAMES)
@@ -39,10 +45,10 @@ def extract_listings(
     """
     checked = check_pages(pages, layout)
     if strict:
-        checked = insist(checked, allowed=(LOADABLE, "no_entries"))
+        checked = insist(checked, "no_entries")
     if quarantine or strict:
         checked = materialize(checked)
-    records = checked.select("page_id", F.inline("records"))
+    records = explode_records(checked.select("page_id", "records"))
     listings = rename_by_spec(records.withColumn("parse_errors", record.unreadable_names(F.col("values"))))
     if quarantine:
         set_aside(rejected_pages(checked.where(~F.col("is_report"))), f"{quarantine}/pages")
@@ -84,11 +90,13 @@ def cell_fields(pages: DataFrame, layout: ReportLayout = LAYOUT) -> DataFrame:
 
 
 def photos(pages: DataFrame, layout: ReportLayout = LAYOUT) -> DataFrame:
-    """One row per photo of each entry; ``fallback`` marks a first image that stands in for an unreadable count."""
-    urls = listing_explode(pages, [], layout).select(
-        *ENTRY_KEY,
-        photo_count(F.col("entry.count_text")).isNull().alias("fallback"),
-        record.photo_list(F.col("entry"), layout).alias("urls"),
+    """One row per photo of each entry; ``fallback`` marks a first image that stands in for an unreadable count.
+
+    An entry whose list is too large for Spark gives no rows. A load quarantines its page.
+    """
+    entries = listing_explode(pages, [], layout).withColumn("photos", record.photo_series(F.col("entry"), layout))
+    urls = entries.select(
+        *ENTRY_KEY, F.col("photos.count").isNull().alias("fallback"), photo_urls(F.col("photos")).alias("urls")
     )
     return urls.select("*", F.posexplode("urls")).select(
         *ENTRY_KEY, (F.col("pos") + 1).alias("photo_no"), F.col("col").alias("photo_url"), "fallback"

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.arrays import count_where
+from porchlight.functions.fields import MAX_ROW_BYTES, photo_bytes
 from porchlight.functions.text import squeeze_ws
 from porchlight.operators.columns import with_computed
 from porchlight.operators.documents import FIELD_PARTS, parse_reports
 from porchlight.plans.listings import record
-from porchlight.site import LAYOUT, ReportLayout
+from porchlight.site import LAYOUT, URL_SEPARATOR, ReportLayout
 
 LOADABLE = "loadable"
 REJECTED_SCHEMA = "page_id bigint, run_id bigint, fetched_at timestamp, url string, title string, reason string"
@@ -55,10 +56,11 @@ def check_pages(pages: DataFrame, layout: ReportLayout = LAYOUT) -> DataFrame:
 
 
 def judge_pages(pages: DataFrame, table_parts: Sequence[str], layout: ReportLayout = LAYOUT) -> DataFrame:
-    """``split_pages`` with each entry read into ``records`` (``listing_idx``, ``values``), and a verdict.
+    """``split_pages`` with each entry read into ``records``, and a verdict.
 
     ``n_bad`` counts the records with an unreadable field. ``outcome`` is the first of ``no_html``,
-    ``wrong_title``, ``no_entries``, ``id_gap`` and ``bad_field`` that applies, else ``loadable``.
+    ``wrong_title``, ``no_entries``, ``id_gap`` and ``bad_field`` that applies, else ``loadable``. ``rejection`` is
+    why a load leaves the page out: such an outcome, or ``oversized_photo_list`` if no row could hold an entry's URLs.
     """
     split = split_pages(pages.withColumn("has_html", F.col("html").isNotNull()), table_parts, layout)
     n_bad = count_where(F.col("records"), lambda read: F.exists(read["values"], F.isnull))
@@ -70,21 +72,28 @@ def judge_pages(pages: DataFrame, table_parts: Sequence[str], layout: ReportLayo
         .when(F.col("n_bad") > 0, "bad_field")
         .otherwise(LOADABLE)
     )
-    read = with_computed(split, "records", _records(layout))
-    return read.withColumn("n_bad", n_bad).withColumn("outcome", outcome).drop("has_html")
+    oversized = F.exists("records", lambda read: photo_bytes(read["photos"], URL_SEPARATOR) > MAX_ROW_BYTES)
+    rejection = F.when(F.col("outcome") != LOADABLE, F.col("outcome")).when(oversized, "oversized_photo_list")
+    read = with_computed(split, "records", _records(layout)).withColumn("n_bad", n_bad)
+    return read.withColumn("outcome", outcome).withColumn("rejection", rejection).drop("has_html")
+
+
+def is_rejected() -> Column:
+    """Whether a load leaves a checked page out."""
+    return F.col("rejection").isNotNull()
 
 
 def rejected_pages(checked: DataFrame) -> DataFrame:
     """The pages that give no rows, with the reason. Their HTML stays in the source under ``page_id``."""
-    return checked.where(F.col("outcome") != LOADABLE).select(
-        "page_id", "run_id", "fetched_at", "url", "title", F.col("outcome").alias("reason")
+    return checked.where(is_rejected()).select(
+        "page_id", "run_id", "fetched_at", "url", "title", F.col("rejection").alias("reason")
     )
 
 
-def insist(checked: DataFrame, allowed: Sequence[str] = (LOADABLE,)) -> DataFrame:
-    """Make the job fail, naming the page, at the first checked page whose outcome is not ``allowed``."""
-    message = F.format_string("page %d is rejected: %s", "page_id", "outcome")
-    return checked.where(F.assert_true(F.col("outcome").isin(*allowed), message).isNull())
+def insist(checked: DataFrame, *tolerated: str) -> DataFrame:
+    """Make the job fail, naming the page, at the first checked page with a rejection that is not ``tolerated``."""
+    message = F.format_string("page %d is rejected: %s", "page_id", "rejection")
+    return checked.where(F.assert_true(~is_rejected() | F.col("rejection").isin(*tolerated), message).isNull())
 
 
 @cache
@@ -92,7 +101,6 @@ def _records(layout: ReportLayout) -> Column:
     """Built once per layout, because the expression takes hundreds of calls into the JVM."""
 
     def read(entry: Column) -> Column:
-        values = record.field_values(entry, record.guessed_offset(entry, F.col("url"), layout), layout)
-        return F.struct(entry["listing_idx"].alias("listing_idx"), values.alias("values"))
+        return record.read_record(entry, record.guessed_offset(entry, F.col("url"), layout), layout)
 
     return F.transform("entries", read)

@@ -103,17 +103,32 @@ def box_values(entry: Column, layout: ReportLayout) -> Column:
     return F.zip_with(texts, spec, clean)
 
 
-def photo_list(entry: Column, layout: ReportLayout) -> Column:
-    """The entry's photo URLs."""
+def photo_series(entry: Column, layout: ReportLayout) -> Column:
+    """The entry's photo URLs in short."""
     count = fields.photo_count(entry["count_text"])
-    return fields.photo_urls(entry["listing_id"], count, entry["first_img"], layout.photo_url)
+    return fields.photo_series(entry["listing_id"], count, entry["first_img"], layout.photo_url)
 
 
-def field_values(entry: Column, offset: Column, layout: ReportLayout) -> Column:
-    """All 70 fields."""
+def read_record(entry: Column, offset: Column, layout: ReportLayout) -> Column:
+    """The entry's ``listing_idx``, the ``values`` of all 70 fields, and its ``photos``.
+
+    The last value only says whether ``image_urls`` is readable. One mistyped counter can stand for billions of URLs,
+    so they are left to ``spelt_out``, for the records that are returned or written.
+    """
     by_table = bind(offset, lambda by: F.concat(header_values(entry, by, layout), cell_values(entry, by, layout)))
-    image_urls = F.array_join(photo_list(entry, layout), URL_SEPARATOR)
-    return F.concat(by_table, box_values(entry, layout), F.array(image_urls))
+
+    def with_photos(photos: Column) -> Column:
+        values = F.concat(by_table, box_values(entry, layout), F.array(F.when(fields.has_photo_list(photos), "")))
+        return F.struct(entry["listing_idx"].alias("listing_idx"), values.alias("values"), photos.alias("photos"))
+
+    return bind(photo_series(entry, layout), with_photos)
+
+
+def spelt_out(values: Column, photos: Column) -> Column:
+    """A record's values with ``image_urls``. A list that is too large for a row is unreadable, and never shortened."""
+    fits = fields.photo_bytes(photos, URL_SEPARATOR) <= fields.MAX_ROW_BYTES
+    image_urls = F.when(fits, F.array_join(fields.photo_urls(photos), URL_SEPARATOR))
+    return F.concat(F.slice(values, 1, len(FIELD_NAMES) - 1), F.array(image_urls))
 
 
 def count_unreadable(values: Column) -> Column:
