@@ -14,8 +14,9 @@ _SPLITS_PER_TASK = 32
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``<fetch date>/<page id>.html`` files as ``page_id``, ``fetch_date``, ``n_bytes`` and UTF-8 ``html``."""
+    """``<fetch date>/<page id>.html`` files as ``path``, ``page_id``, ``fetch_date``, ``n_bytes`` and ``html``."""
     return _whole_files(spark, folder, ".html").select(
+        "path",
         F.col("name").try_cast("bigint").alias("page_id"),
         F.col("parent").try_cast("date").alias("fetch_date"),
         "n_bytes",
@@ -23,10 +24,16 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_url_index(spark: SparkSession, path: str) -> DataFrame:
+    """JSON lines of ``page_id`` and ``url`` as one row per page. A line that cannot be read fails the job."""
+    lines = spark.read.json(path, "page_id bigint, url string", mode="FAILFAST")
+    return lines.groupBy("page_id").agg(F.min("url").alias("url"))
+
+
 def read_mail_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``<mailbox>/<id>.eml`` files as ``mailbox``, ``id``, ``n_bytes`` and the unchanged ``content``."""
+    """``<mailbox>/<id>.eml`` files as ``mailbox``, ``id``, ``n_bytes``, ``saved_at`` and the unchanged ``content``."""
     return _whole_files(spark, folder, ".eml").select(
-        F.col("parent").alias("mailbox"), F.col("name").alias("id"), "n_bytes", "content"
+        F.col("parent").alias("mailbox"), F.col("name").alias("id"), "n_bytes", "saved_at", "content"
     )
 
 
@@ -40,5 +47,10 @@ def _whole_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
         return F.coalesce(F.try_url_decode(substitute(part, "+", "%2B")), part)
 
     return files.select(
-        path_part(1).alias("parent"), path_part(2).alias("name"), F.col("length").alias("n_bytes"), "content"
+        "path",
+        path_part(1).alias("parent"),
+        path_part(2).alias("name"),
+        F.col("length").alias("n_bytes"),
+        F.col("modificationTime").alias("saved_at"),
+        "content",
     )

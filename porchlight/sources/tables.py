@@ -6,6 +6,7 @@ import math
 from dataclasses import dataclass, replace
 from itertools import islice
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,7 +32,8 @@ class Table:
         return f"{data_dir.rstrip('/')}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The table at ``path``."""
+        """The table at ``path``. Files that lack one of its columns are refused, and not read as nulls."""
+        self._require_columns(spark, path)
         return self._spread(spark.read.schema(self.schema).parquet(path), path)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +42,7 @@ class Table:
 
     def stream(self, spark: SparkSession, path: str, batch_bytes: int = 100 << 30) -> DataFrame:
         """The table at ``path`` as a stream of its files. A backlog is cut into batches of ``batch_bytes``."""
+        self._require_columns(spark, path)
         reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
         source = f"{path[:-1]}[{path[-1]}]" if storage.is_file(spark, path) else path
@@ -57,6 +60,16 @@ class Table:
                 f"{path} is no {self.name} table: lacks {sorted(declared - stored)}, has {sorted(stored - declared)}"
             )
 
+    def _require_columns(self, spark: SparkSession, path: str) -> None:
+        try:
+            stored = {name.lower() for name in spark.read.parquet(path).columns}
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # A table without files has no rows to misread.
+                return
+            raise
+        if missing := [name for name in StructType.fromDDL(self.schema).names if name not in stored]:
+            raise ValueError(f"{path} is no {self.name} table: it lacks {', '.join(missing)}")
+
     def _spread(self, rows: DataFrame, path: str) -> DataFrame:
         """Deal a table out to more tasks if its scan would leave many cores idle. A larger one is never shuffled."""
         if not self.spread_by:
@@ -94,3 +107,5 @@ RAW_MESSAGES = Table(
 LISTING_HISTORY = Table("listing_history", f"ingest_date date, {_FIELD_SCHEMA}")
 # The same table, for jobs that work through every column of every row.
 WHOLE_HISTORY = replace(LISTING_HISTORY, spread_by=("ingest_date", "ml_num"))
+# Listing rows as the stream and the file load store them, after the page and entry that they come from.
+SOURCED_LISTINGS_SCHEMA = f"page_id bigint, listing_idx int, {LISTING_HISTORY.schema}"

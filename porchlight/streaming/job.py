@@ -4,18 +4,31 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from porchlight.sinks.batches import BatchTable
+from porchlight.session import temporary_settings
+from porchlight.sinks.batches import BatchTable, UpdateTable
+
+# State is never expired, so it lives on disk, and a batch uploads only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
     """A stream that keeps its tables and its checkpoint in one folder, and resumes from there after a stop."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._checkpoint = f"{folder}/checkpoint"
+        self._update_tables = []
 
     @abstractmethod
     def plan(self, *sources: DataFrame) -> DataFrame:
@@ -31,14 +44,24 @@ class StreamJob(ABC):
 
     def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the stream. It polls at the interval ``every``, or without one stops when it has caught up."""
-        writer = self.plan(*sources).writeStream.outputMode("update").foreachBatch(self.store)
+        writer = self.plan(*sources).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self._folder}/checkpoint").start()
+        with temporary_settings(self._spark, _STATE_SETTINGS):
+            return writer.option("checkpointLocation", self._checkpoint).start()
 
     def catch_up(self, *sources: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the result."""
         self.start(*sources).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: str, *partition_by: str) -> BatchTable:
-        return BatchTable(self._spark, f"{self._folder}/{name}", schema, partition_by)
+    def fold(self) -> None:
+        """Merge the updates written so far, which makes ``result`` cheaper and leaves its rows as they are."""
+        for table in self._update_tables:
+            table.fold()
+
+    def _table(self, name: str, schema: str) -> BatchTable:
+        return BatchTable(self._spark, f"{self._folder}/{name}", schema)
+
+    def _update_table(self, name: str, schema: str, key: str, precedence: Column | None = None) -> UpdateTable:
+        self._update_tables.append(UpdateTable(self._spark, f"{self._folder}/{name}", schema, key, precedence))
+        return self._update_tables[-1]

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.dates import seconds_between
 from porchlight.operators.columns import union_by_name
-from porchlight.operators.joins import attach
 from porchlight.plans.history.sightings import numbered
 from porchlight.plans.ingest.load import load_rows
+from porchlight.plans.listings.extract import ENTRY_KEY
 from porchlight.plans.listings.pages import LOADABLE, REJECTED_SCHEMA, check_pages, rejected_pages
+from porchlight.sinks.dated import ingest_append_once
+from porchlight.sinks.folders import read_back
+from porchlight.sinks.snapshot import KeyedTable
 from porchlight.site import LAYOUT, ReportLayout
-from porchlight.sources.tables import LISTING_HISTORY
+from porchlight.sources.tables import SOURCED_LISTINGS_SCHEMA
 from porchlight.streaming.job import StreamJob
 from porchlight.workspace import materialize
 
@@ -21,13 +24,15 @@ REPORT_TIMEOUT_SECONDS = 600
 
 
 class ListingIngest(StreamJob):
-    """Inserts the rows of each loadable page into ``listings`` exactly once; other pages go to ``quarantine``."""
+    """Appends the rows of each loadable page to a listing table exactly once; other pages go to ``quarantine``.
 
-    def __init__(self, spark: SparkSession, folder: str, layout: ReportLayout = LAYOUT):
+    The ``table`` is by default ``listings`` in the job's folder. Batch loads may append to the same table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, layout: ReportLayout = LAYOUT, table: str | None = None):
         super().__init__(spark, folder)
         self._layout = layout
-        schema = f"page_id bigint, listing_idx int, {LISTING_HISTORY.schema}"
-        self.listings = self._table("listings", schema, "ingest_date")
+        self.table = table or f"{folder}/listings"
         self.quarantine = self._table("quarantine", REJECTED_SCHEMA)
 
     def plan(self, pages: DataFrame) -> DataFrame:
@@ -35,11 +40,12 @@ class ListingIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         checked = materialize(batch)
-        self.listings.write(load_rows(checked, "page_id", "listing_idx"), batch_id)
+        # Batch ids count per checkpoint, so their receipts are kept with it.
+        ingest_append_once(load_rows(checked, *ENTRY_KEY), self.table, f"{self._checkpoint}/receipts/{batch_id}")
         self.quarantine.write(rejected_pages(checked), batch_id)
 
     def result(self) -> DataFrame:
-        return self.listings.read()
+        return read_back(self._spark, self.table, SOURCED_LISTINGS_SCHEMA)
 
 
 class PageHealth(StreamJob):
@@ -49,7 +55,7 @@ class PageHealth(StreamJob):
         super().__init__(spark, folder)
         self._layout = layout
         counts = "n_pages bigint, n_reports bigint, n_loadable bigint, n_entries bigint, n_bad bigint"
-        self.periods = self._table("periods", f"period_start timestamp, {counts}")
+        self.periods = self._update_table("periods", f"period_start timestamp, {counts}", "period_start")
 
     def plan(self, pages: DataFrame) -> DataFrame:
         return (
@@ -68,78 +74,71 @@ class PageHealth(StreamJob):
         self.periods.write(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.periods.read_latest("period_start")
+        return self.periods.read()
 
 
 class NewListings(StreamJob):
     """Keeps the first sighting of each listing that ``history`` lacks in ``announced``.
 
-    The state is one sighting per listing, and a late page with an earlier one corrects its row. Known listings
-    are dropped after that aggregation, so both sides of the join have one row per listing.
+    The known numbers are stored once, at the first start, in buckets that a batch joins without moving them. The
+    state is one sighting per new listing, and a late page with an earlier one corrects its row.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, layout: ReportLayout = LAYOUT):
         super().__init__(spark, folder)
-        self._known = history.select("ml_num").distinct()
+        self._history = history
         self._layout = layout
+        self._known = KeyedTable(spark, f"{folder}/known", "ml_num")
         sighting = "first_seen_at timestamp, page_id bigint, address string, town string, last_price bigint"
-        self.announced = self._table("announced", f"ml_num string, {sighting}")
+        self.announced = self._update_table("announced", f"ml_num string, {sighting}", "ml_num")
 
     def plan(self, pages: DataFrame) -> DataFrame:
-        rows = numbered(load_rows(check_pages(pages, self._layout), "fetched_at", "page_id", "listing_idx"))
-        sighting = F.struct(
-            F.col("fetched_at").alias("first_seen_at"), "page_id", "listing_idx", "address", "town", "last_price"
-        )
-        firsts = rows.groupBy("ml_num").agg(F.min(sighting).alias("first"))
-        return firsts.select("ml_num", "first.*").drop("listing_idx")
+        if not self._known.exists():
+            self._known.merge(numbered(self._history).select("ml_num"), lambda numbers: numbers.distinct())
+        rows = numbered(load_rows(check_pages(pages, self._layout), "fetched_at", *ENTRY_KEY))
+        sighting = F.struct(F.col("fetched_at").alias("first_seen_at"), *ENTRY_KEY, "address", "town", "last_price")
+        unknown = rows.join(self._known.read(), "ml_num", "anti")
+        return unknown.groupBy("ml_num").agg(F.min(sighting).alias("first")).select("ml_num", "first.*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.announced.write(batch.join(self._known, "ml_num", "anti"), batch_id)
+        self.announced.write(batch.drop("listing_idx"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.announced.read_latest("ml_num")
+        return self.announced.read()
 
 
 class RunCompletion(StreamJob):
     """Keeps in ``runs`` whether each run's report followed its portal page within ten minutes.
 
-    A run is written as ``timed_out`` as soon as its portal page arrives alone, and rewritten when a matching
-    report arrives, however late. A watermarked stream join would hold back the newest runs and drop late
-    pages, so the pages' times are kept in ``fetches`` and each batch settles the runs that it mentions.
+    A run is written as ``timed_out`` as soon as its portal page arrives, and again with each batch's best match;
+    the earliest match stands. The stream join has no watermark, which would hold back the newest runs and drop
+    late pages. Its state is keyed by run and stretch of time, so a batch looks up only what it can match.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.fetches = self._table("fetches", "run_id bigint, fetched_at timestamp, page_id bigint")
-        self.runs = self._table("runs", "run_id bigint, page_id bigint, wait_seconds bigint, status string")
+        self._earliest = F.struct(F.col("page_id").isNull(), "wait", "page_id")
+        self.runs = self._update_table("runs", "run_id bigint, page_id bigint, wait double", "run_id", self._earliest)
 
     def plan(self, portal_pages: DataFrame, report_pages: DataFrame) -> DataFrame:
-        """A portal page is a fetch without a ``page_id``."""
-        reports = report_pages.where(F.col("run_id").isNotNull()).select("run_id", "fetched_at", "page_id")
-        return union_by_name(reports, portal_pages.select("run_id", "fetched_at"))
+        stretch = F.floor(F.unix_seconds("fetched_at") / REPORT_TIMEOUT_SECONDS)
+        reports = report_pages.select("run_id", "fetched_at", "page_id", stretch.alias("stretch")).dropna()
+        starts = portal_pages.select(
+            "run_id", F.col("fetched_at").alias("started_at"), F.explode(F.array(stretch, stretch + 1)).alias("stretch")
+        )
+        matches = (
+            starts.join(reports, ["run_id", "stretch"])
+            .select("run_id", "page_id", seconds_between("started_at", "fetched_at").alias("wait"))
+            .where(F.col("wait").between(0, REPORT_TIMEOUT_SECONDS))
+        )
+        return union_by_name(matches, portal_pages.select("run_id"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.fetches.write(batch, batch_id)
-        earlier = attach(self.fetches.read_before(batch_id), batch.select("run_id").distinct(), ["run_id"], "semi")
-        self.runs.write(_settle_runs(batch.unionByName(earlier)), batch_id)
+        best = batch.groupBy("run_id").agg(F.min(self._earliest).alias("best"))
+        self.runs.write(best.select("run_id", "best.page_id", "best.wait"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.runs.read_latest("run_id")
-
-
-def _settle_runs(fetches: DataFrame) -> DataFrame:
-    is_report = F.col("page_id").isNotNull()
-    starts = fetches.where(~is_report).select("run_id", F.col("fetched_at").alias("started_at"))
-    wait = seconds_between("started_at", "fetched_at")
-    match = F.when(is_report & wait.between(0, REPORT_TIMEOUT_SECONDS), F.struct(wait.alias("wait"), "page_id"))
-    return (
-        attach(fetches, starts, ["run_id"])
-        .groupBy("run_id")
-        .agg(F.min(match).alias("match"))
-        .select(
-            "run_id",
-            "match.page_id",
-            F.floor("match.wait").alias("wait_seconds"),
-            F.when(F.col("match").isNull(), "timed_out").otherwise("done").alias("status"),
-        )
-    )
+        status = F.when(F.col("page_id").isNull(), "timed_out").otherwise("done").alias("status")
+        return self.runs.read().select("run_id", "page_id", F.floor("wait").alias("wait_seconds"), status)

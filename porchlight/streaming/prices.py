@@ -2,59 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from porchlight.operators.joins import attach
+from porchlight.functions.arrays import bind
 from porchlight.plans.history.changes import price_move
-from porchlight.plans.history.sightings import day_prices, priced, timeline
+from porchlight.plans.history.sightings import priced
 from porchlight.streaming.job import StreamJob
 
+_ALERT = "ingest_date: date, previous_date: date, old_price: bigint, new_price: bigint, change: string"
+
 
 class PriceAlerts(StreamJob):
     """Keeps an alert for each date on which a listing's price differs from that of its previous date.
 
-    A late row can add, alter or withdraw alerts, so every batch's day prices are kept in ``prices``. A batch
-    compares its listings' alerts with and without its own rows, and writes only the differences to ``alerts``,
-    where a row without a ``change`` is a withdrawal.
+    A late row can add, alter or withdraw alerts, so the state holds each listing's prices by date. A batch looks up
+    only its own listings there, and writes their whole lists of alerts anew to ``alerts``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.prices = self._table("prices", "ml_num string, ingest_date date, price bigint")
-        alert = "previous_date date, old_price bigint, new_price bigint, change string"
-        self.alerts = self._table("alerts", f"ml_num string, ingest_date date, {alert}")
+        self.alerts = self._update_table("alerts", f"ml_num string, alerts array<struct<{_ALERT}>>", "ml_num")
 
     def plan(self, listings: DataFrame) -> DataFrame:
-        return priced(listings).select("ml_num", "ingest_date", "last_price")
+        sightings = priced(listings).select("ml_num", "ingest_date", F.col("last_price").alias("price"))
+        return (
+            sightings.mapInArrow(_least_prices, sightings.schema)
+            .groupBy("ml_num")
+            .agg(F.sort_array(F.collect_set(F.struct("ingest_date", "price"))).alias("prices"))
+            .select("ml_num", bind(_day_prices(F.col("prices")), _alerts).alias("alerts"))
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.prices.write(day_prices(batch), batch_id)
-        arrived = self.prices.read_batch(batch_id)
-        earlier = self.prices.read_before(batch_id).withColumn("known_price", F.col("price"))
-        revised = (
-            attach(earlier, arrived.select("ml_num").distinct(), ["ml_num"], "semi")
-            .unionByName(arrived, allowMissingColumns=True)
-            .groupBy("ml_num", "ingest_date")
-            .agg(F.min("price").alias("price"), F.min("known_price").alias("known_price"))
-            .withColumns({"alert": _alert("price"), "known_alert": _alert("known_price")})
-            .where(~F.col("alert").eqNullSafe(F.col("known_alert")))
-        )
-        self.alerts.write(revised.select("ml_num", "ingest_date", "alert.*"), batch_id)
+        self.alerts.write(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read_latest("ml_num", "ingest_date").where(F.col("change").isNotNull())
-
-
-def _alert(column: str) -> Column:
-    """The alert that the day prices in ``column`` give for a date, or null. Dates without a price are skipped."""
-    price = F.col(column)
-    sighting = F.when(price.isNotNull(), F.struct("ingest_date", price.alias("price")))
-    previous = F.last(sighting, ignorenulls=True).over(timeline().rowsBetween(Window.unboundedPreceding, -1))
-    alert = F.struct(
-        previous["ingest_date"].alias("previous_date"),
-        previous["price"].alias("old_price"),
-        price.alias("new_price"),
-        price_move(previous["price"], price).alias("change"),
-    )
-    return F.when(price != previous["price"], alert)
+        return self.alerts.read().select("ml_num", F.inline("alerts"))
+
+
+def _least_prices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin rows out to one per listing and date before they enter the state. Spark lets a stream group only once."""
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]).group_by(["ml_num", "ingest_date"], use_threads=False)
+        yield from rows.aggregate([("price", "min")]).rename_columns(batch.column_names).to_batches()
+
+
+def _day_prices(prices: Column) -> Column:
+    """The first, and so the least, of each date's sorted prices."""
+    return F.filter(prices, lambda seen, at: ~seen["ingest_date"].eqNullSafe(F.get(prices, at - 1)["ingest_date"]))
+
+
+def _alerts(day_prices: Column) -> Column:
+    def alert(today: Column, at: Column) -> Column:
+        before = F.get(day_prices, at - 1)
+        return F.struct(
+            today["ingest_date"].alias("ingest_date"),
+            before["ingest_date"].alias("previous_date"),
+            before["price"].alias("old_price"),
+            today["price"].alias("new_price"),
+            price_move(before["price"], today["price"]).alias("change"),
+        )
+
+    return F.filter(F.transform(day_prices, alert), lambda step: step["old_price"] != step["new_price"])

@@ -14,7 +14,17 @@ from porchlight.streaming.mail import LoginLinks
 from porchlight.streaming.pages import ListingIngest, NewListings, PageHealth, RunCompletion
 from porchlight.streaming.prices import PriceAlerts
 from tests.support import plain_mail, plain_pages
-from tests.support.builders import portal_page, report_page, sighting, write_table
+from tests.support.builders import (
+    entry_html,
+    frame,
+    login_mail,
+    portal_page,
+    raw_message,
+    report_html,
+    report_page,
+    sighting,
+    write_table,
+)
 from tests.support.compare import assert_rows, sql_rows, table_rows
 from tests.support.plain_history import by_listing, grouped
 
@@ -158,3 +168,44 @@ def test_a_late_report_completes_a_run_that_had_timed_out(spark, folder, deliver
     assert alone.collect() == [(1, None, None, "timed_out")]
     joined = deliver(job, {PORTAL_PAGES: [], REPORT_PAGES: [report_page(7, None, run_id=1, seconds=30.9)]})
     assert joined.collect() == [(1, 7, 30, "done")]
+
+
+def small_batches(n: int) -> dict:
+    return {
+        LISTING_HISTORY: [sighting(str(n), 0, 9), sighting(str(n), 1, 8)],
+        PORTAL_PAGES: [portal_page(n, None)],
+        REPORT_PAGES: [report_page(n, report_html(entry_html(box={"ML#": str(n)})), run_id=n)],
+        RAW_MESSAGES: [raw_message(str(n), login_mail(f"t{n}"))],
+    }
+
+
+def rows_read(spark, query) -> int:
+    """How many rows the stages of a finished stream read from files and from shuffles."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(str(query.runId)))
+    stages = map(context._jsc.sc().statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    return sum(stage.inputRecords() + stage.shuffleReadRecords() for stage in stages)
+
+
+@pytest.mark.parametrize(
+    "job_type, tables",
+    [
+        (PriceAlerts, [LISTING_HISTORY]),
+        (RunCompletion, [PORTAL_PAGES, REPORT_PAGES]),
+        (LoginLinks, [RAW_MESSAGES]),
+        (NewListings, [REPORT_PAGES]),
+    ],
+)
+def test_a_trigger_reads_no_more_rows_as_the_past_grows(spark, folder, tmp_path, job_type, tables):
+    history = [frame(spark, LISTING_HISTORY, [sighting("known", 0)])] if job_type is NewListings else []
+    job, costs = job_type(spark, folder, *history), []
+    for n in range(4):
+        sources = [table.path(write_table(tmp_path, table, small_batches(n)[table], n)) for table in tables]
+        query = job.start(*(table.stream(spark, source) for table, source in zip(tables, sources)))
+        query.awaitTermination()
+        costs.append(rows_read(spark, query))
+        assert "rocksdbGetCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert 0 < max(costs) == costs[0]
+    job.fold()
+    assert job.result().count() == 4
