@@ -2,40 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.plans.history.quality import MAX_PRICE_FACTOR
 from porchlight.plans.history.sightings import numbered, timeline
+from porchlight.workspace import materialize
+
+# No home is offered for less; such prices are typed to fill the field.
+LEAST_REAL_PRICE = 100
 
 
 def price_typos(history: DataFrame) -> DataFrame:
-    """Each listing and date with an implausible price, its ``kind`` and a ``suggested_price``.
+    """Each distinct implausible ``stored_price`` of a listing, date and ``field``, with a ``suggested_price``.
 
-    A price far above the first asking price has an ``extra_digit`` if a tenth of it is plausible, and that is
-    suggested. Any other is a ``placeholder``, for which the listing's latest plausible price up to that date is
-    suggested, or else its first asking price.
+    Both prices are judged against the listing's usual price. One of the ``kind`` ``extra_digit`` is plausible without
+    its last digit. For any other, a ``placeholder``, the field's latest plausible value up to that date is suggested,
+    or else the usual price. A listing that never had a real price has nothing to be judged by.
     """
-    price, original = F.col("last_price"), F.col("original_lp")
-    stored, asked = F.col("typo.last_price"), F.col("typo.original_lp")
-    plausible = (price / original).between(1 / MAX_PRICE_FACTOR, MAX_PRICE_FACTOR)
-    extra_digit = (stored / 10 / asked).between(1 / MAX_PRICE_FACTOR, MAX_PRICE_FACTOR)
+    price, usual = F.col("stored_price"), F.col("usual_price")
+    sighting = ["ml_num", "ingest_date", "field"]
+
+    def is_plausible(amount: Column) -> Column:
+        return (amount / usual).between(1 / MAX_PRICE_FACTOR, MAX_PRICE_FACTOR)
+
+    prices = numbered(history).unpivot(sighting[:2], ["last_price", "original_lp"], "field", "stored_price")
+    prices = materialize(prices.distinct())
+    judged = prices.join(_usual_prices(prices), "ml_num")
+    field_timeline = Window.partitionBy("ml_num", "field").orderBy("ingest_date")
+    known = (
+        judged.groupBy(sighting)
+        .agg(F.min(F.when(is_plausible(price), price)).alias("sound_price"))
+        .select(*sighting, F.last("sound_price", ignorenulls=True).over(field_timeline).alias("known_price"))
+    )
+    extra_digit = is_plausible(price / 10)
     return (
-        numbered(history)
-        .where(original > 0)
-        .groupBy("ml_num", "ingest_date")
-        .agg(
-            F.min(F.when(plausible, price)).alias("sound_price"),
-            F.min(F.when(~plausible, F.struct(price, original))).alias("typo"),
-        )
-        .withColumn("known_price", F.last("sound_price", ignorenulls=True).over(timeline()))
-        .where(F.col("typo").isNotNull())
+        judged.where(~is_plausible(price))
+        .join(known, sighting)
         .select(
-            "ml_num",
-            "ingest_date",
-            stored.alias("stored_price"),
+            *sighting,
+            price,
             F.when(extra_digit, "extra_digit").otherwise("placeholder").alias("kind"),
-            F.coalesce(F.when(extra_digit, F.floor(stored / 10)), "known_price", asked).alias("suggested_price"),
+            F.coalesce(F.when(extra_digit, F.floor(price / 10)), "known_price", usual).alias("suggested_price"),
         )
     )
 
@@ -56,3 +64,19 @@ def age_resets(history: DataFrame) -> DataFrame:
         .withColumn("true_days", F.unix_date("ingest_date") - earliest_start)
         .where(days < F.col("previous_days"))
     )
+
+
+def _usual_prices(prices: DataFrame) -> DataFrame:
+    """The median of each listing's day prices and, counted once, its first asking price.
+
+    Of two middle values the lower is taken, because a real-looking typo has a digit too many.
+    """
+    vote = F.when(F.col("field") == "last_price", F.col("ingest_date"))
+    votes = F.sort_array(F.collect_list("price"))
+    return (
+        prices.where(F.col("stored_price") >= LEAST_REAL_PRICE)
+        .groupBy("ml_num", vote)
+        .agg(F.min("stored_price").alias("price"))
+        .groupBy("ml_num")
+        .agg(F.get(votes, ((F.count("*") - 1) / 2).cast("int")).alias("usual_price"))
+    )

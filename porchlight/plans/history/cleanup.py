@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from porchlight import storage
 from porchlight.functions.text import amount_parse, int_parse, present_text
 from porchlight.operators.columns import as_array, name_items
 from porchlight.operators.first_rows import first_whole_rows
 from porchlight.plans.history.photos import stored_urls
 from porchlight.plans.history.sightings import numbered
-from porchlight.sinks.dated import ingest_create
-from porchlight.sinks.folders import set_aside
+from porchlight.sinks.dated import ingest_split
+from porchlight.sinks.folders import read_back
 from porchlight.site import TEXT_NAMES
 
 INTEGER_TEXTS = ("bedrooms", "full_baths", "half_baths", "year_built", "approx_unit_sqtf")
@@ -24,10 +25,19 @@ def one_row_per_day(history: DataFrame) -> DataFrame:
 
 
 def write_deduplicated(history: DataFrame, target: str, unnumbered: str) -> DataFrame:
-    """Write ``one_row_per_day`` as a new table and return it. Rows without a number go to ``unnumbered``."""
-    kept = ingest_create(one_row_per_day(history), target)
-    set_aside(history.where(F.col("ml_num") == ""), unnumbered)
-    return kept
+    """Write ``one_row_per_day`` as a new table and return it, reading the history once.
+
+    Rows without a number go to the table ``unnumbered``. They stand only for their exact copies.
+    """
+    spark = history.sparkSession
+    if storage.exists(spark, target):
+        raise FileExistsError(target)
+    is_blank = F.col("ml_num") == ""
+    keyed = history.withColumn("blank_row", F.when(is_blank, F.to_json(F.struct("*"))))
+    kept = first_whole_rows(keyed, ["ingest_date", "ml_num", "blank_row"], [F.col("last_price")], n_rows=F.count("*"))
+    kept = kept.drop("blank_row")
+    ingest_split(kept.withColumn("is_blank", is_blank), "is_blank", unnumbered, target)
+    return read_back(spark, target, kept.schema)
 
 
 def with_types(history: DataFrame) -> DataFrame:

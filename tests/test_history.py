@@ -7,14 +7,14 @@ from porchlight.plans.history import anomalies, cleanup, quality
 from porchlight.plans.history.shift_repair import SHIFTED_COLUMNS, repair_shifts
 from porchlight.sources.tables import LISTING_HISTORY
 from tests.support.builders import frame, sighting, write_table
-from tests.support.compare import assert_rows, rows_of, table_rows
+from tests.support.compare import assert_rows, assert_tuples, rows_of, table_rows
 
 
 def test_deduplication_accounts_for_every_row(spark, odd_feed, tmp_path):
     history = LISTING_HISTORY.load(spark, odd_feed)
     kept = cleanup.write_deduplicated(history, f"{tmp_path}/kept", f"{tmp_path}/unnumbered")
     unnumbered = spark.read.parquet(f"{tmp_path}/unnumbered")
-    assert kept.agg(F.sum("n_rows")).first()[0] + unnumbered.count() == history.count()
+    assert kept.unionByName(unnumbered).agg(F.sum("n_rows")).first()[0] == history.count()
     assert (tmp_path / "kept" / "ingest_date=2024-01-01").is_dir()
     assert_rows(cleanup.one_row_per_day(kept.drop("n_rows")), [{**row, "n_rows": 1} for row in rows_of(kept)])
 
@@ -56,7 +56,7 @@ def test_price_typos_get_a_correction_from_the_listing_itself(spark):
     rows = [sighting("1", day, price) for day, price in enumerate(prices)]
     rows += [rows[2], sighting("", 0, 1), sighting("unpriced", 0, 5, original_lp=0)]
     typos = anomalies.price_typos(frame(spark, LISTING_HISTORY, rows)).collect()
-    assert [typo[2:] for typo in sorted(typos)] == [
+    assert [typo[3:] for typo in sorted(typos)] == [
         (0, "placeholder", 320_000),
         (1, "placeholder", 310_000),
         (2_900_000, "extra_digit", 290_000),
@@ -64,6 +64,18 @@ def test_price_typos_get_a_correction_from_the_listing_itself(spark):
     ]
 
 
+def test_either_price_may_be_the_typo_and_a_date_may_have_several(spark):
+    rows = [sighting("digit", 0, original_lp=3_200_000), sighting("one", 0, original_lp=1)]
+    rows += [sighting("two", 0), sighting("two", 1, 0), sighting("two", 1, 3_100_000)]
+    assert_tuples(
+        anomalies.price_typos(frame(spark, LISTING_HISTORY, rows)).drop("ingest_date"),
+        ("digit", "original_lp", 3_200_000, "extra_digit", 320_000),
+        ("one", "original_lp", 1, "placeholder", 300_000),
+        ("two", "last_price", 0, "placeholder", 300_000),
+        ("two", "last_price", 3_100_000, "extra_digit", 310_000),
+    )
+
+
 def test_age_resets_keep_counting_from_the_first_start(spark):
     ages = {0: 40, 5: 45, 7: -1, 10: 0, 20: 10, 30: 2}
     rows = [sighting("1", day, days_on_mkt=age) for day, age in ages.items()] * 2 + [sighting("2", 31, days_on_mkt=0)]
