@@ -1,22 +1,60 @@
-"""Collects saved HTML files into a page table."""
+"""Collects saved HTML files into a page table that every load accepts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from porchlight.functions.dates import utc_midnight
+from porchlight.plans.ingest.load import load_pages
+from porchlight.plans.listings.extract import ENTRY_KEY
 from porchlight.plans.listings.pages import split_pages
-from porchlight.sinks.dated import ingest_append
-from porchlight.sinks.folders import read_back
+from porchlight.sinks.dated import ingest_append, ingest_create
+from porchlight.sinks.folders import read_back, set_aside
 from porchlight.site import LAYOUT, ReportLayout
-from porchlight.sources.files import read_page_files
+from porchlight.sources.files import read_page_files, read_url_index
+from porchlight.sources.tables import REPORT_PAGES
 
 
-def ingest_page_files(spark: SparkSession, folder: str, target: str, layout: ReportLayout = LAYOUT) -> DataFrame:
+def ingest_page_files(
+    spark: SparkSession, folder: str, target: str, url_index: str | None = None, layout: ReportLayout = LAYOUT
+) -> DataFrame:
     """Append each file with its title check and entry count to a page table, and return the table."""
-    files = read_page_files(spark, folder).withColumn("source", F.col("html"))
+    files = _saved_pages(spark, folder, url_index, target).withColumn("source", F.col("html"))
     pages = split_pages(files, layout=layout).select(
-        "page_id", "fetch_date", "n_bytes", "title", "is_report", "n_entries", F.col("source").alias("html")
+        *["page_id", "fetch_date", "n_bytes", "title", "is_report", "n_entries", F.col("source").alias("html")],
+        *["run_id", "fetched_at", "url"],
     )
     ingest_append(pages, target, "fetch_date")
     return read_back(spark, target, pages.schema)
+
+
+def load_page_files(
+    spark: SparkSession,
+    folder: str,
+    page_table: str,
+    target: str,
+    quarantine: str,
+    url_index: str | None = None,
+    layout: ReportLayout = LAYOUT,
+) -> None:
+    """Keep the files as a new ``page_table``, and load that into the listing table with each row's page and entry."""
+    ingest_create(_saved_pages(spark, folder, url_index, page_table), page_table, "fetch_date")
+    load_pages(REPORT_PAGES.read(spark, page_table), target, quarantine, layout=layout, origin=ENTRY_KEY)
+
+
+def _saved_pages(spark: SparkSession, folder: str, url_index: str | None, page_table: str) -> DataFrame:
+    """The files as pages, fetched at the start of their folder's day.
+
+    A file whose path gives no page id or no date is listed in ``<page_table>_misnamed`` instead.
+    """
+    files = read_page_files(spark, folder)
+    named = F.col("page_id").isNotNull() & F.col("fetch_date").isNotNull()
+    reason = F.when(F.col("page_id").isNull(), "no_page_id").otherwise("no_date").alias("reason")
+    set_aside(files.where(~named).select("path", reason), f"{page_table.rstrip('/')}_misnamed")
+
+    pages = files.where(named).drop("path")
+    pages = pages.withColumns({"run_id": F.lit(None).cast("bigint"), "fetched_at": utc_midnight("fetch_date")})
+    if url_index is None:
+        return pages.withColumn("url", F.lit(None).cast("string"))
+    return pages.join(read_url_index(spark, url_index), "page_id", "left")

@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.dates import SECONDS_PER_DAY, seconds_between
-from porchlight.functions.mail import is_base64url
 from porchlight.operators.joins import attach
 from porchlight.operators.ordering import max_so_far
 from porchlight.plans.ingest.portal import portal_visits
 from porchlight.plans.mail import scans
-from porchlight.plans.mail.messages import MESSAGE_KEY, agent_mail, message_filter
+from porchlight.plans.mail.messages import MESSAGE_KEY, agent_mail, inspect_mail, message_filter
 from porchlight.sinks.folders import set_aside, write_new
-from porchlight.sinks.snapshot import SnapshotTable
+from porchlight.sinks.snapshot import KeyedTable
 from porchlight.site import AGENT_SENDER, LOGIN_ADDRESS
 from porchlight.workspace import materialize
 
+_LINK_COLUMNS = ("scan_id", "seq", *MESSAGE_KEY, "date_text", "login_url")
 _MESSAGES_PER_BLOCK = 1 << 18
 
 
 def message_fetch(listed: DataFrame, messages: DataFrame, how: str = "inner") -> DataFrame:
     """Look each listed id up among the distinct messages of its own mailbox."""
-    return attach(listed, messages, MESSAGE_KEY, how)
+    return listed.join(messages, MESSAGE_KEY, how)
 
 
 def scan_links(
@@ -30,9 +30,7 @@ def scan_links(
 ) -> DataFrame:
     """The date and login URL of every listed message from the agent, under its number in the scan."""
     from_agent = agent_mail(raw_messages, sender, login_address).drop("received_at")
-    return message_fetch(scans.message_ordinal(results), from_agent).select(
-        "scan_id", "seq", *MESSAGE_KEY, "date_text", "login_url"
-    )
+    return message_fetch(scans.message_ordinal(results), from_agent).select(*_LINK_COLUMNS)
 
 
 def token_ffill(links: DataFrame) -> DataFrame:
@@ -60,22 +58,34 @@ def export_login_links(
     sender: str = AGENT_SENDER,
     login_address: str = LOGIN_ADDRESS,
     carry_forward: bool = False,
+    label: str | None = None,
 ) -> DataFrame:
     """Write the login links of one mailbox or all to a new ``folder``, and return them.
 
-    Beside ``links``, the folder gets each scan's message count in ``scan_counts``, and what could not be read in
-    ``bad_pages`` and ``bad_messages``.
+    With a ``label``, only the messages that have it are searched and numbered, as in a mailbox query. Beside
+    ``links``, the folder gets each scan's count of messages, and of matches, in ``scan_counts``, and what could not be
+    read in ``bad_pages`` and ``bad_messages``.
     """
     results = materialize(scans.parse_results(message_filter(mailbox_pages, mailbox)))
-    raw_messages = message_filter(raw_messages, mailbox)
-    links = scan_links(results, raw_messages, sender, login_address)
-    write_new(scans.message_count(results), f"{folder}/scan_counts")
+    fetched = materialize(inspect_mail(message_filter(raw_messages, mailbox), label, sender, login_address))
+    counts = scans.message_count(results)
+    if label is None:
+        searched = message_fetch(scans.message_ordinal(results), fetched)
+    else:
+        matches = materialize(message_fetch(scans.listed_ids(results.drop("fault")), fetched.where("has_label")))
+        n_matches = matches.groupBy("scan_id").agg(F.count("*").alias("n_matches"))
+        searched, counts = scans.number_matches(matches), counts.join(n_matches, "scan_id", "left").fillna(0)
+
+    links = searched.where("from_sender").select(*_LINK_COLUMNS)
+    write_new(counts, f"{folder}/scan_counts")
     set_aside(scans.faulty_results(results), f"{folder}/bad_pages")
-    set_aside(scans.fetch_backlog(results, raw_messages), f"{folder}/bad_messages")
+    set_aside(scans.unusable_messages(results, fetched), f"{folder}/bad_messages")
     return write_new(token_ffill(links) if carry_forward else links, f"{folder}/links")
 
 
-def upsert_latest_links(raw_messages: DataFrame, latest: SnapshotTable) -> None:
+def upsert_latest_links(
+    raw_messages: DataFrame, latest: KeyedTable, sender: str = AGENT_SENDER, login_address: str = LOGIN_ADDRESS
+) -> None:
     """Keep each mailbox's newest login link. The order in which messages arrive does not matter."""
     columns = ["mailbox", "id", "received_at", "login_url"]
 
@@ -83,7 +93,7 @@ def upsert_latest_links(raw_messages: DataFrame, latest: SnapshotTable) -> None:
         chosen = links.groupBy("mailbox").agg(F.max(F.struct("received_at", "id", "login_url")).alias("link"))
         return chosen.select("mailbox", "link.*").select(columns)
 
-    latest.merge(agent_mail(raw_messages).where(F.col("login_url").isNotNull()).select(columns), newest)
+    latest.merge(agent_mail(raw_messages, sender, login_address).dropna(subset="login_url").select(columns), newest)
 
 
 def link_work_list(latest_links: DataFrame, portal_pages: DataFrame) -> DataFrame:
@@ -91,43 +101,51 @@ def link_work_list(latest_links: DataFrame, portal_pages: DataFrame) -> DataFram
     opened = portal_pages.groupBy(F.col("url").alias("login_url")).agg(
         F.count("*").alias("n_runs"), F.max("fetched_at").alias("last_opened_at")
     )
-    return attach(latest_links, opened, ["login_url"], "left").select(
+    return latest_links.join(opened, "login_url", "left").select(
         *latest_links.columns, F.coalesce("n_runs", F.lit(0)).alias("n_runs"), "last_opened_at"
     )
 
 
-def success_by_age(raw_messages: DataFrame, portal_pages: DataFrame) -> DataFrame:
+def success_by_age(
+    raw_messages: DataFrame, portal_pages: DataFrame, sender: str = AGENT_SENDER, login_address: str = LOGIN_ADDRESS
+) -> DataFrame:
     """The share of runs that reached the portal, by the age of their link in days; -1 if it was not yet issued."""
     issued = (
-        agent_mail(raw_messages)
+        agent_mail(raw_messages, sender, login_address)
         .groupBy(F.col("login_url").alias("url"))
         .agg(F.min("received_at").alias("issued_at"))
     )
     age = seconds_between("issued_at", "fetched_at")
     age_days = F.when(age >= 0, F.floor(age / SECONDS_PER_DAY)).otherwise(-1).cast("int")
     return (
-        attach(portal_visits(portal_pages), issued, ["url"], "left", key_source=portal_pages)
+        portal_visits(portal_pages)
+        .join(issued, "url", "left")
         .groupBy(age_days.alias("age_days"))
         .agg(F.count("*").alias("n_runs"), F.count_if("signed_in").alias("n_ok"))
         .withColumn("ok_share", F.col("n_ok") / F.col("n_runs"))
     )
 
 
-def funnel(results: DataFrame, raw_messages: DataFrame, portal_pages: DataFrame) -> DataFrame:
+def funnel(
+    results: DataFrame,
+    raw_messages: DataFrame,
+    portal_pages: DataFrame,
+    sender: str = AGENT_SENDER,
+    login_address: str = LOGIN_ADDRESS,
+) -> DataFrame:
     """Per mailbox, how many of its listed messages get through each step on the way to a signed-in run."""
     listed = scans.listed_ids(results).select(MESSAGE_KEY).distinct()
-    fetched = raw_messages.select(*MESSAGE_KEY, is_base64url(F.col("raw")).alias("readable")).distinct()
-    opened = portal_visits(portal_pages).groupBy(F.col("url").alias("login_url"))
-    from_agent = attach(agent_mail(raw_messages), opened.agg(F.max("signed_in").alias("ok")), ["login_url"], "left")
+    fetched = materialize(inspect_mail(raw_messages, sender=sender, login_address=login_address))
+    opened = portal_visits(portal_pages).groupBy(F.col("url").alias("login_url")).agg(F.max("signed_in").alias("ok"))
+    was_fetched = F.col("from_sender").isNotNull()
     return (
-        listed.join(fetched, MESSAGE_KEY, "left")
-        .join(from_agent, MESSAGE_KEY, "left")
+        listed.join(attach(fetched, opened, ["login_url"], "left"), MESSAGE_KEY, "left")
         .groupBy("mailbox")
         .agg(
             F.count("*").alias("n_listed"),
-            F.count("readable").alias("n_fetched"),
-            F.count_if("readable").alias("n_readable"),
-            F.count("received_at").alias("n_from_agent"),
+            F.count_if(was_fetched).alias("n_fetched"),
+            F.count_if(was_fetched & F.col("fault").isNull()).alias("n_readable"),
+            F.count_if("from_sender").alias("n_from_agent"),
             F.count("login_url").alias("n_with_token"),
             F.count("ok").alias("n_opened"),
             F.count_if("ok").alias("n_signed_in"),

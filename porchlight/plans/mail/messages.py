@@ -1,14 +1,14 @@
 """Raw messages: selection, decoding, headers, bodies and links.
 
-Base64 and headers are read in the JVM, so that a sender filter runs before any body goes to Python. Repeated rows
-are dropped after decoding, when they have become small.
+Base64, headers and single-part bodies are read in the JVM, and a sender filter runs before any body goes to Python.
+Repeated rows are dropped after decoding, when they have become small.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions import mail
@@ -18,9 +18,7 @@ from porchlight.operators.columns import with_computed
 from porchlight.operators.documents import parse_bodies, parse_body_links
 from porchlight.operators.joins import attach
 from porchlight.operators.ordering import number_rows
-from porchlight.sinks.folders import read_back
 from porchlight.site import AGENT_ADDRESS, AGENT_SENDER, LOGIN_ADDRESS
-from porchlight.sources.files import read_mail_files
 
 # An id names a message only within its mailbox.
 MESSAGE_KEY = ["mailbox", "id"]
@@ -37,11 +35,11 @@ def message_filter(rows: DataFrame, mailbox: str | None = None, label: str | Non
     return rows
 
 
-def with_content(raw_messages: DataFrame) -> DataFrame:
-    """Each message's key, ``received_at``, and either its decoded ``content`` or the ``fault`` that prevents it."""
+def with_content(raw_messages: DataFrame, *kept: str) -> DataFrame:
+    """Each message's key, ``received_at`` and ``kept`` columns, and its decoded ``content`` or else its ``fault``."""
     decoded = with_computed(raw_messages, "content", mail.b64url_decode(F.col("raw")))
     fault = F.when(F.col("content").isNull(), mail.raw_fault(F.col("raw")))
-    return decoded.select(*MESSAGE_KEY, "received_at", "content", fault.alias("fault"))
+    return decoded.select(*MESSAGE_KEY, "received_at", *kept, "content", fault.alias("fault"))
 
 
 def with_headers(messages: DataFrame) -> DataFrame:
@@ -71,6 +69,25 @@ def agent_mail(raw_messages: DataFrame, sender: str = AGENT_SENDER, login_addres
     )
 
 
+def inspect_mail(
+    raw_messages: DataFrame, label: str | None = None, sender: str = AGENT_SENDER, login_address: str = LOGIN_ADDRESS
+) -> DataFrame:
+    """All that a search needs to know of each distinct message, from one pass over its bytes.
+
+    That is its ``fault``, whether it ``has_label`` and, if it has and is ``from_sender``, its date and login URL.
+    """
+    has_label = F.lit(True) if label is None else F.array_contains("label_ids", label).eqNullSafe(True)
+    messages = with_headers(with_content(raw_messages.withColumn("has_label", has_label), "has_label"))
+    from_sender = F.col("has_label") & F.col("sender").eqNullSafe(sender)
+    wanted = [F.when(from_sender, F.col(name)).alias(name) for name in ("date_text", "content")]
+    return (
+        with_token(messages.select(*MESSAGE_KEY, "fault", "has_label", from_sender.alias("from_sender"), *wanted))
+        .withColumn("login_url", login_url(F.col("token"), login_address))
+        .drop("token")
+        .distinct()
+    )
+
+
 def decode_messages(raw_messages: DataFrame) -> DataFrame:
     """Every distinct message with its headers, send time and readable body; all null if it is unreadable."""
     messages = with_headers(with_content(raw_messages)).withColumn("readable", F.col("content").isNotNull())
@@ -135,14 +152,6 @@ def near_misses(raw_messages: DataFrame, address: str = AGENT_ADDRESS) -> DataFr
     )
 
 
-def ingest_mail_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Append each exported mail file, with its bytes, sender, date and token, to a message table; return the table."""
-    files = with_headers(read_mail_files(spark, folder)).withColumn("original", F.col("content"))
-    messages = with_token(files).withColumnRenamed("original", "content")
-    messages.hint("rebalance").write.mode("append").parquet(target)
-    return read_back(spark, target, messages.schema)
-
-
 def _mentions(text: Column, address: str) -> Column:
     """Ignores ASCII case only, so that letters which merely fold to ASCII stay look-alikes."""
     return text.rlike(f"(?i){re.escape(address)}")

@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from porchlight.operators.columns import union_by_name
 from porchlight.plans.mail import logins, messages, scans
-from porchlight.sinks.snapshot import SnapshotTable
+from porchlight.sinks.snapshot import KeyedTable
+from porchlight.site import AGENT_SENDER, LOGIN_ADDRESS
 from porchlight.sources.tables import MAILBOX_PAGES, PORTAL_PAGES, RAW_MESSAGES
 from porchlight.workspace import new_folder
 
+# The searches that run every day: unread mail from the agent, and the inbox for mail from the agent's desk.
+DAILY_SEARCHES = (
+    {"label": "UNREAD", "sender": AGENT_SENDER, "login_address": LOGIN_ADDRESS},
+    {"label": "INBOX", "sender": f"Listing Desk {AGENT_SENDER}", "login_address": "https://desk.example/enter"},
+)
+
 
 def login_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date and login URL of each listed message from the agent."""
@@ -16,6 +25,13 @@ def login_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return logins.export_login_links(mailbox_pages, raw_messages, new_folder(spark, "logins"))
 
 
+def login_link_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The login links that each of the daily searches finds, under its ``search_no``."""
+    tables = MAILBOX_PAGES.load(spark, data_dir), RAW_MESSAGES.load(spark, data_dir)
+    found = (logins.export_login_links(*tables, new_folder(spark, "search"), **search) for search in DAILY_SEARCHES)
+    return union_by_name(*(links.select(F.lit(n).alias("search_no"), "*") for n, links in enumerate(found, 1)))
+
+
 def login_token_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login links where a message without a token reuses the previous one's."""
     results = scans.parse_results(MAILBOX_PAGES.load(spark, data_dir))
@@ -24,7 +40,7 @@ def login_token_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_login_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mailbox's newest login link, and whether a run has opened it."""
-    latest = SnapshotTable(spark, new_folder(spark, "latest-links"))
+    latest = KeyedTable(spark, new_folder(spark, "latest-links"), "mailbox")
     logins.upsert_latest_links(RAW_MESSAGES.load(spark, data_dir), latest)
     return logins.link_work_list(latest.read(), PORTAL_PAGES.load(spark, data_dir))
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from porchlight.functions.json_objects import parse_object
 from porchlight.functions.mail import raw_fault
 from porchlight.operators.columns import with_computed
 from porchlight.operators.ordering import sum_before
@@ -16,7 +17,6 @@ from porchlight.workspace import materialize
 RESPONSE_SCHEMA = "messages array<string>, nextPageToken string, error string"
 ELEMENT_SCHEMA = "id string"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PAGES_PER_BLOCK = 4096
 
 
@@ -27,7 +27,6 @@ def parse_results(mailbox_pages: DataFrame) -> DataFrame:
     first elements could be read.
     """
     response, answer = F.col("response"), F.col("answer")
-    parsed = F.when(_is_whole_object(response), F.from_json(response, RESPONSE_SCHEMA, _STRICT_JSON))
     ids = F.transform(answer["messages"], lambda element: F.from_json(element, ELEMENT_SCHEMA)["id"])
     fault = (
         F.when(response.isNull(), "null_response")
@@ -35,7 +34,7 @@ def parse_results(mailbox_pages: DataFrame) -> DataFrame:
         .when(answer["error"].isNotNull(), "error_response")
     )
     return (
-        with_computed(mailbox_pages, "answer", parsed)
+        with_computed(mailbox_pages, "answer", parse_object(response, RESPONSE_SCHEMA))
         .select(
             "scan_id",
             "mailbox",
@@ -73,6 +72,12 @@ def message_ordinal(results: DataFrame) -> DataFrame:
     return listed_ids(pages).select("scan_id", seq, "mailbox", "page_no", "id")
 
 
+def number_matches(matches: DataFrame) -> DataFrame:
+    """Give some of the ``listed_ids`` a ``seq``, their number from 0 among those of their scan."""
+    block = F.floor(F.col("page_no") / _PAGES_PER_BLOCK)
+    return sum_before(matches, ["scan_id"], block, ["page_no", "pos"], F.lit(1), "seq")
+
+
 def message_count(results: DataFrame) -> DataFrame:
     """How many ids each scan listed."""
     return results.groupBy("scan_id").agg(
@@ -119,25 +124,20 @@ def audit_scans(mailbox_pages: DataFrame) -> DataFrame:
 
 def fetch_backlog(results: DataFrame, raw_messages: DataFrame) -> DataFrame:
     """Listed messages to fetch again, because they are ``missing``, have a ``null_raw`` or a ``bad_encoding``."""
+    faults = raw_messages.select(*MESSAGE_KEY, raw_fault(F.col("raw")).alias("fault"))
+    return unusable_messages(results, faults.distinct())
+
+
+def unusable_messages(results: DataFrame, fetched: DataFrame) -> DataFrame:
+    """``fetch_backlog`` from distinct messages whose ``fault`` is already known."""
     listed = (
         listed_ids(results)
         .groupBy(MESSAGE_KEY)
         .agg(F.count_distinct("scan_id").alias("n_scans"), F.min("listed_at").alias("first_listed_at"))
     )
-    fetched = raw_messages.select(*MESSAGE_KEY, F.lit(True).alias("fetched"), raw_fault(F.col("raw")).alias("fault"))
     reason = F.when(F.col("fetched"), F.col("fault")).otherwise("missing")
     return (
-        listed.join(fetched.distinct(), MESSAGE_KEY, "left")
+        listed.join(fetched.withColumn("fetched", F.lit(True)), MESSAGE_KEY, "left")
         .select(*MESSAGE_KEY, reason.alias("reason"), "n_scans", "first_listed_at")
         .where(F.col("reason").isNotNull())
     )
-
-
-def _is_whole_object(text: Column) -> Column:
-    """Whether the text is one JSON object and nothing else.
-
-    ``from_json`` keeps partial results and ignores trailing text, so the text is put before a marker in an
-    array; the marker is read as the second item only after exactly one complete value.
-    """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", _STRICT_JSON)
-    return text.rlike(r"\A\s*\{") & (F.slice(items, 2, 2) == F.array(F.lit("end")))

@@ -5,8 +5,8 @@ from collections import defaultdict
 import pytest
 
 from porchlight import site
-from porchlight.plans.mail import logins, messages, queries, scans
-from porchlight.sinks.snapshot import SnapshotTable
+from porchlight.plans.mail import logins, mail_files, messages, queries, scans
+from porchlight.sinks.snapshot import KeyedTable
 from porchlight.sources.tables import MAILBOX_PAGES, RAW_MESSAGES
 from tests.support import plain_mail, plain_pages
 from tests.support.builders import frame, login_mail, login_url, mail_bytes, raw_message
@@ -31,6 +31,19 @@ def test_login_links(spark, feed):
     assert_rows(queries.login_links(spark, feed), plain_mail.scan_links(feed))
 
 
+def test_searches_number_only_the_messages_with_their_label(spark, feed):
+    stored, expected = plain_mail.messages(feed), []
+    fetched = [{**stored.get((row["mailbox"], row["id"]), {}), **row} for row in plain_mail.listed(feed)]
+    for search_no, search in enumerate(queries.DAILY_SEARCHES, 1):
+        matches = [message for message in fetched if search["label"] in (message.get("label_ids") or [])]
+        for scan in grouped(matches, lambda message: message["scan_id"]).values():
+            for seq, message in enumerate(scan):
+                if message["sender"] == search["sender"]:
+                    url = message["token"] and f"{search['login_address']}?token={message['token']}"
+                    expected.append({**message, "search_no": search_no, "seq": seq, "login_url": url})
+    assert_rows(queries.login_link_search(spark, feed), expected)
+
+
 def test_carry_forward(spark, feed):
     expected, last = [], defaultdict(lambda: {"login_url": None, "token_seq": None})
     for link in plain_mail.scan_links(feed):
@@ -135,7 +148,7 @@ def test_latest_link_does_not_depend_on_arrival(spark, tmp_path, order):
         raw_message("b", login_mail("new"), seconds=5),
         raw_message("c", mail_bytes("No link"), seconds=9),
     ]
-    latest = SnapshotTable(spark, str(tmp_path))
+    latest = KeyedTable(spark, str(tmp_path), "mailbox")
     for message in arrivals[::order]:
         logins.upsert_latest_links(frame(spark, RAW_MESSAGES, [message]), latest)
     assert latest.read().select("id", "login_url").collect() == [("b", login_url("new"))]
@@ -147,7 +160,7 @@ def test_mail_files_keep_their_bytes(spark, tmp_path):
     folder.mkdir(parents=True)
     (folder / "m1.eml").write_bytes(content)
     (folder / "notes.txt").write_text("not mail")
-    [message] = rows_of(messages.ingest_mail_files(spark, f"{tmp_path}/export", f"{tmp_path}/messages"))
+    [message] = rows_of(mail_files.ingest_mail_files(spark, f"{tmp_path}/export", f"{tmp_path}/messages"))
     expected = {"mailbox": "ann+homes@example", "id": "m1", "n_bytes": len(content), "content": content, "token": "t1"}
     assert message.items() >= expected.items()
 
