@@ -10,6 +10,7 @@ from datetime import date
 
 from porchlight.commands import COMMANDS
 from porchlight.session import build_session
+from porchlight.workspace import CHECKPOINT_SETTING
 
 _SHOWN_ROWS = 20
 _SHOWN_WIDTH = 80
@@ -19,7 +20,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. If it has a result, write that to ``--output`` or else show its first rows."""
     options = vars(_parser().parse_args(arguments))
     command, master, output = options.pop("command"), options.pop("master"), options.pop("output", None)
-    result = command(build_session(master), **options)
+    settings = {CHECKPOINT_SETTING: folder} if (folder := options.pop("checkpoint_dir")) else {}
+    result = command(build_session(master, settings), **options)
     if output:
         result.write.parquet(output)
     elif result is not None:
@@ -29,6 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="porchlight", description="Housing-listing ingest and analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or this machine")
+    parser.add_argument("--checkpoint-dir", help="a folder for intermediate results that every executor can reach")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         description = inspect.getdoc(command)
@@ -50,6 +53,6 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
         elif date in typing.get_args(hints[name]):
             parser.add_argument(option, type=date.fromisoformat, metavar="YYYY-MM-DD")
         else:
-            parser.add_argument(option, default=parameter.default)
+            parser.add_argument(option, type=int if hints[name] is int else str, default=parameter.default)
     if hints["return"] is not type(None):
         parser.add_argument("--output", help="a new Parquet folder for the whole result")

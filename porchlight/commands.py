@@ -1,7 +1,11 @@
-"""The jobs as they are scheduled: each reads and writes the paths that it is given."""
+"""The jobs as they are scheduled: each reads and writes the paths that it is given.
+
+Every job that reads listings from pages takes a ``layout``, which is the stored output of ``learn_layout``.
+"""
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +14,18 @@ from porchlight.catalog import all_queries
 from porchlight.plans.history import cleanup, quality, shift_repair
 from porchlight.plans.history.sightings import latest_rows
 from porchlight.plans.ingest import backfill as archive
-from porchlight.plans.ingest import current, end_to_end, load, page_files, portal, staging
+from porchlight.plans.ingest import current, dump, end_to_end, load, page_files, portal, staging
 from porchlight.plans.ingest.replay import replay_rejected
 from porchlight.plans.listings import induction
 from porchlight.plans.listings.extract import extract_listings
 from porchlight.plans.listings.pages import check_pages
-from porchlight.plans.mail import logins, messages
+from porchlight.plans.mail import logins, mail_files, messages, scans
 from porchlight.plans.market import summaries
 from porchlight.plans.models import price_cuts, training, valuation
+from porchlight.sinks import compaction
 from porchlight.sinks.dated import ingest_create
 from porchlight.sinks.folders import read_back
-from porchlight.sinks.snapshot import SnapshotTable
+from porchlight.sinks.snapshot import KeyedTable, SnapshotTable
 from porchlight.site import AGENT_SENDER, LAYOUT, LOGIN_ADDRESS, ReportLayout
 from porchlight.sources.tables import LISTING_HISTORY, MAILBOX_PAGES, PORTAL_PAGES, RAW_MESSAGES, REPORT_PAGES
 from porchlight.streaming.mail import LoginLinks
@@ -34,13 +39,46 @@ def login_links(
     raw_messages: str,
     target: str,
     mailbox: str | None = None,
+    label: str | None = None,
     sender: str = AGENT_SENDER,
     login_address: str = LOGIN_ADDRESS,
     carry_forward: bool = False,
 ) -> DataFrame:
-    """Find the login links that a sender mailed to one mailbox, or to all."""
-    scans, mail = MAILBOX_PAGES.read(spark, mailbox_pages), RAW_MESSAGES.read(spark, raw_messages)
-    return logins.export_login_links(scans, mail, target, mailbox, sender, login_address, carry_forward)
+    """Find the login links that a sender mailed to one mailbox or all, among the messages with a label or all."""
+    listed, mail = MAILBOX_PAGES.read(spark, mailbox_pages), RAW_MESSAGES.read(spark, raw_messages)
+    return logins.export_login_links(listed, mail, target, mailbox, sender, login_address, carry_forward, label)
+
+
+def file_links(
+    spark: SparkSession, folder: str, target: str, sender: str = AGENT_SENDER, login_address: str = LOGIN_ADDRESS
+) -> DataFrame:
+    """Find a sender's login links in MAILBOX/ID.eml files."""
+    return mail_files.export_file_links(spark, folder, target, sender, login_address)
+
+
+def latest_links(
+    spark: SparkSession, data_dir: str, target: str, sender: str = AGENT_SENDER, login_address: str = LOGIN_ADDRESS
+) -> DataFrame:
+    """Update the table of each mailbox's newest login link, and show whether runs have opened them."""
+    latest = KeyedTable(spark, target, "mailbox")
+    logins.upsert_latest_links(RAW_MESSAGES.load(spark, data_dir), latest, sender, login_address)
+    return logins.link_work_list(latest.read(), PORTAL_PAGES.load(spark, data_dir))
+
+
+def link_ages(
+    spark: SparkSession, data_dir: str, sender: str = AGENT_SENDER, login_address: str = LOGIN_ADDRESS
+) -> DataFrame:
+    """Measure how often a login link still works as it ages."""
+    mail, portals = RAW_MESSAGES.load(spark, data_dir), PORTAL_PAGES.load(spark, data_dir)
+    return logins.success_by_age(mail, portals, sender, login_address)
+
+
+def login_funnel(
+    spark: SparkSession, data_dir: str, sender: str = AGENT_SENDER, login_address: str = LOGIN_ADDRESS
+) -> DataFrame:
+    """Count where each mailbox's messages drop out between the scan and the portal."""
+    listed, mail, portals = (table.load(spark, data_dir) for table in (MAILBOX_PAGES, RAW_MESSAGES, PORTAL_PAGES))
+    return logins.funnel(scans.parse_results(listed), mail, portals, sender, login_address)
 
 
 def search_mail(
@@ -76,49 +114,93 @@ def extract(
 
 
 def follow_runs(
-    spark: SparkSession, portal_pages: str, report_pages: str, target: str, login_url: str | None = None
+    spark: SparkSession,
+    portal_pages: str,
+    report_pages: str,
+    target: str,
+    login_url: str | None = None,
+    layout: str | None = None,
 ) -> DataFrame:
     """Load the report behind each portal page, and log the runs in TARGET_runs."""
     portals, reports = PORTAL_PAGES.read(spark, portal_pages), REPORT_PAGES.read(spark, report_pages)
-    return portal.load_runs(portals, reports, target, _beside(target, "runs"), login_url)
+    return portal.load_runs(portals, reports, target, _beside(target, "runs"), login_url, _layout(spark, layout))
 
 
 def mail_to_listings(
-    spark: SparkSession, data_dir: str, target: str, sender: str = AGENT_SENDER, login_address: str = LOGIN_ADDRESS
+    spark: SparkSession,
+    data_dir: str,
+    target: str,
+    sender: str = AGENT_SENDER,
+    login_address: str = LOGIN_ADDRESS,
+    layout: str | None = None,
 ) -> None:
     """Load the reports that a mailed link led to, with their origin; other runs go to TARGET_unexplained."""
     sources = (table.load(spark, data_dir) for table in (MAILBOX_PAGES, RAW_MESSAGES, PORTAL_PAGES))
-    runs = end_to_end.credit_runs(*sources, sender, login_address)
-    end_to_end.load_credited(runs, REPORT_PAGES.load(spark, data_dir), target, _beside(target, "unexplained"))
+    runs, reports = end_to_end.credit_runs(*sources, sender, login_address), REPORT_PAGES.load(spark, data_dir)
+    end_to_end.load_credited(runs, reports, target, _beside(target, "unexplained"), _layout(spark, layout))
 
 
 def backfill(
-    spark: SparkSession, source: str, target: str, first_date: date | None = None, last_date: date | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    first_date: date | None = None,
+    last_date: date | None = None,
+    layout: str | None = None,
 ) -> DataFrame:
     """Load an archive of report pages by date, resuming from TARGET_ledger."""
-    ledger = archive.Ledger(spark, _beside(target, "ledger"))
-    archive.backfill(REPORT_PAGES.read(spark, source), target, ledger, first_date, last_date)
+    pages, ledger = REPORT_PAGES.read(spark, source), archive.Ledger(spark, _beside(target, "ledger"))
+    archive.backfill(pages, target, ledger, first_date, last_date, layout=_layout(spark, layout))
     return archive.reconcile(ledger, read_back(spark, target, LISTING_HISTORY.schema))
 
 
-def replay(spark: SparkSession, source: str, target: str) -> None:
+def replay(spark: SparkSession, source: str, target: str, layout: str | None = None) -> None:
     """Add the readable listings of rejected reports to the listing table; the rest go to TARGET_unrecovered."""
-    replay_rejected(REPORT_PAGES.read(spark, source), target, _beside(target, "unrecovered"))
+    replay_rejected(REPORT_PAGES.read(spark, source), target, _beside(target, "unrecovered"), _layout(spark, layout))
 
 
-def stage(spark: SparkSession, source: str, target: str) -> None:
+def stage(spark: SparkSession, source: str, target: str, layout: str | None = None) -> None:
     """Replace the staging table's content with the listings of the report pages."""
-    staging.reload_staging(load.load_rows(check_pages(REPORT_PAGES.read(spark, source))), SnapshotTable(spark, target))
+    checked = check_pages(REPORT_PAGES.read(spark, source), _layout(spark, layout))
+    staging.reload_staging(load.load_rows(checked), SnapshotTable(spark, target))
 
 
-def collect_pages(spark: SparkSession, folder: str, target: str) -> None:
-    """Gather DATE/PAGE_ID.html files into a page table."""
-    page_files.ingest_page_files(spark, folder, target)
+def ingest_files(
+    spark: SparkSession, folder: str, target: str, url_index: str | None = None, layout: str | None = None
+) -> None:
+    """Load DATE/PAGE_ID.html files into the listing table.
+
+    URL_INDEX has JSON lines of page_id and url. The pages are kept in a new table under TARGET_pages, and the
+    rejected ones are listed in TARGET_quarantine.
+    """
+    page_table, quarantine = f"{_beside(target, 'pages')}/{uuid.uuid4().hex}", _beside(target, "quarantine")
+    page_files.load_page_files(spark, folder, page_table, target, quarantine, url_index, _layout(spark, layout))
+
+
+def collect_pages(spark: SparkSession, folder: str, target: str, url_index: str | None = None) -> None:
+    """Gather DATE/PAGE_ID.html files into a page table. URL_INDEX has JSON lines of page_id and url."""
+    page_files.ingest_page_files(spark, folder, target, url_index)
 
 
 def collect_mail(spark: SparkSession, folder: str, target: str) -> None:
     """Gather MAILBOX/ID.eml files into a message table."""
-    messages.ingest_mail_files(spark, folder, target)
+    mail_files.ingest_mail_files(spark, folder, target)
+
+
+def import_dump(spark: SparkSession, folder: str, target: str) -> None:
+    """Append a warehouse dump of JSON lines to the listing table; unreadable lines go to TARGET_rejected_lines."""
+    dump.import_dump(spark, folder, target, _beside(target, "rejected_lines"))
+
+
+def compact(
+    spark: SparkSession,
+    table: str,
+    file_bytes: int = compaction.FILE_BYTES,
+    first_date: date | None = None,
+    last_date: date | None = None,
+) -> DataFrame:
+    """Merge the small files of the listing table, and report each date's number of files before and after."""
+    return compaction.compact(spark, table, file_bytes, first_date, last_date)
 
 
 def learn_layout(spark: SparkSession, source: str) -> DataFrame:
@@ -128,7 +210,8 @@ def learn_layout(spark: SparkSession, source: str) -> DataFrame:
 
 def upsert(spark: SparkSession, listings: str, target: str, since: date | None = None) -> None:
     """Merge the listing table, or its dates from SINCE on, into the table of current listings."""
-    current.upsert_listings(_from_date(LISTING_HISTORY.read(spark, listings), since), SnapshotTable(spark, target))
+    rows = _from_date(LISTING_HISTORY.read(spark, listings), since)
+    current.upsert_listings(rows, KeyedTable(spark, target, "ml_num"))
 
 
 def summarise(spark: SparkSession, listings: str, target: str, since: date | None = None) -> None:
@@ -168,27 +251,42 @@ def score(spark: SparkSession, listings: str, models: str) -> DataFrame:
     return scored.select("ml_num", "last_price", "predicted_price", "cut_probability")
 
 
-def stream(spark: SparkSession, job: str, data_dir: str, folder: str, every: str | None = None) -> None:
+def stream(
+    spark: SparkSession,
+    job: str,
+    data_dir: str,
+    folder: str,
+    every: str | None = None,
+    table: str | None = None,
+    layout: str | None = None,
+    sender: str = AGENT_SENDER,
+    login_address: str = LOGIN_ADDRESS,
+    fold: bool = False,
+) -> None:
     """Run a stream: ingest, health, new-listings, runs, login-links or price-alerts.
 
-    It polls at the interval EVERY, such as "5 minutes", or without one stops when it has caught up.
+    It polls at the interval EVERY, such as "5 minutes", or without one stops when it has caught up. TABLE is the
+    listing table that ingest appends to. FOLD first merges the updates that earlier runs wrote.
     """
+    places = _layout(spark, layout)
     match job:
         case "ingest":
-            running, tables = ListingIngest(spark, folder), [REPORT_PAGES]
+            running, sources = ListingIngest(spark, folder, places, table), [REPORT_PAGES]
         case "health":
-            running, tables = PageHealth(spark, folder), [REPORT_PAGES]
+            running, sources = PageHealth(spark, folder, places), [REPORT_PAGES]
         case "new-listings":
-            running, tables = NewListings(spark, folder, LISTING_HISTORY.load(spark, data_dir)), [REPORT_PAGES]
+            running, sources = NewListings(spark, folder, LISTING_HISTORY.load(spark, data_dir), places), [REPORT_PAGES]
         case "runs":
-            running, tables = RunCompletion(spark, folder), [PORTAL_PAGES, REPORT_PAGES]
+            running, sources = RunCompletion(spark, folder), [PORTAL_PAGES, REPORT_PAGES]
         case "login-links":
-            running, tables = LoginLinks(spark, folder), [RAW_MESSAGES]
+            running, sources = LoginLinks(spark, folder, sender, login_address), [RAW_MESSAGES]
         case "price-alerts":
-            running, tables = PriceAlerts(spark, folder), [LISTING_HISTORY]
+            running, sources = PriceAlerts(spark, folder), [LISTING_HISTORY]
         case _:
             raise SystemExit(f"there is no stream named {job}")
-    running.start(*(table.stream(spark, table.path(data_dir)) for table in tables), every=every).awaitTermination()
+    if fold:
+        running.fold()
+    running.start(*(source.stream(spark, source.path(data_dir)) for source in sources), every=every).awaitTermination()
 
 
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
@@ -201,6 +299,10 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 COMMANDS = (
     login_links,
+    file_links,
+    latest_links,
+    link_ages,
+    login_funnel,
     search_mail,
     ingest,
     extract,
@@ -209,8 +311,11 @@ COMMANDS = (
     backfill,
     replay,
     stage,
+    ingest_files,
     collect_pages,
     collect_mail,
+    import_dump,
+    compact,
     learn_layout,
     upsert,
     summarise,

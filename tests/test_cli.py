@@ -1,14 +1,20 @@
 """The command line, run in the tests' own session. The login address is made up."""
 
+import json
 from datetime import date
 
 import pytest
 
+from porchlight import site
 from porchlight.cli import main
 from porchlight.sinks.snapshot import SnapshotTable
 from porchlight.streaming.pages import PageHealth
 from tests.support import plain_pages
-from tests.support.builders import login_url
+from tests.support.builders import entry_html, login_mail, login_url, report_html
+from tests.support.compare import assert_tuples
+
+OTHER_SENDER = ("--sender==?utf-8?q?Caf=C3=A9?= <café@shop.example>", "--login-address=https://shop.example/enter")
+OTHER_LINK = "https://shop.example/enter?token=t9"
 
 
 @pytest.fixture
@@ -43,9 +49,86 @@ def test_ingest_under_a_run_date_and_keep_the_other_tables_current(spark, run, w
 
 def test_login_links_for_one_mailbox_sender_and_address(run, written):
     line = "login-links in/mailbox_pages.parquet in/raw_messages.parquet out/found --mailbox ann"
-    run(line, "--sender", "=?utf-8?q?Caf=C3=A9?= <café@shop.example>", "--login-address", "https://shop.example/enter")
-    links = written("found/links").select("id", "login_url")
-    assert links.collect() == [("other", "https://shop.example/enter?token=t9")]
+    run(line, *OTHER_SENDER)
+    assert written("found/links").select("id", "login_url").collect() == [("other", OTHER_LINK)]
+
+
+def test_login_links_by_label(run, written):
+    run("login-links in/mailbox_pages.parquet in/raw_messages.parquet out/found --label UNREADY")
+    assert_tuples(written("found/links").select("scan_id", "seq", "mailbox", "id"), (3, 0, "bob", "m1"))
+    assert_tuples(written("found/scan_counts").where("scan_id IN (1, 3)"), (1, "ann", 11, 0), (3, "bob", 3, 1))
+
+
+def test_every_login_job_takes_a_sender_and_an_address(run, written):
+    run("latest-links in/ out/latest --output out/work", *OTHER_SENDER)
+    run("stream login-links in/ out/live", *OTHER_SENDER)
+    assert [row.login_url for name in ("work", "live/links") for row in written(name).collect()] == [OTHER_LINK] * 2
+    run("login-funnel in/ --output out/funnel", *OTHER_SENDER)
+    assert_tuples(written("funnel").select("mailbox", "n_with_token", "n_opened"), ("ann", 1, 0), ("bob", 0, 0))
+    run("link-ages in/ --output out/ages", *OTHER_SENDER)
+    assert_tuples(written("ages").select("age_days", "n_runs"), (-1, 9))
+
+
+def test_saved_pages_reach_the_listing_table_in_two_steps_or_one(run, written, tmp_path):
+    (tmp_path / "saved" / "2024-05-01").mkdir(parents=True)
+    for page_id in (7, 8):
+        (tmp_path / "saved" / "2024-05-01" / f"{page_id}.html").write_text(report_html(entry_html(note="Virtual Tour")))
+    (tmp_path / "urls.json").write_text(json.dumps({"page_id": 7, "url": site.LAYOUT.print_url}))
+
+    run("collect-pages out/saved out/pages --url-index out/urls.json")
+    run("ingest out/pages out/listings")
+    run("ingest-files out/saved out/listings --url-index out/urls.json")
+    assert_tuples(written("listings").select("ingest_date", "ml_num"), *[(date(2024, 5, 1), "9001")] * 2)
+    assert_tuples(written("listings_quarantine").select("page_id", "reason"), *[(8, "bad_field")] * 2)
+
+
+def test_exported_mail_gives_its_links_with_or_without_a_scan(run, written, tmp_path):
+    (tmp_path / "export" / "ann").mkdir(parents=True)
+    (tmp_path / "export" / "ann" / "m2.eml").write_bytes(login_mail("exported" * 20))
+    run("collect-mail out/export out/messages")
+    run("login-links in/mailbox_pages.parquet out/messages out/scanned")
+    run("file-links out/export out/direct")
+    for folder in ("scanned", "direct"):
+        assert_tuples(written(f"{folder}/links").select("id", "login_url"), ("m2", login_url("exported" * 20)))
+
+
+@pytest.mark.parametrize(
+    "line, column",
+    [
+        ("ingest in/portal_pages.parquet out/table", "page_id"),
+        ("login-links in/mailbox_pages.parquet in/mailbox_pages.parquet out/table", "raw"),
+    ],
+)
+def test_a_source_without_a_needed_column_is_refused(run, line, column):
+    with pytest.raises(ValueError, match=f"lacks .*{column}"):
+        run(line)
+
+
+def test_a_stream_and_a_load_share_a_table_that_is_then_compacted(run, written, odd_feed):
+    run("stream ingest in/ out/live --table out/listings")
+    run("ingest in/report_pages.parquet out/listings")
+    run("compact out/listings --file-bytes 1000000 --output out/report")
+    run("stream ingest in/ out/live --table out/listings")
+    assert {row[1:] for row in written("report").collect()} == {(2, 1)}
+    assert written("listings").count() == 2 * len(plain_pages.load_rows(odd_feed))
+
+
+@pytest.mark.parametrize(
+    "line, table",
+    [
+        ("backfill in/report_pages.parquet out/table", "table"),
+        ("follow-runs in/portal_pages.parquet in/report_pages.parquet out/table", "table"),
+        ("mail-to-listings in/ out/table", "table"),
+        ("replay in/report_pages.parquet out/table", "table"),
+        ("stage in/report_pages.parquet out/table", "table/v*"),
+        ("stream ingest in/ out/live", "live/listings"),
+    ],
+)
+def test_every_load_reads_by_the_given_layout(spark, run, written, tmp_path, line, table):
+    columns = "field string, status string, caption string, table_idx int, cell_idx int, share double"
+    spark.createDataFrame([("heating", "moved", "Heating:", 42, 3, 1.0)], columns).write.parquet(f"{tmp_path}/layout")
+    run(f"{line} --layout out/layout")
+    assert {row.heating == row.pets for row in written(table).collect()} == {True}
 
 
 def test_search_mail_shows_its_result(run, capsys):
