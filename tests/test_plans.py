@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from porchlight import workspace
 from porchlight.catalog import all_queries
-from porchlight.plans.history import changes
+from porchlight.plans.history import changes, cleanup
+from porchlight.plans.history.sightings import latest_rows
 from porchlight.plans.ingest.load import load_rows
 from porchlight.plans.listings.pages import check_pages
+from porchlight.plans.mail import logins
 from porchlight.plans.mail.messages import agent_mail, message_filter
 from porchlight.plans.market import comparisons
 from porchlight.sinks.dated import ingest_create
 from porchlight.sources.tables import LISTING_HISTORY, MAILBOX_PAGES, PORTAL_PAGES, RAW_MESSAGES, REPORT_PAGES
-from tests.support.builders import report_page, write_table
-from tests.support.compare import plan_of
+from tests.support.builders import frame, report_page, sighting, write_table
+from tests.support.compare import declared_columns, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -28,9 +30,25 @@ def empty_feed(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def scans(spark, monkeypatch):
+    """Gathers the file scans in the plan of everything that is checkpointed or written."""
+    found, frame_type = [], type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+
+    def noted(rows):
+        found.extend(re.findall("FileScan.*", plan_of(rows)))
+        return rows
+
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(noted(rows))))
+    return found
+
+
 @pytest.mark.parametrize("name", all_queries())
-def test_query_handles_empty_tables_and_plans_no_cross_join(spark, empty_feed, name):
+def test_query_has_its_columns_handles_empty_tables_and_plans_no_cross_join(spark, empty_feed, name):
     result = all_queries()[name](spark, empty_feed)
+    assert result.dtypes == declared_columns(name)
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(result))
     assert result.collect() == []
 
@@ -63,6 +81,25 @@ def test_price_history_reads_three_of_the_columns(spark, sample_feed):
     assert "ReadSchema: struct<ingest_date:date,last_price:bigint,ml_num:string>" in plan
 
 
+def test_a_login_search_reads_the_messages_once(spark, odd_feed, tmp_path, scans):
+    logins.export_login_links(MAILBOX_PAGES.load(spark, odd_feed), RAW_MESSAGES.load(spark, odd_feed), str(tmp_path))
+    assert sum("raw#" in scan for scan in scans) == 1
+
+
+def test_deduplication_reads_the_history_once(spark, odd_feed, tmp_path, scans):
+    cleanup.write_deduplicated(LISTING_HISTORY.load(spark, odd_feed), f"{tmp_path}/kept", f"{tmp_path}/unnumbered")
+    assert len(scans) == 1
+
+
+def test_a_tie_is_settled_from_its_own_date_alone(spark, tmp_path, scans):
+    rows = [sighting("1", 0), sighting("1", 1, town="Ash"), sighting("1", 1, town="Oak", pets=None), sighting("2", 2)]
+    table = ingest_create(frame(spark, LISTING_HISTORY, rows), f"{tmp_path}/table")
+    assert dict(latest_rows(table, ["town"]).collect()) == {"1": "Oak", "2": "Elm"}
+    narrow, wide = scans
+    assert "ReadSchema: struct<last_price:bigint,ml_num:string,town:string>" in narrow
+    assert re.search(r"PartitionFilters: \[[^]]*= 2024-01-02", wide)
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, odd_feed):
     plan = plan_of(comparisons.deepest_cuts(LISTING_HISTORY.load(spark, odd_feed)))
     assert re.search("WindowGroupLimit.*Partial", plan)
