@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.llm.template_compiler import Template
+from porchlight.session import use_small_arrow_batches
 
 _RENDERED = pa.struct({"text": pa.string(), "loss_spans": pa.list_(pa.struct({"start": "int32", "stop": "int32"}))})
 _DIGESTS_PER_BATCH = 1000
@@ -85,6 +86,7 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = INSTRUCTION_FORMAT
     A null role or text is empty, and rows without an id are one conversation. Rows are ordered by turn, nulls first,
     then by role and text. Repeated rows stay, texts are kept whole, and other columns are ignored.
     """
+    use_small_arrow_batches(turns.sparkSession)
     template = Template(chat.template, chat.constants, {"escape": Escaping(chat.controls).escape})
 
     def render(parts: pa.Array) -> pa.Array:

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.llm.arrays import code_points, gram_hashes, owners, ranges
-from porchlight.llm.tasks import count_words, map_texts, store
+from porchlight.llm.tasks import count_words, map_texts, stored_meanwhile
 from porchlight.llm.words import Words, lower_words
+from porchlight.operators.joins import attach
 
 UNDETERMINED = "und"
 
@@ -86,14 +87,10 @@ def fit_languages(examples: DataFrame, max_order: int = 4, min_share: float = 5e
     the model has at most 1 / ``min_share`` entries per language and order. Repeated rows count each time.
     """
     texts = examples.select(F.col("lang").alias("tag"), "text").dropna()
-    counts = store(_count_features(count_words(texts, _letter_words), max_order))
-    totals = counts.groupBy("tag", "order").agg(F.sum("n").alias("total"))
-    entries = (
-        counts.join(F.broadcast(totals), ["tag", "order"])
-        .select("tag", "order", "feature", (F.col("n") / F.col("total")).alias("share"))
-        .where(F.col("share") >= min_share)
-        .toArrow()
-    )
+    with stored_meanwhile(_count_features(count_words(texts, _letter_words), max_order)) as counts:
+        totals = counts.groupBy("tag", "order").agg(F.sum("n").alias("total"))
+        shares = attach(counts, totals, ["tag", "order"]).selectExpr("tag", "`order`", "feature", "n / total AS share")
+        entries = shares.where(F.col("share") >= min_share).toArrow()
 
     languages = sorted(entries["tag"].unique().to_pylist())
     orders, hashes = entries["order"].to_numpy(), np.zeros(len(entries), np.uint64)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from porchlight.llm.arrays import find, nest
 from porchlight.llm.shingle_weights import ITEM, shingle_vectors
-from porchlight.llm.tasks import releasing_shuffles, store
+from porchlight.llm.tasks import releasing_shuffles, stored_meanwhile
 from porchlight.llm.weighted_sampling import ConsistentSampler
 from porchlight.operators.components import connected_components, relabel
 from porchlight.workspace import materialize, materialize_measured
@@ -80,7 +80,8 @@ def _classify(docs: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame
             n_texts=F.count("*"),
             n_bytes=F.coalesce(F.sum("n_bytes"), F.lit(0)),
         )
-        components = _components(_sketches(docs, texts, matching, **corpus), matching)
+        with stored_meanwhile(_vectors(docs, texts, matching, **corpus)) as vectors:
+            components = _components(_sketch(vectors, matching), matching)
         texts = texts.join(components, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
         rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
         texts = materialize(texts.select("digest", "component", rank.alias("rank")))
@@ -88,8 +89,8 @@ def _classify(docs: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame
     return members, texts.join(materialize(keepers), "component")
 
 
-def _sketches(docs: DataFrame, texts: DataFrame, matching: Matching, n_texts: int, n_bytes: int) -> DataFrame:
-    """The vector and ``buckets`` of each distinct text that may have a match. A ``node`` sorts typical texts first."""
+def _vectors(docs: DataFrame, texts: DataFrame, matching: Matching, n_texts: int, n_bytes: int) -> DataFrame:
+    """The weighted shingles of each distinct text that may have a match."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = max(partitions, math.ceil(n_bytes / matching.block_bytes))
     # Fewer texts than blocks can have copies that outweigh a block. Those copies are left out before the shuffle.
@@ -103,7 +104,11 @@ def _sketches(docs: DataFrame, texts: DataFrame, matching: Matching, n_texts: in
         .distinct()
         .groupBy("block")
     )
-    vectors = store(shingle_vectors(blocks, n_blocks, n_texts, matching.shingle_words, matching.threshold - _SLACK))
+    return shingle_vectors(blocks, n_blocks, n_texts, matching.shingle_words, matching.threshold - _SLACK)
+
+
+def _sketch(vectors: DataFrame, matching: Matching) -> DataFrame:
+    """Add each vector's ``buckets``, and its ``node``: a name by which the most typical texts sort first."""
     sampler = ConsistentSampler(matching.bands * matching.samples_per_band)
 
     def band_hashes(digests: pa.Array, private_weights: pa.Array, item_lists: pa.Array) -> pa.Array:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from porchlight.llm.arrays import find, gram_hashes, pack, unpack
-from porchlight.llm.tasks import map_texts, one_group_per_task, releasing_shuffles, store, text_slices
+from porchlight.llm.tasks import map_texts, one_group_per_task, releasing_shuffles, stored_meanwhile, text_slices
 from porchlight.llm.words import lower_words
 
 # Words have slots of their own, so that the far more numerous pairs cannot collide with a telling word.
@@ -97,8 +97,14 @@ def fit_toxicity(
     labelled = examples.where(F.col("label").isin(0, 1))
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     # The input is usually a join with all documents. Storing it first frees that shuffle before the next one starts.
-    labelled = store(labelled.select(text.alias("text"), F.col("label").cast("int")))
-    examples = store(labelled.distinct()).withColumn("turn", F.xxhash64("text", "label"))
+    with (
+        stored_meanwhile(labelled.select(text.alias("text"), F.col("label").cast("int"))) as joined,
+        stored_meanwhile(joined.distinct()) as distinct,
+    ):
+        return _train(distinct.withColumn("turn", F.xxhash64("text", "label")), optimiser, epochs, shard_bytes)
+
+
+def _train(examples: DataFrame, optimiser: Ftrl, epochs: int, shard_bytes: int) -> ToxicityModel:
     n_examples, n_toxic, n_bytes = examples.agg(
         F.count("*"), F.count_if(F.col("label") == 1), F.sum(F.octet_length("text"))
     ).first()
