@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.arrays import bind
 from porchlight.llm.arrays import find, nest, offsets_of, ranges, unnest
 from porchlight.llm.pieces import PieceModel
-from porchlight.llm.tasks import count_words, map_texts, store, stored_meanwhile
+from porchlight.llm.tasks import count_words, map_slices, map_texts, store, stored_meanwhile
 from porchlight.llm.words import Words, fingerprints
 
 _LONGEST_COMMON_WORD_BYTES = 32
@@ -40,10 +41,10 @@ _VITERBI = """
 
 
 def encode(docs: DataFrame, model: PieceModel, n_common: int = 1 << 18, sample_share: float = 0.1) -> DataFrame:
-    """The ``doc_id``, ``text`` and ``ids`` of each row. Other columns are ignored, and repeated rows stay.
+    """Each row's ``doc_id``, the ``ids`` of its ``text``, and the text's ``xxhash64`` to check a decoding against.
 
     A null text has null ids and an empty one none. Long texts are encoded whole. Of equally probable encodings the
-    shortest wins, and then the one whose last pieces are longest.
+    shortest wins, and then the one whose last pieces are longest. Repeated rows stay, and other columns are ignored.
 
     Every distinct word is segmented once. The hot keys, the ``n_common`` most frequent short words in a sample of the
     texts, are then sent to all tasks. All others reach their documents through a join, so no setting changes an id.
@@ -60,8 +61,11 @@ def encode(docs: DataFrame, model: PieceModel, n_common: int = 1 << 18, sample_s
         in_order = F.flatten(F.sort_array(F.collect_set(closed))["ids"]).alias("rare_ids")
         rare_ids = store(rare.join(_lexicon(rare, model), "word").repartition("key").groupBy("key").agg(in_order))
 
-    ids = F.when(F.col("text").isNotNull(), map_texts(common.assemble, "array<int>", "text", F.col("rare_ids")))
-    return texts.join(rare_ids, "key", "left").select("doc_id", "text", ids.alias("ids"))
+    # The texts are most of what is shuffled, and Zstandard makes them a quarter smaller than Spark's usual codec does.
+    packed = map_texts(_compress, "binary", "text").alias("packed")
+    joined = texts.select("key", packed, F.xxhash64("text").alias("xxhash64")).join(rare_ids, "key", "left")
+    ids = map_slices(lambda texts, rare: common.assemble(_decompress(texts), rare), "array<int>", "packed", "rare_ids")
+    return joined.select("key.doc_id", F.when(F.col("packed").isNotNull(), ids).alias("ids"), "xxhash64")
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -117,6 +121,16 @@ def _spell_unknown(ids: Column, model: PieceModel) -> Column:
     return F.when(F.array_min(ids) < 0, F.flatten(F.transform(ids, spelt))).otherwise(ids)
 
 
+def _compress(texts: pa.Array) -> pa.Array:
+    compress = zstandard.ZstdCompressor(1).compress
+    return pa.array([text and compress(text) for text in texts.cast(pa.binary()).to_pylist()], pa.binary())
+
+
+def _decompress(texts: pa.Array) -> pa.Array:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return pa.array([text and decompress(text) for text in texts.to_pylist()], pa.binary()).view(pa.string())
+
+
 class _CommonWords:
     """The part of the lexicon that every task holds, sorted by the words' fingerprints."""
 

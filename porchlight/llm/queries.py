@@ -63,7 +63,7 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "ids",
         F.coalesce(F.array_size("ids"), F.lit(0)).cast("bigint").alias("n_tokens"),
-        lattice.decode("ids", model).eqNullSafe(F.col("text")).alias("round_trip"),
+        (F.xxhash64(lattice.decode("ids", model)) == F.col("xxhash64")).alias("round_trip"),
     )
 
 

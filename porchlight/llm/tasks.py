@@ -27,17 +27,19 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return portions(pc.binary_length(texts).fill_null(0).to_numpy(), _SLICE_BYTES)
 
 
-def map_texts(convert: Callable[..., pa.Array], returns: str, text: Column | str, *others: Column) -> Column:
-    """The column that ``convert`` makes from slices of a text column and of any others.
+def map_slices(convert: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
+    """The column that ``convert`` makes from slices of ``columns``, which are cut by the bytes of the first."""
 
-    Bytes that are not UTF-8 read as U+FFFD.
-    """
-
-    def convert_batch(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([convert(*(column[part] for column in columns)) for part in text_slices(columns[0])])
+    def convert_batch(*arrays: pa.Array) -> pa.Array:
+        return pa.concat_arrays([convert(*(array[part] for array in arrays)) for part in text_slices(arrays[0])])
 
     use_small_arrow_batches(SparkSession.active())
-    return F.arrow_udf(convert_batch, returns)(F.make_valid_utf8(text), *others)
+    return F.arrow_udf(convert_batch, returns)(*columns)
+
+
+def map_texts(convert: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
+    """``map_slices`` over a text column. Bytes that are not UTF-8 read as U+FFFD."""
+    return map_slices(convert, returns, F.make_valid_utf8(text))
 
 
 def count_words(texts: DataFrame, split: Callable[[pa.Array], Words]) -> DataFrame:
