@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ _BIAS_SLOT = _WORD_SLOTS + _PAIR_SLOTS
 _N_SLOTS = _BIAS_SLOT + 1
 # Bigrams, and pairs that skip one or two words.
 _PAIR_SHAPES = ((0, 1), (0, 2), (0, 3))
+# A longer word also counts under its first letters, so that its unseen inflections are recognised.
+_STEM_LETTERS = 5
 # Beyond this many words, a text's features shrink with the root of its length.
 _FULL_WEIGHT_WORDS = 256
 # Each feature starts as if seen in this many documents that are toxic at the usual rate.
@@ -175,7 +178,12 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, slot and value of each text's features, sorted by row. A value grows with the log of its count."""
     words = lower_words(texts).split(r"[^\pL\pM\pN]+")
     hashes, rows = words.hashes(), words.rows()
-    cells = [np.arange(len(texts)) << 32 | _BIAS_SLOT, rows << 32 | (hashes % _WORD_SLOTS).astype(np.int64)]
+    stems = replace(words, distinct=pc.utf8_slice_codeunits(words.distinct, 0, _STEM_LETTERS)).hashes()
+    cells = [
+        np.arange(len(texts)) << 32 | _BIAS_SLOT,
+        rows << 32 | (hashes % _WORD_SLOTS).astype(np.int64),
+        (rows << 32 | (~stems % _WORD_SLOTS).astype(np.int64))[stems != hashes],
+    ]
     for shape in _PAIR_SHAPES:
         pairs, pair_rows = gram_hashes(hashes, rows, shape)
         cells.append(pair_rows << 32 | _WORD_SLOTS + (pairs & (_PAIR_SLOTS - 1)).astype(np.int64))

@@ -148,9 +148,9 @@ def test_an_ftrl_step_by_hand():
     assert state[:, 2] == pytest.approx([-2 + gradient - (root - 2) / 0.5 * weight, root])
 
 
-def test_features_are_words_pairs_and_skips_within_each_text():
-    rows, _, _ = toxicity._features(pa.array(["a b c d", None, "A, a"]))
-    assert np.bincount(rows).tolist() == [1 + 4 + 3 + 2 + 1, 1, 1 + 1 + 1]
+def test_features_are_words_stems_pairs_and_skips_within_each_text():
+    rows, _, _ = toxicity._features(pa.array(["a b c d", None, "A, a", "turnip turnips"]))
+    assert np.bincount(rows).tolist() == [1 + 4 + 3 + 2 + 1, 1, 1 + 1 + 1, 1 + 2 + 1 + 1]
 
 
 def test_toxicity_learns_a_skip_gram_whatever_the_order_of_rows(spark):
