@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,10 +58,10 @@ def fit(training: DataFrame, features: Features, estimator: Estimator) -> Pipeli
         standard = f"({name} - {measured[f'mean_{name}'] or 0.0:.17e}) / {measured[f'spread_{name}'] or 1.0:.17e}"
         return f"greatest(-{_MAX_DEVIATIONS}, least({_MAX_DEVIATIONS}, coalesce({standard}, 0))) AS scaled_{name}"
 
+    inputs = [*(f"scaled_{name}" for name in features.numbers), *features.categories]
     stages = [
         SQLTransformer(statement=f"SELECT *, {', '.join(map(scaled, features.numbers))} FROM __THIS__"),
-        FeatureHasher(inputCols=list(features.categories), outputCol="hashed", numFeatures=_HASH_SLOTS),
-        VectorAssembler(inputCols=[*(f"scaled_{name}" for name in features.numbers), "hashed"], outputCol="features"),
+        FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASH_SLOTS),
         estimator,
     ]
     return Pipeline(stages=stages).fit(training)
