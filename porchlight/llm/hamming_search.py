@@ -72,22 +72,26 @@ class MultiIndex:
         self._codes = codes
         self._tables = [
             (np.argsort(keys, kind="stable"), offsets_of(np.bincount(keys, minlength=1 << _SUBSTRING_BITS)))
-            for keys in _substrings(codes).T
+            for keys in _substrings(codes)
         ]
         masks = np.arange(1 << _SUBSTRING_BITS)
         self._flips = [masks[np.bitwise_count(masks) == n_bits] for n_bits in range(_SUBSTRING_BITS + 1)]
 
     def rings(self, code: np.uint64) -> Iterator[np.ndarray]:
-        """The places of all codes at Hamming distance 0, 1, 2 and so on. Each step probes one table one bit further."""
-        keys = _substrings(np.array([code]))[0]
-        distances = np.full(len(self._codes), CODE_BITS + 1, np.uint8)
+        """The places of all codes at Hamming distance 0, 1, 2 and so on, in order.
+
+        Each step probes one table one bit further. Codes that no probe meets are never looked at.
+        """
+        keys = _substrings(np.array([code]))
+        met, distances = np.empty(0, np.int64), np.empty(0, np.uint8)
         for radius in range(CODE_BITS + 1):
             n_flips, table = divmod(radius, _N_SUBSTRINGS)
             places, offsets = self._tables[table]
             probes = self._flips[n_flips] ^ keys[table]
             found = places[ranges(offsets[probes], offsets[probes + 1] - offsets[probes])]
-            distances[found] = np.bitwise_count(self._codes[found] ^ code)
-            yield np.flatnonzero(distances == radius)
+            met, distances = np.append(met, found), np.append(distances, np.bitwise_count(self._codes[found] ^ code))
+            ring = np.sort(met[distances == radius])
+            yield ring[np.diff(ring, prepend=-1) > 0]
 
 
 def _search_block(queries: pa.RecordBatch, rows: pa.RecordBatch, rotation: np.ndarray, k: int, recall: float) -> Hits:
@@ -137,4 +141,5 @@ def _matrix(vectors: pa.Array, min_width: int = 1) -> np.ndarray:
 
 
 def _substrings(codes: np.ndarray) -> np.ndarray:
-    return codes.view(np.uint16).reshape(-1, _N_SUBSTRINGS)
+    """One row per substring."""
+    return codes.view(np.uint16).reshape(-1, _N_SUBSTRINGS).T
