@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -57,12 +57,20 @@ def count_words(texts: DataFrame, split: Callable[[pa.Array], Words]) -> DataFra
 
     def add_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
         totals = pa.concat_tables(counts).group_by(names[:2], use_threads=False).aggregate([("n", "sum")])
-        return totals.rename_columns(names).to_batches()
+        return totals.rename_columns(names).combine_chunks().to_batches(1 + len(totals) // _SLICES_PER_TOTAL)
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[part] for batch in batches for part in text_slices(batch["text"]))
-        counted = (count_slice(rows["tag"], split(rows["text"])) for rows in slices)
-        while counts := list(islice(counted, _SLICES_PER_TOTAL)):
+        counts, totals = [], deque()
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+            if len(counts) == _SLICES_PER_TOTAL:
+                totals += add_up(counts)
+                counts = []
+            counts.append(count_slice(rows["tag"], split(rows["text"])))
+            # Totals go out in small batches at the pace at which texts come in.
+            if totals:
+                yield totals.popleft()
+        yield from totals
+        if counts:
             yield from add_up(counts)
 
     use_small_arrow_batches(texts.sparkSession)

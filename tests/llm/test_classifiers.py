@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from porchlight.llm import corpus, queries, toxicity
+from porchlight.llm import corpus, queries, tasks, toxicity
 from porchlight.llm.language import fit_languages
 from porchlight.llm.quality import STATISTICS, document_statistics, fit_quality
 from porchlight.llm.toxicity import Ftrl, fit_toxicity
+from porchlight.llm.words import lower_words
 from tests.llm.support import ODD_TEXTS, documents, prose, values, with_clashing_columns
 from tests.support.compare import rows_of, table_rows
 
@@ -26,6 +27,15 @@ def held_out_pairs(result, data_dir, table, truth, prediction) -> Counter:
     return Counter((row[truth], rows[row["doc_id"]][prediction]) for row in known)
 
 
+def test_words_are_counted_exactly_across_slices_and_subtotals(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "_SLICE_BYTES", 500)
+    monkeypatch.setattr(tasks, "_SLICES_PER_TOTAL", 3)
+    rows = [("ab"[n % 2], text) for n, text in enumerate([*ODD_TEXTS[:6], *(prose(n, n) for n in range(90))])]
+    counts = tasks.count_words(spark.createDataFrame(rows, "tag string, text string").coalesce(2), lower_words)
+    expected = Counter((tag, word) for tag, text in rows for word in (text or "").lower().split())
+    assert {(tag, word): n for tag, word, n in counts.collect()} == expected
+
+
 def test_held_out_labels_never_reach_training(spark):
     docs = documents(spark, [str(n) for n in range(20)] + ["nameless"], [*range(20), None])
     labels = spark.createDataFrame([(n, n % 2 or None) for n in range(20)] * 2, "doc_id bigint, toxic int")
