@@ -68,12 +68,19 @@ class QualityModel:
         """The probability of label 1."""
 
         def posterior(arrays: pa.Array) -> pa.Array:
-            points = unnest(arrays)[0].reshape(-1, len(STATISTICS))
-            log_odds = self.prior_log_odds + self.good.log_density(points) - self.poor.log_density(points)
-            return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
+            return self._posterior(arrays)
 
         return F.arrow_udf(posterior, "double")(statistics)
 
+    def score_text(self, text: Column | str) -> Column:
+        """The same from a text, in one step. Two steps would take two Python workers per task."""
+        return map_texts(lambda texts: self._posterior(_statistics(texts)), "double", text)
+
+    def _posterior(self, statistics: pa.Array) -> pa.Array:
+        points = unnest(statistics)[0].reshape(-1, len(STATISTICS))
+        log_odds = self.prior_log_odds + self.good.log_density(points) - self.poor.log_density(points)
+        return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
+
 
 def fit_quality(examples: DataFrame, pooling: float = 0.5, ridge: float = 0.05) -> QualityModel:
     """Fit all rows of ``statistics`` and a ``label`` of 0 or 1 (Friedman, "Regularized discriminant analysis", 1989).

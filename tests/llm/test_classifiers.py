@@ -131,7 +131,7 @@ def test_quality_without_contrast_is_the_share_of_good_labels(spark, labels, exp
     examples = spark.createDataFrame([("Same text.", label) for label in labels], "text string, label int")
     model = fit_quality(examples.withColumn("statistics", document_statistics("text")))
     docs = with_clashing_columns(documents(spark, ODD_TEXTS))
-    assert values(docs, model.score(document_statistics("text"))) == pytest.approx([expected] * len(ODD_TEXTS))
+    assert values(docs, model.score_text("text")) == pytest.approx([expected] * len(ODD_TEXTS))
 
 
 def test_junk_at_the_end_of_a_very_long_text_shows(spark):
