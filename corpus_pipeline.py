@@ -30,10 +30,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Without any label, all stay.
     """
-    statistics = document_statistics("text")
-    labels = corpus.LABELS.load(spark, sf_dir)
-    model = fit_quality(corpus.training_examples(docs, statistics.alias("statistics"), labels, "quality"))
-    return docs.where(model.score(statistics) >= corpus.MIN_QUALITY_SCORE)
+    statistics = document_statistics("text").alias("statistics")
+    model = fit_quality(corpus.training_examples(docs, statistics, corpus.LABELS.load(spark, sf_dir), "quality"))
+    return docs.where(model.score_text("text") >= corpus.MIN_QUALITY_SCORE)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
