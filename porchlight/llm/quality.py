@@ -73,7 +73,7 @@ class QualityModel:
         return F.arrow_udf(posterior, "double")(statistics)
 
     def score_text(self, text: Column | str) -> Column:
-        """The same from a text, in one step. Two steps would take two Python workers per task."""
+        """The same, straight from a text."""
         return map_texts(lambda texts: self._posterior(_statistics(texts)), "double", text)
 
     def _posterior(self, statistics: pa.Array) -> pa.Array:
@@ -104,10 +104,11 @@ def fit_quality(examples: DataFrame, pooling: float = 0.5, ridge: float = 0.05)
 
 def _class_moments(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each class's size, mean and covariance, aggregated by Spark into one row per matrix cell."""
+    # For a plain explode Spark first filters out empty arrays, and would compute the statistics again to do so.
     cells = (
         examples.where(F.col("label").isin(0, 1))
-        .select(F.col("label").cast("int"), "statistics", F.posexplode("statistics").alias("i", "x"))
-        .select("label", "i", "x", F.posexplode("statistics").alias("j", "y"))
+        .select(F.col("label").cast("int"), "statistics", F.posexplode_outer("statistics").alias("i", "x"))
+        .select("label", "i", "x", F.posexplode_outer("statistics").alias("j", "y"))
         .groupBy("label", "i", "j")
         .agg(F.count("*"), F.avg("x"), F.covar_pop("x", "y"))
     )
