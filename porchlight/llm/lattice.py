@@ -56,7 +56,8 @@ def encode(docs: DataFrame, model: PieceModel, n_common: int = 1 << 18, sample_s
         common = _CommonWords(model, _lexicon(frequent, model).toArrow())
 
     missing = texts.select("key", map_texts(common.missing_words, "array<string>", "text").alias("words"))
-    with stored_meanwhile(missing.select("key", F.posexplode("words").alias("place", "word"))) as rare:
+    # For a plain explode Spark first filters out empty arrays, and would read every text again to do so.
+    with stored_meanwhile(missing.select("key", F.posexplode_outer("words").alias("place", "word"))) as rare:
         closed = F.struct("place", F.array_append("ids", _END_OF_WORD).alias("ids"))
         in_order = F.flatten(F.sort_array(F.collect_set(closed))["ids"]).alias("rare_ids")
         rare_ids = store(rare.join(_lexicon(rare, model), "word").repartition("key").groupBy("key").agg(in_order))
@@ -107,7 +108,7 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
 def _lexicon(rows: DataFrame, model: PieceModel) -> DataFrame:
     """The ``ids`` of each distinct ``word`` of some stored rows."""
     n_tasks = 1 + rows.select(F.approx_count_distinct("word")).first()[0] // _WORDS_PER_TASK
-    return segment(rows.select("word").distinct().repartition(n_tasks, "word"), model)
+    return segment(rows.select("word").dropna().distinct().repartition(n_tasks, "word"), model)
 
 
 def _spell_unknown(ids: Column, model: PieceModel) -> Column:
