@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 _WHOLE_WORD = 0
 # A feature that a language lacks is rated this many times rarer than the rarest that it may have.
 _ABSENCE_PENALTY = 10
+# Spark finds a substring by walking from the string's start, so a longer word is read in overlapping windows.
+_WINDOW_GRAMS = 64
 
 
 @dataclass(frozen=True)
@@ -105,11 +107,14 @@ def fit_languages(examples: DataFrame, max_order: int = 4, min_share: float = 5e
 def _count_features(words: DataFrame, max_order: int) -> DataFrame:
     """Derive the n-gram counts from the word counts. From order 2, a word has a space on either side."""
     order = F.col("order")
-    spelling = F.when(order > 1, F.concat(F.lit(" "), "word", F.lit(" "))).otherwise(F.col("word"))
+    padded = F.when(order > 1, F.concat(F.lit(" "), "word", F.lit(" "))).otherwise(F.col("word"))
+    window = F.format_string("(?=(.{1,%d})).{1,%d}", order + (_WINDOW_GRAMS - 1), F.lit(_WINDOW_GRAMS))
+    in_one_piece = (order == _WHOLE_WORD) | (F.octet_length("word") <= _WINDOW_GRAMS)
+    windows = F.when(in_one_piece, F.array(padded)).otherwise(F.regexp_extract_all(padded, window))
     return (
         words.withColumn("order", F.explode(F.sequence(F.lit(_WHOLE_WORD), F.lit(max_order))))
-        .withColumn("spelling", spelling)
-        .withColumn("width", F.when(order == _WHOLE_WORD, F.length("word")).otherwise(order))
+        .select("tag", "n", "order", F.explode(windows).alias("spelling"))
+        .withColumn("width", F.when(order == _WHOLE_WORD, F.length("spelling")).otherwise(order))
         .where(F.col("width") <= F.length("spelling"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("spelling") - F.col("width") + 1)))
         .groupBy("tag", "order", F.substring("spelling", F.col("start"), F.col("width")).alias("feature"))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from porchlight.llm import corpus, queries, tasks, toxicity
+from porchlight.llm import corpus, language, queries, tasks, toxicity
 from porchlight.llm.language import fit_languages
 from porchlight.llm.quality import STATISTICS, document_statistics, fit_quality
 from porchlight.llm.toxicity import Ftrl, fit_toxicity
@@ -62,7 +62,7 @@ def test_words_decide_first_and_then_the_longest_known_grams(spark, two_language
         "zz 漢字": ("aa", 0.5),
     }
     guesses = values(documents(spark, list(expected)), two_languages.predict("text"))
-    assert guesses == [(language, pytest.approx(score)) for language, score in expected.values()]
+    assert guesses == [(name, pytest.approx(score)) for name, score in expected.values()]
 
 
 def test_texts_without_letters_have_no_language_and_long_ones_are_read_whole(spark, two_languages):
@@ -72,6 +72,25 @@ def test_texts_without_letters_have_no_language_and_long_ones_are_read_whole(spa
     assert values(documents(spark, []), two_languages.predict("text")) == []
 
 
+def test_grams_are_counted_exactly_across_the_windows_of_long_words(spark):
+    letters = "".join(filter(str.isalpha, prose(1, 200, "th é ß 漢 \U00020000 an")))
+    words = [("aa", letters[:length], length) for length in (1, 2, 30, 61, 62, 63, 64, 65, 66, 127, 128, 129, 400)]
+    expected = Counter({(0, word): n for _, word, n in words})
+    for _, word, n in words:
+        for order, spelling in enumerate([word, *[f" {word} "] * 3], 1):
+            for start in range(len(spelling) - order + 1):
+                expected[order, spelling[start : start + order]] += n
+    counts = language._count_features(spark.createDataFrame(words, "tag string, word string, n bigint"), 4)
+    assert {(order, feature): n for _, order, feature, n in counts.collect()} == expected
+
+
+def test_a_million_letters_without_a_space_are_learnt_whole(spark):
+    rows = [("aa", "a" * 1_000_000 + "xy" * 50), ("bb", "漢字" * 200_000)]
+    model = fit_languages(spark.createDataFrame(rows, "lang string, text string"))
+    assert values(documents(spark, ["yxyx", "字漢字"]), model.predict("text")["language"]) == ["aa", "bb"]
+    assert values(documents(spark, ["yxyx"]), model.predict("text")["score"])[0] > 0.9
+
+
 def test_without_examples_no_language_is_known(spark):
     model = fit_languages(spark.createDataFrame([], "lang string, text string"))
     assert values(documents(spark, ["word", None]), model.predict("text")) == [("und", 0.0)] * 2
