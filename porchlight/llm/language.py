@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.llm.arrays import code_points, gram_hashes, owners, ranges
+from porchlight.llm.arrays import code_points, find, gram_hashes, offsets_of, owners, ranges
 from porchlight.llm.tasks import count_words, map_texts, stored_meanwhile
 from porchlight.llm.words import Words, lower_words
 from porchlight.operators.joins import attach
@@ -33,7 +33,8 @@ _WINDOW_GRAMS = 64
 class LanguageModel:
     """One entry per feature and language that has it, sorted by the feature's hash.
 
-    An entry's gain is the feature's log frequency in that language, less that of an absent feature.
+    An entry's gain is the feature's log frequency in that language, less that of an absent feature. A language's
+    coverage is the share of a new text's running words that its entries can be expected to know.
     """
 
     languages: list[str]
@@ -41,6 +42,7 @@ class LanguageModel:
     hashes: np.ndarray
     entry_languages: np.ndarray
     gains: np.ndarray
+    coverages: np.ndarray
 
     def predict(self, text: Column | str) -> Column:
         """A struct of each whole text's likeliest ``language`` and its posterior probability, the ``score``.
@@ -50,18 +52,41 @@ class LanguageModel:
         """
         return map_texts(self._predict, "struct<language: string, score: double>", text)
 
+    def accepts(self, text: Column | str, min_score: float, risk: float = 1e-4) -> Column:
+        """Whether each whole text is in a learnt language. One that ``predict`` calls ``und`` is not.
+
+        Its score must be above ``min_score``. A score only compares the learnt languages, and is high for any long
+        text in their script. So a text is also refused if fewer of its words are known than half the language's
+        coverage, by more than chance explains with probability ``risk``. A few rare words alone never refuse it.
+        """
+
+        def accept(texts: pa.Array) -> pa.Array:
+            words = _letter_words(texts)
+            languages, scores = self._likeliest(texts, words)
+            is_known = find(self.hashes, _feature_hashes(words.distinct, _WHOLE_WORD)[0]) >= 0
+            n_known = np.diff(offsets_of(is_known[words.codes])[words.offsets])
+            chances = _chance_of_so_few(n_known, np.diff(words.offsets), np.append(self.coverages, 0)[languages] / 2)
+            return pa.array((languages >= 0) & (scores > min_score) & (chances >= risk))
+
+        return map_texts(accept, "boolean", text)
+
     def _predict(self, texts: pa.Array) -> pa.Array:
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        languages, scores = self._likeliest(texts, _letter_words(texts))
+        names = np.array([*self.languages, UNDETERMINED], object)[languages]
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["language", "score"])
+
+    def _likeliest(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each text's language, or -1, and its posterior probability."""
+        languages, scores = np.full(len(texts), -1), np.zeros(len(texts))
         if self.languages:
-            words = _letter_words(texts)
             rows = words.rows()
             gains = self._word_gains(words.distinct).T
             totals = np.column_stack([np.bincount(rows, gain[words.codes], len(texts)) for gain in gains])
             lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
             totals = totals[lettered]
-            names[lettered] = np.array(self.languages, object)[totals.argmax(axis=1)]
+            languages[lettered] = totals.argmax(axis=1)
             scores[lettered] = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["language", "score"])
+        return languages, scores
 
     def _word_gains(self, words: pa.Array) -> np.ndarray:
         """Per word and language, the mean gain of the word's longest features that any language knows."""
@@ -91,7 +116,7 @@ def fit_languages(examples: DataFrame, max_order: int = 4, min_share: float = 5e
     texts = examples.select(F.col("lang").alias("tag"), "text").dropna()
     with stored_meanwhile(_count_features(count_words(texts, _letter_words), max_order)) as counts:
         totals = counts.groupBy("tag", "order").agg(F.sum("n").alias("total"))
-        shares = attach(counts, totals, ["tag", "order"]).selectExpr("tag", "`order`", "feature", "n / total AS share")
+        shares = attach(counts, totals, ["tag", "order"]).withColumn("share", F.col("n") / F.col("total")).drop("total")
         entries = shares.where(F.col("share") >= min_share).toArrow()
 
     languages = sorted(entries["tag"].unique().to_pylist())
@@ -101,7 +126,16 @@ def fit_languages(examples: DataFrame, max_order: int = 4, min_share: float = 5e
     by_hash = np.argsort(hashes)
     entry_languages = pc.index_in(entries["tag"], pa.array(languages, pa.string())).to_numpy()
     gains = np.log(entries["share"].to_numpy() * _ABSENCE_PENALTY / min_share)
-    return LanguageModel(languages, max_order, hashes[by_hash], entry_languages[by_hash], gains[by_hash])
+    # Words that occurred once stand for those that a new text will bring (Good, 1953).
+    recurring = (orders == _WHOLE_WORD) & (entries["n"].to_numpy() > 1)
+    coverages = np.bincount(entry_languages[recurring], entries["share"].to_numpy()[recurring], len(languages))
+    return LanguageModel(languages, max_order, hashes[by_hash], entry_languages[by_hash], gains[by_hash], coverages)
+
+
+def _chance_of_so_few(n_hits: np.ndarray, n_trials: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """Hoeffding's bound on the probability of at most ``n_hits`` in ``n_trials`` that succeed at ``rates``."""
+    shortfalls = np.maximum(rates * n_trials - n_hits, 0)
+    return np.exp(-2 * shortfalls**2 / np.maximum(n_trials, 1))
 
 
 def _count_features(words: DataFrame, max_order: int) -> DataFrame:

@@ -91,8 +91,27 @@ def test_a_million_letters_without_a_space_are_learnt_whole(spark):
     assert values(documents(spark, ["yxyx"]), model.predict("text")["score"])[0] > 0.9
 
 
+def test_a_text_of_unknown_words_is_refused_however_high_its_score(spark, two_languages):
+    # "bb" covers all its words, so half are asked for. None in n has a chance of exp(-n / 2), below 1e-4 from n = 19.
+    expected = {"qyq " * 18: True, "qyq " * 19: False, "xy qyq " * 5000: True, "xy qyq qyq qyq " * 5000: False}
+    docs = with_clashing_columns(documents(spark, list(expected)))
+    assert values(docs, two_languages.predict("text")) == [("bb", 1.0)] * 4
+    assert values(docs, two_languages.accepts("text", 0.5)) == list(expected.values())
+    assert values(documents(spark, [*ODD_TEXTS[:5], "漢字"]), two_languages.accepts("text", 0.5)) == [False] * 6
+    assert values(documents(spark, []), two_languages.accepts("text", 0.5)) == []
+
+
+def test_a_language_left_out_of_training_is_refused_and_the_others_stay(spark, large_sample_feed):
+    docs = corpus.DOCUMENTS.load(spark, large_sample_feed)
+    model = fit_languages(docs.where(~corpus.is_held_out()).where("lang <> 'de'"))
+    judged = docs.where(corpus.is_held_out()).select("lang", model.accepts("text", 0.5)).collect()
+    assert np.mean([accepted for lang, accepted in judged if lang != "de"]) >= 0.99
+    assert np.mean([accepted for lang, accepted in judged if lang == "de"]) <= 0.25
+
+
 def test_without_examples_no_language_is_known(spark):
     model = fit_languages(spark.createDataFrame([], "lang string, text string"))
+    assert values(documents(spark, ["word", None]), model.accepts("text", 0)) == [False] * 2
     assert values(documents(spark, ["word", None]), model.predict("text")) == [("und", 0.0)] * 2
 
 
