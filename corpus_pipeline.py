@@ -17,12 +17,13 @@ from porchlight.llm.tasks import store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one of the languages that ``lang`` names.
+    """Keep the documents that are in one of the languages that ``lang`` names.
 
-    Null and empty texts go, as do others without a letter. So does everything if no language can be learnt.
+    Texts go that fit no language better than the others, or have too few known words. Null and empty texts go, as do
+    others without a letter. So does everything if no language can be learnt.
     """
     model = fit_languages(docs.where(~corpus.is_held_out()))
-    return docs.where(model.predict("text")["score"] > corpus.MIN_LANGUAGE_SCORE)
+    return docs.where(model.accepts("text", corpus.MIN_LANGUAGE_SCORE))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
