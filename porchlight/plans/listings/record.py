@@ -137,8 +137,9 @@ def count_unreadable(values: Column) -> Column:
 
 
 def unreadable_names(values: Column) -> Column:
-    """The names of those fields, in table order."""
-    return F.filter(constant(list(FIELD_NAMES), "array<string>"), lambda _, index: values[index].isNull())
+    """The names of those fields, in table order. ``values`` stays outside the lambda, so it is evaluated once."""
+    names = constant(list(FIELD_NAMES), "array<string>")
+    return F.array_compact(F.zip_with(values, names, lambda value, name: F.when(value.isNull(), name)))
 
 
 def cell_spec(spec: Sequence[CellField]) -> Column:

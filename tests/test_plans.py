@@ -13,10 +13,12 @@ from porchlight.plans.history import changes, cleanup
 from porchlight.plans.history.sightings import latest_rows
 from porchlight.plans.ingest.load import load_rows
 from porchlight.plans.listings.pages import check_pages
+from porchlight.plans.listings.record import unreadable_names
 from porchlight.plans.mail import logins
 from porchlight.plans.mail.messages import agent_mail, message_filter
 from porchlight.plans.market import comparisons
 from porchlight.sinks.dated import ingest_create
+from porchlight.site import FIELD_NAMES
 from porchlight.sources.tables import LISTING_HISTORY, MAILBOX_PAGES, PORTAL_PAGES, RAW_MESSAGES, REPORT_PAGES
 from tests.support.builders import frame, report_page, sighting, write_table
 from tests.support.compare import declared_columns, plan_of
@@ -59,6 +61,13 @@ def test_a_load_parses_and_reads_each_page_once_without_a_shuffle(spark, sample_
     assert plan.count("MapInArrow") == plan.count(".JPG") == 1
 
 
+def test_a_filter_on_unreadable_fields_builds_a_record_once(spark):
+    built = spark.range(3).select(F.array_repeat(F.col("id").cast("string"), len(FIELD_NAMES)).alias("values"))
+    faulty = built.select(unreadable_names(F.col("values")).alias("names")).where("size(names) > 0")
+    assert faulty.collect() == []
+    assert not re.search("lambdafunction.*array_repeat", plan_of(faulty))
+
+
 def test_pages_are_dealt_out_only_if_their_files_are_too_few(spark, tmp_path):
     pages = [report_page(n, random.Random(n).randbytes(200_000).hex()) for n in range(4)]
     write_table(tmp_path, REPORT_PAGES, pages)
