@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from porchlight.functions.text import squeeze_ws
 from porchlight.operators.columns import name_items, with_computed
 from porchlight.plans.listings import record
 from porchlight.plans.listings.pages import check_pages, insist, listing_explode, rejected_pages
+from porchlight.session import run_together
 from porchlight.sinks.folders import set_aside
 from porchlight.site import BOX_NAMES, CELL_NAMES, FIELD_NAMES, HEADER_NAMES, INTEGER_NAMES, LAYOUT, ReportLayout
 from porchlight.workspace import materialize
@@ -51,8 +54,11 @@ def extract_listings(
     records = explode_records(checked.select("page_id", "records"))
     listings = rename_by_spec(records.withColumn("parse_errors", record.unreadable_names(F.col("values"))))
     if quarantine:
-        set_aside(rejected_pages(checked.where(~F.col("is_report"))), f"{quarantine}/pages")
-        set_aside(listings.where(F.array_size("parse_errors") > 0), f"{quarantine}/entries")
+        run_together(
+            pages.sparkSession,
+            partial(set_aside, rejected_pages(checked.where(~F.col("is_report"))), f"{quarantine}/pages"),
+            partial(set_aside, listings.where(F.array_size("parse_errors") > 0), f"{quarantine}/entries"),
+        )
     return listings
 
 

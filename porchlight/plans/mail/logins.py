@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,11 @@ from porchlight.operators.ordering import max_so_far
 from porchlight.plans.ingest.portal import portal_visits
 from porchlight.plans.mail import scans
 from porchlight.plans.mail.messages import MESSAGE_KEY, agent_mail, inspect_mail, message_filter
-from porchlight.sinks.folders import set_aside, write_new
+from porchlight.session import run_together
+from porchlight.sinks.folders import write_new
 from porchlight.sinks.snapshot import KeyedTable
 from porchlight.site import AGENT_SENDER, LOGIN_ADDRESS
-from porchlight.workspace import materialize
+from porchlight.workspace import materialize, materialize_together
 
 _LINK_COLUMNS = ("scan_id", "seq", *MESSAGE_KEY, "date_text", "login_url")
 _MESSAGES_PER_BLOCK = 1 << 18
@@ -66,8 +69,10 @@ def export_login_links(
     ``links``, the folder gets each scan's count of messages, and of matches, in ``scan_counts``, and what could not be
     read in ``bad_pages`` and ``bad_messages``.
     """
-    results = materialize(scans.parse_results(message_filter(mailbox_pages, mailbox)))
-    fetched = materialize(inspect_mail(message_filter(raw_messages, mailbox), label, sender, login_address))
+    results, fetched = materialize_together(
+        scans.parse_results(message_filter(mailbox_pages, mailbox)),
+        inspect_mail(message_filter(raw_messages, mailbox), label, sender, login_address),
+    )
     counts = scans.message_count(results)
     if label is None:
         searched = message_fetch(scans.message_ordinal(results), fetched)
@@ -77,10 +82,14 @@ def export_login_links(
         searched, counts = scans.number_matches(matches), counts.join(n_matches, "scan_id", "left").fillna(0)
 
     links = searched.where("from_sender").select(*_LINK_COLUMNS)
-    write_new(counts, f"{folder}/scan_counts")
-    set_aside(scans.faulty_results(results), f"{folder}/bad_pages")
-    set_aside(scans.unusable_messages(results, fetched), f"{folder}/bad_messages")
-    return write_new(token_ffill(links) if carry_forward else links, f"{folder}/links")
+    outputs = {
+        "links": token_ffill(links) if carry_forward else links,
+        "scan_counts": counts,
+        "bad_pages": scans.faulty_results(results).hint("rebalance"),
+        "bad_messages": scans.unusable_messages(results, fetched).hint("rebalance"),
+    }
+    writes = (partial(write_new, rows, f"{folder}/{name}") for name, rows in outputs.items())
+    return run_together(links.sparkSession, *writes)[0]
 
 
 def upsert_latest_links(

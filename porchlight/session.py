@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -42,6 +44,16 @@ def use_small_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_SETTING, "384k")
 
 
+def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Submit independent actions at once, so that one fills the cores that another leaves idle.
+
+    Their results come in order. They stay in the caller's job group, and all have ended before an error is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        submitted = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in submitted]
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some session settings, and restore them afterwards."""

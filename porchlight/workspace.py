@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight import storage
+from porchlight.session import run_together
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -53,6 +54,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize frames that do not depend on each other, all at the same time."""
+    spark = frames[0].sparkSession
+    shared_folder(spark)
+    return run_together(spark, *(rows.checkpoint for rows in frames))
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate aggregates over them in the same pass."""
     observation = Observation()
