@@ -6,6 +6,9 @@ rows of their input unchanged, whatever further columns they have. No documents
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from porchlight.llm import corpus
@@ -13,7 +16,10 @@ from porchlight.llm.language import fit_languages
 from porchlight.llm.near_duplicates import drop_near_duplicates
 from porchlight.llm.quality import document_statistics, fit_quality
 from porchlight.llm.queries import packing_manifest
-from porchlight.llm.tasks import store
+from porchlight.llm.tasks import releasing_shuffles
+from porchlight.session import build_session, temporary_settings
+from porchlight.sinks.snapshot import SnapshotTable
+from porchlight.workspace import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +60,43 @@ STAGES = [
 ]
 
 
+def prepare(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Apply the stages to a data folder's documents, and return each stage's result under its name.
+
+    Each result is published as a Parquet table in ``folder`` and reread. A run that was stopped goes on after its last
+    finished stage, so other documents or settings need another folder.
+    """
+    docs, results, resuming = corpus.DOCUMENTS.load(spark, sf_dir), {}, True
+    for name, stage in STAGES:
+        table = SnapshotTable(spark, f"{folder}/{name}")
+        resuming = resuming and table.exists()
+        if not resuming:
+            kept = stage(spark, docs, sf_dir)
+            with releasing_shuffles(spark), temporary_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+                table.replace(kept)
+        docs = results[name] = table.read()
+    return results
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written to the shared folder as Parquet and reread."""
-    docs = corpus.DOCUMENTS.load(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """The last stage's result, prepared in a new part of the shared folder."""
+    *_, manifest = prepare(spark, sf_dir, new_folder(spark, "pipeline")).values()
+    return manifest
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Prepare a corpus from the command line, and report how many rows each stage gave."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("folder", help="where the stages' results are kept; name it again to resume")
+    parser.add_argument("output", help="a new Parquet folder for the packing manifest")
+    options = parser.parse_args(arguments)
+    results = prepare(build_session(), options.data_dir, options.folder)
+    *_, manifest = results.values()
+    manifest.write.parquet(options.output)
+    for name, rows in results.items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
