@@ -41,6 +41,27 @@ def test_each_stage_removes_what_it_is_for_and_changes_no_column(spark, planted)
     assert values(corpus_pipeline.run(spark, planted).where("piece = 0"), F.col("doc_id")) == list(CLEAN)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, planted, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def first(spark, docs, data_dir):
+        calls.append("first")
+        return docs.where("doc_id BETWEEN 1 AND 9")
+
+    def second(spark, docs, data_dir):
+        calls.append("second")
+        return docs.where("doc_id < 5").withColumn("checked", F.assert_true(F.col("doc_id") < 2 * len(calls)).isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    arguments = [planted, f"{tmp_path}/stages", f"{tmp_path}/manifest"]
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert calls == ["first", "second", "second"]
+    assert values(spark.read.parquet(arguments[2]), F.col("doc_id")) == [1, 2, 3, 4]
+    assert capsys.readouterr().out.splitlines()[-2:] == ["first: 9 rows", "second: 4 rows"]
+
+
 @pytest.mark.parametrize("position, n_rows", [(0, 0), (1, 7), (2, 2), (3, 300)])
 def test_a_stage_takes_nulls_repeats_and_a_long_text_without_any_label(spark, tmp_path, position, n_rows):
     rows = [*[document(None, None), document(1, "")] * 3, document(2, "a " * 600_500)]
