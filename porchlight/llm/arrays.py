@@ -66,6 +66,29 @@ def unpack(values: pa.Array, dtype: np.dtype | type | str) -> Ragged:
     return items, (offsets - offsets[0]) // items.itemsize
 
 
+def pack_rows(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value."""
+    return pack(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def unpack_rows(values: pa.Array, dtype: type) -> np.ndarray:
+    """The inverse of ``pack_rows``, for one or more rows."""
+    return unpack(values, dtype)[0].reshape(len(values), -1)
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """One or more lists of numbers, all of one length, as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().astype(dtype).reshape(len(lists), -1)
+
+
+def padded(rows: np.ndarray, items: np.ndarray, n_rows: int) -> np.ndarray:
+    """A matrix with each item in the row named beside it, in their order. Shorter rows are filled up with -1."""
+    order, lengths = np.argsort(rows, kind="stable"), np.bincount(rows, minlength=n_rows)
+    matrix = np.full((n_rows, lengths.max(initial=0)), -1)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = items[order]
+    return matrix
+
+
 def code_points(strings: pa.Array) -> Ragged:
     """The characters of strings as numbers, with their offsets. A null string is empty."""
     points = np.frombuffer(str(unpack(strings, np.uint8)[0], "utf-8").encode("utf-32-le"), "<u4")

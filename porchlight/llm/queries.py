@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from porchlight.functions.arrays import constant
 from porchlight.llm import corpus, lattice
 from porchlight.llm.block_search import is_finite
 from porchlight.llm.chat import format_conversations
+from porchlight.llm.clustering import cluster_vectors
 from porchlight.llm.corpus import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, is_held_out, training_examples
+from porchlight.llm.divergence import audit_sources
+from porchlight.llm.embedding_duplicates import embedding_duplicates
 from porchlight.llm.exact_search import exact_top_k, sparse_columns
 from porchlight.llm.hamming_search import nearest_neighbours
 from porchlight.llm.language import fit_languages
@@ -36,9 +42,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 20th embedding, the 20 others with the highest inner product, on components rounded down to 64ths."""
-    quantized = F.transform("embedding", lambda component: F.floor(64 * component.cast("double")))
     embeddings = EMBEDDINGS.load(spark, data_dir).where(is_finite("embedding"))
-    rows = embeddings.select(F.col("vec_id").alias("id"), *sparse_columns(quantized))
+    rows = embeddings.select(F.col("vec_id").alias("id"), *sparse_columns(_quantized(64)))
     return exact_top_k(rows.where("id % 20 = 0"), rows, 20).withColumnRenamed("id", "vec_id")
 
 
@@ -89,6 +94,34 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_conversations(CONVERSATIONS.load(spark, data_dir))
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near copies, its group of them, whether it is the one to keep, and the recall."""
+    found = embedding_duplicates(EMBEDDINGS.load(spark, data_dir).selectExpr("vec_id AS id", "embedding AS vector"))
+    rows = found.rows.selectExpr("id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept")
+    return rows.withColumn("audited_recall", F.lit(found.recall))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of each language, its distance from the other sources and the terms that it overuses most."""
+    return audit_sources(DOCUMENTS.load(spark, data_dir))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 40 after five rounds, on its 64 components rounded down to 256ths."""
+    embeddings = EMBEDDINGS.load(spark, data_dir).where(is_finite("embedding"))
+    rows = embeddings.select(F.col("vec_id").alias("id"), _quantized(256).alias("vector"))
+    found = cluster_vectors(rows, k=40, dimensions=64, rounds=5, seed=2)
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    return found.assignments.select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        F.get(constant(found.inertias, "array<bigint>"), "cluster").alias("cluster_inertia"),
+        F.lit(sum(found.inertias)).cast("bigint").alias("inertia"),
+        F.get(constant(digests, "array<string>"), "cluster").alias("centroid_sha256"),
+    )
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Pack documents, with a checksum in place of each piece's ids, which a loader can make again from the text."""
     tokenizer = corpus.tokenizer_path(corpus.PACKING_TOKENIZER_FILE)
@@ -96,6 +129,10 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), corpus.SEQUENCE_TOKENS)
 
 
+def _quantized(steps: int) -> Column:
+    return F.transform("embedding", lambda component: F.floor(steps * component.cast("double")))
+
+
 def _piece_model() -> PieceModel:
     return PieceModel.load(corpus.tokenizer_path(corpus.PIECE_MODEL_FILE))
 
