@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 
-TABLES = ("report_pages", "portal_pages", "mailbox_pages", "raw_messages", "listing_history", "embeddings")
+TABLES = ("report_pages", "portal_pages", "mailbox_pages", "raw_messages", "listing_history", "embeddings", "documents")
 
 
 def rows_of(frame) -> list[dict]:
