@@ -253,8 +253,10 @@ def _brute_force_links(sample: pa.Table, nodes: DataFrame, threshold: float) ->
 
 def _recall(findings: DataFrame, true_links: dict[int, int]) -> float:
     """Each audited node weighs the same, so that a large group cannot hide the loss of many pairs."""
-    found = findings.where(F.col("node").isin(*true_links)).groupBy("node").sum("n_links").collect()
-    return math.fsum(n_links / true_links[node] for node, n_links in found) / len(true_links) if true_links else 1.0
+    if not true_links:
+        return 1.0
+    found = findings.where(f"node IN ({', '.join(map(str, true_links))})").groupBy("node").sum("n_links").collect()
+    return math.fsum(n_links / true_links[node] for node, n_links in found) / len(true_links)
 
 
 def _verdicts(nodes: DataFrame, findings: DataFrame) -> DataFrame:

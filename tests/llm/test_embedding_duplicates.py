@@ -74,10 +74,11 @@ def test_a_third_of_the_rows_as_near_copies_is_counted_without_comparing_its_pai
     assert searched[0].where("in_crowd AND part > 0").selectExpr("count(*) >= 800", "max(last_partner)").first() == (True, 0)
 
 
-def test_a_diffuse_group_that_cannot_be_split_is_searched_part_against_part(spark):
+def test_a_diffuse_group_that_cannot_be_split_is_searched_part_against_part(spark, monkeypatch):
     draw = np.random.default_rng(2)
     vectors = near(draw, directions(draw, 1)[[0] * 500], 0.225)
-    n_links, components, _ = run(spark, vectors, Linking(shard_rows=128, overlap=256))
+    monkeypatch.setattr(operator, "cluster_seats", lambda nodes, *_: nodes.selectExpr("node", "draw", "-1L AS shard"))
+    n_links, components, _ = run(spark, vectors, Linking(shard_rows=128))
     true_links, true_components = all_pairs(vectors)
     assert (n_links <= true_links).all() and n_links.sum() >= 0.99 * true_links.sum()
     assert components.tolist() == true_components.tolist()
