@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from porchlight.functions.arrays import bind
 from porchlight.functions.text import NBSP, int_parse, last_token, strip_ws, substitute
 
-# Spark cannot hold a larger row.
-MAX_ROW_BYTES = 2**31 - 1
+_NUMBERS_PER_BLOCK = 4096
 
 
 def label_field(text: Column, label: Column) -> Column:
@@ -93,13 +92,24 @@ def photo_bytes(series: Column, separator: str) -> Column:
     return F.greatest(series["count"].cast("double") * F.octet_length(longest), F.lit(0.0))
 
 
-def photo_urls(series: Column) -> Column:
-    """The URLs of a series; null if it has no list, or one that is too large for a row."""
+def photo_url(series: Column, number: Column) -> Column:
+    """The URL with that number, or the fallback of a series without a count."""
+    numbered = F.concat(series["prefix"], number.cast("string"), series["suffix"])
+    return F.when(series["count"].isNull(), series["fallback"]).otherwise(numbered)
+
+
+def joined_photo_urls(series: Column, separator: str) -> Column:
+    """All URLs of a series as one text; null if it has no list.
+
+    The numbers are written out a block at a time, and what stands between two of them is then put in at one go. No URL
+    is ever an object of its own, so a long list takes little more memory than its text.
+    """
     count = series["count"]
-    numbers = F.sequence(F.lit(1), count).cast("array<string>")
-    urls = F.transform(numbers, lambda number: F.concat(series["prefix"], number, series["suffix"]))
-    return (
-        F.when(count.isNull(), F.when(has_photo_list(series), F.array(series["fallback"])))
-        .when(count < 1, F.array())
-        .when(photo_bytes(series, "") <= MAX_ROW_BYTES, urls)
-    )
+
+    def block(first: Column) -> Column:
+        return F.array_join(F.sequence(first, F.least(first + (_NUMBERS_PER_BLOCK - 1), count)).cast("array<string>"), ",")
+
+    numbers = F.array_join(F.transform(F.sequence(F.lit(1), count, F.lit(_NUMBERS_PER_BLOCK)), block), ",")
+    between = F.concat(series["suffix"], F.lit(separator), series["prefix"])
+    urls = F.concat(series["prefix"], F.replace(numbers, F.lit(","), between), series["suffix"])
+    return F.when(count.isNull(), series["fallback"]).when(count < 1, "").otherwise(urls)

@@ -27,7 +27,8 @@ def reread_rejected(pages: DataFrame, layout: ReportLayout = LAYOUT) -> DataFram
     offset = F.coalesce(record.found_offset(entry, layout), record.guessed_offset(entry, F.col("url"), layout))
     entries = entries.withColumn("used_offset", offset)
     records = with_computed(entries, "read", record.read_record(entry, F.col("used_offset"), layout))
-    records = records.withColumn("values", stored_form(record.spelt_out(F.col("read.values"), F.col("read.photos"))))
+    whole = record.spelt_out(F.col("read.values"), F.col("read.photos"), pages.sparkSession)
+    records = records.withColumn("values", stored_form(whole))
     return rename_by_spec(
         records.select(
             "page_id",

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.functions.fields import merge_records, photo_urls, shared_labels
+from porchlight.functions.fields import has_photo_list, merge_records, photo_url, shared_labels
 from porchlight.functions.text import squeeze_ws
 from porchlight.operators.columns import name_items, with_computed
+from porchlight.operators.ranges import explode_range
 from porchlight.plans.listings import record
 from porchlight.plans.listings.pages import check_pages, insist, listing_explode, rejected_pages
 from porchlight.session import run_together
@@ -23,7 +24,8 @@ ENTRY_KEY = ("page_id", "listing_idx")
 def explode_records(checked: DataFrame) -> DataFrame:
     """One row per record of the checked pages, with its ``listing_idx`` and its whole ``values``."""
     records = checked.select("*", F.inline("records"))
-    return records.withColumn("values", record.spelt_out(F.col("values"), F.col("photos"))).drop("records", "photos")
+    whole = record.spelt_out(F.col("values"), F.col("photos"), checked.sparkSession)
+    return records.withColumn("values", whole).drop("records", "photos")
 
 
 def rename_by_spec(records: DataFrame) -> DataFrame:
@@ -98,14 +100,13 @@ def cell_fields(pages: DataFrame, layout: ReportLayout = LAYOUT) -> DataFrame:
 def photos(pages: DataFrame, layout: ReportLayout = LAYOUT) -> DataFrame:
     """One row per photo of each entry; ``fallback`` marks a first image that stands in for an unreadable count.
 
-    An entry whose list is too large for Spark gives no rows. A load quarantines its page.
+    Every count gives all its rows. The photos of an entry with very many are spread over several tasks.
     """
-    entries = listing_explode(pages, [], layout).withColumn("photos", record.photo_series(F.col("entry"), layout))
-    urls = entries.select(
-        *ENTRY_KEY, F.col("photos.count").isNull().alias("fallback"), photo_urls(F.col("photos")).alias("urls")
-    )
-    return urls.select("*", F.posexplode("urls")).select(
-        *ENTRY_KEY, (F.col("pos") + 1).alias("photo_no"), F.col("col").alias("photo_url"), "fallback"
+    series, count = F.col("photos"), F.col("photos.count")
+    entries = with_computed(listing_explode(pages, [], layout), "photos", record.photo_series(F.col("entry"), layout))
+    listed = entries.where(has_photo_list(series)).select(*ENTRY_KEY, "photos")
+    return explode_range(listed, F.coalesce(count, F.lit(1)), "photo_no").select(
+        *ENTRY_KEY, "photo_no", photo_url(series, F.col("photo_no")).alias("photo_url"), count.isNull().alias("fallback")
     )
 
 

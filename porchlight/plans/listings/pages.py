@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import cache
 
@@ -9,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.arrays import count_where
-from porchlight.functions.fields import MAX_ROW_BYTES, photo_bytes
 from porchlight.functions.text import squeeze_ws
 from porchlight.operators.columns import with_computed
 from porchlight.operators.documents import FIELD_PARTS, parse_reports
 from porchlight.plans.listings import record
-from porchlight.site import LAYOUT, URL_SEPARATOR, ReportLayout
+from porchlight.site import LAYOUT, ReportLayout
 
 LOADABLE = "loadable"
 REJECTED_SCHEMA = "page_id bigint, run_id bigint, fetched_at timestamp, url string, title string, reason string"
@@ -26,6 +26,18 @@ def title_gate(pages: DataFrame, expected: str, name: str) -> DataFrame:
     return titled.withColumn(name, F.col("title").eqNullSafe(expected))
 
 
+def may_be_titled(html: Column, expected: str) -> Column:
+    """A test of a page's source, in the JVM, that no page fails whose title is ``expected``.
+
+    Some title tag must be followed by that text, in any spacing. The test gives up and passes the page at the first
+    thing that only a parser can judge: an entity in the text, or a quote or bracket in the tag.
+    """
+    space, rest = r"\p{IsWhite_Space}*+", r"(?:[&<]|\z)"
+    for character in reversed(expected.replace(" ", "")):
+        rest = f"(?:&|{re.escape(character)}{space}{rest})"
+    return html.rlike(rf"""<(?i:title)[^<>"']*+(?:[<"']|>{space}{rest})""") if expected else F.lit(True)
+
+
 def split_pages(pages: DataFrame, table_parts: Sequence[str] = (), layout: ReportLayout = LAYOUT) -> DataFrame:
     """One row per page: ``html`` gives way to ``title``, ``is_report``, ``entries``, ``n_entries`` and ``over_cap``.
 
@@ -43,9 +55,13 @@ def split_pages(pages: DataFrame, table_parts: Sequence[str] = (), layout: Repor
 
 
 def listing_explode(pages: DataFrame, table_parts: Sequence[str] = (), layout: ReportLayout = LAYOUT) -> DataFrame:
-    """One row per entry: its page's columns, ``listing_idx``, the parsed ``entry`` and its ``offset``."""
+    """One row per entry: its page's columns, ``listing_idx``, the parsed ``entry`` and its ``offset``.
+
+    Pages that cannot be reports are dropped at the scan, and are never sent to the parser.
+    """
     page_columns = [name for name in pages.columns if name != "html"]
-    entries = split_pages(pages, table_parts, layout).select(*page_columns, F.explode("entries").alias("entry"))
+    likely = pages.where(may_be_titled(F.col("html"), layout.title))
+    entries = split_pages(likely, table_parts, layout).select(*page_columns, F.explode("entries").alias("entry"))
     offset = record.guessed_offset(F.col("entry"), F.col("url"), layout)
     return with_computed(entries, "offset", offset).withColumn("listing_idx", F.col("entry.listing_idx"))
 
@@ -60,7 +76,7 @@ def judge_pages(pages: DataFrame, table_parts: Sequence[str], layout: ReportLayo
 
     ``n_bad`` counts the records with an unreadable field. ``outcome`` is the first of ``no_html``,
     ``wrong_title``, ``no_entries``, ``id_gap`` and ``bad_field`` that applies, else ``loadable``. ``rejection`` is
-    why a load leaves the page out: such an outcome, or ``oversized_photo_list`` if no row could hold an entry's URLs.
+    why a load leaves the page out: such an outcome, or ``oversized_photo_list`` if an entry has too many URLs for a row.
     """
     split = split_pages(pages.withColumn("has_html", F.col("html").isNotNull()), table_parts, layout)
     n_bad = count_where(F.col("records"), lambda read: F.exists(read["values"], F.isnull))
@@ -72,7 +88,7 @@ def judge_pages(pages: DataFrame, table_parts: Sequence[str], layout: ReportLayo
         .when(F.col("n_bad") > 0, "bad_field")
         .otherwise(LOADABLE)
     )
-    oversized = F.exists("records", lambda read: photo_bytes(read["photos"], URL_SEPARATOR) > MAX_ROW_BYTES)
+    oversized = F.exists("records", lambda read: record.is_oversized(read["photos"], pages.sparkSession))
     rejection = F.when(F.col("outcome") != LOADABLE, F.col("outcome")).when(oversized, "oversized_photo_list")
     read = with_computed(split, "records", _records(layout)).withColumn("n_bad", n_bad)
     return read.withColumn("outcome", outcome).withColumn("rejection", rejection).drop("has_html")

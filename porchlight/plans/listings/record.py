@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.functions import fields
@@ -17,6 +17,11 @@ from porchlight.functions.arrays import bind, constant, count_where
 from porchlight.functions.text import empty_sentinel, int_parse, money_clean, strip_ws, substitute, title_case
 from porchlight.site import BLANK, FIELD_NAMES, URL_SEPARATOR, CellField, HeaderRow, LabelledField, ReportLayout
 
+# Building, shuffling and storing a value takes a task several times its size in memory.
+PHOTO_LIST_SETTING = "spark.porchlight.photoListBytes"
+_DEFAULT_PHOTO_LIST_BYTES = 128 << 20
+_MAX_ROW_BYTES = 2**31 - 1
+
 
 def has_tour(entry: Column, layout: ReportLayout) -> Column:
     """Whether the entry's text mentions a virtual tour."""
@@ -124,10 +129,15 @@ def read_record(entry: Column, offset: Column, layout: ReportLayout) -> Column:
     return bind(photo_series(entry, layout), with_photos)
 
 
-def spelt_out(values: Column, photos: Column) -> Column:
-    """A record's values with ``image_urls``. A list that is too large for a row is unreadable, and never shortened."""
-    fits = fields.photo_bytes(photos, URL_SEPARATOR) <= fields.MAX_ROW_BYTES
-    image_urls = F.when(fits, F.array_join(fields.photo_urls(photos), URL_SEPARATOR))
+def is_oversized(photos: Column, spark: SparkSession) -> Column:
+    """Whether the URLs, as one value, would exceed ``spark.porchlight.photoListBytes``. They are not built to tell."""
+    limit = int(spark.conf.get(PHOTO_LIST_SETTING, str(_DEFAULT_PHOTO_LIST_BYTES)))
+    return fields.photo_bytes(photos, URL_SEPARATOR) > min(limit, _MAX_ROW_BYTES)
+
+
+def spelt_out(values: Column, photos: Column, spark: SparkSession) -> Column:
+    """A record's values with ``image_urls``. An oversized list is unreadable, and never shortened."""
+    image_urls = F.when(~is_oversized(photos, spark), fields.joined_photo_urls(photos, URL_SEPARATOR))
     return F.concat(F.slice(values, 1, len(FIELD_NAMES) - 1), F.array(image_urls))
 
 
