@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from porchlight.functions.json_objects import parse_object
 from porchlight.functions.text import first_match
 from porchlight.operators.columns import with_computed
-from porchlight.sinks.dated import publish_staged, stage_rows, staged_folder
-from porchlight.sinks.folders import read_back, set_aside
+from porchlight.sinks.commits import staged_folder
+from porchlight.sinks.folders import read_back
+from porchlight.sinks.named_loads import NamedLoad
 from porchlight.site import FIELD_NAMES, INTEGER_NAMES
 from porchlight.sources.tables import HISTORY_COLUMNS, LISTING_HISTORY
 from porchlight.workspace import materialize_measured
@@ -19,21 +20,26 @@ DUMP_MEMBERS = {name: "sub_Style" if name == "sub_style" else name for name in (
 DUMP_SCHEMA = ", ".join(f"{member} string" for member in DUMP_MEMBERS.values())
 
 
-def import_dump(spark: SparkSession, folder: str, target: str, quarantine: str) -> None:
+def import_dump(spark: SparkSession, folder: str, target: str, quarantine: str, name: str | None = None) -> None:
     """Append the JSON lines in ``folder`` to the listing table, and the unreadable ones to ``quarantine``.
 
-    Text is stored exactly as dumped, and an absent member as null. The rows appear in the table only once those
-    stored and those rejected are seen to add up to the lines read.
+    Text is stored exactly as dumped, and an absent member as null. The rows appear in the table all at once, after those
+    stored and those rejected are seen to add up to the lines read. Running a stopped import again completes it, and
+    running a finished one again adds nothing. An import is known by its ``name``, or else by its files.
     """
+    name = name or _dump_name(spark, folder)
+    load = NamedLoad(spark, target, name)
+    if load.resume():
+        return
     lines, counts = materialize_measured(
         read_dump(spark.read.text(folder, recursiveFileLookup=True)), n_read=F.count("*"), n_rejected=F.count("reason")
     )
-    staged = stage_rows(lines.where("reason IS NULL").selectExpr(*HISTORY_COLUMNS), target)
+    staged = load.stage(lines.where("reason IS NULL").selectExpr(*HISTORY_COLUMNS))
     n_stored = read_back(spark, staged_folder(target, staged), LISTING_HISTORY.schema).count()
     if n_stored + counts["n_rejected"] != counts["n_read"]:
         raise RuntimeError(f"of {counts['n_read']} lines, {n_stored} were stored and {counts['n_rejected']} rejected")
-    set_aside(lines.where("reason IS NOT NULL").select("reason", "line"), quarantine)
-    publish_staged(spark, target, staged)
+    NamedLoad(spark, quarantine, name).append(lines.where("reason IS NOT NULL").select("reason", "line"))
+    load.publish(staged)
 
 
 def read_dump(lines: DataFrame) -> DataFrame:
@@ -49,5 +55,11 @@ def read_dump(lines: DataFrame) -> DataFrame:
     return judged.selectExpr(*HISTORY_COLUMNS, "reason", "IF(reason IS NULL, NULL, value) AS line")
 
 
+def _dump_name(spark: SparkSession, folder: str) -> str:
+    """A name that changes with any file's path, size or time. No file is opened."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return f"dump {files.select(F.bit_xor(F.xxhash64('path', 'length', 'modificationTime'))).first()[0]}"
+
+
 def _whole_number(text: Column) -> Column:
     return first_match(text, r"\A([+-]?[0-9]+)\z").try_cast("bigint")

@@ -14,6 +14,7 @@ from porchlight.plans.listings.extract import explode_records, rename_by_spec
 from porchlight.plans.listings.pages import check_pages, insist, is_rejected, rejected_pages
 from porchlight.sinks.dated import ingest_append, ingest_overwrite
 from porchlight.sinks.folders import set_aside
+from porchlight.sinks.named_loads import NamedLoad
 from porchlight.site import LAYOUT, ReportLayout
 from porchlight.workspace import materialize
 
@@ -58,12 +59,35 @@ def load_pages(
     write(load_rows(checked, *origin, run_date=run_date), target)
 
 
-def reload_totals(listings: DataFrame, batch: DataFrame) -> DataFrame:
-    """Control totals per date and county after a reload; ``replaced`` marks the dates that the batch had."""
-    totals = listings.groupBy("ingest_date", "county").agg(
+def load_pages_whole(
+    pages: DataFrame,
+    target: str,
+    quarantine: str,
+    name: str,
+    run_date: date | None = None,
+    layout: ReportLayout = LAYOUT,
+) -> None:
+    """Like ``load_pages``, but the rows of all dates appear at one moment, and a load of that ``name`` lands once.
+
+    A stopped load shows no row and holds up no other. Running it again completes it.
+    """
+    load = NamedLoad(pages.sparkSession, target, name)
+    if not load.resume():
+        checked = materialize(check_pages(pages, layout))
+        NamedLoad(pages.sparkSession, quarantine, name).append(rejected_pages(checked))
+        load.append(load_rows(checked, run_date=run_date))
+
+
+def control_totals(listings: DataFrame, *keys: str) -> DataFrame:
+    """The rows, distinct numbers and summed prices of each date, or of each date and further ``keys``."""
+    return listings.groupBy("ingest_date", *keys).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("ml_num").alias("n_listings"),
         F.sum("last_price").alias("price_sum"),
     )
+
+
+def reload_totals(listings: DataFrame, batch: DataFrame) -> DataFrame:
+    """Control totals per date and county after a reload; ``replaced`` marks the dates that the batch had."""
     batch_dates = batch.select("ingest_date", F.lit(True).alias("replaced")).distinct()
-    return totals.join(batch_dates, "ingest_date", "left").fillna(False, "replaced")
+    return control_totals(listings, "county").join(batch_dates, "ingest_date", "left").fillna(False, "replaced")

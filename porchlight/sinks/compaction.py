@@ -1,34 +1,41 @@
 """Merges the small files of a dated table without changing a row.
 
-A compaction stages the new files, checks them, and records which old files they stand for. Only then does it swap
-them, and whoever compacts next finishes a swap that was stopped. No file is deleted: the old ones stay under the
-table's ``_replaced`` folder, where readers do not look, until the storage's retention rules remove them.
+A compaction writes new files for some dates and checks them. It then swaps them in one date at a time, each swap being
+one change of the table's ``CommitLog``. Whoever compacts next finishes the swaps that were stopped.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight import storage
 from porchlight.functions.arrays import constant
-from porchlight.sinks.dated import DATE_COLUMN, date_folders, publish_staged, staged_folder
+from porchlight.sinks.commits import CommitLog, staged_folder
+from porchlight.sinks.dated import DATE_COLUMN, date_folders
 
 FILE_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
 class _Day:
-    """A date's data files, by their paths within the table, and how many files their bytes need."""
+    """A date's folder, its data files by their paths within the table, and how many files their bytes need."""
 
+    folder: str
     files: list[str]
     n_needed: int
 
+    @property
+    def iso_date(self) -> str:
+        return self.folder.partition("=")[2]
+
 
 def compact(
     spark: SparkSession,
@@ -36,60 +43,63 @@ def compact(
     file_bytes: int = FILE_BYTES,
     first_date: date | None = None,
     last_date: date | None = None,
+    dates_per_step: int = 128,
 ) -> DataFrame:
     """Rewrite the dates that have at least twice the files they need; give each date's file count before and after.
 
-    Loads may append meanwhile, because only the files seen at the start are replaced. Readers should wait for the
-    swap, and there is one compaction at a time.
+    Loads may append meanwhile, because only the files seen at the start are replaced, and never those of an unfinished
+    load. They may also replace a date: its swap is then abandoned. There is one compaction at a time, and it holds the
+    file names of ``dates_per_step`` dates at once.
     """
     finish_swaps(spark, table)
-    span = (first_date or date.min, last_date or date.max)
-    before = _list_days(spark, table, file_bytes, *span)
-    if crowded := {day: found for day, found in before.items() if len(found.files) >= 2 * found.n_needed}:
-        _prepare_swap(spark, table, crowded)
-        finish_swaps(spark, table)
-
-    counts = [
-        {DATE_COLUMN: day, "n_files_before": len(before[day].files), "n_files_after": len(found.files)}
-        for day, found in _list_days(spark, table, file_bytes, *span).items()
-        if day in before
-    ]
+    first, last = (f"{DATE_COLUMN}={day}" for day in (first_date or date.min, last_date or date.max))
+    counts = []
+    for folders in batched((name for name in date_folders(spark, table) if first <= name <= last), dates_per_step):
+        before = after = _list_days(spark, table, folders, file_bytes)
+        if crowded := [day for day in before if len(day.files) >= 2 * day.n_needed]:
+            _prepare_swaps(spark, table, crowded)
+            finish_swaps(spark, table)
+            after = _list_days(spark, table, folders, file_bytes)
+        counts += [
+            {DATE_COLUMN: old.iso_date, "n_files_before": len(old.files), "n_files_after": len(new.files)}
+            for old, new in zip(before, after)
+        ]
     report = constant(counts, f"array<struct<{DATE_COLUMN}: date, n_files_before: int, n_files_after: int>>")
     return spark.range(1, numPartitions=1).select(F.inline(report))
 
 
 def finish_swaps(spark: SparkSession, table: str) -> None:
-    """Carry out what is left of every swap that was prepared."""
-    for name in storage.child_names(spark, f"{table}/_swaps/prepared"):
-        old_files = [row.value for row in spark.read.text(f"{table}/_swaps/old_files/{name}").collect()]
-        remaining = [file for file in old_files if storage.exists(spark, f"{table}/{file}")]
-        storage.move(spark, table, f"{table}/_replaced/{name}", remaining)
-        publish_staged(spark, table, name)
-        storage.move(spark, f"{table}/_swaps/prepared", f"{table}/_swaps/finished", [name])
+    """Carry out every swap that was prepared, or abandon it if its old files are no longer the table's."""
+    log = CommitLog(spark, table)
+    for change in sorted(log.open_changes(), key=lambda change: change.folders):
+        if change.replaced:
+            log.finish(change)
 
 
-def _prepare_swap(spark: SparkSession, table: str, days: dict[str, _Day]) -> None:
-    name, old_files = uuid.uuid4().hex, [file for found in days.values() for file in found.files]
+def _prepare_swaps(spark: SparkSession, table: str, days: Sequence[_Day]) -> None:
+    staged, paths = uuid.uuid4().hex, [f"{table}/{file}" for day in days for file in day.files]
     # Some loads store each row's origin in further columns, which must survive.
-    old = spark.read.options(basePath=table, mergeSchema=True).parquet(*(f"{table}/{file}" for file in old_files))
-    n_files = constant({day: found.n_needed for day, found in days.items()}, "map<string, int>")
+    old = spark.read.options(basePath=table, mergeSchema=True).parquet(*paths)
+    n_files = constant({day.iso_date: day.n_needed for day in days}, "map<string, int>")
     file_no = F.pmod(F.xxhash64(*old.columns), n_files[F.col(DATE_COLUMN).cast("string")])
-    dealt = old.repartition(sum(found.n_needed for found in days.values()), DATE_COLUMN, file_no)
-    dealt.write.partitionBy(DATE_COLUMN).parquet(staged_folder(table, name))
+    dealt = old.repartition(sum(day.n_needed for day in days), DATE_COLUMN, file_no)
+    dealt.write.partitionBy(DATE_COLUMN).parquet(staged_folder(table, staged))
 
-    new = spark.read.schema(old.schema).parquet(staged_folder(table, name))
+    new = spark.read.schema(old.schema).parquet(staged_folder(table, staged))
     if differing := {str(day) for day, _ in _row_counts(old) ^ _row_counts(new)}:
         raise RuntimeError(f"compaction changed the row count of {sorted(differing)}; the old files stay")
-    spark.createDataFrame(old_files, "string").coalesce(1).write.text(f"{table}/_swaps/old_files/{name}")
-    storage.create_marker(spark, f"{table}/_swaps/prepared/{name}")
-
-
-def _list_days(spark: SparkSession, table: str, file_bytes: int, first: date, last: date) -> dict[str, _Day]:
-    days = {}
-    for folder in date_folders(spark, table):
-        if first.isoformat() <= (day := folder.partition("=")[2]) <= last.isoformat():
-            sizes = storage.data_files(spark, f"{table}/{folder}")
-            days[day] = _Day([f"{folder}/{name}" for name in sizes], math.ceil(sum(sizes.values()) / file_bytes) or 1)
+    for day in days:
+        CommitLog(spark, table).begin(f"swap {staged} {day.iso_date}", staged, [day.folder], day.files)
+
+
+def _list_days(spark: SparkSession, table: str, folders: Sequence[str], file_bytes: int) -> list[_Day]:
+    listed = {folder: storage.data_files(spark, f"{table}/{folder}") for folder in folders}
+    # A load opens its record before it moves a file in, so the records are read after the files.
+    unfinished = tuple(change.key for change in CommitLog(spark, table).open_changes())
+    days = []
+    for folder, files in listed.items():
+        sizes = {f"{folder}/{name}": size for name, size in files.items() if not name.startswith(unfinished)}
+        days.append(_Day(folder, list(sizes), math.ceil(sum(sizes.values()) / file_bytes) or 1))
     return days
 
 

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from porchlight import storage
+from porchlight.sinks.commits import staged_folder
 from porchlight.sinks.folders import read_back
 
 DATE_COLUMN = "ingest_date"
@@ -51,10 +52,6 @@ def stage_rows(rows: DataFrame, path: str) -> str:
     return name
 
 
-def staged_folder(path: str, name: str) -> str:
-    return f"{path}/_staged/{name}"
-
-
 def publish_staged(spark: SparkSession, path: str, name: str) -> None:
     """Move staged rows into the table. Repeating this moves only what is left."""
     move_dates(spark, staged_folder(path, name), path)

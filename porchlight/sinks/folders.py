@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from porchlight import storage
+from porchlight.sinks.commits import CommitLog
 
 
 def write_new(rows: DataFrame, path: str) -> DataFrame:
@@ -20,8 +21,9 @@ def set_aside(rows: DataFrame, path: str) -> None:
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A written table with its columns in the order of ``schema``; empty if nothing was written yet."""
+    """A table's committed rows with the columns in the order of ``schema``; empty if nothing was written yet."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    paths = [path] if storage.exists(spark, path) else []
-    return spark.read.schema(schema).parquet(*paths).selectExpr(*schema.fieldNames())
+    reader = spark.read.schema(schema)
+    rows = CommitLog(spark, path).read(lambda: reader.parquet(path)) if storage.exists(spark, path) else reader.parquet()
+    return rows.selectExpr(*schema.fieldNames())

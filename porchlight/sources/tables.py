@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from porchlight import storage
+from porchlight.sinks.commits import CommitLog
 from porchlight.site import FIELD_NAMES, INTEGER_NAMES
 
 # Spark makes no scan task smaller than this, however much work the compressed bytes stand for.
@@ -32,9 +33,9 @@ class Table:
         return f"{data_dir.rstrip('/')}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The table at ``path``. Files that lack one of its columns are refused, and not read as nulls."""
+        """The committed rows at ``path``. Files that lack one of the columns are refused, and not read as nulls."""
         self._require_columns(spark, path)
-        return self._spread(spark.read.schema(self.schema).parquet(path), path)
+        return self._spread(CommitLog(spark, path).read(lambda: spark.read.schema(self.schema).parquet(path)), path)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table in a data folder."""

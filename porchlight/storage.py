@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# A move is a round trip to the storage, and on an object store a copy.
+_MOVES_AT_ONCE = 16
+
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,10 +27,31 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(status.getPath().getName() for status in _children(spark, folder))
+
+
+def count_children(spark: SparkSession, folder: str) -> int:
+    """The number of ``child_names``, without fetching them."""
+    return len(_children(spark, folder))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, failing if it exists."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if it is not there."""
+    file_system, location = locate(spark, path)
+    try:
+        with closing(file_system.open(location)) as stream:
+            return stream.readAllBytes().decode()
+    except Py4JJavaError:
+        if file_system.exists(location):
+            raise
+        return None
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -41,22 +68,26 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def move(spark: SparkSession, source: str, target: str, names: Iterable[str]) -> None:
     """Move files or folders below ``source`` to the same names below ``target``, failing if one is taken."""
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    file_system, _ = locate(spark, source)
-    for name in names:
-        destination = path(f"{target}/{name}")
-        file_system.mkdirs(destination.getParent())
-        if file_system.exists(destination) or not file_system.rename(path(f"{source}/{name}"), destination):
-            raise OSError(f"cannot move {name} from {source} to {target}")
+    _move_all(spark, {f"{source}/{name}": f"{target}/{name}" for name in names})
+
+
+def rename(spark: SparkSession, folder: str, new_names: Mapping[str, str]) -> None:
+    """Give files below ``folder`` other names below it, failing if one is taken."""
+    _move_all(spark, {f"{folder}/{old}": f"{folder}/{new}" for old, new in new_names.items()})
 
 
 def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The size of each file directly inside ``folder`` that Spark's readers do not skip."""
-    file_system, location = locate(spark, folder)
-    sizes = {status.getPath().getName(): status.getLen() for status in file_system.listStatus(location)}
+    """The size of each file directly inside ``folder`` that Spark's readers do not skip; none if it does not exist."""
+    sizes = {status.getPath().getName(): status.getLen() for status in _children(spark, folder)}
     return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     file_system, location = locate(spark, path)
@@ -73,3 +104,21 @@ def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
                 folders.append(status.getPath())
             else:
                 yield status.getLen()
+
+
+def _children(spark: SparkSession, folder: str) -> Sequence:
+    file_system, location = locate(spark, folder)
+    return file_system.listStatus(location) if file_system.exists(location) else []
+
+
+def _move_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        for moved in [pool.submit(_move_one, spark, source, target) for source, target in targets.items()]:
+            moved.result()
+
+
+def _move_one(spark: SparkSession, source: str, target: str) -> None:
+    (file_system, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"cannot move {source} to {target}")

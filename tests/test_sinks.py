@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from porchlight.sinks import compaction, dated
 from porchlight.sinks.batches import UpdateTable
+from porchlight.sinks.commits import CommitLog
 from porchlight.sinks.dated import ingest_append, ingest_append_once
 from porchlight.sinks.snapshot import KeyedTable, SnapshotTable
 from tests.support.compare import assert_tuples, plan_of
@@ -94,7 +95,7 @@ def test_a_stopped_compaction_resumes_beside_a_new_load(spark, table, monkeypatc
     for _ in range(2):
         ingest_append(rows_on(spark, 1, 2), table)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(compaction, "publish_staged", stop)
+        patch.setattr(CommitLog, "_commit", stop)
         compaction.compact(spark, table)
     ingest_append(rows_on(spark, 2), table)
     assert_tuples(compaction.compact(spark, table), (date(2024, 1, 1), 1, 1), (date(2024, 1, 2), 2, 1))
