@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.dates import SECONDS_PER_DAY, seconds_between
+from porchlight.functions.mail_query import mail_condition
 from porchlight.operators.joins import attach
 from porchlight.operators.ordering import max_so_far
 from porchlight.plans.ingest.portal import portal_visits
@@ -62,22 +63,24 @@ def export_login_links(
     login_address: str = LOGIN_ADDRESS,
     carry_forward: bool = False,
     label: str | None = None,
+    query: str = "",
 ) -> DataFrame:
     """Write the login links of one mailbox or all to a new ``folder``, and return them.
 
-    With a ``label``, only the messages that have it are searched and numbered, as in a mailbox query. Beside
+    With a ``label`` or a mailbox ``query``, only the messages that match are searched and numbered. Beside
     ``links``, the folder gets each scan's count of messages, and of matches, in ``scan_counts``, and what could not be
     read in ``bad_pages`` and ``bad_messages``.
     """
+    search = mail_condition(query) & (F.lit(True) if label is None else F.array_contains("label_ids", label))
     results, fetched = materialize_together(
         scans.parse_results(message_filter(mailbox_pages, mailbox)),
-        inspect_mail(message_filter(raw_messages, mailbox), label, sender, login_address),
+        inspect_mail(message_filter(raw_messages, mailbox), search, sender, login_address),
     )
     counts = scans.message_count(results)
-    if label is None:
+    if label is None and not query.strip():
         searched = message_fetch(scans.message_ordinal(results), fetched)
     else:
-        matches = materialize(message_fetch(scans.listed_ids(results.drop("fault")), fetched.where("has_label")))
+        matches = materialize(message_fetch(scans.listed_ids(results.drop("fault")), fetched.where("is_match")))
         n_matches = matches.groupBy("scan_id").agg(F.count("*").alias("n_matches"))
         searched, counts = scans.number_matches(matches), counts.join(n_matches, "scan_id", "left").fillna(0)
 
@@ -144,7 +147,7 @@ def funnel(
 ) -> DataFrame:
     """Per mailbox, how many of its listed messages get through each step on the way to a signed-in run."""
     listed = scans.listed_ids(results).select(MESSAGE_KEY).distinct()
-    fetched = materialize(inspect_mail(raw_messages, sender=sender, login_address=login_address))
+    fetched = materialize(inspect_mail(raw_messages, F.lit(True), sender, login_address))
     opened = portal_visits(portal_pages).groupBy(F.col("url").alias("login_url")).agg(F.max("signed_in").alias("ok"))
     was_fetched = F.col("from_sender").isNotNull()
     return (

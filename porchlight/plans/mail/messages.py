@@ -70,18 +70,17 @@ def agent_mail(raw_messages: DataFrame, sender: str = AGENT_SENDER, login_addres
 
 
 def inspect_mail(
-    raw_messages: DataFrame, label: str | None = None, sender: str = AGENT_SENDER, login_address: str = LOGIN_ADDRESS
+    raw_messages: DataFrame, search: Column, sender: str = AGENT_SENDER, login_address: str = LOGIN_ADDRESS
 ) -> DataFrame:
     """All that a search needs to know of each distinct message, from one pass over its bytes.
 
-    That is its ``fault``, whether it ``has_label`` and, if it has and is ``from_sender``, its date and login URL.
+    That is its ``fault``, whether it ``is_match`` and, if it is and is ``from_sender``, its date and login URL.
     """
-    has_label = F.lit(True) if label is None else F.array_contains("label_ids", label).eqNullSafe(True)
-    messages = with_headers(with_content(raw_messages.withColumn("has_label", has_label), "has_label"))
-    from_sender = F.col("has_label") & F.col("sender").eqNullSafe(sender)
+    messages = with_headers(with_content(raw_messages, "label_ids")).withColumn("is_match", search.eqNullSafe(True))
+    from_sender = F.col("is_match") & F.col("sender").eqNullSafe(sender)
     wanted = [F.when(from_sender, F.col(name)).alias(name) for name in ("date_text", "content")]
     return (
-        with_token(messages.select(*MESSAGE_KEY, "fault", "has_label", from_sender.alias("from_sender"), *wanted))
+        with_token(messages.select(*MESSAGE_KEY, "fault", "is_match", from_sender.alias("from_sender"), *wanted))
         .withColumn("login_url", login_url(F.col("token"), login_address))
         .drop("token")
         .distinct()

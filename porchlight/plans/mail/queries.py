@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.operators.columns import union_by_name
-from porchlight.plans.mail import logins, messages, scans
+from porchlight.plans.mail import logins, messages, scans, search
 from porchlight.sinks.snapshot import KeyedTable
-from porchlight.site import AGENT_SENDER, LOGIN_ADDRESS
+from porchlight.site import AGENT_ADDRESS, AGENT_SENDER, LOGIN_ADDRESS
 from porchlight.sources.tables import MAILBOX_PAGES, PORTAL_PAGES, RAW_MESSAGES
 from porchlight.workspace import new_folder
 
@@ -18,6 +18,14 @@ DAILY_SEARCHES = (
     {"label": "INBOX", "sender": f"Listing Desk {AGENT_SENDER}", "login_address": "https://desk.example/enter"},
 )
 
+# The standing mailbox queries: everything, new mail from the agent, older mail worth filing, and read mail of others.
+SAVED_QUERIES = (
+    "",
+    f"label:UNREAD from:{AGENT_ADDRESS} after:2024/05/01",
+    "before:2024/05/06 label:IMPORTANT OR -label:INBOX",
+    '-(from:"listing desk" OR label:UNREAD)',
+)
+
 
 def login_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date and login URL of each listed message from the agent."""
@@ -77,6 +85,11 @@ def mailbox_label_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.search_mailboxes(RAW_MESSAGES.load(spark, data_dir), label="UNREAD")
 
 
+def mailbox_query_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mailbox's matches of each of the saved queries, newest first."""
+    return search.answer_queries(RAW_MESSAGES.load(spark, data_dir), SAVED_QUERIES, new_folder(spark, "answers"))
+
+
 def mail_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's headers, send time and body."""
     return messages.decode_messages(RAW_MESSAGES.load(spark, data_dir))
