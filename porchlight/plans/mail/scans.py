@@ -21,7 +21,13 @@ _PAGES_PER_BLOCK = 4096
 
 
 def parse_results(mailbox_pages: DataFrame) -> DataFrame:
-    """Each distinct result page with the ``ids`` it lists, its ``next_token`` and its ``fault``, if any.
+    """Each distinct result page, read as in ``read_responses``."""
+    pages = mailbox_pages.select("scan_id", "mailbox", "page_no", "page_token", "listed_at", "response")
+    return read_responses(pages).distinct()
+
+
+def read_responses(pages: DataFrame) -> DataFrame:
+    """Replace each ``response`` with the ``ids`` it lists, its ``next_token`` and its ``fault``, if any.
 
     A fault is ``null_response``, ``malformed`` or ``error_response``. A cut response lists nothing, even if its
     first elements could be read.
@@ -33,20 +39,9 @@ def parse_results(mailbox_pages: DataFrame) -> DataFrame:
         .when(answer.isNull(), "malformed")
         .when(answer["error"].isNotNull(), "error_response")
     )
-    return (
-        with_computed(mailbox_pages, "answer", parse_object(response, RESPONSE_SCHEMA))
-        .select(
-            "scan_id",
-            "mailbox",
-            "page_no",
-            "page_token",
-            "listed_at",
-            F.coalesce(F.array_compact(ids), F.array()).alias("ids"),
-            answer["nextPageToken"].alias("next_token"),
-            fault.alias("fault"),
-        )
-        .distinct()
-    )
+    read = {"ids": F.coalesce(F.array_compact(ids), F.array()), "next_token": answer["nextPageToken"], "fault": fault}
+    answered = with_computed(pages, "answer", parse_object(response, RESPONSE_SCHEMA))
+    return answered.withColumns(read).drop("response", "answer")
 
 
 def faulty_results(results: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Folder trees of saved pages and exported mail. Each file is one row."""
+"""Folder trees of saved pages, scan results and exported mail. Each file is one row."""
 
 from __future__ import annotations
 
@@ -7,7 +7,13 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from porchlight.functions.json_objects import parse_object
 from porchlight.functions.text import substitute
+from porchlight.operators.columns import with_computed
+from porchlight.operators.joins import attach
+
+RESULT_FILE_SCHEMA = "scan_id bigint, mailbox string, page_token string, response string"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Spark puts at most 32 small files into a split, which is less work than starting a Python task.
 _SPLITS_PER_TASK = 32
@@ -15,19 +21,34 @@ _SPLITS_PER_TASK = 32
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """``<fetch date>/<page id>.html`` files as ``path``, ``page_id``, ``fetch_date``, ``n_bytes`` and ``html``."""
-    return _whole_files(spark, folder, ".html").select(
-        "path",
-        F.col("name").try_cast("bigint").alias("page_id"),
-        F.col("parent").try_cast("date").alias("fetch_date"),
-        "n_bytes",
-        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
-    )
+    return _as_pages(_whole_files(spark, folder, ".html"))
 
 
-def read_url_index(spark: SparkSession, path: str) -> DataFrame:
-    """JSON lines of ``page_id`` and ``url`` as one row per page. A line that cannot be read fails the job."""
+def stream_page_files(spark: SparkSession, folder: str, batch_files: int = 200_000) -> DataFrame:
+    """``read_page_files`` as a stream, which takes new folders too. A backlog is cut into batches of ``batch_files``.
+
+    A file is read once, when it is first seen, so it must be written under another name and then renamed. It is taken
+    however old its time stamp is; Spark would by default ignore those a week older than the newest.
+    """
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.html", "maxFileAge": "100000d"}
+    files = spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, maxFilesPerTrigger=batch_files, **options)
+    return _as_pages(_with_names(files, ".html"))
+
+
+def read_url_index(spark: SparkSession, path: str, page_ids: DataFrame | None = None) -> DataFrame:
+    """JSON lines of ``page_id`` and ``url`` as one row per page, for all or some. An unreadable line fails the job."""
     lines = spark.read.json(path, "page_id bigint, url string", mode="FAILFAST")
-    return lines.groupBy("page_id").agg(F.min("url").alias("url"))
+    wanted = lines if page_ids is None else attach(lines, page_ids, ["page_id"], "semi")
+    return wanted.groupBy("page_id").agg(F.min("url").alias("url"))
+
+
+def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``.json`` files that each hold one result page of a mailbox scan, with their ``path``.
+
+    All other columns are null for a file that is not one JSON object.
+    """
+    page = parse_object(F.make_valid_utf8(F.col("content").cast("string")), RESULT_FILE_SCHEMA)
+    return with_computed(_whole_files(spark, folder, ".json"), "page", page).select("path", "page.*")
 
 
 def read_mail_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,10 +58,29 @@ def read_mail_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def in_larger_tasks(files: DataFrame) -> DataFrame:
+    """Gather a scan of many small files into fewer tasks, but enough for every core."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(cores, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+
+
 def _whole_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """Files at any depth with their own and their folder's name, which may be percent-encoded."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-    files = files.coalesce(max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+    return _with_names(in_larger_tasks(files), suffix)
+
+
+def _as_pages(files: DataFrame) -> DataFrame:
+    return files.select(
+        "path",
+        F.col("name").try_cast("bigint").alias("page_id"),
+        F.col("parent").try_cast("date").alias("fetch_date"),
+        "n_bytes",
+        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
+    )
+
+
+def _with_names(files: DataFrame, suffix: str) -> DataFrame:
+    """Files with their own and their folder's name, which may be percent-encoded."""
 
     def path_part(group: int) -> Column:
         part = F.regexp_extract("path", rf"([^/]*)/([^/]*){re.escape(suffix)}\z", group)

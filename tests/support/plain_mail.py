@@ -90,3 +90,30 @@ def scan_links(data_dir: str) -> list[dict]:
     from_agent = agent_mail(data_dir)
     keyed = (((row["mailbox"], row["id"]), row) for row in listed(data_dir))
     return [{**row, **from_agent[key]} for key, row in keyed if key in from_agent]
+
+
+def chained(result_pages: list[dict]) -> list[dict]:
+    """Each scan's ids, by walking from one page to the next."""
+    distinct = {(page["scan_id"], page["page_token"], page["mailbox"], page["response"]) for page in result_pages}
+    rows = []
+    for scan_id in {page[0] for page in distinct}:
+        ids, asked, token, status = [], set(), None, None
+        while not status:
+            fitting, answer = [page[2:] for page in distinct if page[:2] == (scan_id, token)], None
+            with suppress(IndexError, TypeError, ValueError):
+                answer = json.loads(fitting[0][1])
+            if len(fitting) != 1:
+                status = "forked" if fitting else "broken"
+            elif token in asked:
+                status = "circular"
+            elif not isinstance(answer, dict) or answer.get("error") is not None:
+                status = "bad_page"
+            else:
+                elements = answer["messages"] if isinstance(answer.get("messages"), list) else []
+                ids += [(fitting[0][0], e["id"]) for e in elements if isinstance(e, dict) and e.get("id") is not None]
+                asked.add(token)
+                token = answer.get("nextPageToken")
+                status = "complete" if token is None else None
+        for seq, (mailbox, id_) in enumerate(ids) if ids else [(-1, (None, None))]:
+            rows.append({"scan_id": scan_id, "seq": seq, "mailbox": mailbox, "id": id_, "status": status})
+    return rows
