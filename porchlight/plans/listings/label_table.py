@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame
@@ -38,8 +39,7 @@ def write_label_table(entries: DataFrame, target: str) -> DataFrame:
     All dates are projected onto the union of their labels at once, which equals a union by name of the daily
     batches without a plan that grows with the number of days. Only the labels are collected, as the table's schema.
     """
-    labels = sorted(label for (label,) in entries.select(F.explode(F.map_keys("header"))).distinct().collect())
-    columns = [F.col("header")[label].alias(name, metadata={"label": label}) for label, name in _names(labels).items()]
+    columns = label_columns(distinct_labels(entries))
     return ingest_create(entries.select("fetch_date", "page_id", "listing_idx", *columns), target, "fetch_date")
 
 
@@ -55,6 +55,17 @@ def label_coverage(entries: DataFrame) -> DataFrame:
     return grid.join(counts, ["fetch_date", "label"], "left").fillna(0)
 
 
-def _names(labels: list[str]) -> dict[str, str]:
-    """Labels may differ only in case or punctuation and column names may not, so each name gets a number."""
-    return {label: f"h{n}_{'_'.join(re.findall('[a-z0-9]+', label.lower()))}" for n, label in enumerate(labels, 1)}
+def distinct_labels(entries: DataFrame) -> list[str]:
+    """The labels of labelled entries. They become a table's columns, so they have to be known outside the tasks."""
+    return sorted(label for (label,) in entries.select(F.explode(F.map_keys("header"))).distinct().collect())
+
+
+def label_columns(labels: list[str]) -> list[Column]:
+    """A labelled entry's value for each label, null if it has none."""
+    return [F.col("header")[label].alias(column_name(label), metadata={"label": label}) for label in labels]
+
+
+def column_name(label: str) -> str:
+    """A name that depends on the label alone. Its digest tells apart labels that differ only in case or punctuation."""
+    words = "_".join(re.findall("[a-z0-9]+", label.lower()))
+    return f"h_{words[:40]}_{hashlib.sha256(label.encode()).hexdigest()[:16]}"

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from porchlight.functions.dates import utc_midnight
 from porchlight.plans.listings import audits, extract, induction, label_table
+from porchlight.plans.listings.label_runs import LabelTable
 from porchlight.sources.tables import REPORT_PAGES
 from porchlight.workspace import new_folder
 
+# The label table's first run takes the pages fetched before this day, and its second run the others.
+SECOND_RUN_DATE = date(2024, 5, 10)
+
 
 def listing_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed record per listing shown, with unreadable fields named instead of stopping the run."""
@@ -57,6 +65,15 @@ def listing_batch_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_table.label_coverage(entries)
 
 
+def label_table_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of a label table to which two separate runs have appended, with the run that added its column."""
+    pages, path = REPORT_PAGES.load(spark, data_dir), new_folder(spark, "labels")
+    is_early = F.col("fetched_at") < utc_midnight(F.lit(SECOND_RUN_DATE))
+    for batch in (pages.where(is_early), pages.where(~is_early)):
+        LabelTable(spark, path).append(label_table.labelled_entries(batch))
+    return LabelTable(spark, path).cells()
+
+
 def page_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a load would take each page."""
     return audits.load_outcomes(REPORT_PAGES.load(spark, data_dir))
