@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from porchlight.commands import COMMANDS
+from porchlight.functions.mail_query import MailQueryError
 from porchlight.session import build_session
 from porchlight.workspace import CHECKPOINT_SETTING
 
@@ -21,7 +22,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     command, master, output = options.pop("command"), options.pop("master"), options.pop("output", None)
     settings = {CHECKPOINT_SETTING: folder} if (folder := options.pop("checkpoint_dir")) else {}
-    result = command(build_session(master, settings), **options)
+    try:
+        result = command(build_session(master, settings), **options)
+    except MailQueryError as error:
+        raise SystemExit(str(error)) from None
     if output:
         result.write.parquet(output)
     elif result is not None:

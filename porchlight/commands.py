@@ -18,16 +18,21 @@ from porchlight.plans.ingest import current, dump, end_to_end, load, page_files,
 from porchlight.plans.ingest.replay import replay_rejected
 from porchlight.plans.listings import induction
 from porchlight.plans.listings.extract import extract_listings
+from porchlight.plans.listings.label_runs import LabelTable
+from porchlight.plans.listings.label_table import labelled_entries
 from porchlight.plans.listings.pages import check_pages
-from porchlight.plans.mail import logins, mail_files, messages, scans
+from porchlight.plans.mail import logins, mail_files, messages, result_files, scans, search
 from porchlight.plans.market import summaries
 from porchlight.plans.models import price_cuts, training, valuation
 from porchlight.sinks import compaction
 from porchlight.sinks.dated import ingest_create
 from porchlight.sinks.folders import read_back
+from porchlight.sinks.named_loads import NamedLoad
 from porchlight.sinks.snapshot import KeyedTable, SnapshotTable
 from porchlight.site import AGENT_SENDER, LAYOUT, LOGIN_ADDRESS, ReportLayout
+from porchlight.sources.files import stream_page_files
 from porchlight.sources.tables import LISTING_HISTORY, MAILBOX_PAGES, PORTAL_PAGES, RAW_MESSAGES, REPORT_PAGES
+from porchlight.streaming.files import PageFileIngest
 from porchlight.streaming.mail import LoginLinks
 from porchlight.streaming.pages import ListingIngest, NewListings, PageHealth, RunCompletion
 from porchlight.streaming.prices import PriceAlerts
@@ -43,10 +48,11 @@ def login_links(
     sender: str = AGENT_SENDER,
     login_address: str = LOGIN_ADDRESS,
     carry_forward: bool = False,
+    query: str = "",
 ) -> DataFrame:
-    """Find the login links that a sender mailed to one mailbox or all, among the messages with a label or all."""
+    """Find the login links that a sender mailed to one mailbox or all, among the messages that match LABEL and QUERY."""
     listed, mail = MAILBOX_PAGES.read(spark, mailbox_pages), RAW_MESSAGES.read(spark, raw_messages)
-    return logins.export_login_links(listed, mail, target, mailbox, sender, login_address, carry_forward, label)
+    return logins.export_login_links(listed, mail, target, mailbox, sender, login_address, carry_forward, label, query)
 
 
 def file_links(
@@ -88,6 +94,22 @@ def search_mail(
     return messages.search_mailboxes(RAW_MESSAGES.read(spark, raw_messages), mailbox, label)
 
 
+def query_mail(
+    spark: SparkSession, raw_messages: str, target: str, query: str = "", mailbox: str | None = None
+) -> DataFrame:
+    """Answer a mailbox query, newest first, and count its matches per mailbox.
+
+    QUERY combines label:X, from:X, after:Y/M/D and before:Y/M/D with spaces, OR, - and parentheses.
+    """
+    return search.answer_queries(RAW_MESSAGES.read(spark, raw_messages), [query], target, mailbox)
+
+
+def chain_results(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Order the message ids in saved result files by their page tokens, and report each scan's status."""
+    result_files.chain_result_files(spark, folder, target)
+    return spark.read.parquet(f"{target}/scans")
+
+
 def ingest(
     spark: SparkSession,
     source: str,
@@ -106,6 +128,33 @@ def ingest(
     load.load_pages(pages, target, quarantine, run_date, replace_dates, strict, _layout(spark, layout))
 
 
+def append(
+    spark: SparkSession, source: str, target: str, name: str, run_date: date | None = None, layout: str | None = None
+) -> None:
+    """Append report pages or listing rows to the listing table as one load, which readers see whole or not at all.
+
+    A load of that NAME lands once, however often it is run. Rejected pages go to TARGET_quarantine.
+    """
+    if "html" in spark.read.parquet(source).columns:
+        pages, quarantine = REPORT_PAGES.read(spark, source), _beside(target, "quarantine")
+        load.load_pages_whole(pages, target, quarantine, name, run_date, _layout(spark, layout))
+    else:
+        rows = LISTING_HISTORY.read(spark, source)
+        NamedLoad(spark, target, name).append(load.add_ingest_date(rows, run_date) if run_date else rows)
+
+
+def append_labels(
+    spark: SparkSession, source: str, target: str, name: str | None = None, layout: str | None = None
+) -> DataFrame:
+    """Append the header values of report pages to a table with a column per label, and list its columns.
+
+    A run with a NAME lands once, however often it is repeated.
+    """
+    table = LabelTable(spark, target)
+    table.append(labelled_entries(REPORT_PAGES.read(spark, source), _layout(spark, layout)), name)
+    return table.labels()
+
+
 def extract(
     spark: SparkSession, source: str, quarantine: str | None = None, strict: bool = False, layout: str | None = None
 ) -> DataFrame:
@@ -177,6 +226,23 @@ def ingest_files(
     page_files.load_page_files(spark, folder, page_table, target, quarantine, url_index, _layout(spark, layout))
 
 
+def stream_files(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    url_index: str | None = None,
+    every: str | None = None,
+    layout: str | None = None,
+) -> None:
+    """Load DATE/PAGE_ID.html files into the listing table as they appear, each exactly once.
+
+    It polls at the interval EVERY, or without one stops when it has caught up. URL_INDEX has JSON lines of page_id and
+    url. The stream's progress and the rejected files are kept in TARGET_file_stream.
+    """
+    job = PageFileIngest(spark, _beside(target, "file_stream"), url_index, _layout(spark, layout), target)
+    job.start(stream_page_files(spark, folder), every=every).awaitTermination()
+
+
 def collect_pages(spark: SparkSession, folder: str, target: str, url_index: str | None = None) -> None:
     """Gather DATE/PAGE_ID.html files into a page table. URL_INDEX has JSON lines of page_id and url."""
     page_files.ingest_page_files(spark, folder, target, url_index)
@@ -187,9 +253,12 @@ def collect_mail(spark: SparkSession, folder: str, target: str) -> None:
     mail_files.ingest_mail_files(spark, folder, target)
 
 
-def import_dump(spark: SparkSession, folder: str, target: str) -> None:
-    """Append a warehouse dump of JSON lines to the listing table; unreadable lines go to TARGET_rejected_lines."""
-    dump.import_dump(spark, folder, target, _beside(target, "rejected_lines"))
+def import_dump(spark: SparkSession, folder: str, target: str, name: str | None = None) -> None:
+    """Append a warehouse dump of JSON lines to the listing table; unreadable lines go to TARGET_rejected_lines.
+
+    The same files are imported once, unless they are given another NAME.
+    """
+    dump.import_dump(spark, folder, target, _beside(target, "rejected_lines"), name)
 
 
 def compact(
@@ -304,7 +373,11 @@ COMMANDS = (
     link_ages,
     login_funnel,
     search_mail,
+    query_mail,
+    chain_results,
     ingest,
+    append,
+    append_labels,
     extract,
     follow_runs,
     mail_to_listings,
@@ -312,6 +385,7 @@ COMMANDS = (
     replay,
     stage,
     ingest_files,
+    stream_files,
     collect_pages,
     collect_mail,
     import_dump,

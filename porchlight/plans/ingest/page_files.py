@@ -15,6 +15,8 @@ from porchlight.site import LAYOUT, ReportLayout
 from porchlight.sources.files import read_page_files, read_url_index
 from porchlight.sources.tables import REPORT_PAGES
 
+_IS_NAMED = "page_id IS NOT NULL AND fetch_date IS NOT NULL"
+
 
 def ingest_page_files(
     spark: SparkSession, folder: str, target: str, url_index: str | None = None, layout: ReportLayout = LAYOUT
@@ -43,18 +45,22 @@ def load_page_files(
     load_pages(REPORT_PAGES.read(spark, page_table), target, quarantine, layout=layout, origin=ENTRY_KEY)
 
 
-def _saved_pages(spark: SparkSession, folder: str, url_index: str | None, page_table: str) -> DataFrame:
-    """The files as pages, fetched at the start of their folder's day.
+def named_pages(files: DataFrame) -> DataFrame:
+    """The files whose path gives a page id and a date, as pages without a ``url``, fetched at the start of that day."""
+    pages = files.where(_IS_NAMED).drop("path")
+    return pages.withColumns({"run_id": F.lit(None).cast("bigint"), "fetched_at": utc_midnight("fetch_date")})
 
-    A file whose path gives no page id or no date is listed in ``<page_table>_misnamed`` instead.
-    """
-    files = read_page_files(spark, folder)
-    named = F.col("page_id").isNotNull() & F.col("fetch_date").isNotNull()
+
+def misnamed_files(files: DataFrame) -> DataFrame:
+    """The ``path`` of each other file, with the ``reason``."""
     reason = F.when(F.col("page_id").isNull(), "no_page_id").otherwise("no_date").alias("reason")
-    set_aside(files.where(~named).select("path", reason), f"{page_table.rstrip('/')}_misnamed")
+    return files.where(f"NOT ({_IS_NAMED})").select("path", reason)
 
-    pages = files.where(named).drop("path")
-    pages = pages.withColumns({"run_id": F.lit(None).cast("bigint"), "fetched_at": utc_midnight("fetch_date")})
+
+def _saved_pages(spark: SparkSession, folder: str, url_index: str | None, page_table: str) -> DataFrame:
+    """The files as pages. The misnamed ones are listed in ``<page_table>_misnamed`` instead."""
+    files = read_page_files(spark, folder)
+    set_aside(misnamed_files(files), f"{page_table.rstrip('/')}_misnamed")
     if url_index is None:
-        return pages.withColumn("url", F.lit(None).cast("string"))
-    return pages.join(read_url_index(spark, url_index), "page_id", "left")
+        return named_pages(files).withColumn("url", F.lit(None).cast("string"))
+    return named_pages(files).join(read_url_index(spark, url_index), "page_id", "left")

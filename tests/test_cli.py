@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from porchlight import site
 from porchlight.cli import main
@@ -136,6 +137,38 @@ def test_search_mail_shows_its_result(run, capsys):
     assert capsys.readouterr().out.count("bob") == 1
 
 
+def test_login_links_by_query(run, written):
+    run("login-links in/mailbox_pages.parquet in/raw_messages.parquet out/found", "--query=label:UNREADY from:AGENT")
+    assert_tuples(written("found/links").select("scan_id", "seq", "mailbox", "id"), (3, 0, "bob", "m1"))
+
+
+def test_query_mail_answers_or_says_what_is_wrong(run, written):
+    run("query-mail in/raw_messages.parquet out/found --mailbox bob --query label:UNREADY")
+    assert_tuples(written("found/counts"), (1, "bob", 1))
+    with pytest.raises(SystemExit, match="unknown term 'to:ann'"):
+        run("query-mail in/raw_messages.parquet out/other --query to:ann")
+
+
+def test_named_loads_of_pages_and_of_listing_rows(run, written, odd_feed):
+    for _ in range(2):
+        run("append in/report_pages.parquet out/listings first")
+        run("append out/listings out/listings second --run-date 2024-06-01")
+    copies = written("listings").groupBy(F.col("ingest_date") == date(2024, 6, 1)).count()
+    assert_tuples(copies, *((is_copy, len(plain_pages.load_rows(odd_feed))) for is_copy in (False, True)))
+
+
+def test_append_labels_lists_the_columns(run, written):
+    run("append-labels in/report_pages.parquet out/labels --output out/columns")
+    assert written("columns").where("label = 'Sub-Style'").first().column in written("labels").columns
+
+
+def test_chain_results_reports_each_scan(run, written, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a.json").write_text(json.dumps({"scan_id": 4, "mailbox": "ann", "response": "{}"}))
+    run("chain-results out/files out/chains --output out/report")
+    assert_tuples(written("report"), (4, "complete", 1, 0, 0))
+
+
 def test_follow_the_runs_of_one_login_url(run, written):
     run("follow-runs in/portal_pages.parquet in/report_pages.parquet out/listings", "--login-url", login_url("t2"))
     assert written("listings_runs").collect() == [(3, "report_title", 4, 0)]
