@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -51,14 +52,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from there."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
+
+
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """A checkpoint inherits its plan's size estimate, and a join multiplies those of its sides.
+
+    So in a loop of joins the number's digits double with every pass, until planning takes longer than any job. An
+    estimate beyond 64 bits says nothing, and the rows go on without it.
+    """
+    spark, execution = stored.sparkSession, stored._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() < 1 << 64:
+        return stored
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False), spark)
 
 
 def materialize_together(*frames: DataFrame) -> list[DataFrame]:
     """Materialize frames that do not depend on each other, all at the same time."""
     spark = frames[0].sparkSession
     shared_folder(spark)
-    return run_together(spark, *(rows.checkpoint for rows in frames))
+    return run_together(spark, *(partial(materialize, rows) for rows in frames))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -1,12 +1,13 @@
-"""Actions that run at the same time."""
+"""Actions that run at the same time, and checkpoints."""
 
 import threading
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from porchlight.session import run_together
-from porchlight.workspace import materialize_together
+from porchlight.workspace import materialize, materialize_together
 
 
 def test_actions_overlap_and_keep_the_callers_job_properties(spark):
@@ -31,3 +32,11 @@ def test_a_failed_action_leaves_no_write_running(spark, tmp_path):
 
 def test_frames_are_materialized_in_their_order(spark):
     assert [rows.count() for rows in materialize_together(spark.range(3), spark.range(0), spark.range(7))] == [3, 0, 7]
+
+
+def test_a_loop_of_joins_and_checkpoints_keeps_its_size_estimate_short(spark):
+    rows = spark.range(3)
+    for _ in range(12):
+        rows = materialize(rows.join(rows.selectExpr("id AS other"), F.col("id") == F.col("other")).drop("other"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 64
+    assert sorted(rows.collect()) == [(0,), (1,), (2,)]
