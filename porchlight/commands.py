@@ -27,8 +27,9 @@ from porchlight.plans.models import price_cuts, training, valuation
 from porchlight.sinks import compaction
 from porchlight.sinks.dated import ingest_create
 from porchlight.sinks.folders import read_back
+from porchlight.sinks.keyed import KeyedTable
 from porchlight.sinks.named_loads import NamedLoad
-from porchlight.sinks.snapshot import KeyedTable, SnapshotTable
+from porchlight.sinks.snapshot import SnapshotTable
 from porchlight.site import AGENT_SENDER, LAYOUT, LOGIN_ADDRESS, ReportLayout
 from porchlight.sources.files import stream_page_files
 from porchlight.sources.tables import LISTING_HISTORY, MAILBOX_PAGES, PORTAL_PAGES, RAW_MESSAGES, REPORT_PAGES
@@ -277,10 +278,12 @@ def learn_layout(spark: SparkSession, source: str) -> DataFrame:
     return induction.induce_layout(REPORT_PAGES.read(spark, source))
 
 
-def upsert(spark: SparkSession, listings: str, target: str, since: date | None = None) -> None:
-    """Merge the listing table, or its dates from SINCE on, into the table of current listings."""
-    rows = _from_date(LISTING_HISTORY.read(spark, listings), since)
-    current.upsert_listings(rows, KeyedTable(spark, target, "ml_num"))
+def upsert(spark: SparkSession, listings: str, target: str, since: date | None = None, fold: bool = False) -> None:
+    """Merge the listing table, or its dates from SINCE on, into the current listings. FOLD leaves them as one layer."""
+    table = KeyedTable(spark, target, "ml_num")
+    current.upsert_listings(_from_date(LISTING_HISTORY.read(spark, listings), since), table)
+    if fold:
+        table.fold()
 
 
 def summarise(spark: SparkSession, listings: str, target: str, since: date | None = None) -> None:

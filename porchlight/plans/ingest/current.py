@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from porchlight.operators.first_rows import first_whole_rows
 from porchlight.plans.history.sightings import latest_first, numbered
-from porchlight.sinks.snapshot import KeyedTable
+from porchlight.sinks.keyed import KeyedTable
 
 
 def upsert_listings(listings: DataFrame, current: KeyedTable) -> None:

@@ -8,7 +8,7 @@ from porchlight.plans.ingest import current, end_to_end, load, portal, replay
 from porchlight.plans.listings.extract import pack_cell_fields
 from porchlight.plans.listings.pages import check_pages
 from porchlight.sinks.folders import read_back
-from porchlight.sinks.snapshot import KeyedTable
+from porchlight.sinks.keyed import KeyedTable
 from porchlight.sources.tables import LISTING_HISTORY, MAILBOX_PAGES, PORTAL_PAGES, RAW_MESSAGES, REPORT_PAGES
 from porchlight.workspace import new_folder
 

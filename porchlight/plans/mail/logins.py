@@ -16,7 +16,7 @@ from porchlight.plans.mail import scans
 from porchlight.plans.mail.messages import MESSAGE_KEY, agent_mail, inspect_mail, message_filter
 from porchlight.session import run_together
 from porchlight.sinks.folders import write_new
-from porchlight.sinks.snapshot import KeyedTable
+from porchlight.sinks.keyed import KeyedTable
 from porchlight.site import AGENT_SENDER, LOGIN_ADDRESS
 from porchlight.workspace import materialize, materialize_together
 

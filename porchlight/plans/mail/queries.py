@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from porchlight.operators.columns import union_by_name
 from porchlight.plans.mail import logins, messages, scans, search
-from porchlight.sinks.snapshot import KeyedTable
+from porchlight.sinks.keyed import KeyedTable
 from porchlight.site import AGENT_ADDRESS, AGENT_SENDER, LOGIN_ADDRESS
 from porchlight.sources.tables import MAILBOX_PAGES, PORTAL_PAGES, RAW_MESSAGES
 from porchlight.workspace import new_folder

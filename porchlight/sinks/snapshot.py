@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from porchlight import storage
-from porchlight.workspace import materialize
 
 
 class SnapshotTable:
@@ -35,10 +33,16 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
         """Make ``rows`` the table's content. ``verify`` sees them as stored and may raise to keep the old content."""
-        last_number = int((self._current() or "v0").partition("-")[0][1:])
-        version = self._write(rows, f"v{last_number + 1:09d}-{uuid.uuid4().hex}")
+        version = self._write(rows, self._next_version())
         if verify:
             verify(self._read(version))
+        self._publish(version)
+
+    def _next_version(self) -> str:
+        last_number = int((self._current() or "v0").partition("-")[0][1:])
+        return f"v{last_number + 1:09d}-{uuid.uuid4().hex}"
+
+    def _publish(self, version: str) -> None:
         storage.create_marker(self._spark, f"{self._path}/_published/{version}")
 
     def _current(self) -> str | None:
@@ -51,64 +55,3 @@ class SnapshotTable:
 
     def _read(self, version: str) -> DataFrame:
         return self._spark.read.parquet(f"{self._path}/{version}")
-
-
-class KeyedTable(SnapshotTable):
-    """A table with one row per non-null ``key``, bucketed by it so that joins on the key do not shuffle the table.
-
-    The first version has one bucket per shuffle partition, and later ones keep that number in their names.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str):
-        super().__init__(spark, storage.qualified(spark, path))
-        self._key = key
-
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert. ``resolve`` reduces rows to one per key; it sees the new rows and the stored ones of their keys."""
-        if not self.exists():
-            self.replace(self._by_bucket(resolve(rows)))
-            return
-        stored, incoming = self.read(), materialize(rows)
-        touched = self._by_bucket(incoming.select(self._key).distinct())
-        merged = self._by_bucket(resolve(stored.join(touched, self._key, "semi").select(rows.columns).union(incoming)))
-        self.replace(merged.unionByName(stored.join(touched, self._key, "anti")))
-
-    def _by_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self._n_buckets(), self._key)
-
-    def _n_buckets(self) -> int:
-        return _bucket_count(self._current() or "") or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def _write(self, rows: DataFrame, version: str) -> str:
-        version += f"-buckets{self._n_buckets()}"
-        with self._catalog_name() as name:
-            writer = rows.write.bucketBy(self._n_buckets(), self._key).sortBy(self._key)
-            writer.saveAsTable(name, "parquet", path=f"{self._path}/{version}")
-        # Without rows there is no bucket file to read the columns from.
-        rows.limit(0).write.parquet(f"{self._path}/{version}/_empty/columns")
-        return version
-
-    def _read(self, version: str) -> DataFrame:
-        if not (n_buckets := _bucket_count(version)):
-            return super()._read(version)
-        columns = super()._read(f"{version}/_empty/columns").schema.toDDL()
-        location = f"{self._path}/{version}".replace("\\", "\\\\").replace("'", "\\'")
-        with self._catalog_name() as name:
-            self._spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING parquet "
-                f"CLUSTERED BY ({self._key}) INTO {n_buckets} BUCKETS LOCATION '{location}'"
-            )
-            return self._spark.table(name)
-
-    @contextmanager
-    def _catalog_name(self) -> Iterator[str]:
-        """Spark knows of buckets only through its catalog. The entry is external, so dropping it leaves the files."""
-        name = f"porchlight_{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def _bucket_count(version: str) -> int:
-    return int(version.partition("-buckets")[2] or 0)

@@ -13,7 +13,7 @@ from porchlight.plans.listings.extract import ENTRY_KEY
 from porchlight.plans.listings.pages import LOADABLE, REJECTED_SCHEMA, check_pages, rejected_pages
 from porchlight.sinks.dated import ingest_append_once
 from porchlight.sinks.folders import read_back
-from porchlight.sinks.snapshot import KeyedTable
+from porchlight.sinks.keyed import KeyedTable
 from porchlight.site import LAYOUT, ReportLayout
 from porchlight.sources.tables import SOURCED_LISTINGS_SCHEMA
 from porchlight.streaming.job import StreamJob
@@ -80,8 +80,8 @@ class PageHealth(StreamJob):
 class NewListings(StreamJob):
     """Keeps the first sighting of each listing that ``history`` lacks in ``announced``.
 
-    The known numbers are stored once, at the first start, in buckets that a batch joins without moving them. The
-    state is one sighting per new listing, and a late page with an earlier one corrects its row.
+    The known numbers are stored once, at the first start, and a batch looks up only its own among them. The state
+    is one sighting per listing, and a late page with an earlier one corrects its row.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, layout: ReportLayout = LAYOUT):
@@ -97,11 +97,11 @@ class NewListings(StreamJob):
             self._known.merge(numbered(self._history).select("ml_num"), lambda numbers: numbers.distinct())
         rows = numbered(load_rows(check_pages(pages, self._layout), "fetched_at", *ENTRY_KEY))
         sighting = F.struct(F.col("fetched_at").alias("first_seen_at"), *ENTRY_KEY, "address", "town", "last_price")
-        unknown = rows.join(self._known.read(), "ml_num", "anti")
-        return unknown.groupBy("ml_num").agg(F.min(sighting).alias("first")).select("ml_num", "first.*")
+        return rows.groupBy("ml_num").agg(F.min(sighting).alias("first")).select("ml_num", "first.*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.announced.write(batch.drop("listing_idx"), batch_id)
+        sightings = materialize(batch.drop("listing_idx"))
+        self.announced.write(sightings.join(self._known.look_up(sightings), "ml_num", "anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.announced.read()

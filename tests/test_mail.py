@@ -6,7 +6,7 @@ import pytest
 
 from porchlight import site
 from porchlight.plans.mail import logins, mail_files, messages, queries, scans
-from porchlight.sinks.snapshot import KeyedTable
+from porchlight.sinks.keyed import KeyedTable
 from porchlight.sources.tables import MAILBOX_PAGES, RAW_MESSAGES
 from tests.support import plain_mail, plain_pages
 from tests.support.builders import frame, login_mail, login_url, mail_bytes, raw_message

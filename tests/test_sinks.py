@@ -1,6 +1,5 @@
-"""Versioned, keyed and compacted tables, stopped at awkward moments."""
+"""Versioned and compacted tables, stopped at awkward moments."""
 
-import re
 from datetime import date
 from pathlib import Path
 
@@ -11,8 +10,8 @@ from porchlight.sinks import compaction, dated
 from porchlight.sinks.batches import UpdateTable
 from porchlight.sinks.commits import CommitLog
 from porchlight.sinks.dated import ingest_append, ingest_append_once
-from porchlight.sinks.snapshot import KeyedTable, SnapshotTable
-from tests.support.compare import assert_tuples, plan_of
+from porchlight.sinks.snapshot import SnapshotTable
+from tests.support.compare import assert_tuples
 
 
 @pytest.fixture
@@ -42,22 +41,6 @@ def test_a_write_is_read_back_after_older_markers_have_expired(spark, table):
     assert snapshot.read().count() == 4
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-def test_a_merge_shuffles_only_the_rows_of_incoming_keys(spark, table, monkeypatch):
-    def greatest(rows):
-        return rows.groupBy("id").agg(F.max("value").alias("value"))
-
-    keyed, plans = KeyedTable(spark, table, "id"), []
-    keyed.merge(spark.range(100).withColumn("value", F.lit(1)), greatest)
-    replace = keyed.replace
-    monkeypatch.setattr(keyed, "replace", lambda rows: plans.append(plan_of(rows)) or replace(rows))
-    keyed.merge(spark.range(98, 102).withColumn("value", (F.col("id") % 2 * 2).cast("int")), greatest)
-
-    assert dict(keyed.read().collect()) == {**dict.fromkeys(range(99), 1), 99: 2, 100: 0, 101: 2}
-    assert len(re.findall(r"FileScan parquet.*Bucketed: true", plans[0])) == plans[0].count("FileScan") == 2
-    assert not re.search(r"Exchange.*\n(.*Filter.*\n)?.*FileScan", plans[0])
-
-
 def test_folding_updates_changes_no_row_and_spares_the_old_batches(spark, table):
     updates = UpdateTable(spark, table, "id bigint, value int", "id")
     for batch_id in range(4):

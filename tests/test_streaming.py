@@ -26,6 +26,7 @@ from tests.support.builders import (
     write_table,
 )
 from tests.support.compare import assert_rows, sql_rows, table_rows
+from tests.support.costs import group_costs
 from tests.support.plain_history import by_listing, grouped
 
 
@@ -181,11 +182,20 @@ def small_batches(n: int) -> dict:
 
 def rows_read(spark, query) -> int:
     """How many rows the stages of a finished stream read from files and from shuffles."""
-    context = spark.sparkContext
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(str(query.runId)))
-    stages = map(context._jsc.sc().statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
-    return sum(stage.inputRecords() + stage.shuffleReadRecords() for stage in stages)
+    costs = group_costs(spark, str(query.runId))
+    return costs["read"] + costs["shuffled"]
+
+
+def test_announcing_a_listing_reads_no_more_of_a_history_ten_times_as_large(spark, tmp_path):
+    page = report_page(1, report_html(entry_html(box={"ML#": "5a"})))
+    source, costs = REPORT_PAGES.path(write_table(tmp_path, REPORT_PAGES, [page])), []
+    for n_known in (20_000, 200_000):
+        job = NewListings(spark, f"{tmp_path}/{n_known}", spark.range(n_known).selectExpr("string(id) AS ml_num"))
+        query = job.start(REPORT_PAGES.stream(spark, source))
+        query.awaitTermination()
+        costs.append(rows_read(spark, query))
+        assert [row.ml_num for row in job.result().collect()] == ["5a"]
+    assert 0 < costs[1] <= min(1.2 * costs[0], 2000)
 
 
 @pytest.mark.parametrize(
