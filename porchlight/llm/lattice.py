@@ -5,16 +5,17 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from porchlight.functions.arrays import bind
 from porchlight.llm.arrays import find, nest, offsets_of, ranges, unnest
 from porchlight.llm.pieces import PieceModel
-from porchlight.llm.tasks import count_words, map_slices, map_texts, store, stored_meanwhile
+from porchlight.llm.tasks import count_words, map_slices, map_texts, store, stored_meanwhile, text_digest
 from porchlight.llm.words import Words, fingerprints
 
-_LONGEST_COMMON_WORD_BYTES = 32
+# A word has at most a kilobyte, so this holds at least the 4,096 most frequent ones, whatever their length.
+_COMMON_WORD_BYTES = 4 << 20
 # A word has dozens of edges, which its task holds while grouping them.
 _WORDS_PER_TASK = 20_000
 _END_OF_WORD = -1
@@ -44,15 +45,15 @@ def encode(docs: DataFrame, model: PieceModel, n_common: int = 1 << 18, sample_s
     """Each row's ``doc_id``, the ``ids`` of its ``text``, and the text's ``xxhash64`` to check a decoding against.
 
     A null text has null ids and an empty one none. Long texts are encoded whole. Of equally probable encodings the
-    shortest wins, and then the one whose last pieces are longest. Repeated rows stay, and other columns are ignored.
+    shortest wins, and then the one whose last pieces are longest. Repeated rows and null ids stay, other columns are
+    ignored, and an empty table gives no rows.
 
-    Every distinct word is segmented once. The hot keys, the ``n_common`` most frequent short words in a sample of the
+    Every distinct word is segmented once. The hot keys, up to ``n_common`` of the most frequent words in a sample of the
     texts, are then sent to all tasks. All others reach their documents through a join, so no setting changes an id.
     """
-    texts = docs.select("doc_id", "text", F.struct("doc_id", F.hash("text").alias("text_hash")).alias("key"))
+    texts = docs.select("doc_id", "text", F.struct("doc_id", text_digest("text")).alias("key"))
     counts = count_words(texts.sample(sample_share, 0).withColumn("tag", F.lit("")), model.pre_tokens)
-    short = counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD_BYTES)
-    with stored_meanwhile(short.orderBy(F.desc("n")).limit(n_common)) as frequent:
+    with stored_meanwhile(_most_frequent(counts, n_common)) as frequent:
         common = _CommonWords(model, _lexicon(frequent, model).toArrow())
 
     missing = texts.select("key", map_texts(common.missing_words, "array<string>", "text").alias("words"))
@@ -105,6 +106,14 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
     return lattices.select(*kept, bind(F.expr(_VITERBI), lambda ids: _spell_unknown(ids, model)).alias("ids"))
 
 
+def _most_frequent(counts: DataFrame, n_words: int) -> DataFrame:
+    """The most frequent words, as far as they fit both their number and the bytes that every task may hold."""
+    order = [F.desc("n"), "word"]
+    so_far = F.sum(F.octet_length("word")).over(Window.partitionBy("tag").orderBy(order))
+    ranked = counts.orderBy(order).limit(n_words).withColumn("n_bytes", so_far)
+    return ranked.where(F.col("n_bytes") <= _COMMON_WORD_BYTES).select("word")
+
+
 def _lexicon(rows: DataFrame, model: PieceModel) -> DataFrame:
     """The ``ids`` of each distinct ``word`` of some stored rows."""
     n_tasks = 1 + rows.select(F.approx_count_distinct("word")).first()[0] // _WORDS_PER_TASK

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
+from array import array
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from porchlight.llm.arrays import code_points, owners, pack, ranges, unpack
+from porchlight.llm.arrays import code_points, owners, pack, unpack
 from porchlight.llm.words import Words
 
-# An unbroken run, such as a line of dashes, is cut into pre-tokens of this many characters.
+# An unbroken run, such as a line of dashes, is cut into pre-tokens of at most this many characters.
 LONGEST_PRE_TOKEN = 256
 
 # A cost is an integer. Its low bits count ids and the rest is a negative log probability, so that sums are exact,
@@ -65,19 +68,53 @@ class PieceModel:
         return pc.max(pc.utf8_length(self.table["piece"])).as_py()
 
     def pre_tokens(self, texts: pa.Array) -> Words:
-        """Cut texts between characters that stand together in no piece. Such cuts cannot change an encoding."""
+        """Cut texts at places that their encoding passes through, so that it is that of the parts in order.
+
+        Those are the places between characters that stand together in no piece, and a few more in each long run.
+        """
         texts = texts.cast(pa.string())
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
         points, offsets = code_points(spaced)
         is_cut = np.ones(len(points) + 1, bool)
         is_cut[1:-1] = ~self.joined_pairs[_pair_slots(points)]
         is_cut[offsets] = True
-        cuts = _cut_long_runs(np.flatnonzero(is_cut))
+        cuts = self._cut_long_runs(points, np.flatnonzero(is_cut))
 
         data = unpack(spaced, np.uint8)[0]
         first_bytes = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         return Words.of(pack(data, first_bytes[cuts]).view(pa.string()), np.searchsorted(cuts, offsets))
 
+    def _cut_long_runs(self, points: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Walk back along each long run's cheapest path, and cut where one more piece would make a part too long."""
+        added = []
+        for run in np.flatnonzero(np.diff(cuts) > LONGEST_PRE_TOKEN):
+            steps = self._last_steps(points[cuts[run] : cuts[run + 1]].tobytes().decode("utf-32-le"))
+            place = part_end = len(steps) - 1
+            while place:
+                if part_end - place + steps[place] > LONGEST_PRE_TOKEN:
+                    added.append(cuts[run] + (part_end := place))
+                place -= steps[place]
+        return np.union1d(cuts, added) if added else cuts
+
+    def _last_steps(self, run: str) -> array:
+        """For each place of a run, the length of the last piece on the cheapest way there; of several, the longest."""
+        costs, steps, ahead = self._beginning_costs, array("H", [0]) * (len(run) + 1), {0: 0}
+        for start, character in enumerate(run):
+            so_far, stop = ahead.pop(start), start + 1
+            cost = min(costs.get(character, math.inf), self.unknown_cost + len(character.encode()))
+            while cost is not None and stop <= len(run):
+                if so_far + cost < ahead.get(stop, math.inf):
+                    ahead[stop], steps[stop] = so_far + cost, stop - start
+                stop += 1
+                cost = costs.get(run[start:stop])
+        return steps
+
+    @cached_property
+    def _beginning_costs(self) -> dict[str, float]:
+        """Each piece's cost, and infinity for whatever else a piece begins with."""
+        costs = dict(zip(self.table["piece"].to_pylist(), self.table["cost"].to_pylist()))
+        return {piece[:length]: math.inf for piece in costs for length in range(1, len(piece))} | costs
+
 
 def _log_probabilities(scores: np.ndarray) -> np.ndarray:
     """A unigram model's scores as they are. A BPE model stores whole-numbered ranks, which Zipf's law converts."""
@@ -101,10 +138,3 @@ def _joined_pairs(pieces: pa.Array) -> np.ndarray:
     joined = np.zeros(1 << _PAIR_BITS, bool)
     joined[_pair_slots(points)[np.diff(owners(offsets)) == 0]] = True
     return joined
-
-
-def _cut_long_runs(cuts: np.ndarray) -> np.ndarray:
-    long_runs = np.flatnonzero(np.diff(cuts) > LONGEST_PRE_TOKEN)
-    n_added = (cuts[long_runs + 1] - cuts[long_runs] - 1) // LONGEST_PRE_TOKEN
-    runs = np.repeat(long_runs, n_added)
-    return np.insert(cuts, runs + 1, cuts[runs] + LONGEST_PRE_TOKEN * ranges(np.ones_like(n_added), n_added))

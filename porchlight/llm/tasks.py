@@ -42,6 +42,11 @@ def map_texts(convert: Callable[[pa.Array], pa.Array], returns: str, text: Colum
     return map_slices(convert, returns, F.make_valid_utf8(text))
 
 
+def text_digest(text: Column | str) -> Column:
+    """The first 128 bits of a text's SHA-256, which stand for it in joins. A null text is empty."""
+    return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32)).alias("digest")
+
+
 def count_words(texts: DataFrame, split: Callable[[pa.Array], Words]) -> DataFrame:
     """How often (``n``) each ``word`` occurs under each ``tag``, from rows of a non-null tag and a ``text``.
 

@@ -20,6 +20,7 @@ def token_count(text: Column | str, model: PieceModel) -> Column:
     """The number of ids in each text's unigram encoding, computed where the text is read.
 
     A null or empty text counts 0, and a long one is counted whole. Of equally probable encodings the shortest counts.
+    Repeated rows each get their count, and an empty table gives none.
     """
     forward_pass, cache = _ForwardPass(model), worker_cache()
 
