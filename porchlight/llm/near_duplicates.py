@@ -4,42 +4,50 @@ Equal texts are merged first. The distinct texts are sketched by consistent weig
 in a band of samples share a bucket. Two texts are linked if they share a bucket and their exact similarity reaches the
 threshold, and a class is a connected component of the links.
 
-A bucket's pairs are never listed. Its texts are first compared with its most typical one, which settles a group of
-near copies in linear work. Only the pairs that could still join two classes are looked at afterwards.
+A bucket's texts are first compared with its most typical one, which settles a group of near copies in linear work. An
+exact filter on their rarest shingles then parts the texts that only share boilerplate. Pairs are listed only between
+the classes that are still together after both, and are verified tile against tile.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.llm.arrays import find, nest
+from porchlight.llm.arrays import find, nest, offsets_of
 from porchlight.llm.shingle_weights import ITEM, shingle_vectors
-from porchlight.llm.tasks import releasing_shuffles, stored_meanwhile
+from porchlight.llm.tasks import releasing_shuffles, stored_meanwhile, text_digest
 from porchlight.llm.weighted_sampling import ConsistentSampler
 from porchlight.operators.components import connected_components, relabel
-from porchlight.workspace import materialize, materialize_measured
+from porchlight.operators.joins import salted_join
+from porchlight.workspace import materialize, materialize_counted, materialize_measured
 
 _ROW_OVERHEAD_BYTES = 32
 # Bounds are widened by this much, so that rounding never rules out a pair that would pass.
-_SLACK = 1e-9
+_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a near duplicate, and how the work is cut up.
 
+    A shingle that all texts have weighs ``least_idf`` times as much as a unique one. Without that floor, the more a text
+    is copied, the more an edit would outweigh it. By default two texts with an unweighted similarity of 5/6 reach the
+    threshold in any corpus, and two below 16/21 in none.
+
     By default a pair at the threshold shares no band with probability (1 - 0.8^5)^32, three in a million.
     ``block_bytes`` of text and ``tile_texts`` of a bucket go to one task; neither changes the result.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
+    least_idf: float = 0.8
     bands: int = 32
     samples_per_band: int = 5
     block_bytes: int = 12 << 20
@@ -49,32 +57,29 @@ class Matching:
 def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Each row's ``doc_id`` and its ``class_id``, the least id in its class. Only ``doc_id`` and ``text`` are read.
 
-    Words are compared in lower case, and texts of any length whole. A text of fewer words than a shingle is one
-    shingle, and one without words matches only equal texts. A null text is empty. A null id is a class id only where
-    the class has no other. Repeated rows each get their row, and count once in document frequencies.
+    Words are compared in lower case, and texts of any length whole. In Chinese and other unspaced scripts, a character
+    is a word. A text of fewer words than a shingle is one shingle, and one without words matches only equal texts. A
+    null text is empty. A null id is a class id only where the class has no other. Repeated rows each get their row, and
+    count once in document frequencies. An empty table gives no rows.
     """
-    members, texts = _classify(docs, matching)
-    return members.join(texts, "digest").select("doc_id", F.col("keeper.doc_id").alias("class_id"))
+    members, texts, keepers = _classify(docs, matching)
+    class_ids = salted_join(texts, keepers, ["component"]).select("digest", F.col("keeper.doc_id").alias("class_id"))
+    return salted_join(members, class_ids, ["digest"]).select("doc_id", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row, unchanged, of each class of ``near_duplicate_classes``: one with the least id."""
-    _, texts = _classify(docs, matching)
-    keepers = texts.where("digest = keeper.digest").select(F.struct("keeper.doc_id", "digest").alias("key"))
-    keyed = docs.select(F.struct("doc_id", _digest()).alias("key"), F.struct("*").alias("row"))
+    *_, keepers = _classify(docs, matching)
+    keepers = keepers.select(F.struct("keeper.doc_id", "keeper.digest").alias("key"))
+    keyed = docs.select(F.struct("doc_id", text_digest("text")).alias("key"), F.struct("*").alias("row"))
     return keyed.join(keepers, "key", "semi").dropDuplicates(["key"]).select("row.*")
 
 
-def _digest() -> Column:
-    """The first 128 bits of the text's SHA-256."""
-    return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32)).alias("digest")
-
-
-def _classify(docs: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``doc_id`` and ``digest``; and for each digest the ``keeper``, the id and digest of its class."""
+def _classify(docs: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's ``doc_id`` and ``digest``, each digest's ``component``, and each component's ``keeper`` among its rows."""
     with releasing_shuffles(docs.sparkSession):
         n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
-        members = materialize(docs.select("doc_id", _digest(), n_bytes.alias("n_bytes")))
+        members = materialize(docs.select("doc_id", text_digest("text"), n_bytes.alias("n_bytes")))
         texts, corpus = materialize_measured(
             members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.sum("n_bytes").alias("n_bytes")),
             n_texts=F.count("*"),
@@ -85,8 +90,7 @@ def _classify(docs: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame
         texts = texts.join(components, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
         rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
         texts = materialize(texts.select("digest", "component", rank.alias("rank")))
-    keepers = texts.groupBy("component").agg(F.min("rank").alias("keeper"))
-    return members, texts.join(materialize(keepers), "component")
+    return members, texts, materialize(texts.groupBy("component").agg(F.min("rank").alias("keeper")))
 
 
 def _vectors(docs: DataFrame, texts: DataFrame, matching: Matching, n_texts: int, n_bytes: int) -> DataFrame:
@@ -96,7 +100,7 @@ def _vectors(docs: DataFrame, texts: DataFrame, matching: Matching, n_texts: int
     # Fewer texts than blocks can have copies that outweigh a block. Those copies are left out before the shuffle.
     crowds = texts.where(F.col("n_bytes") > n_bytes / n_blocks).select("digest", F.col("doc_id").alias("first_id"))
     blocks = (
-        docs.select("doc_id", _digest(), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+        docs.select("doc_id", text_digest("text"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
         .join(F.broadcast(crowds), "digest", "left")
         .where("first_id IS NULL OR doc_id = first_id")
         .select(F.pmod(F.xxhash64("digest"), n_blocks).cast("int").alias("block"), "digest", "text")
@@ -104,7 +108,8 @@ def _vectors(docs: DataFrame, texts: DataFrame, matching: Matching, n_texts: int
         .distinct()
         .groupBy("block")
     )
-    return shingle_vectors(blocks, n_blocks, n_texts, matching.shingle_words, matching.threshold - _SLACK)
+    min_shared = matching.threshold - _SLACK
+    return shingle_vectors(blocks, n_blocks, n_texts, matching.shingle_words, matching.least_idf, min_shared)
 
 
 def _sketch(vectors: DataFrame, matching: Matching) -> DataFrame:
@@ -117,7 +122,7 @@ def _sketch(vectors: DataFrame, matching: Matching) -> DataFrame:
             items = np.frombuffer(packed.as_buffer(), ITEM)
             if private_weight > 0:
                 # Shingles that no other text has can never agree, so they are sampled as one, with their joint weight.
-                items = np.append(items, np.array((int.from_bytes(digest.as_py()[:8]), private_weight), ITEM))
+                items = np.append(items, np.array((int.from_bytes(digest.as_py()[:8]), private_weight, 1), ITEM))
             bands[row] = sampler.sample(items["shingle"].copy(), items["weight"]).reshape(matching.bands, -1).sum(1)
         return nest(bands.ravel().view(np.int64), np.arange(len(digests) + 1) * matching.bands)
 
@@ -131,70 +136,139 @@ def _components(sketches: DataFrame, matching: Matching) -> DataFrame:
     banded = materialize(sketches.select("node", "total", "shared", "buckets"))
     seats = banded.select("node", "total", "shared", F.explode("buckets").alias("bucket"))
     buckets = seats.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    seats = materialize(seats.join(materialize(buckets), "bucket").where("node <> pivot"))
+    seats = materialize(salted_join(seats, buckets, ["bucket"]).where("node <> pivot"))
 
     def links(pairs: DataFrame) -> DataFrame:
         return pairs.where(F.col("similarity") >= matching.threshold)
 
-    spokes = _similarities(seats.selectExpr("pivot AS a", "node AS b").distinct(), sketches)
+    spokes = _compare_with_pivots(materialize(seats.selectExpr("pivot AS a", "node AS b").distinct()), sketches)
     classes = sketches.select("digest", "node", F.col("node").alias("component"))
     classes = materialize(relabel(classes, "component", connected_components(links(spokes))))
 
     to_pivot = spokes.selectExpr("a AS pivot", "b AS node", "similarity")
-    seats = seats.where("size > 2").join(to_pivot, ["pivot", "node"]).join(classes.drop("digest"), "node")
-    bridges = links(_similarities(_open_pairs(materialize(seats), matching), sketches))
-    merged = connected_components(bridges.selectExpr("component_a AS a", "component_b AS b"))
-    return relabel(classes, "component", merged).select("digest", "component")
-
-
-def _open_pairs(seats: DataFrame, matching: Matching) -> DataFrame:
-    """The pairs of a bucket that lie in two components and that no exact bound rules out.
-
-    One text of such a pair is outside the bucket's largest component. Only those are sent to all its tiles.
-    """
+    seats = materialize(seats.where("size > 2").join(to_pivot, ["pivot", "node"]).join(classes.drop("digest"), "node"))
+    undecided = _in_mixed_buckets(seats).select("node", "component").distinct()
+    kin, n_kin = materialize_counted(_families(materialize(undecided), sketches, matching))
+    if n_kin:
+        seats = materialize(seats.join(kin, "node").withColumn("bucket", F.xxhash64("bucket", "family")))
+        bridges = links(_compare_in_tiles(_open_pairs(seats, matching), sketches))
+        merged = connected_components(bridges.selectExpr("component_a AS a", "component_b AS b"))
+        classes = relabel(classes, "component", merged)
+    return classes.select("digest", "component")
+
+
+def _in_mixed_buckets(seats: DataFrame) -> DataFrame:
+    """The seats in buckets that hold several components, with the bucket's ``size`` and its ``largest`` component."""
     mixed = (
         seats.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("n_components"))
-        .where("n_components > 1")
+        .agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("size"))
+        .where("size > most.count")
+        .selectExpr("bucket", "size", "most.component AS largest")
+    )
+    return salted_join(seats.drop("size"), mixed, ["bucket"])
+
+
+def _families(texts: DataFrame, sketches: DataFrame, matching: Matching) -> DataFrame:
+    """Group the components of some nodes so that no link leaves a ``family``. A component that is alone has no rows.
+
+    Take each text's shingles rarest first. Two texts overlap by at most the weight that either has left at their first
+    common shingle, and a link needs t / (1 + t) of their summed weights (Xiao et al., "Efficient similarity joins for
+    near duplicate detection", 2008). So at that shingle, each of them has enough left for the lightest text there.
+    """
+    threshold = matching.threshold - _SLACK
+    needed = threshold / (1 + threshold)
+    rarest = F.arrow_udf(_rarest, "array<struct<shingle: bigint, left: double>>")("items", F.col("total") * threshold)
+    texts = texts.join(sketches, "node")
+    offers = materialize(
+        texts.select("component", "total", F.inline_outer(rarest))
+        .dropna()
+        .groupBy("shingle", "component")
+        .agg(F.min("total").alias("total"), F.max(F.col("left") - needed * F.col("total")).alias("spare"))
     )
-    seats = seats.join(materialize(mixed), "bucket")
-    n_tiles = F.ceil(F.col("size") / matching.tile_texts)
-    seat = F.struct("node", "component", "total", "shared", "similarity")
+    lightest = offers.groupBy("shingle").agg(F.min(F.struct("total", "component")).alias("hub"), F.count("*").alias("n"))
+    edges = salted_join(offers, lightest.where("n > 1"), ["shingle"]).where(F.col("spare") >= needed * F.col("hub.total"))
+    families = connected_components(edges.selectExpr("component AS a", "hub.component AS b")).toDF("component", "family")
+
+    kin = texts.select("node", "component", "shared").join(families, "component")
+    load = 1 / matching.tile_texts + F.col("shared") * (ITEM.itemsize / matching.block_bytes)
+    tiles = kin.groupBy("family").agg(F.ceil(F.sum(load)).alias("n_tiles"))
+    return kin.join(tiles, "family").select("node", "family", F.pmod(F.xxhash64("node"), "n_tiles").alias("home"))
+
+
+def _rarest(item_lists: pa.Array, least_overlaps: pa.Array) -> pa.Array:
+    """Each text's shingles, rarest first, with the weight ``left`` from each on, for as long as that is enough."""
+    shingles, weights = [], []
+    for packed, least_overlap in zip(item_lists, least_overlaps.to_pylist()):
+        items = np.frombuffer(packed.as_buffer(), ITEM)
+        items = items[np.argsort(items["n_texts"], kind="stable")]
+        left = np.cumsum(items["weight"][::-1], dtype=np.float64)[::-1]
+        shingles.append(items["shingle"][left >= least_overlap])
+        weights.append(left[left >= least_overlap])
+    fields = [np.concatenate(shingles).view(np.int64), np.concatenate(weights)]
+    return nest(pa.StructArray.from_arrays(fields, ["shingle", "left"]), offsets_of(list(map(len, weights))))
+
+
+def _open_pairs(seats: DataFrame, matching: Matching) -> DataFrame:
+    """The pairs of a bucket that lie in two components and that no exact bound rules out, with their ``tiles``.
+
+    One text of such a pair is outside the bucket's largest component. Only those are sent to all its parts.
+    """
+    seats = _in_mixed_buckets(seats)
+    n_parts = F.ceil(F.col("size") / matching.tile_texts)
+    seat = F.struct("node", "component", "total", "shared", "similarity", "family", "home")
     strays = seats.where("component <> largest").select(
-        "bucket", F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile"), seat.alias("a")
+        "bucket", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"), seat.alias("a")
     )
-    tiled = seats.select("bucket", F.pmod(F.xxhash64("node"), n_tiles).alias("tile"), "largest", seat.alias("b"))
+    parts = seats.select("bucket", F.pmod(F.xxhash64("node"), n_parts).alias("part"), "largest", seat.alias("b"))
 
     overlap = F.least("a.shared", "b.shared")
     enough_shared = overlap >= (matching.threshold - _SLACK) * (F.col("a.total") + F.col("b.total") - overlap)
     # One minus the similarity is a metric, so two similar texts are about equally far from the pivot.
     equally_far = F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - matching.threshold + _SLACK
-    return (
-        strays.join(tiled, ["bucket", "tile"])
+    ends = ["a.node AS a", "b.node AS b", "a.component AS component_a", "b.component AS component_b"]
+    return materialize(
+        strays.join(parts, ["bucket", "part"])
         .where(F.expr("b.component = largest OR a.component < b.component") & enough_shared & equally_far)
-        .selectExpr("a.node AS a", "b.node AS b", "a.component AS component_a", "b.component AS component_b")
+        .selectExpr(*ends, "xxhash64(a.family, a.home, b.home) AS tiles")
         .distinct()
     )
 
 
-def _similarities(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Add the exact weighted Jaccard ``similarity`` to pairs of nodes ``a`` and ``b``, and store them."""
+def _compare_with_pivots(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Add the exact ``similarity`` to pairs of a pivot ``a`` and a node ``b``, and store them."""
 
     def side(name: str) -> DataFrame:
-        return sketches.selectExpr(f"node AS {name}", f"total AS total_{name}", f"items AS items_{name}")
+        return sketches.selectExpr(f"node AS {name}", f"struct(total, items) AS vector_{name}")
+
+    def compare(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        return _similarities(zip(firsts, seconds))
+
+    vectors = salted_join(pairs.join(side("b"), "b"), side("a"), ["a"])
+    return materialize(vectors.select("a", "b", F.arrow_udf(compare, "double")("vector_a", "vector_b").alias("similarity")))
+
+
+def _compare_in_tiles(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The components and exact ``similarity`` of pairs. A text travels once for all its pairs in the same ``tiles``."""
+
+    def compare(some: pa.Table, texts: pa.Table) -> pa.Table:
+        vectors = dict(zip(texts["node"].to_pylist(), texts["vector"]))
+        sides = (map(vectors.get, some[side].to_pylist()) for side in "ab")
+        return some.select(["component_a", "component_b"]).append_column("similarity", _similarities(zip(*sides)))
 
-    overlap = F.arrow_udf(_overlaps, "double")("items_a", "items_b")
-    measured = pairs.join(side("b"), "b").join(side("a"), "a").withColumn("overlap", overlap)
-    return materialize(measured.selectExpr(*pairs.columns, "overlap / (total_a + total_b - overlap) AS similarity"))
+    wanted = pairs.select(F.col("tiles").alias("place"), F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = wanted.join(sketches.selectExpr("node", "struct(total, items) AS vector"), "node")
+    schema = "component_a binary, component_b binary, similarity double"
+    return pairs.groupBy("tiles").cogroup(texts.groupBy("place")).applyInArrow(compare, schema)
 
 
-def _overlaps(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-    """For each pair, the sum over their common shingles of the smaller weight."""
-    overlaps = np.zeros(len(firsts))
-    for row, pair in enumerate(zip(firsts, seconds)):
-        first, second = (np.frombuffer(packed.as_buffer(), ITEM) for packed in pair)
+def _similarities(pairs: Iterable[tuple[pa.StructScalar, pa.StructScalar]]) -> pa.Array:
+    """The weighted Jaccard similarity of each two vectors of a ``total`` and ``items``."""
+    similarities = []
+    for pair in pairs:
+        first, second = (np.frombuffer(vector["items"].as_buffer(), ITEM) for vector in pair)
         places = find(first["shingle"], second["shingle"])
-        overlaps[row] = np.minimum(first["weight"][places], second["weight"])[places >= 0].sum(dtype=np.float64)
-    return pa.array(overlaps)
+        overlap = np.minimum(first["weight"][places], second["weight"])[places >= 0].sum(dtype=np.float64)
+        similarities.append(overlap / (sum(vector["total"].as_py() for vector in pair) - overlap))
+    return pa.array(similarities, pa.float64())

@@ -11,14 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from porchlight.llm.arrays import find, gram_hashes, pack, unpack
 from porchlight.llm.tasks import one_group_per_task, text_slices
 from porchlight.llm.words import lower_words
 
-ITEM = np.dtype([("shingle", "<u8"), ("weight", "<f4")])
+ITEM = np.dtype([("shingle", "<u8"), ("weight", "<f4"), ("n_texts", "<f4")])
 
+# The scripts that put no spaces between their words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 # The high bits of a hash choose its counting task. Its low 48 tell it from the few million others there.
 _SENT_HASH = np.dtype([("low", "<u4"), ("middle", "<u2")])
 _VECTORS = "digest binary, total double, shared double, rarity double, items binary"
@@ -34,12 +37,15 @@ class _Postings:
     tf: np.ndarray
 
 
-def shingle_vectors(blocks: GroupedData, n_blocks: int, n_texts: int, width: int, min_shared: float) -> DataFrame:
+def shingle_vectors(
+    blocks: GroupedData, n_blocks: int, n_texts: int, width: int, least_idf: float, min_shared: float
+) -> DataFrame:
     """The weighted shingles of ``n_texts`` rows of ``digest`` and ``text``, grouped by ``block``.
 
-    A shingle weighs (1 + ln tf) * (1 + ln((1 + n_texts) / (1 + df))). ``total`` is a text's whole weight, and
-    ``rarity`` its mean IDF. ``items`` holds only the shingles that another text has too, sorted, and ``shared`` is
-    their weight. A text's similarity to any other is at most shared / total, so below ``min_shared`` it has no row.
+    A shingle weighs 1 + ln tf times its IDF, which is ln((1 + n_texts) / df) scaled to run from ``least_idf`` to 1.
+    ``total`` is a text's whole weight, and ``rarity`` its mean IDF. ``items`` holds only the shingles that another text
+    has too, sorted, and ``shared`` is their weight. A text's similarity to any other is at most shared / total, so below
+    ``min_shared`` it has no row.
     """
 
     def send_shingles(block: pa.Table) -> pa.Table:
@@ -61,8 +67,8 @@ def shingle_vectors(blocks: GroupedData, n_blocks: int, n_texts: int, width: int
         counts = unpack(answers.sort_by("counter")["counts"].combine_chunks(), np.float32)[0]
         # The last count answers the place -1, that of a shingle which no other text has.
         shared, counts = _distinct_shingles(slices)[0][counts > 1], np.append(counts[counts > 1], np.float32(1))
-        idf = 1 + np.log((1 + n_texts) / (1 + counts))
-        return pa.concat_tables(_weigh(postings, shared, idf, min_shared) for postings in slices).combine_chunks()
+        idf = 1 - (1 - least_idf) * np.log(counts) / np.log(1 + n_texts)
+        return pa.concat_tables(_weigh(some, shared, counts, idf, min_shared) for some in slices).combine_chunks()
 
     requests = blocks.applyInArrow(send_shingles, "counter int, block int, shingles binary, counts binary")
     counters = one_group_per_task(requests, "counter", n_blocks)
@@ -78,7 +84,7 @@ def _add_up_counts(requests: pa.Table) -> pa.Table:
     return requests.select(["counter", "block"]).append_column("counts", pack(totals[shingles], offsets))
 
 
-def _weigh(postings: _Postings, shared: np.ndarray, idf: np.ndarray, min_shared: float) -> pa.Table:
+def _weigh(postings: _Postings, shared: np.ndarray, counts: np.ndarray, idf: np.ndarray, min_shared: float) -> pa.Table:
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.bincount(postings.rows, values, len(postings.digests)).astype(np.float64)
 
@@ -88,6 +94,7 @@ def _weigh(postings: _Postings, shared: np.ndarray, idf: np.ndarray, min_shared:
     chosen = chosen[np.lexsort((places[chosen], postings.rows[chosen]))]
     items = np.empty(len(chosen), ITEM)
     items["shingle"], items["weight"] = postings.shingles[chosen], weights[chosen]
+    items["n_texts"] = counts[places[chosen]]
 
     total, shared_weight = per_text(weights), per_text(weights * (places >= 0))
     vectors = {
@@ -121,8 +128,11 @@ def _postings(block: pa.Table, width: int) -> Iterator[_Postings]:
 
 
 def _running_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and row of every run of ``width`` words. A shorter text is one shingle."""
-    words = lower_words(texts)
+    """The hash and row of every run of ``width`` words. A shorter text is one shingle.
+
+    Each character of an unspaced script is a word.
+    """
+    words = lower_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
     hashes, rows, lengths = words.hashes(), words.rows(), np.diff(words.offsets)
     found = [gram_hashes(hashes, rows, range(width))]
     for length in set(lengths[(lengths > 0) & (lengths < width)].tolist()):

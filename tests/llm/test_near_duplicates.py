@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+import regex
 
-from porchlight.llm import queries
+from porchlight.llm import near_duplicates, queries
 from porchlight.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_classes
 from porchlight.llm.weighted_sampling import ConsistentSampler
 from porchlight.llm.words import lower_words
@@ -23,7 +24,7 @@ def plain_classes(texts: list[str | None]) -> list[int]:
     texts = [text or "" for text in texts]
     shingles = {}
     for text in texts:
-        words = text.lower().split()
+        words = regex.sub(r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \g<0> ", text).lower().split()
         shingles[text] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
     holders = defaultdict(list)
     for text, counts in shingles.items():
@@ -31,7 +32,8 @@ def plain_classes(texts: list[str | None]) -> list[int]:
             holders[shingle].append(text)
 
     def weight(shingle, count):
-        return (1 + math.log(count)) * (1 + math.log((1 + len(shingles)) / (1 + len(holders[shingle]))))
+        idf = math.log((1 + len(shingles)) / len(holders[shingle]), 1 + len(shingles))
+        return (1 + math.log(count)) * (0.8 + 0.2 * idf)
 
     vectors = {text: Counter({key: weight(key, n) for key, n in counts.items()}) for text, counts in shingles.items()}
     classes = {text: texts.index(text) for text in shingles}
@@ -95,6 +97,37 @@ def test_crowded_buckets_in_small_tiles_lose_no_link(spark):
     assert values(near_duplicate_classes(documents(spark, texts), matching), "class_id") == plain_classes(texts)
 
 
+def test_a_thousand_copies_with_one_edit_each_are_one_class(spark):
+    texts = [edited(prose(1, 120), n, 1) for n in range(1000)] + [prose(n, 120) for n in range(2, 3002)]
+    assert values(near_duplicate_classes(documents(spark, texts)), "class_id") == [0] * 1000 + list(range(1000, 4000))
+
+
+def test_unspaced_scripts_are_compared_by_their_characters(spark):
+    chinese, other, thai = (
+        "".join(map(chr, random.Random(seed).choices(letters, k=2000)))
+        for seed, letters in enumerate([range(0x4E00, 0x5200), range(0x4E00, 0x5200), range(0xE01, 0xE2F)])
+    )
+    texts = [chinese, chinese[:-1] + "字", other, thai, thai[:900] + thai[903:]]
+    assert values(near_duplicate_classes(documents(spark, texts)), "class_id") == [0, 0, 2, 3, 3]
+
+
+def test_twice_the_texts_with_one_boilerplate_cost_about_twice_the_comparisons(spark, monkeypatch):
+    compared = Counter()
+    for name in ("_compare_with_pivots", "_compare_in_tiles"):
+
+        def counting(pairs, sketches, compare=getattr(near_duplicates, name)):
+            compared[n_pairs] += pairs.count()
+            return compare(pairs, sketches)
+
+        monkeypatch.setattr(near_duplicates, name, counting)
+
+    for n_pairs in (200, 400):
+        originals = [f"{prose(1, 200)} {prose(10 + n, 40 + n % 20 if n else 15)}" for n in range(n_pairs)]
+        docs = documents(spark, [*originals, *(f"{text} again" for text in originals)])
+        assert values(near_duplicate_classes(docs), "class_id") == [*range(n_pairs)] * 2
+    assert compared[400] <= min(2.5 * compared[200], 800 * Matching().bands)
+
+
 def test_one_unchanged_row_stays_of_repeated_rows_null_ids_and_long_texts(spark):
     opening, ending = prose(5, 120_000), prose(6, 60_000)
     long_texts = [f"{opening} {ending}", f"{opening} {ending} The end.", f"{opening} {prose(7, 60_000)}"]
