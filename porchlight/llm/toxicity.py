@@ -6,18 +6,19 @@ The optimiser is that of McMahan et al., "Ad click prediction: a view from the t
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.llm.arrays import find, gram_hashes, pack, unpack
-from porchlight.llm.tasks import map_texts, one_group_per_task, releasing_shuffles, stored_meanwhile, text_slices
+from porchlight.llm.arrays import find, gram_hashes
+from porchlight.llm.slot_sums import sum_over_shards
+from porchlight.llm.tasks import map_texts, stored_meanwhile, text_slices
 from porchlight.llm.words import lower_words
 
 # Words have slots of their own, so that the far more numerous pairs cannot collide with a telling word.
@@ -34,7 +35,6 @@ _FULL_WEIGHT_WORDS = 256
 # Each feature starts as if seen in this many documents that are toxic at the usual rate.
 _PRIOR_DOCUMENTS = 10
 _FEWEST_SHARDS = 4
-_SUMMED_BLOCK = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -80,10 +80,6 @@ class Ftrl:
         state[0][slots] = z + gradient - (new_root - root) / self.alpha * weights
         state[1][slots] = new_root
 
-    def shared_by(self, n_shards: int) -> Ftrl:
-        """The settings for one of several learners, whose penalties add up to these."""
-        return type(self)(self.alpha, self.beta / math.sqrt(n_shards), self.l1 / n_shards, self.l2 / n_shards)
-
 
 def fit_toxicity(
     examples: DataFrame, optimiser: Ftrl = Ftrl(), epochs: int = 3, shard_bytes: int = 32 << 20
@@ -93,7 +89,10 @@ def fit_toxicity(
     Other labels and nulls are ignored, a null text is empty, and repeated rows count once. Without examples every
     score is one half. The model does not depend on the order or partitioning of the rows.
 
-    In each epoch, every shard of the examples continues from the same state, and the states are then averaged.
+    The shards of a wave continue from the same state, and each coordinate then takes its mean over those that had it.
+    Shards that start from nothing all blame their own rare features, so the first epoch goes in waves that double. That
+    keeps the model about as sparse and accurate at any ``shard_bytes``. A later epoch is one wave.
+
     Features are scaled by their log-count ratio between the classes (Wang and Manning, "Baselines and bigrams",
     2012), which keeps the many neutral words of a long text from drowning a few telling ones.
     """
@@ -112,56 +111,54 @@ def _train(examples: DataFrame, optimiser: Ftrl, epochs: int, shard_bytes: int)
         F.count("*"), F.count_if(F.col("label") == 1), F.sum(F.octet_length("text"))
     ).first()
     n_shards = max(_FEWEST_SHARDS, math.ceil((n_bytes or 0) / shard_bytes))
-    shards = one_group_per_task(examples.withColumn("shard", F.pmod("turn", n_shards).cast("int")), "shard", n_shards)
-    learner = optimiser.shared_by(n_shards)
-
-    def count_documents(shard: pa.Table, _: None) -> np.ndarray:
-        counts = np.zeros((2, _N_SLOTS), np.float32)
-        for slots, _, label in _examples(shard):
-            counts[label][slots] += 1
-        return counts
-
-    def run_epoch(shard: pa.Table, shared: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        scales, start = shared
-        state = start.copy()
-        for slots, values, label in _examples(shard):
-            learner.learn(state, slots, values * scales[slots], label)
-        return np.subtract(state, start, out=state)
+    examples = examples.withColumn("shard", F.pmod("turn", n_shards).cast("int"))
 
-    clean, toxic = _sum_over_shards(shards, count_documents, None)
+    clean, toxic = sum_over_shards(examples, n_shards, _count_documents, (2, _N_SLOTS))
     rate = (n_toxic + 1) / (n_examples + 2)
     scales = np.log((toxic / rate + _PRIOR_DOCUMENTS) / (clean / (1 - rate) + _PRIOR_DOCUMENTS))
     scales[_BIAS_SLOT] = 1
     state = np.zeros((2, _N_SLOTS), np.float32)
-    for _ in range(epochs):
-        state += _sum_over_shards(shards, run_epoch, (scales, state)) / n_shards
-    weights = learner.weights(*state) * scales
+    for wave in _waves(n_shards, epochs):
+        state += _mean_change(examples, wave, optimiser, scales, state)
+    weights = optimiser.weights(*state) * scales
     return ToxicityModel(np.flatnonzero(weights), weights[weights != 0])
 
 
-def _sum_over_shards(shards: GroupedData, compute: Callable[..., np.ndarray], shared: object) -> np.ndarray:
-    """Add up the two rows of slots that ``compute`` makes of each shard. Each block of slots has its own reducer."""
-    spark = shards.session
-    broadcast = spark.sparkContext.broadcast(shared)
-    schema = "block bigint, values binary"
-
-    def cut_into_blocks(shard: pa.Table) -> pa.Table:
-        values = compute(shard, broadcast.value).ravel()
-        offsets = np.append(np.arange(0, len(values), _SUMMED_BLOCK), len(values))
-        return pa.table({"block": offsets[:-1], "values": pack(values, offsets)})
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (unpack(batch["values"], np.float32)[0].reshape(len(batch), -1) for batch in batches)
-        total = sum(part.sum(axis=0, dtype=np.float64) for part in parts)
-        yield pa.record_batch({"block": [key[0]], "values": [total.astype(np.float32).tobytes()]})
-
-    with releasing_shuffles(spark):
-        blocks = shards.applyInArrow(cut_into_blocks, schema).groupBy("block").applyInArrow(add_up, schema).toArrow()
-    broadcast.destroy()
-    total = np.zeros(2 * _N_SLOTS, np.float32)
-    for start, values in zip(blocks["block"].to_pylist(), blocks["values"]):
-        total[start : start + _SUMMED_BLOCK] = np.frombuffer(values.as_buffer(), np.float32)
-    return total.reshape(2, _N_SLOTS)
+def _waves(n_shards: int, epochs: int) -> Iterator[range]:
+    """The shards that learn side by side. After the first wave, none has more shards than have learnt before it."""
+    n_done = 0
+    while n_done < epochs * n_shards:
+        wave = range(n_done % n_shards, n_shards)[: max(n_done, _FEWEST_SHARDS)]
+        n_done += len(wave)
+        yield wave
+
+
+def _count_documents(shard: pa.Table) -> np.ndarray:
+    counts = np.zeros((2, _N_SLOTS), np.float32)
+    for slots, _, label in _examples(shard):
+        counts[label][slots] += 1
+    return counts
+
+
+def _mean_change(examples: DataFrame, wave: range, optimiser: Ftrl, scales: np.ndarray, state: np.ndarray) -> np.ndarray:
+    """How far the shards of a wave move the state."""
+    shared = examples.sparkSession.sparkContext.broadcast((scales, state))
+
+    def learn(shard: pa.Table) -> np.ndarray:
+        scales, start = shared.value
+        # Below the state is a row that marks the slots met.
+        moved = np.pad(start, ((0, 1), (0, 0)))
+        for slots, values, label in _examples(shard):
+            optimiser.learn(moved, slots, values * scales[slots], label)
+            moved[2][slots] = 1
+        moved[:2] -= start
+        return moved
+
+    place = F.col("shard") - wave.start
+    in_wave = examples.where(place.between(0, len(wave) - 1)).withColumn("shard", place)
+    sums = sum_over_shards(in_wave, len(wave), learn, (3, _N_SLOTS))
+    shared.destroy()
+    return sums[:2] / np.maximum(sums[2], 1)
 
 
 def _examples(shard: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:

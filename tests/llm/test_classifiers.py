@@ -11,6 +11,7 @@ import pytest
 from porchlight.llm import corpus, language, queries, tasks, toxicity
 from porchlight.llm.language import fit_languages
 from porchlight.llm.quality import STATISTICS, document_statistics, fit_quality
+from porchlight.llm.slot_sums import sum_over_shards
 from porchlight.llm.toxicity import Ftrl, fit_toxicity
 from porchlight.llm.words import lower_words
 from tests.llm.support import ODD_TEXTS, documents, prose, values, with_clashing_columns
@@ -230,3 +231,25 @@ def test_held_out_toxicity(spark, large_sample_feed):
     pairs = held_out_pairs(scores, large_sample_feed, "labels", "toxic", "predicted")
     assert pairs[1, 1] >= 0.8 * (pairs[1, 1] + pairs[1, 0])
     assert pairs[0, 1] <= 0.01 * pairs[0, 0]
+
+
+def test_a_tree_of_several_levels_adds_up_every_shard(spark):
+    def matrix(number: int) -> np.ndarray:
+        return np.random.default_rng(number).integers(-9, 9, (3, 101)) * (np.arange(101) % 7 == number % 7)
+
+    shards = spark.createDataFrame([(n,) for n in (0, 1, 2, 4)], "shard int")
+    total = sum_over_shards(shards, 5, lambda shard: matrix(shard["shard"][0].as_py()), (3, 101), fan_in=3)
+    assert total.tolist() == sum(map(matrix, (0, 1, 2, 4))).tolist()
+
+
+def test_toxicity_is_as_sparse_and_accurate_in_many_shards_as_in_few(spark, large_sample_feed):
+    docs, labels = (table.load(spark, large_sample_feed) for table in (corpus.DOCUMENTS, corpus.LABELS))
+    examples = corpus.training_examples(docs, "text", labels, "toxic")
+    n_bytes = examples.distinct().selectExpr("sum(octet_length(text))").first()[0]
+    few, many = (fit_toxicity(examples, shard_bytes=math.ceil(n_bytes / n_shards)) for n_shards in (4, 32))
+    assert len(many.slots) == pytest.approx(len(few.slots), rel=0.35)
+
+    held_out = docs.where(corpus.is_held_out()).join(labels, "doc_id")
+    truth, *scores = np.array(held_out.select("toxic", few.score("text"), many.score("text")).collect()).T
+    accuracies = [np.mean((score >= 0.5) == truth) for score in scores]
+    assert min(accuracies) >= 0.975 and accuracies[1] == pytest.approx(accuracies[0], abs=0.006)
