@@ -47,8 +47,8 @@ def search_in_blocks(
     more than ``k``, because the row with the query's own id is then left out. Blocks are dealt by id, so copies of a
     vector are spread over all of them.
     """
-    queries, n_batches = _number_blocks(queries, block_queries)
-    rows, n_shards = _number_blocks(rows, block_rows)
+    queries, n_batches = number_blocks(queries, block_queries)
+    rows, n_shards = number_blocks(rows, block_rows)
     block, n_cells = F.col("block"), n_batches * n_shards
     query_cells = F.sequence(block * n_shards, (block + 1) * n_shards - 1)
     row_cells = F.sequence(block, F.lit(n_cells - 1), F.lit(n_shards))
@@ -56,7 +56,7 @@ def search_in_blocks(
     def search_cell(query_block: pa.Table, row_block: pa.Table) -> pa.Table:
         if not len(query_block) or not len(row_block):
             return pa.table({})
-        query_block, row_block = _one_per_id(query_block), _one_per_id(row_block)
+        query_block, row_block = one_per_id(query_block), one_per_id(row_block)
         places, scores = zip(*search(query_block, row_block))
         query_ids = np.repeat(query_block["id"].to_numpy(), list(map(len, places)))
         found = [query_ids, row_block["id"].take(np.concatenate(places)), np.concatenate(scores)]
@@ -67,11 +67,17 @@ def search_in_blocks(
         .cogroup(one_group_per_task(rows.withColumn("cell", F.explode(row_cells)), "cell", n_cells))
         .applyInArrow(search_cell, f"query_id bigint, id bigint, score {score_type}")
     )
+    return best_hits(hits, k)
+
+
+def best_hits(hits: DataFrame, k: int) -> DataFrame:
+    """Rank each query's hits other than itself, and keep the first ``k``."""
     best = top_rows(hits.where("id <> query_id"), ["query_id"], [F.desc("score"), "id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "id", "score")
 
 
-def _number_blocks(rows: DataFrame, block_size: int) -> tuple[DataFrame, int]:
+def number_blocks(rows: DataFrame, block_size: int) -> tuple[DataFrame, int]:
+    """Deal the rows that have an id to a ``block``, and say how many blocks there are."""
     rows = rows.where(F.col("id").isNotNull())
     n_blocks = max(1, math.ceil(rows.count() / block_size))
     block = F.pmod(F.xxhash64("id"), n_blocks).cast("int")
@@ -79,7 +85,8 @@ def _number_blocks(rows: DataFrame, block_size: int) -> tuple[DataFrame, int]:
     return rows.select(*renamed, block.alias("block"), F.xxhash64(*rows.columns).alias("precedence")), n_blocks
 
 
-def _one_per_id(block: pa.Table) -> pa.RecordBatch:
+def one_per_id(block: pa.Table) -> pa.RecordBatch:
+    """The rows of a block in the order of their ids. Of several with one id, a fixed one stays."""
     order = np.lexsort((block["precedence"].to_numpy(), block["id"].to_numpy()))
     _, firsts = np.unique(block["id"].to_numpy()[order], return_index=True)
     return block.take(order[firsts]).combine_chunks().to_batches()[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -34,7 +35,7 @@ def exact_top_k(
     Both sides are sparse vectors: an ``id``, distinct integer ``terms`` and as many ``weights``. Other columns are
     ignored. Integer weights give exact 64-bit scores, and others doubles. A row that shares no term scores 0.
     Vectors with a null or non-finite part take no part, nor does the row with the query's own id. Ties go to the
-    least id, a repeated id counts once, and an empty side gives no result.
+    least id, a repeated id counts once, and an empty side gives no result. A score beyond 64 bits fails the job.
     """
     weight_types = [side.schema["weights"].dataType.elementType for side in (queries, rows)]
     score_type = "bigint" if all(isinstance(kind, IntegralType) for kind in weight_types) else "double"
@@ -53,12 +54,17 @@ def exact_top_k(
 
 def _search_block(queries: pa.RecordBatch, rows: pa.RecordBatch, k: int) -> Hits:
     score_type = _score_type(queries, rows)
+    for scores in _all_scores(queries, rows, score_type):
+        best = best_places(scores, k)
+        yield best, scores[best].astype(np.result_type(score_type, np.int64))
+
+
+def _all_scores(queries: pa.RecordBatch, rows: pa.RecordBatch, score_type: type) -> Iterator[np.ndarray]:
+    """For each query in turn, its score with every row."""
     stripes = [_Postings(rows.slice(start, _STRIPE_ROWS), score_type) for start in range(0, len(rows), _STRIPE_ROWS)]
     for start in range(0, len(queries), _TILE_QUERIES):
         tile = _Postings(queries.slice(start, _TILE_QUERIES), score_type)
-        for scores in np.hstack([stripe.accumulate(tile).T for stripe in stripes]).copy(order="C"):
-            best = best_places(scores, k)
-            yield best, scores[best].astype(np.result_type(score_type, np.int64))
+        yield from np.hstack([stripe.accumulate(tile).T for stripe in stripes]).copy(order="C")
 
 
 class _Postings:
@@ -84,10 +90,20 @@ class _Postings:
         return scores
 
 
-def _score_type(*sides: pa.RecordBatch) -> type:
+def _score_type(queries: pa.RecordBatch, rows: pa.RecordBatch) -> type:
     """The narrowest type that holds every partial sum. None exceeds the product of the two greatest norms."""
-    weights = [unnest(side["weights"]) for side in sides]
+    weights = [unnest(side["weights"]) for side in (queries, rows)]
     if weights[0][0].dtype.kind == "f":
         return np.float64
     squares = [np.bincount(owners(offsets), np.square(values, dtype=float)) for values, offsets in weights]
-    return np.int32 if math.prod(norms.max(initial=1) for norms in squares) < 2.0**60 else np.int64
+    bound = math.sqrt(math.prod(norms.max(initial=1) for norms in squares))
+    if bound >= 2.0**62:
+        _refuse_overflow(queries, rows)
+    return np.int32 if bound < 2.0**30 else np.int64
+
+
+def _refuse_overflow(queries: pa.RecordBatch, rows: pa.RecordBatch) -> None:
+    """Partial sums may wrap, and so may a query's score with its own row. Any other score must fit."""
+    for query_id, scores in zip(queries["id"].to_numpy(), _all_scores(queries, rows, np.float64)):
+        if (np.abs(scores[rows["id"].to_numpy() != query_id]) >= 2.0**63).any():
+            raise OverflowError(f"a score of query {query_id} leaves 64 bits; give the weights as doubles")

@@ -2,6 +2,10 @@
 
 The codes come from iterative quantization (Gong and Lazebnik, 2011), and the index is that of Norouzi, Punjani and
 Fleet, "Fast search in Hamming space with multi-index hashing", 2012.
+
+The rows are dealt to shards. Each is shuffled, encoded and indexed once, and the queries then stream through it. Shards
+are searched in growing waves, and a query carries its k-th best cosine from wave to wave. So most shards are probed only
+to the small radius that the rows before them have left open.
 """
 
 from __future__ import annotations
@@ -9,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.llm.arrays import offsets_of, ranges, unnest
-from porchlight.llm.block_search import Hits, best_places, is_finite, search_in_blocks
+from porchlight.llm.block_search import best_hits, best_places, is_finite, number_blocks, one_per_id
+from porchlight.llm.tasks import releasing_shuffles
+from porchlight.session import use_small_arrow_batches
+from porchlight.workspace import materialize
 
 CODE_BITS = 64
 _SUBSTRING_BITS = 16
 _N_SUBSTRINGS = CODE_BITS // _SUBSTRING_BITS
 _ROTATION_STEPS = 30
+_WAVE_GROWTH = 8
+_HITS = "query_id bigint, id bigint, score double"
 
 
 def nearest_neighbours(
@@ -30,23 +40,38 @@ def nearest_neighbours(
     k: int,
     recall: float = 0.95,
     sample_rows: int = 8192,
-    block_queries: int = 1 << 10,
     block_rows: int = 1 << 16,
+    first_wave: int = 16,
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found, as ``query_id``, ``rank``, ``id`` and the exact cosine as ``score``.
 
     Both sides have an ``id`` and a ``vector``; other columns are ignored. The rotation is learnt from at most
     ``sample_rows`` rows, and every row is indexed. Each query widens its Hamming radius until a row as near as its
-    k-th best would lie within it with probability ``recall``. All rows within the radius are reranked.
+    k-th best would lie within it with probability ``recall``. All rows within the radius are reranked. A shard has
+    about ``block_rows`` rows, and ``first_wave`` shards are searched before any radius is shared.
 
     Vectors that are null, zero or have a null or non-finite component take no part, nor does the row with the query's
     own id. Shorter vectors are padded with zeros. Ties go to the least id, a repeated id counts once, and an empty
     side gives no result.
     """
-    queries, rows = _usable(queries), _usable(rows)
-    sample = rows.orderBy(F.xxhash64("id"), "vector").limit(sample_rows).toArrow()["vector"].combine_chunks()
-    search = partial(_search_block, rotation=learn_rotation(_matrix(sample)), k=k + 1, recall=recall)
-    return search_in_blocks(queries, rows, search, k, "double", block_queries, block_rows)
+    spark = rows.sparkSession
+    use_small_arrow_batches(spark)
+    rows, n_shards = number_blocks(_usable(rows), block_rows)
+    # A shard is a random share of the rows, so the sample need not be sorted out of all of them.
+    sample = rows.where("block = 0").orderBy(F.xxhash64("id"), "vector").limit(sample_rows)
+    sample = sample.toArrow()["vector"].combine_chunks()
+    search = partial(_search_shard, rotation=learn_rotation(_matrix(sample)), k=k + 1, recall=recall)
+    fixed_vector = F.min_by("vector", F.xxhash64("id", "vector")).alias("vector")
+    queries = materialize(_usable(queries).dropna(subset="id").groupBy("id").agg(fixed_vector))
+
+    best, wave = best_hits(spark.createDataFrame([], _HITS), k), range(n_shards)[:first_wave]
+    while wave:
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+        hits = _rows_then_queries(rows, queries.join(floors, "id", "left"), wave).mapInArrow(search, _HITS)
+        with releasing_shuffles(spark):
+            best = materialize(best_hits(hits.unionByName(best.drop("rank")), k))
+        wave = range(n_shards)[wave.stop : wave.stop * _WAVE_GROWTH]
+    return best
 
 
 def learn_rotation(sample: np.ndarray) -> np.ndarray:
@@ -94,25 +119,64 @@ class MultiIndex:
             yield ring[np.diff(ring, prepend=-1) > 0]
 
 
-def _search_block(queries: pa.RecordBatch, rows: pa.RecordBatch, rotation: np.ndarray, k: int, recall: float) -> Hits:
-    vectors = _matrix(pa.concat_arrays([rows["vector"], queries["vector"]]), len(rotation))
-    norms = np.sqrt(np.square(vectors).sum(axis=1))
-    codes = np.packbits(vectors[:, : len(rotation)] @ rotation > 0, axis=1).view(np.uint64).ravel()
-    index, settled = MultiIndex(codes[: len(rows)]), _settled_cosines(recall)
+class IndexedShard:
+    """Some vectors with the index of their codes. ``n_reranked`` counts the cosines that searches have computed."""
+
+    def __init__(self, vectors: np.ndarray, rotation: np.ndarray, recall: float):
+        self._vectors, self._rotation = vectors, rotation
+        self._norms = np.sqrt(np.square(vectors).sum(axis=1))
+        self._index, self._settled = MultiIndex(self._encode(vectors)), _settled_cosines(recall)
+        self.n_reranked = 0
 
-    for query in range(len(rows), len(vectors)):
+    def nearest(self, query: np.ndarray, k: int, floor: float = -math.inf) -> tuple[np.ndarray, np.ndarray]:
+        """The places and cosines of the ``k`` nearest vectors found, among those whose cosine reaches ``floor``."""
+        norm, width = np.sqrt(np.square(query).sum()), self._vectors.shape[1]
         best, cosines = np.empty(0, np.int64), np.empty(0)
-        for radius, ring in enumerate(index.rings(codes[query])):
+        for radius, ring in enumerate(self._index.rings(self._encode(query[None])[0])):
             if len(ring):
+                self.n_reranked += len(ring)
                 # Unlike a matrix product, this sum rounds alike wherever a vector stands, so copies tie exactly.
-                ring_cosines = (vectors[ring] * vectors[query]).sum(axis=1) / (norms[ring] * norms[query])
+                ring_cosines = (self._vectors[ring] * query[:width]).sum(axis=1) / (self._norms[ring] * norm)
                 best, cosines = np.append(best, ring), np.append(cosines, ring_cosines)
                 by_place = np.argsort(best, kind="stable")
                 chosen = by_place[best_places(cosines[by_place], k)]
                 best, cosines = best[chosen], cosines[chosen]
-            if len(best) == k and cosines.min() >= settled[radius]:
+            if len(best) == k:
+                floor = max(floor, cosines.min())
+            if floor >= self._settled[radius]:
                 break
-        yield best, cosines
+        return best[cosines >= floor], cosines[cosines >= floor]
+
+    def _encode(self, vectors: np.ndarray) -> np.ndarray:
+        return np.packbits(vectors[:, : len(self._rotation)] @ self._rotation > 0, axis=1).view(np.uint64).ravel()
+
+
+def _rows_then_queries(rows: DataFrame, queries: DataFrame, wave: range) -> DataFrame:
+    """One partition for each shard of a wave, with its rows and then all queries. Only queries have a ``floor``."""
+    blocks = F.explode(F.sequence(F.lit(wave.start), F.lit(wave.stop - 1)))
+    asking = queries.withColumn("floor", F.coalesce("floor", F.lit(-math.inf))).withColumn("block", blocks)
+    both = rows.where(F.col("block").between(wave.start, wave.stop - 1)).unionByName(asking, allowMissingColumns=True)
+    return both.repartitionById(len(wave), F.col("block") - wave.start).sortWithinPartitions(F.isnotnull("floor"))
+
+
+def _search_shard(
+    batches: Iterator[pa.RecordBatch], rotation: np.ndarray, k: int, recall: float
+) -> Iterator[pa.RecordBatch]:
+    """Index a partition's rows, and answer its queries batch by batch."""
+    parts = (part for batch in batches for part in (batch[: batch["floor"].null_count], batch[batch["floor"].null_count :]))
+    shard = None
+    for are_rows, alike in groupby(filter(len, parts), lambda part: part["floor"].null_count > 0):
+        if are_rows:
+            rows = one_per_id(pa.Table.from_batches(alike))
+            vectors = _matrix(rows["vector"], len(rotation))
+            shard = IndexedShard(vectors, rotation, recall)
+        elif shard:
+            for asked in alike:
+                wanted = zip(_matrix(asked["vector"], vectors.shape[1]), asked["floor"].to_pylist())
+                places, cosines = zip(*(shard.nearest(query, k, floor) for query, floor in wanted))
+                query_ids = np.repeat(asked["id"].to_numpy(), list(map(len, places)))
+                found = [query_ids, rows["id"].take(np.concatenate(places)), np.concatenate(cosines)]
+                yield pa.record_batch(found, ["query_id", "id", "score"])
 
 
 def _settled_cosines(recall: float) -> np.ndarray:

@@ -10,11 +10,12 @@ import pytest
 from porchlight.llm import queries
 from porchlight.llm.corpus import EMBEDDINGS
 from porchlight.llm.exact_search import exact_top_k
-from porchlight.llm.hamming_search import CODE_BITS, MultiIndex, learn_rotation, nearest_neighbours
+from porchlight.llm.hamming_search import CODE_BITS, IndexedShard, MultiIndex, learn_rotation, nearest_neighbours
 from porchlight.plans.statements import duckdb_sql
 from tests.llm.support import with_clashing_columns
 from tests.support.builders import write_table
 from tests.support.compare import table_rows
+from tests.support.costs import measured
 
 SPARSE = "id bigint, terms array<bigint>, weights array<{}>"
 DENSE = "id bigint, vector array<double>"
@@ -56,7 +57,16 @@ def test_an_empty_side_gives_no_result(spark):
     sparse, dense = spark.createDataFrame([(1, [1], [1])], SPARSE.format("int")), spark.createDataFrame([], DENSE)
     assert exact_top_k(sparse, sparse.limit(0), 3).collect() == []
     assert exact_top_k(sparse.limit(0), sparse, 3).collect() == []
-    assert nearest_neighbours(dense, dense, 3).collect() == []
+    one = spark.createDataFrame([(1, [1.0])], DENSE)
+    for sides in [(dense, dense), (one, dense), (dense, one)]:
+        assert nearest_neighbours(*sides, 3).collect() == []
+
+
+def test_a_score_beyond_64_bits_is_refused_unless_it_is_the_querys_own(spark):
+    rows = spark.createDataFrame([(1, [0], [2**40]), (2, [0], [-3]), (3, [0], [2**23])], SPARSE.format("bigint"))
+    assert exact_top_k(rows.where("id = 1"), rows.where("id < 3"), 2).collect() == [(1, 1, 2, -3 * 2**40)]
+    with pytest.raises(Exception, match="query 1 leaves 64 bits"):
+        exact_top_k(rows.where("id = 1"), rows, 2).collect()
 
 
 def test_top_inner_products_agree_with_their_statement(spark, sample_feed):
@@ -96,7 +106,7 @@ def test_neighbours_among_copies_and_odd_vectors(spark):
     frame = with_clashing_columns(spark.createDataFrame(rows, DENSE))
     for k, query_ids in [(3, [10, 39]), (40, [0, 1, 2])]:
         asked = frame.where(frame["id"].isin(*query_ids, 51, 54))
-        found = sorted(nearest_neighbours(asked, frame, k, sample_rows=4, block_rows=16).collect())
+        found = sorted(nearest_neighbours(asked, frame, k, sample_rows=4, block_rows=16, first_wave=1).collect())
         expected = ranked(vectors, query_ids, k, cosine)
         assert found == [(*row[:3], pytest.approx(row[3], abs=1e-14)) for row in expected]
 
@@ -108,3 +118,36 @@ def test_recall_against_brute_force(spark, large_sample_feed):
     assert len(found) == len(exact)
     assert sum((row.query_id, row.vec_id) in exact for row in found) >= 0.95 * len(exact)
     assert all(math.isclose(row.score, cosine(vectors[row.query_id], vectors[row.vec_id])) for row in found)
+
+
+def clustered(n_vectors: int) -> np.ndarray:
+    draw = np.random.default_rng(2)
+    return draw.normal(size=(n_vectors // 100, 64)).repeat(100, axis=0) + draw.normal(0, 0.3, (n_vectors, 64))
+
+
+def test_rows_are_shuffled_once_however_many_queries_come_and_waves_keep_the_recall(spark):
+    vectors, shuffled = clustered(4000), {}
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), DENSE)
+    for n_queries in (10, 2100):
+        with measured(spark) as costs:
+            found = nearest_neighbours(rows.where(rows["id"] < n_queries), rows, 1, block_rows=2000, first_wave=1)
+        shuffled[n_queries] = costs["shuffled"]
+    # One shard is also sorted for the rotation's sample. A query is made unique once, and in each of two waves it meets
+    # its floor, goes to a shard and has its hits merged.
+    for n_queries, n_rows in shuffled.items():
+        assert 4000 <= n_rows <= 4000 + 2100 + 10 * n_queries
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = np.argsort(-units[:2100] @ units.T)[:, 1]
+    assert sum(nearest[row.query_id] == row.id for row in found.collect()) >= 0.95 * 2100
+
+
+def test_clusters_and_a_shared_floor_spare_most_of_the_reranking():
+    vectors = clustered(8000)
+    rotation = learn_rotation(vectors)
+    home, alone, told = (IndexedShard(part, rotation, 0.95) for part in (vectors[:4000], *[vectors[4000:]] * 2))
+    for query in vectors[:4000:40]:
+        alone.nearest(query, 5)
+        told.nearest(query, 5, floor=home.nearest(query, 5)[1].min())
+    assert home.n_reranked <= 0.03 * 100 * 4000
+    assert told.n_reranked <= 0.01 * alone.n_reranked
