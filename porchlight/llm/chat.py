@@ -10,10 +10,10 @@ from itertools import groupby, islice, product
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from porchlight.llm.template_compiler import Template
+from porchlight.llm.template_compiler import PartTemplate
 from porchlight.session import use_small_arrow_batches
 
 _RENDERED = pa.struct({"text": pa.string(), "loss_spans": pa.list_(pa.struct({"start": "int32", "stop": "int32"}))})
@@ -47,8 +47,8 @@ class Escaping:
 class ChatFormat:
     """A template, the control strings that its ``escape`` filter defuses, and its constants.
 
-    The template sees ``messages``, each with a ``role`` and a ``text``, and whether they are the ``first_part`` and the
-    ``last_part`` of their conversation. ``turn_pattern`` matches a formatted turn, with its role and text as groups.
+    The template loops once over ``messages``, each with a ``role`` and a ``text``; see ``PartTemplate``.
+    ``turn_pattern`` matches a formatted turn, with its role and text as groups.
     """
 
     template: str
@@ -59,7 +59,7 @@ class ChatFormat:
 
 INSTRUCTION_FORMAT = ChatFormat(
     template="""
-        {{- bos if first_part -}}
+        {{- bos -}}
         {%- for message in messages -%}
             {{ '[INST]' ~ message.role | escape ~ '[/INST]' }}
             {%- if message.role == 'assistant' -%}
@@ -69,7 +69,7 @@ INSTRUCTION_FORMAT = ChatFormat(
             {%- endif -%}
             {{ eos }}
         {%- endfor -%}
-        {{- '[INST]assistant[/INST]' if add_generation_prompt and last_part -}}
+        {{- '[INST]assistant[/INST]' if add_generation_prompt -}}
     """,
     controls=("<s>", "</s>", "[INST]", "[/INST]"),
     constants={"bos": "<s>", "eos": "</s>", "add_generation_prompt": False},
@@ -81,16 +81,18 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = INSTRUCTION_FORMAT
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``part``, ``text``, ``loss_spans``.
 
     A span has the ``start`` and ``stop`` of a generation block, in code points. A conversation has one part for every
-    ``part_turns`` turn numbers, so no task gathers an endless one; its text is that of its parts in order.
+    ``part_turns`` turn numbers, so no task gathers an endless one. Its text is that of its parts in order, and the
+    same for any ``part_turns``. A template for which that cannot hold is refused before any row is read.
 
     A null role or text is empty, and rows without an id are one conversation. Rows are ordered by turn, nulls first,
-    then by role and text. Repeated rows stay, texts are kept whole, and other columns are ignored.
+    then by role and text. Repeated rows stay, texts are kept whole, other columns are ignored, and an empty table gives
+    no rows.
     """
     use_small_arrow_batches(turns.sparkSession)
-    template = Template(chat.template, chat.constants, {"escape": Escaping(chat.controls).escape})
+    template = PartTemplate(chat.template, "messages", chat.constants, {"escape": Escaping(chat.controls).escape})
 
     def render(parts: pa.Array) -> pa.Array:
-        return pa.array([template.render(**part.as_py()) for part in parts], _RENDERED)
+        return pa.array([template.render_part(**part.as_py()) for part in parts], _RENDERED)
 
     fields = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
     messages = turns.select(
@@ -98,11 +100,23 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = INSTRUCTION_FORMAT
         F.expr(f"greatest(turn, 0) DIV {part_turns}").alias("part"),
         F.struct("turn", *fields).alias("message"),
     )
-    parts = messages.groupBy("conversation", "part").agg(F.sort_array(F.collect_list("message")).alias("messages"))
-    extents = messages.groupBy("conversation").agg(F.min("part").alias("first"), F.max("part").alias("last"))
-    variables = F.expr("struct(messages, part = first AS first_part, part = last AS last_part)")
+    by_part = messages.groupBy("conversation", "part")
+    parts = by_part.agg(F.sort_array(F.collect_list("message")).alias("items"))
+
+    # A conversation's window holds one short row per part, and its outermost messages only if the template wants them.
+    whole = Window.partitionBy("conversation")
+    ends = {name: choose for name, choose in {"first": F.min, "last": F.max}.items() if name in template.wanted}
+    places = by_part.agg(F.count("*").alias("n"), *(choose("message").alias(name) for name, choose in ends.items()))
+    places = places.withColumns(
+        {
+            "start": F.sum("n").over(whole.orderBy("part")) - F.col("n"),
+            "length": F.sum("n").over(whole),
+            **{name: choose(name).over(whole) for name, choose in ends.items()},
+        }
+    )
+    variables = F.struct("items", "start", "length", *ends)
     rendered = F.arrow_udf(render, "text string, loss_spans array<struct<start: int, stop: int>>")(variables)
-    formatted = parts.join(extents, "conversation").withColumn("rendered", rendered)
+    formatted = parts.join(places, ["conversation", "part"]).withColumn("rendered", rendered)
     return formatted.select("conversation.conv_id", "part", "rendered.*")
 
 

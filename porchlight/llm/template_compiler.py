@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import operator
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, is_dataclass
 
 from porchlight.llm.template_syntax import (
     Apply,
@@ -179,6 +179,64 @@ class Template:
                 return _chooser(*(part and self._compile(part) for part in (test, then, otherwise)))
 
 
+class PartTemplate(Template):
+    """A template over a long list, the ``subject``, that is rendered a part at a time. The parts join to the whole text.
+
+    What stands before the loop over the list is printed by the first part, and what follows it by the last. Elsewhere
+    the template may ask for the list's length and its items 0 and -1. Any other use needs the whole list, and is refused.
+    ``wanted`` says which of ``length``, ``first`` and ``last`` it asks for.
+    """
+
+    def __init__(self, source: str, subject: str, constants: Mapping[str, object], filters: Mapping[str, Callable]):
+        self._subject, self.wanted = Name(subject), set()
+        super().__init__(source, constants, filters)
+        nodes = list(_walk(self.tree))
+        loops = [place for place, node in enumerate(self.tree) if isinstance(node, For) and node.items == self._subject]
+        rebound = any(isinstance(node, Assign | For) and node.name == subject for node in nodes)
+        if rebound or len(loops) != 1 or nodes.count(self._subject) != 1:
+            raise TemplateError(
+                f"to be rendered in parts, a template needs one outermost loop over {subject}, "
+                f"and may otherwise use only {subject} | length, {subject}[0] and {subject}[-1]"
+            )
+        before, (loop, *after) = self.tree[: loops[0]], self.tree[loops[0] :]
+        self._item_name = loop.name
+        self._before, self._each, self._after = map(self._compile_body, (before, loop.body, after))
+
+    def render_part(self, items: list, start: int, length: int, **ends: object) -> tuple[str, list[tuple[int, int]]]:
+        """Like ``render``, for the ``items`` from place ``start`` of the list. ``ends`` are its first and last."""
+        output = _Output()
+        scope = {f"{fact} of list": value for fact, value in {"length": length, **ends}.items()}
+        self._before(scope, _Output() if start else output)
+        for index, item in enumerate(items, start):
+            self._each({**scope, self._item_name: item, "loop": _loop_values(index, length)}, output)
+        if start + len(items) == length:
+            self._after(scope, output)
+        return "".join(output.parts), output.spans
+
+    def _fold(self, expression: Expression | None) -> Expression | None:
+        match folded := super()._fold(expression):
+            case Apply("|length", (self._subject,)):
+                fact = "length"
+            case Apply("[]", (self._subject, Constant(0 | -1 as place))):
+                fact = "last" if place else "first"
+            case _:
+                return folded
+        self.wanted.add(fact)
+        # No template can spell a name with spaces.
+        return Name(f"{fact} of list")
+
+
+def _walk(node: object) -> Iterator[object]:
+    """A tree's nodes at any depth."""
+    yield node
+    for child in vars(node).values() if is_dataclass(node) else node if isinstance(node, tuple) else ():
+        yield from _walk(child)
+
+
+def _loop_values(index: int, length: int) -> dict[str, object]:
+    return {"index0": index, "index": index + 1, "first": index == 0, "last": index == length - 1}
+
+
 def _printer(evaluate: Callable) -> Callable[[dict, _Output], None]:
     def print_value(scope: dict, output: _Output) -> None:
         text = _text(evaluate(scope))
@@ -203,8 +261,7 @@ def _loop(name: str, evaluate: Callable, run_body: Callable) -> Callable[[dict,
     def run_loop(scope: dict, output: _Output) -> None:
         items = evaluate(scope) or ()
         for index, item in enumerate(items):
-            loop = {"index0": index, "index": index + 1, "first": index == 0, "last": index == len(items) - 1}
-            run_body({**scope, name: item, "loop": loop}, output)
+            run_body({**scope, name: item, "loop": _loop_values(index, len(items))}, output)
 
     return run_loop
 
