@@ -7,13 +7,15 @@ rows of their input unchanged, whatever further columns they have. No documents
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from porchlight import storage
 from porchlight.llm import corpus
 from porchlight.llm.language import fit_languages
-from porchlight.llm.near_duplicates import drop_near_duplicates
+from porchlight.llm.near_duplicates import Matching, drop_near_duplicates
 from porchlight.llm.quality import document_statistics, fit_quality
 from porchlight.llm.queries import packing_manifest
 from porchlight.llm.tasks import releasing_shuffles
@@ -35,6 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier, fitted to the labelled ones among them, rates as good enough.
 
+    Texts are rated whole, however long. A null text is rated as an empty one, and repeated rows stay or go together.
     Without any label, all stay.
     """
     statistics = document_statistics("text").alias("statistics")
@@ -43,7 +46,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, repeated rows included, keep one with the least id."""
+    """Of each group of exact and near copies, repeated rows included, keep one with the least id.
+
+    Texts are compared whole, however long. Null and empty texts are one group, and a null id comes last in its group.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -64,8 +70,9 @@ def prepare(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFram
     """Apply the stages to a data folder's documents, and return each stage's result under its name.
 
     Each result is published as a Parquet table in ``folder`` and reread. A run that was stopped goes on after its last
-    finished stage, so other documents or settings need another folder.
+    finished stage. A folder that was begun with other input files or settings is refused.
     """
+    _claim(spark, folder, _recipe(spark, sf_dir))
     docs, results, resuming = corpus.DOCUMENTS.load(spark, sf_dir), {}, True
     for name, stage in STAGES:
         table = SnapshotTable(spark, f"{folder}/{name}")
@@ -78,6 +85,27 @@ def prepare(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFram
     return results
 
 
+def _recipe(spark: SparkSession, sf_dir: str) -> dict[str, object]:
+    """What the results depend on. Files count by their paths, sizes and times, so none is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load([table.path(sf_dir) for table in (corpus.DOCUMENTS, corpus.LABELS)])
+    return {
+        "input files": list(files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()),
+        "stages": [name for name, _ in STAGES],
+        "thresholds": [corpus.MIN_LANGUAGE_SCORE, corpus.MIN_QUALITY_SCORE],
+        "matching": repr(Matching()),
+        "packing": [corpus.PACKING_TOKENIZER_FILE, corpus.SEQUENCE_TOKENS, corpus.END_OF_DOCUMENT_ID],
+    }
+
+
+def _claim(spark: SparkSession, folder: str, recipe: dict[str, object]) -> None:
+    """Leave the recipe in a new folder, or insist that it is the one that is there."""
+    if not (stored := storage.read_text(spark, f"{folder}/_recipe.json")):
+        storage.write_text(spark, f"{folder}/_recipe.json", json.dumps(recipe))
+    elif changed := [name for name, value in json.loads(stored).items() if recipe.get(name) != value]:
+        raise ValueError(f"{folder} was begun with other {' and '.join(changed)}; name a new folder")
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last stage's result, prepared in a new part of the shared folder."""
     *_, manifest = prepare(spark, sf_dir, new_folder(spark, "pipeline")).values()
