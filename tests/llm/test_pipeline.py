@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from porchlight.llm import corpus
 from porchlight.llm.corpus import DOCUMENTS, LABELS
 from porchlight.llm.tasks import store
 from tests.llm.support import ODD_TEXTS, prose, values, with_clashing_columns
@@ -69,5 +70,31 @@ def test_a_stage_takes_nulls_repeats_and_a_long_text_without_any_label(spark, tm
     assert len(stage(spark, docs, write_table(tmp_path, LABELS, [])).collect()) == n_rows
 
 
+def test_a_folder_of_other_documents_or_settings_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("all", lambda spark, docs, data_dir: docs)])
+    (tmp_path / "data").mkdir()
+    data_dir = write_table(write_table(tmp_path / "data", DOCUMENTS, [document(1, "one")]), LABELS, [])
+    corpus_pipeline.prepare(spark, data_dir, f"{tmp_path}/stages")
+    with monkeypatch.context() as patch, pytest.raises(ValueError, match="other thresholds"):
+        patch.setattr(corpus, "MIN_QUALITY_SCORE", 0.9)
+        corpus_pipeline.prepare(spark, data_dir, f"{tmp_path}/stages")
+    write_table(data_dir, DOCUMENTS, [document(2, "two")], 1)
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.prepare(spark, data_dir, f"{tmp_path}/stages")
+
+
+def test_a_fitted_quality_stage_treats_null_as_empty_and_reads_a_long_text_to_its_end(spark, planted):
+    junk_at_the_end = prose(1, 300, SYLLABLES["en"]) + prose(2, 100_000).upper().replace(" ", "### ")
+    odd = [document(400, None), document(401, ""), document(402, junk_at_the_end), document(403, junk_at_the_end[:1500])]
+    docs = DOCUMENTS.load(spark, planted).union(frame(spark, DOCUMENTS, odd * 2))
+    kept = values(corpus_pipeline.keep_good_quality(spark, docs, planted).where("doc_id >= 400"), F.col("doc_id"))
+    assert (kept.count(400), kept.count(402), kept.count(403)) == (kept.count(401), 0, 2)
+
+
+def test_null_and_empty_texts_are_one_group_of_copies(spark):
+    rows = [document(None, None), document(3, None), document(2, ""), document(1, " ")]
+    assert values(corpus_pipeline.keep_one_per_group(spark, frame(spark, DOCUMENTS, rows), ""), F.col("text")) == [" ", ""]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_table(write_table(tmp_path, DOCUMENTS, []), LABELS, [])).collect() == []
