@@ -30,13 +30,13 @@ def sum_over_shards(
 
     def cut(shard: pa.Table) -> pa.Table:
         matrix, first_cell = compute(shard), shard["shard"][0].as_py() * _N_BLOCKS
-        return pa.Table.from_batches(_sparse(first_cell + n, matrix[:, n::_N_BLOCKS]) for n in range(_N_BLOCKS))
+        return pa.Table.from_batches(_block(first_cell + n, matrix[:, n::_N_BLOCKS]) for n in range(_N_BLOCKS))
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((shape[0], math.ceil(shape[1] / _N_BLOCKS)))
         for block in (block for batch in batches for block in batch.to_pylist()):
-            _add(total, block)
-        yield _sparse(key[0].as_py(), total)
+            add_sparse(total, block)
+        yield _block(key[0].as_py(), total)
 
     blocks = one_group_per_task(rows, "shard", n_shards).applyInArrow(cut, _BLOCKS)
     parent = F.expr(f"int(cell DIV {fan_in * _N_BLOCKS} * {_N_BLOCKS} + cell % {_N_BLOCKS})")
@@ -48,16 +48,22 @@ def sum_over_shards(
     total = np.zeros(shape, np.float32)
     with releasing_shuffles(rows.sparkSession):
         for block in blocks.toArrow().to_pylist():
-            _add(total[:, block["cell"] :: _N_BLOCKS], block)
+            add_sparse(total[:, block["cell"] :: _N_BLOCKS], block)
     return total
 
 
-def _sparse(cell: int, matrix: np.ndarray) -> pa.RecordBatch:
+def to_sparse(matrix: np.ndarray) -> dict[str, bytes]:
+    """One bit for each column that says whether it is ``touched``, and the values in those ``columns``."""
     touched = matrix.any(axis=0)
-    packed = {"touched": [np.packbits(touched).tobytes()], "columns": [matrix[:, touched].astype(np.float32).tobytes()]}
-    return pa.record_batch({"cell": pa.array([cell], pa.int32()), **packed})
+    return {"touched": np.packbits(touched).tobytes(), "columns": matrix[:, touched].astype(np.float32).tobytes()}
 
 
-def _add(total: np.ndarray, block: dict) -> None:
-    touched = np.flatnonzero(np.unpackbits(np.frombuffer(block["touched"], np.uint8)))
-    total[:, touched] += np.frombuffer(block["columns"], np.float32).reshape(len(total), len(touched))
+def add_sparse(total: np.ndarray, sparse: dict[str, bytes], sign: int = 1) -> None:
+    """Add what ``to_sparse`` made to a matrix, in place."""
+    touched = np.flatnonzero(np.unpackbits(np.frombuffer(sparse["touched"], np.uint8)))
+    for row, values in zip(total, np.frombuffer(sparse["columns"], np.float32).reshape(len(total), len(touched))):
+        row[touched] += sign * values
+
+
+def _block(cell: int, matrix: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"cell": np.int32(cell), **to_sparse(matrix)}])

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.llm.arrays import find, gram_hashes
-from porchlight.llm.slot_sums import sum_over_shards
+from porchlight.llm.slot_sums import add_sparse, sum_over_shards, to_sparse
 from porchlight.llm.tasks import map_texts, stored_meanwhile, text_slices
 from porchlight.llm.words import lower_words
 
@@ -142,22 +142,23 @@ def _count_documents(shard: pa.Table) -> np.ndarray:
 
 def _mean_change(examples: DataFrame, wave: range, optimiser: Ftrl, scales: np.ndarray, state: np.ndarray) -> np.ndarray:
     """How far the shards of a wave move the state."""
-    shared = examples.sparkSession.sparkContext.broadcast((scales, state))
+    # Below the state go the scales, and a row in which a shard marks the slots that it meets.
+    start = examples.sparkSession.sparkContext.broadcast(to_sparse(np.vstack([state, scales])))
 
     def learn(shard: pa.Table) -> np.ndarray:
-        scales, start = shared.value
-        # Below the state is a row that marks the slots met.
-        moved = np.pad(start, ((0, 1), (0, 0)))
+        own = np.zeros((4, _N_SLOTS), np.float32)
+        add_sparse(own[:3], start.value)
         for slots, values, label in _examples(shard):
-            optimiser.learn(moved, slots, values * scales[slots], label)
-            moved[2][slots] = 1
-        moved[:2] -= start
-        return moved
+            optimiser.learn(own, slots, values * own[2][slots], label)
+            own[3][slots] = 1
+        add_sparse(own[:3], start.value, -1)
+        own[2] = own[3]
+        return own[:3]
 
     place = F.col("shard") - wave.start
     in_wave = examples.where(place.between(0, len(wave) - 1)).withColumn("shard", place)
     sums = sum_over_shards(in_wave, len(wave), learn, (3, _N_SLOTS))
-    shared.destroy()
+    start.destroy(blocking=True)
     return sums[:2] / np.maximum(sums[2], 1)
 
 
