@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from porchlight.llm.tasks import one_group_per_task, releasing_shuffles
+from porchlight.llm.tasks import one_group_per_task, stored_meanwhile
 
 _N_BLOCKS = 16
 _BLOCKS = "cell int, touched binary, columns binary"
@@ -46,9 +46,10 @@ def sum_over_shards(
         blocks = cells.applyInArrow(add_up, _BLOCKS)
 
     total = np.zeros(shape, np.float32)
-    with releasing_shuffles(rows.sparkSession):
-        for block in blocks.toArrow().to_pylist():
-            add_sparse(total[:, block["cell"] :: _N_BLOCKS], block)
+    # A write frees its shuffle files when it ends, which fetching rows does not.
+    with stored_meanwhile(blocks) as sums:
+        for block in sums.toLocalIterator(prefetchPartitions=True):
+            add_sparse(total[:, block.cell :: _N_BLOCKS], block.asDict())
     return total
 
 
