@@ -93,22 +93,25 @@ def embedding_duplicates(rows: DataFrame, linking: Linking = Linking()) -> Dupli
 
 def _search_until_audit_passes(nodes: DataFrame, linking: Linking) -> tuple[DataFrame, float]:
     """Rows of a ``node``, some of its links (``n_links``) and a ``root`` in its component; and the audited recall."""
-    sample = nodes.orderBy(_HASH).limit(linking.sample_rows).select("node", "n_copies", "vector").toArrow()
+    n_nodes = max(nodes.count(), 1)
+    # The least draws are the sample. Only about twice as many as it needs are sent on to be sorted.
+    drawn = nodes.where(F.col("draw") / 2.0**64 + 0.5 <= 2 * linking.sample_rows / n_nodes)
+    sample = drawn.orderBy(_HASH).limit(linking.sample_rows).select("node", "n_copies", "vector").toArrow()
     true_links = _brute_force_links(sample, nodes, linking.threshold)
-    centres = find_crowds(sample, linking.shard_rows / 4 / max(nodes.count(), 1), linking.threshold)
+    centres = find_crowds(sample, linking.shard_rows / 4 / n_nodes, linking.threshold)
     in_crowds = materialize(crowd_seats(nodes if centres else nodes.limit(0), centres, linking.threshold))
     cores = in_crowds.where("core")
     others = nodes.join(cores, "node", "anti")
 
     seats = _cut_into_parts(in_crowds.withColumn("in_crowd", F.lit(True)), linking)
     adjacency = _build_graphs(seats.where("core"), nodes, linking)
-    core_findings = _link_cores(cores.join(nodes.select("node", "n_copies"), "node"))
+    core_findings = store(_link_cores(cores.join(nodes.select("node", "n_copies"), "node")))
     for pass_no in range(1, linking.max_passes + 1):
         clustered = cluster_seats(others, linking.shard_rows, linking.overlap, pass_no)
         clustered = _cut_into_parts(clustered.selectExpr("*", "false AS core", "false AS in_crowd"), linking)
         seats, adjacency = seats.unionByName(clustered), adjacency.union(_build_graphs(clustered, nodes, linking))
         findings = _search_shards(_with_guests(seats, adjacency), adjacency, nodes, linking, pass_no * linking.beam)
-        findings = store(findings.unionByName(core_findings))
+        findings = store(findings).unionByName(core_findings)
         if (recall := _recall(findings, true_links)) >= linking.recall:
             return findings, recall
     warnings.warn(f"the audit found {recall:.3f} of the links, less than the asked {linking.recall}", stacklevel=3)
