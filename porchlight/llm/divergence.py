@@ -73,7 +73,8 @@ def audit_sources(
     pairs = pair_distances(run_length_columns(cells, groups, smoothing, block_cells))
     pairs = pairs.withColumn("place", F.row_number().over(Window.partitionBy(GROUP).orderBy(*ranking)))
     excess = (F.col("share") - smoothing.share("n_of_term", "n_in_lang")).alias("value")
-    terms = top_rows(cells.select(*GROUP, F.col("term").alias("item"), excess).where("value > 0"), GROUP, ranking, top_terms)
+    overused = cells.select(*GROUP, F.col("term").alias("item"), excess).where("value > 0")
+    terms = top_rows(overused, GROUP, ranking, top_terms)
     parts = pairs.withColumn("part", F.lit("pair")).unionByName(terms.withColumn("part", F.lit("term")))
     return parts.select(*GROUP, "part", "item", "value", F.col("place").alias("rank"))
 
@@ -156,7 +157,7 @@ def pair_distances(columns: DataFrame) -> DataFrame:
 
     def compare_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = pa.concat_batches(batches)
-        runs = [(ends.values.to_numpy(), shares.values.to_numpy()) for ends, shares in zip(block["ends"], block["shares"])]
+        runs = [[part.values.to_numpy() for part in column] for column in zip(block["ends"], block["shares"])]
         for place, own in enumerate(runs):
             distances = pa.array([_distance(*own, *other) for other in runs[:place]], pa.int64())
             earlier = block.select(GROUP)[:place].append_column("item", pa.repeat(block["source"][place], place))

@@ -40,8 +40,8 @@ class Linking:
     """The cosine from which two vectors are linked, and how such pairs are looked for.
 
     ``degree``, ``beam`` and ``alpha`` shape the graph, and a search expands through nodes up to ``reach`` times the
-    linking angle away. ``sample_rows`` distinct vectors are audited, and show the crowds. At most ``max_passes`` sets of
-    shards are built to attain the ``recall``, each searched with a wider beam.
+    linking angle away. ``sample_rows`` distinct vectors are audited, and show the crowds. At most ``max_passes`` sets
+    of shards are built to attain the ``recall``, each searched with a wider beam.
     """
 
     threshold: float = 0.95
@@ -166,7 +166,8 @@ def _with_guests(seats: DataFrame, adjacency: DataFrame) -> DataFrame:
 
 def _search_shards(seats: DataFrame, adjacency: DataFrame, nodes: DataFrame, linking: Linking, beam: int) -> DataFrame:
     """Let each part of a shard search itself and the later parts, each in a task of its own."""
-    united = adjacency.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+    all_neighbours = F.array_distinct(F.flatten(F.collect_list("neighbours")))
+    united = adjacency.groupBy("node").agg(all_neighbours.alias("neighbours"))
     shards = seats.where("NOT in_crowd").groupBy("node").agg(F.collect_list("shard").alias("shards"))
     members = (
         seats.where("first_partner <= last_partner")
@@ -181,7 +182,8 @@ def _search_shards(seats: DataFrame, adjacency: DataFrame, nodes: DataFrame, lin
         )
     )
     schema = "node bigint, n_links bigint, root bigint"
-    return members.groupBy("shard", "asking", "searched").applyInArrow(lambda cell: _search(cell, linking, beam), schema)
+    cells = members.groupBy("shard", "asking", "searched")
+    return cells.applyInArrow(lambda cell: _search(cell, linking, beam), schema)
 
 
 def _search(cell: pa.Table, linking: Linking, beam: int) -> pa.Table:
@@ -265,7 +267,8 @@ def _recall(findings: DataFrame, true_links: dict[int, int]) -> float:
 def _verdicts(nodes: DataFrame, findings: DataFrame) -> DataFrame:
     """The ``n_links`` and ``component_id`` of the rows of each distinct vector."""
     components = connected_components(findings.selectExpr("node AS a", "root AS b"))
-    labelled = materialize(relabel(nodes.drop("vector").withColumn("component", F.col("node")), "component", components))
+    alone = nodes.drop("vector").withColumn("component", F.col("node"))
+    labelled = materialize(relabel(alone, "component", components))
     names = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
     counts = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     return (

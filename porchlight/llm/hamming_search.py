@@ -4,8 +4,8 @@ The codes come from iterative quantization (Gong and Lazebnik, 2011), and the in
 Fleet, "Fast search in Hamming space with multi-index hashing", 2012.
 
 The rows are dealt to shards. Each is shuffled, encoded and indexed once, and the queries then stream through it. Shards
-are searched in growing waves, and a query carries its k-th best cosine from wave to wave. So most shards are probed only
-to the small radius that the rows before them have left open.
+are searched in growing waves, and a query carries its k-th best cosine from wave to wave. So most shards are probed
+only to the small radius that the rows before them have left open.
 """
 
 from __future__ import annotations
@@ -163,7 +163,8 @@ def _search_shard(
     batches: Iterator[pa.RecordBatch], rotation: np.ndarray, k: int, recall: float
 ) -> Iterator[pa.RecordBatch]:
     """Index a partition's rows, and answer its queries batch by batch."""
-    parts = (part for batch in batches for part in (batch[: batch["floor"].null_count], batch[batch["floor"].null_count :]))
+    counted = ((batch, batch["floor"].null_count) for batch in batches)
+    parts = (part for batch, n_rows in counted for part in (batch[:n_rows], batch[n_rows:]))
     shard = None
     for are_rows, alike in groupby(filter(len, parts), lambda part: part["floor"].null_count > 0):
         if are_rows:

@@ -48,8 +48,8 @@ def encode(docs: DataFrame, model: PieceModel, n_common: int = 1 << 18, sample_s
     shortest wins, and then the one whose last pieces are longest. Repeated rows and null ids stay, other columns are
     ignored, and an empty table gives no rows.
 
-    Every distinct word is segmented once. The hot keys, up to ``n_common`` of the most frequent words in a sample of the
-    texts, are then sent to all tasks. All others reach their documents through a join, so no setting changes an id.
+    Every distinct word is segmented once. The hot keys, up to ``n_common`` of the most frequent words in a sample of
+    the texts, are then sent to all tasks. All others reach their documents through a join, so no setting changes an id.
     """
     texts = docs.select("doc_id", "text", F.struct("doc_id", text_digest("text")).alias("key"))
     counts = count_words(texts.sample(sample_share, 0).withColumn("tag", F.lit("")), model.pre_tokens)

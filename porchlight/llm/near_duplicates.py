@@ -37,9 +37,9 @@ _SLACK = 1e-6
 class Matching:
     """What counts as a near duplicate, and how the work is cut up.
 
-    A shingle that all texts have weighs ``least_idf`` times as much as a unique one. Without that floor, the more a text
-    is copied, the more an edit would outweigh it. By default two texts with an unweighted similarity of 5/6 reach the
-    threshold in any corpus, and two below 16/21 in none.
+    A shingle that all texts have weighs ``least_idf`` times as much as a unique one. Without that floor, the more a
+    text is copied, the more an edit would outweigh it. By default two texts with an unweighted similarity of 5/6 reach
+    the threshold in any corpus, and two below 16/21 in none.
 
     By default a pair at the threshold shares no band with probability (1 - 0.8^5)^32, three in a million.
     ``block_bytes`` of text and ``tile_texts`` of a bucket go to one task; neither changes the result.
@@ -76,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
 
 
 def _classify(docs: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each row's ``doc_id`` and ``digest``, each digest's ``component``, and each component's ``keeper`` among its rows."""
+    """Each row's ``doc_id`` and ``digest``, each digest's ``component``, and each component's ``keeper``."""
     with releasing_shuffles(docs.sparkSession):
         n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
         members = materialize(docs.select("doc_id", text_digest("text"), n_bytes.alias("n_bytes")))
@@ -187,9 +187,11 @@ def _families(texts: DataFrame, sketches: DataFrame, matching: Matching) -> Data
         .groupBy("shingle", "component")
         .agg(F.min("total").alias("total"), F.max(F.col("left") - needed * F.col("total")).alias("spare"))
     )
-    lightest = offers.groupBy("shingle").agg(F.min(F.struct("total", "component")).alias("hub"), F.count("*").alias("n"))
-    edges = salted_join(offers, lightest.where("n > 1"), ["shingle"]).where(F.col("spare") >= needed * F.col("hub.total"))
-    families = connected_components(edges.selectExpr("component AS a", "hub.component AS b")).toDF("component", "family")
+    lightest = F.min(F.struct("total", "component")).alias("hub")
+    hubs = offers.groupBy("shingle").agg(lightest, F.count("*").alias("n")).where("n > 1")
+    edges = salted_join(offers, hubs, ["shingle"]).where(F.col("spare") >= needed * F.col("hub.total"))
+    edges = edges.selectExpr("component AS a", "hub.component AS b")
+    families = connected_components(edges).toDF("component", "family")
 
     kin = texts.select("node", "component", "shared").join(families, "component")
     load = 1 / matching.tile_texts + F.col("shared") * (ITEM.itemsize / matching.block_bytes)
@@ -246,7 +248,8 @@ def _compare_with_pivots(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
         return _similarities(zip(firsts, seconds))
 
     vectors = salted_join(pairs.join(side("b"), "b"), side("a"), ["a"])
-    return materialize(vectors.select("a", "b", F.arrow_udf(compare, "double")("vector_a", "vector_b").alias("similarity")))
+    similarity = F.arrow_udf(compare, "double")("vector_a", "vector_b")
+    return materialize(vectors.select("a", "b", similarity.alias("similarity")))
 
 
 def _compare_in_tiles(pairs: DataFrame, sketches: DataFrame) -> DataFrame:

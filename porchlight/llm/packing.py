@@ -24,7 +24,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 
     A piece has its ``doc_id``, its number ``piece`` from 0, its ``start`` in the document, its ``length`` and its
     ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is one piece holding ``end_id``. Every row
-    is a document, even with a null or repeated id, and other columns are ignored.
+    is a document, even with a null or repeated id, and other columns are ignored. An empty table gives no pieces.
     """
     encoder, cache = TextEncoder(tokenizer_path), worker_cache()
 

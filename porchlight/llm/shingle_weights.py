@@ -44,8 +44,8 @@ def shingle_vectors(
 
     A shingle weighs 1 + ln tf times its IDF, which is ln((1 + n_texts) / df) scaled to run from ``least_idf`` to 1.
     ``total`` is a text's whole weight, and ``rarity`` its mean IDF. ``items`` holds only the shingles that another text
-    has too, sorted, and ``shared`` is their weight. A text's similarity to any other is at most shared / total, so below
-    ``min_shared`` it has no row.
+    has too, sorted, and ``shared`` is their weight. A text's similarity to any other is at most shared / total, so
+    below ``min_shared`` it has no row.
     """
 
     def send_shingles(block: pa.Table) -> pa.Table:

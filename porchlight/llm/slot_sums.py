@@ -1,7 +1,7 @@
 """Adds up one sparse matrix per shard, in a tree of tasks whose input does not grow with the number of shards.
 
-A matrix has a few rows and one column per slot. It travels in blocks of every 16th slot, so all blocks are about equally
-full, and a block holds only the columns that are not zero.
+A matrix has a few rows and one column per slot. It travels in blocks of every 16th slot, so all blocks are about
+equally full, and a block holds only the columns that are not zero.
 """
 
 from __future__ import annotations

@@ -180,11 +180,11 @@ class Template:
 
 
 class PartTemplate(Template):
-    """A template over a long list, the ``subject``, that is rendered a part at a time. The parts join to the whole text.
+    """A template over a long list, the ``subject``, that is rendered in parts which join to the whole text.
 
     What stands before the loop over the list is printed by the first part, and what follows it by the last. Elsewhere
-    the template may ask for the list's length and its items 0 and -1. Any other use needs the whole list, and is refused.
-    ``wanted`` says which of ``length``, ``first`` and ``last`` it asks for.
+    the template may ask for the list's length and its items 0 and -1. Any other use needs the whole list, and is
+    refused. ``wanted`` says which of ``length``, ``first`` and ``last`` it asks for.
     """
 
     def __init__(self, source: str, subject: str, constants: Mapping[str, object], filters: Mapping[str, Callable]):

@@ -140,7 +140,9 @@ def _count_documents(shard: pa.Table) -> np.ndarray:
     return counts
 
 
-def _mean_change(examples: DataFrame, wave: range, optimiser: Ftrl, scales: np.ndarray, state: np.ndarray) -> np.ndarray:
+def _mean_change(
+    examples: DataFrame, wave: range, optimiser: Ftrl, scales: np.ndarray, state: np.ndarray
+) -> np.ndarray:
     """How far the shards of a wave move the state."""
     # Below the state go the scales, and a row in which a shard marks the slots that it meets.
     start = examples.sparkSession.sparkContext.broadcast(to_sparse(np.vstack([state, scales])))

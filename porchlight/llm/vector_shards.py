@@ -97,7 +97,8 @@ def crowd_seats(nodes: DataFrame, centres: Sequence[np.ndarray], threshold: floa
                     yield seats.filter(free & (nearness >= rim_cosine))
                     free &= nearness <= core_cosine
 
-    return nodes.select("node", "draw", "vector").mapInArrow(seat, "node bigint, draw bigint, shard bigint, core boolean")
+    schema = "node bigint, draw bigint, shard bigint, core boolean"
+    return nodes.select("node", "draw", "vector").mapInArrow(seat, schema)
 
 
 def _split(members: DataFrame, shard_rows: int, overlap: int) -> DataFrame:

@@ -85,7 +85,7 @@ def test_a_folder_of_other_documents_or_settings_is_refused(spark, tmp_path, mon
 
 def test_a_fitted_quality_stage_treats_null_as_empty_and_reads_a_long_text_to_its_end(spark, planted):
     junk_at_the_end = prose(1, 300, SYLLABLES["en"]) + prose(2, 100_000).upper().replace(" ", "### ")
-    odd = [document(400, None), document(401, ""), document(402, junk_at_the_end), document(403, junk_at_the_end[:1500])]
+    odd = [document(*row) for row in enumerate([None, "", junk_at_the_end, junk_at_the_end[:1500]], 400)]
     docs = DOCUMENTS.load(spark, planted).union(frame(spark, DOCUMENTS, odd * 2))
     kept = values(corpus_pipeline.keep_good_quality(spark, docs, planted).where("doc_id >= 400"), F.col("doc_id"))
     assert (kept.count(400), kept.count(402), kept.count(403)) == (kept.count(401), 0, 2)
@@ -93,7 +93,8 @@ def test_a_fitted_quality_stage_treats_null_as_empty_and_reads_a_long_text_to_it
 
 def test_null_and_empty_texts_are_one_group_of_copies(spark):
     rows = [document(None, None), document(3, None), document(2, ""), document(1, " ")]
-    assert values(corpus_pipeline.keep_one_per_group(spark, frame(spark, DOCUMENTS, rows), ""), F.col("text")) == [" ", ""]
+    kept = corpus_pipeline.keep_one_per_group(spark, frame(spark, DOCUMENTS, rows), "")
+    assert values(kept, F.col("text")) == [" ", ""]
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

@@ -54,7 +54,8 @@ def plain_language(examples, text, min_share) -> tuple[str, float]:
             for lang in totals:
                 totals[lang] += fmean(math.log(share.get(lang, min_share / 10)) for share in known)
     best = max(totals, key=totals.get)
-    return (best, 1 / sum(math.exp(total - totals[best]) for total in totals.values())) if runs(text, "L") else ("und", 0)
+    posterior = 1 / sum(math.exp(total - totals[best]) for total in totals.values())
+    return (best, posterior) if runs(text, "L") else ("und", 0)
 
 
 @pytest.mark.parametrize("min_share", [5e-6, 0.004])
@@ -131,7 +132,8 @@ def plain_toxicity(shards, waves, l1) -> dict:
     examples = [example for shard in shards for example in shard]
     seen = Counter((feature, label) for text, label in examples for feature in plain_features(text))
     rate = (sum(label for _, label in examples) + 1) / (len(examples) + 2)
-    scales = {key: math.log((seen[key, 1] / rate + 10) / (seen[key, 0] / (1 - rate) + 10)) for key, _ in seen} | {None: 1}
+    scales = {key: math.log((seen[key, 1] / rate + 10) / (seen[key, 0] / (1 - rate) + 10)) for key, _ in seen}
+    scales[None] = 1
 
     def weight(z, root):
         return 0 if abs(z) <= l1 else (math.copysign(l1, z) - z) / (0.5 + root + 0.01)
