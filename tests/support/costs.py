@@ -13,8 +13,10 @@ def group_costs(spark, group: str) -> Counter:
     context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    # A long session forgets skipped stages at once. They have no costs.
+    stages = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
     costs = Counter()
-    for stage in map(context._jsc.sc().statusStore().lastStageAttempt, {id_ for job in jobs for id_ in job.stageIds}):
+    for stage in map(context._jsc.sc().statusStore().lastStageAttempt, stages):
         costs.update(read=stage.inputRecords(), shuffled=stage.shuffleReadRecords(), written=stage.outputRecords())
     return costs
 
