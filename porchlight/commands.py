@@ -51,7 +51,7 @@ def login_links(
     carry_forward: bool = False,
     query: str = "",
 ) -> DataFrame:
-    """Find the login links that a sender mailed to one mailbox or all, among the messages that match LABEL and QUERY."""
+    """Find the login links that a sender mailed to one mailbox or all, in the messages that match LABEL and QUERY."""
     listed, mail = MAILBOX_PAGES.read(spark, mailbox_pages), RAW_MESSAGES.read(spark, raw_messages)
     return logins.export_login_links(listed, mail, target, mailbox, sender, login_address, carry_forward, label, query)
 

@@ -107,7 +107,8 @@ def joined_photo_urls(series: Column, separator: str) -> Column:
     count = series["count"]
 
     def block(first: Column) -> Column:
-        return F.array_join(F.sequence(first, F.least(first + (_NUMBERS_PER_BLOCK - 1), count)).cast("array<string>"), ",")
+        last = F.least(first + (_NUMBERS_PER_BLOCK - 1), count)
+        return F.array_join(F.sequence(first, last).cast("array<string>"), ",")
 
     numbers = F.array_join(F.transform(F.sequence(F.lit(1), count, F.lit(_NUMBERS_PER_BLOCK)), block), ",")
     between = F.concat(series["suffix"], F.lit(separator), series["prefix"])

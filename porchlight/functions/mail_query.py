@@ -6,8 +6,9 @@
 ``after:2024/5/1``  ``received_at`` is on that UTC day or later; ``before:`` holds if it is earlier
 ==================  ===============================================================================
 
-Double quotes enclose a value with spaces or parentheses. A minus negates and binds tightest, then comes ``OR``, then the
-space, which means "and". Parentheses group. A term about something that a message lacks is false, so its negation holds.
+Double quotes enclose a value with spaces or parentheses. A minus negates and binds tightest, then comes ``OR``, then
+the space, which means "and". Parentheses group. A term about something that a message lacks is false, so its negation
+holds.
 """
 
 from __future__ import annotations
@@ -121,7 +122,8 @@ def _has_label(label: str) -> Column:
 
 
 def _is_from(text: str) -> Column:
-    sender, wanted = (F.translate(part, string.ascii_uppercase, string.ascii_lowercase) for part in ("sender", F.lit(text)))
+    cases = string.ascii_uppercase, string.ascii_lowercase
+    sender, wanted = (F.translate(part, *cases) for part in ("sender", F.lit(text)))
     return sender.contains(wanted).eqNullSafe(True)
 
 

@@ -23,9 +23,9 @@ DUMP_SCHEMA = ", ".join(f"{member} string" for member in DUMP_MEMBERS.values())
 def import_dump(spark: SparkSession, folder: str, target: str, quarantine: str, name: str | None = None) -> None:
     """Append the JSON lines in ``folder`` to the listing table, and the unreadable ones to ``quarantine``.
 
-    Text is stored exactly as dumped, and an absent member as null. The rows appear in the table all at once, after those
-    stored and those rejected are seen to add up to the lines read. Running a stopped import again completes it, and
-    running a finished one again adds nothing. An import is known by its ``name``, or else by its files.
+    Text is stored exactly as dumped, and an absent member as null. The rows appear in the table all at once, after
+    those stored and those rejected are seen to add up to the lines read. Running a stopped import again completes it,
+    and running a finished one again adds nothing. An import is known by its ``name``, or else by its files.
     """
     name = name or _dump_name(spark, folder)
     load = NamedLoad(spark, target, name)

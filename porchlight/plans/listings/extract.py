@@ -105,9 +105,9 @@ def photos(pages: DataFrame, layout: ReportLayout = LAYOUT) -> DataFrame:
     series, count = F.col("photos"), F.col("photos.count")
     entries = with_computed(listing_explode(pages, [], layout), "photos", record.photo_series(F.col("entry"), layout))
     listed = entries.where(has_photo_list(series)).select(*ENTRY_KEY, "photos")
-    return explode_range(listed, F.coalesce(count, F.lit(1)), "photo_no").select(
-        *ENTRY_KEY, "photo_no", photo_url(series, F.col("photo_no")).alias("photo_url"), count.isNull().alias("fallback")
-    )
+    numbered = explode_range(listed, F.coalesce(count, F.lit(1)), "photo_no")
+    url = photo_url(series, F.col("photo_no")).alias("photo_url")
+    return numbered.select(*ENTRY_KEY, "photo_no", url, count.isNull().alias("fallback"))
 
 
 def cell_grid(pages: DataFrame, layout: ReportLayout = LAYOUT) -> DataFrame:

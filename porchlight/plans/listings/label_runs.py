@@ -66,7 +66,8 @@ class LabelTable:
         labels = self.labels().collect()
         described = constant([label.asDict() for label in labels], "array<struct<label: string, added_in_run: int>>")
         values = as_array([label.column for label in labels]).cast("array<string>")
-        cells = self._read(labels).select("page_id", "listing_idx", "run_no", F.posexplode(values).alias("place", "value"))
+        entries = self._read(labels)
+        cells = entries.select("page_id", "listing_idx", "run_no", F.posexplode(values).alias("place", "value"))
         return cells.withColumn("of", described[F.col("place")]).select(
             "page_id", "listing_idx", "of.label", "value", "run_no", "of.added_in_run"
         )

@@ -74,9 +74,9 @@ def check_pages(pages: DataFrame, layout: ReportLayout = LAYOUT) -> DataFrame:
 def judge_pages(pages: DataFrame, table_parts: Sequence[str], layout: ReportLayout = LAYOUT) -> DataFrame:
     """``split_pages`` with each entry read into ``records``, and a verdict.
 
-    ``n_bad`` counts the records with an unreadable field. ``outcome`` is the first of ``no_html``,
-    ``wrong_title``, ``no_entries``, ``id_gap`` and ``bad_field`` that applies, else ``loadable``. ``rejection`` is
-    why a load leaves the page out: such an outcome, or ``oversized_photo_list`` if an entry has too many URLs for a row.
+    ``n_bad`` counts the records with an unreadable field. ``outcome`` is the first of ``no_html``, ``wrong_title``,
+    ``no_entries``, ``id_gap`` and ``bad_field`` that applies, else ``loadable``. ``rejection`` is why a load leaves the
+    page out: such an outcome, or ``oversized_photo_list`` if an entry has too many URLs for a row.
     """
     split = split_pages(pages.withColumn("has_html", F.col("html").isNotNull()), table_parts, layout)
     n_bad = count_where(F.col("records"), lambda read: F.exists(read["values"], F.isnull))

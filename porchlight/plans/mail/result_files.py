@@ -82,7 +82,7 @@ def scan_statuses(pages: DataFrame) -> DataFrame:
 
 
 def chained_ids(pages: DataFrame, scans: DataFrame) -> DataFrame:
-    """Each id of the taken pages with its ``seq`` and its scan's status. A scan without any has one row, numbered -1."""
+    """Each id of the taken pages with its ``seq`` and its scan's status. A scan without any has a row -1."""
     ids = message_ordinal(pages.where("page_no IS NOT NULL")).drop("page_no")
     without_ids = scans.where("n_messages = 0").selectExpr("scan_id", "-1L AS seq", "status")
     return union_by_name(attach(ids, scans.select("scan_id", "status"), ["scan_id"]), without_ids)

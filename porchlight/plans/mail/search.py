@@ -33,7 +33,9 @@ def matching_messages(raw_messages: DataFrame, queries: Sequence[str]) -> DataFr
     )
 
 
-def answer_queries(raw_messages: DataFrame, queries: Sequence[str], folder: str, mailbox: str | None = None) -> DataFrame:
+def answer_queries(
+    raw_messages: DataFrame, queries: Sequence[str], folder: str, mailbox: str | None = None
+) -> DataFrame:
     """Write each query's matches in one mailbox or all to a new ``folder``, and return them.
 
     ``seq`` numbers a query's matches in a mailbox from 0, newest first and then by id. Beside ``matches``, the folder

@@ -122,7 +122,8 @@ class CommitLog:
         return tuple(storage.count_children(self._spark, f"{self._log}/{state}") for state in ("committed", "closed"))
 
     def _files(self, root: str, folders: Sequence[str]) -> set[str]:
-        return {f"{folder}/{name}" for folder in folders for name in storage.data_files(self._spark, f"{root}/{folder}")}
+        listed = {folder: storage.data_files(self._spark, f"{root}/{folder}") for folder in folders}
+        return {f"{folder}/{name}" for folder, names in listed.items() for name in names}
 
 
 def _key(name: str) -> str:

@@ -25,5 +25,6 @@ def read_back(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     reader = spark.read.schema(schema)
-    rows = CommitLog(spark, path).read(lambda: reader.parquet(path)) if storage.exists(spark, path) else reader.parquet()
+    is_written = storage.exists(spark, path)
+    rows = CommitLog(spark, path).read(lambda: reader.parquet(path)) if is_written else reader.parquet()
     return rows.selectExpr(*schema.fieldNames())

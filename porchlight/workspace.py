@@ -64,7 +64,8 @@ def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
     spark, execution = stored.sparkSession, stored._jdf.queryExecution()
     if execution.analyzed().stats().sizeInBytes() < 1 << 64:
         return stored
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False), spark)
+    bare = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(bare, spark)
 
 
 def materialize_together(*frames: DataFrame) -> list[DataFrame]:
