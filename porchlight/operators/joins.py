@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +23,28 @@ def attach(
     The lookup is broadcast if it is within ``spark.porchlight.broadcastBytes``, and goes through ``salted_join`` if
     it is larger. It is materialized and measured here, unless the caller has done so and gives its ``n_bytes``.
     """
+    return attach_parsed(rows, lambda same: same, lookup, keys, how, n_bytes)
+
+
+def attach_parsed(
+    rows: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    n_bytes: int | None = None,
+) -> DataFrame:
+    """``attach`` for rows that are too heavy to shuffle before ``parse`` has reduced each of them.
+
+    A lookup that can be broadcast is joined first, so rows that the join drops are never parsed. A larger one is joined
+    afterwards. Either way no row is parsed twice. ``parse`` must pass on the keys and the lookup's columns.
+    """
     if n_bytes is None:
         lookup, measures = materialize_measured(lookup, n_bytes=F.sum(row_bytes(lookup)))
         n_bytes = measures["n_bytes"] or 0
     if n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+        return parse(rows.join(F.broadcast(lookup), list(keys), how))
+    return salted_join(parse(rows), lookup, keys, how, counted=rows)
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -39,14 +55,17 @@ def row_bytes(rows: DataFrame) -> Column:
     return F.expr(" + ".join([f"{_BYTES_PER_VALUE * len(rows.columns)}L", *lengths]))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counted: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that cuts each hot key of ``rows`` into slices and repeats its lookup rows for each slice.
 
-    The keys are counted first. A null key matches nothing, so its rows are sliced as finely as they come.
+    The keys are counted first, in ``counted`` if that is a cheaper source of them. A null key matches nothing, so its
+    rows are sliced as finely as they come.
     """
     keys = list(keys)
     has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    hot_keys = F.broadcast(_hot_keys(rows.where(has_key), keys))
+    hot_keys = F.broadcast(_hot_keys((rows if counted is None else counted).where(has_key), keys))
     n_slices = F.coalesce("_slices", F.lit(1))
     # The salt is the input partition and not a random number, so a repeated task sends its rows the same way.
     salted = rows.withColumn("_slice", F.spark_partition_id()).join(hot_keys, keys, "left")

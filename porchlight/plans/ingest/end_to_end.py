@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from porchlight.operators.joins import attach_parsed, row_bytes
 from porchlight.plans.ingest.load import load_rows
 from porchlight.plans.ingest.portal import portal_visits
 from porchlight.plans.listings.pages import check_pages
@@ -14,7 +17,7 @@ from porchlight.sinks.dated import ingest_append
 from porchlight.sinks.folders import set_aside
 from porchlight.site import AGENT_SENDER, LAYOUT, LOGIN_ADDRESS, ReportLayout
 from porchlight.sources.tables import LISTING_HISTORY
-from porchlight.workspace import materialize
+from porchlight.workspace import materialize_measured
 
 TRACED_SCHEMA = f"page_id bigint, listing_idx int, run_id bigint, mailbox string, id string, {LISTING_HISTORY.schema}"
 
@@ -26,7 +29,10 @@ def credit_runs(
     sender: str = AGENT_SENDER,
     login_address: str = LOGIN_ADDRESS,
 ) -> DataFrame:
-    """Each run with the ``mailbox`` and ``id`` of the first listed message that brought its login URL in time."""
+    """Each run with the ``mailbox`` and ``id`` of the first listed message that brought its login URL in time.
+
+    Any share of the runs may have opened the same URL.
+    """
     listed = listed_ids(parse_results(mailbox_pages)).select(MESSAGE_KEY).distinct()
     first_messages = (
         agent_mail(raw_messages, sender, login_address)
@@ -36,7 +42,7 @@ def credit_runs(
         .agg(F.min(F.struct("received_at", *MESSAGE_KEY)).alias("message"))
     )
     in_time = F.when(F.col("message.received_at") <= F.col("fetched_at"), F.col("message"))
-    return portal_visits(portal_pages).join(first_messages, "url", "left").select(
+    return attach_parsed(portal_pages, portal_visits, first_messages, ["url"], "left").select(
         "run_id", "fetched_at", "url", "signed_in", *(in_time[name].alias(name) for name in MESSAGE_KEY)
     )
 
@@ -45,9 +51,10 @@ def load_credited(
     runs: DataFrame, report_pages: DataFrame, target: str, unexplained: str, layout: ReportLayout = LAYOUT
 ) -> None:
     """Append the reports of credited, signed-in runs to ``target``, and runs without a message to ``unexplained``."""
-    runs = materialize(runs)
+    is_credited, origin = F.col("signed_in") & F.col("id").isNotNull(), ["run_id", *MESSAGE_KEY]
+    runs, credited = materialize_measured(runs, n_bytes=F.sum(F.when(is_credited, row_bytes(runs.select(origin)))))
     set_aside(runs.where(F.col("id").isNull()).drop(*MESSAGE_KEY), unexplained)
-    origins = runs.where(F.col("signed_in") & F.col("id").isNotNull()).select("run_id", *MESSAGE_KEY)
+    origins, n_bytes = runs.where(is_credited).select(origin), credited["n_bytes"] or 0
     pages = report_pages.where(F.col("run_id").isNotNull())
-    reports = check_pages(pages, layout).join(origins, "run_id")
-    ingest_append(load_rows(reports, "page_id", "listing_idx", "run_id", *MESSAGE_KEY), target)
+    reports = attach_parsed(pages, partial(check_pages, layout=layout), origins, ["run_id"], n_bytes=n_bytes)
+    ingest_append(load_rows(reports, "page_id", "listing_idx", *origin), target)

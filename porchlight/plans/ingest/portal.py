@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.links import link_by_text, link_fallback, resolve_url
 from porchlight.operators.documents import parse_links, parse_titles
+from porchlight.operators.joins import attach_parsed, row_bytes
 from porchlight.plans.ingest.load import load_rows
 from porchlight.plans.listings.pages import check_pages, is_rejected, title_gate
 from porchlight.sinks.dated import ingest_append
 from porchlight.sinks.folders import set_aside
 from porchlight.site import LAYOUT, PORTAL_TITLE, REPORT_ICON_CLASS, REPORT_LINK_TEXT, ReportLayout
-from porchlight.workspace import materialize
+from porchlight.workspace import materialize, materialize_measured
 
 
 def portal_visits(portal_pages: DataFrame) -> DataFrame:
@@ -51,16 +54,16 @@ def load_runs(
     """
     if login_url:
         portal_pages = portal_pages.where(F.col("url") == login_url)
-        report_pages = report_pages.join(portal_pages.select("run_id"), "run_id", "semi")
     first_pages = report_pages.groupBy("run_id").agg(F.min(F.struct("fetched_at", "page_id"))["page_id"].alias("first"))
-    runs = materialize(
+    runs = (
         report_links(portal_pages)
         .join(first_pages, "run_id", "left")
         .select("run_id", "found_by", F.when(F.col("found_by").isin("text", "icon"), F.col("first")).alias("page_id"))
     )
+    runs, size = materialize_measured(runs, n_bytes=F.sum(row_bytes(runs.select("page_id"))))
 
-    # Pages are parsed where they are read and joined afterwards: their records are far smaller than their HTML.
-    reports = materialize(check_pages(report_pages, layout).join(runs, "page_id", "semi"))
+    followed, parse = runs.select("page_id").dropna(), partial(check_pages, layout=layout)
+    reports = materialize(attach_parsed(report_pages, parse, followed, ["page_id"], "semi", size["n_bytes"] or 0))
     ingest_append(load_rows(reports), target)
     outcomes = _run_outcomes(runs, reports)
     set_aside(outcomes, run_log)

@@ -36,6 +36,14 @@ def without_broadcasts(spark):
         spark.conf.unset(setting)
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    """Runs a test with lookups that are broadcast, and again with lookups that count as too large."""
+    if request.param == "shuffled":
+        request.getfixturevalue("without_broadcasts")
+    return request.param
+
+
 @pytest.fixture(scope="session")
 def sample_feed():
     if "TEST_DATA_DIR" not in os.environ:

@@ -11,7 +11,7 @@ from porchlight.operators import quantiles, similarity
 from porchlight.operators.columns import union_by_name
 from porchlight.operators.components import connected_components
 from porchlight.operators.first_rows import descending, first_rows
-from porchlight.operators.joins import attach, salted_join
+from porchlight.operators.joins import attach, attach_parsed, salted_join
 from porchlight.operators.ordering import max_so_far, number_rows, sum_before
 from porchlight.operators.quantiles import aggregate_with_quantiles
 from porchlight.session import temporary_settings
@@ -54,6 +54,19 @@ def test_attach_salts_when_the_lookup_is_too_large(spark, skewed):
     assert "_slice" in plan_of(attach(skewed, spark.range(50).toDF("key"), ["key"]))
 
 
+def test_rows_are_parsed_at_most_once_and_only_the_matching_if_the_lookup_is_small(spark, skewed, either_join):
+    n_parsed, lookup = spark.sparkContext.accumulator(0), spark.range(10).selectExpr("id AS key", "-id AS value")
+
+    def count(batches):
+        for batch in batches:
+            n_parsed.add(len(batch))
+            yield batch
+
+    joined = attach_parsed(skewed, lambda rows: rows.mapInArrow(count, rows.schema), lookup, ["key"]).collect()
+    assert sorted(joined) == sorted(skewed.join(lookup, "key").collect())
+    assert n_parsed.value == (len(joined) if either_join == "broadcast" else 3000)
+
+
 @pytest.mark.parametrize("task_values", [10, 1000, 100_000])
 def test_quantiles_are_exact_however_few_values_a_task_may_hold(spark, task_values):
     draw = np.random.default_rng(task_values)
