@@ -101,16 +101,14 @@ def photo_url(series: Column, number: Column) -> Column:
 def joined_photo_urls(series: Column, separator: str) -> Column:
     """All URLs of a series as one text; null if it has no list.
 
-    The numbers are written out a block at a time, and what stands between two of them is then put in at one go. No URL
-    is ever an object of its own, so a long list takes little more memory than its text.
+    The text is written a block of numbers at a time. No URL is ever an object of its own and no buffer has to grow, so
+    a long list takes about twice the memory of its text.
     """
-    count = series["count"]
+    count, between = series["count"], F.concat(series["suffix"], F.lit(separator), series["prefix"])
 
     def block(first: Column) -> Column:
-        last = F.least(first + (_NUMBERS_PER_BLOCK - 1), count)
-        return F.array_join(F.sequence(first, last).cast("array<string>"), ",")
+        numbers = F.sequence(first, F.least(first + (_NUMBERS_PER_BLOCK - 1), count)).cast("array<string>")
+        return F.concat(series["prefix"], F.call_function("array_join", numbers, between), series["suffix"])
 
-    numbers = F.array_join(F.transform(F.sequence(F.lit(1), count, F.lit(_NUMBERS_PER_BLOCK)), block), ",")
-    between = F.concat(series["suffix"], F.lit(separator), series["prefix"])
-    urls = F.concat(series["prefix"], F.replace(numbers, F.lit(","), between), series["suffix"])
+    urls = F.array_join(F.transform(F.sequence(F.lit(1), count, F.lit(_NUMBERS_PER_BLOCK)), block), separator)
     return F.when(count.isNull(), series["fallback"]).when(count < 1, "").otherwise(urls)

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from porchlight.functions.dates import utc_date
+from porchlight.functions.fields import joined_photo_urls
 from porchlight.functions.text import strip_quotes
-from porchlight.plans.listings.extract import explode_records, rename_by_spec
+from porchlight.plans.listings.extract import rename_by_spec
 from porchlight.plans.listings.pages import check_pages, insist, is_rejected, rejected_pages
 from porchlight.sinks.dated import ingest_append, ingest_overwrite
 from porchlight.sinks.folders import set_aside
 from porchlight.sinks.named_loads import NamedLoad
-from porchlight.site import LAYOUT, ReportLayout
+from porchlight.site import LAYOUT, URL_SEPARATOR, ReportLayout
 from porchlight.workspace import materialize
 
 
@@ -30,9 +31,15 @@ def stored_form(values: Column | str) -> Column:
 
 
 def load_rows(checked: DataFrame, *origin: str, run_date: date | None = None) -> DataFrame:
-    """The listing-table rows of the loadable pages, after any ``origin`` columns such as ``listing_idx``."""
-    records = explode_records(add_ingest_date(checked.where(~is_rejected()), run_date))
-    return rename_by_spec(records.select(*origin, "ingest_date", stored_form("values").alias("values")))
+    """The listing-table rows of the loadable pages, after any ``origin`` columns such as ``listing_idx``.
+
+    A list of photo URLs can be very long, and every step would copy it. So it is built last, from parts without quotes.
+    """
+    records = add_ingest_date(checked.where(~is_rejected()), run_date).select("*", F.inline("records"))
+    texts = [strip_quotes(F.col("photos")[name]).alias(name) for name in ("prefix", "suffix", "fallback")]
+    stored = [stored_form("values").alias("values"), F.struct("photos.count", *texts).alias("photos")]
+    listings = rename_by_spec(records.select(*origin, "ingest_date", *stored))
+    return listings.withColumn("image_urls", joined_photo_urls(F.col("photos"), URL_SEPARATOR)).drop("photos")
 
 
 def load_pages(

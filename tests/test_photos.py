@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from porchlight.operators import ranges
 from porchlight.operators.ranges import explode_range
-from porchlight.plans.ingest.load import load_pages
+from porchlight.plans.ingest.load import load_pages, load_rows
 from porchlight.plans.listings.extract import extract_listings, photos
+from porchlight.plans.listings.pages import check_pages
 from porchlight.plans.listings.record import PHOTO_LIST_SETTING
 from porchlight.session import temporary_settings
 from porchlight.sources.tables import REPORT_PAGES
@@ -60,6 +61,12 @@ def test_joined_lists_are_whole_across_blocks_and_for_awkward_ids(spark):
     assert_tuples(records, *((page_id, digest_of_list(count, listing_id)) for page_id, count in enumerate(counts)))
 
 
+def test_a_stored_list_has_no_quotes_in_any_url(spark):
+    counts = [0, 1, 4097]
+    rows = load_rows(check_pages(counted(spark, *counts, listing_id="7'&quot;7")), "page_id")
+    assert_tuples(rows.select("page_id", F.md5("image_urls")), *enumerate(map(digest_of_list, counts)))
+
+
 @pytest.mark.parametrize("settings, loaded", [({}, [0, 1]), ({PHOTO_LIST_SETTING: "1000"}, [0])])
 def test_a_load_stores_a_long_list_whole_or_quarantines_its_page(spark, tmp_path, settings, loaded):
     counts = [2, 500_000, 20240501]
