@@ -147,7 +147,7 @@ def _components(sketches: DataFrame, matching: Matching) -> DataFrame:
 
     to_pivot = spokes.selectExpr("a AS pivot", "b AS node", "similarity")
     seats = materialize(seats.where("size > 2").join(to_pivot, ["pivot", "node"]).join(classes.drop("digest"), "node"))
-    undecided = _in_mixed_buckets(seats).select("node", "component").distinct()
+    undecided = _in_mixed_buckets(seats).select("node", "component", "shared").distinct()
     kin, n_kin = materialize_counted(_families(materialize(undecided), sketches, matching))
     if n_kin:
         seats = materialize(seats.join(kin, "node").withColumn("bucket", F.xxhash64("bucket", "family")))
@@ -180,9 +180,9 @@ def _families(texts: DataFrame, sketches: DataFrame, matching: Matching) -> Data
     threshold = matching.threshold - _SLACK
     needed = threshold / (1 + threshold)
     rarest = F.arrow_udf(_rarest, "array<struct<shingle: bigint, left: double>>")("items", F.col("total") * threshold)
-    texts = texts.join(sketches, "node")
     offers = materialize(
-        texts.select("component", "total", F.inline_outer(rarest))
+        texts.join(sketches, "node")
+        .select("component", "total", F.inline_outer(rarest))
         .dropna()
         .groupBy("shingle", "component")
         .agg(F.min("total").alias("total"), F.max(F.col("left") - needed * F.col("total")).alias("spare"))
@@ -193,7 +193,7 @@ def _families(texts: DataFrame, sketches: DataFrame, matching: Matching) -> Data
     edges = edges.selectExpr("component AS a", "hub.component AS b")
     families = connected_components(edges).toDF("component", "family")
 
-    kin = texts.select("node", "component", "shared").join(families, "component")
+    kin = texts.join(families, "component")
     load = 1 / matching.tile_texts + F.col("shared") * (ITEM.itemsize / matching.block_bytes)
     tiles = kin.groupBy("family").agg(F.ceil(F.sum(load)).alias("n_tiles"))
     return kin.join(tiles, "family").select("node", "family", F.pmod(F.xxhash64("node"), "n_tiles").alias("home"))
