@@ -25,6 +25,7 @@ from porchlight.plans.mail import logins, mail_files, messages, result_files, sc
 from porchlight.plans.market import summaries
 from porchlight.plans.models import price_cuts, training, valuation
 from porchlight.sinks import compaction
+from porchlight.sinks.commits import CommitLog
 from porchlight.sinks.dated import ingest_create
 from porchlight.sinks.folders import read_back
 from porchlight.sinks.keyed import KeyedTable
@@ -130,18 +131,45 @@ def ingest(
 
 
 def append(
-    spark: SparkSession, source: str, target: str, name: str, run_date: date | None = None, layout: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    name: str,
+    run_date: date | None = None,
+    layout: str | None = None,
+    replace_dates: bool = False,
 ) -> None:
     """Append report pages or listing rows to the listing table as one load, which readers see whole or not at all.
 
     A load of that NAME lands once, however often it is run. Rejected pages go to TARGET_quarantine.
+    With REPLACE_DATES, the earlier rows of its dates go at the moment at which its own appear.
     """
     if "html" in spark.read.parquet(source).columns:
         pages, quarantine = REPORT_PAGES.read(spark, source), _beside(target, "quarantine")
-        load.load_pages_whole(pages, target, quarantine, name, run_date, _layout(spark, layout))
+        load.load_pages_whole(pages, target, quarantine, name, run_date, _layout(spark, layout), replace_dates)
     else:
-        rows = LISTING_HISTORY.read(spark, source)
-        NamedLoad(spark, target, name).append(load.add_ingest_date(rows, run_date) if run_date else rows)
+        rows, named = LISTING_HISTORY.read(spark, source), NamedLoad(spark, target, name)
+        write = named.replace_dates if replace_dates else named.append
+        write(load.add_ingest_date(rows, run_date) if run_date else rows)
+
+
+def withdraw(spark: SparkSession, table: str, name: str) -> None:
+    """Take the rows of the load NAME out of a table at one moment, or give the load up if it was stopped."""
+    named = NamedLoad(spark, table, name)
+    if not named.was_begun():
+        raise ValueError(f"{table} has no load named {name}")
+    named.withdraw()
+
+
+def list_changes(spark: SparkSession, table: str, finish: bool = False) -> DataFrame:
+    """List a table's named loads, withdrawals and swaps, newest first.
+
+    FINISH first completes those that were stopped, without their input. No other job may be writing meanwhile.
+    """
+    log = CommitLog(spark, table)
+    for change in log.open_changes() if finish else []:
+        log.finish(change)
+    return log.history().orderBy("opened_at", "name", ascending=False)
 
 
 def append_labels(
@@ -380,6 +408,8 @@ COMMANDS = (
     chain_results,
     ingest,
     append,
+    withdraw,
+    list_changes,
     append_labels,
     extract,
     follow_runs,

@@ -73,16 +73,19 @@ def load_pages_whole(
     name: str,
     run_date: date | None = None,
     layout: ReportLayout = LAYOUT,
+    replace_dates: bool = False,
 ) -> None:
     """Like ``load_pages``, but the rows of all dates appear at one moment, and a load of that ``name`` lands once.
 
-    A stopped load shows no row and holds up no other. Running it again completes it.
+    A stopped load shows no row and holds up no other. Running it again completes it. With ``replace_dates``, the
+    earlier rows of its dates go at that same moment.
     """
     load = NamedLoad(pages.sparkSession, target, name)
     if not load.resume():
         checked = materialize(check_pages(pages, layout))
         NamedLoad(pages.sparkSession, quarantine, name).append(rejected_pages(checked))
-        load.append(load_rows(checked, run_date=run_date))
+        write = load.replace_dates if replace_dates else load.append
+        write(load_rows(checked, run_date=run_date))
 
 
 def control_totals(listings: DataFrame, *keys: str) -> DataFrame:

@@ -5,6 +5,9 @@ common prefix. It takes effect when one marker file commits it. The files that i
 and its record is closed. While the record is open, readers skip the new files before the commit and the old ones after
 it, so a writer may stop anywhere. A table without an open record is plain Parquet for any reader.
 
+Two changes never both replace one file. Each opens its record before it reads the others', so at least one of them sees
+the conflict and gives up.
+
 No file is deleted. Replaced and abandoned ones stay under the table's ``_replaced`` folder.
 """
 
@@ -12,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -21,22 +25,35 @@ from pyspark.sql import functions as F
 from porchlight import storage
 from porchlight.functions.arrays import constant
 
+_RECORD_SCHEMA = "name string, folders array<string>, n_files int, replaced array<string>"
+# Ends the name of a closed record whose change never took effect.
+_ABANDONED = "-abandoned"
+
 
 @dataclass(frozen=True)
 class Change:
-    """``n_files`` new files in some ``folders`` of a ``staged`` write, and the table's files that they replace."""
+    """``n_files`` new files in some ``folders`` of a ``staged`` write, and the table's files that they replace.
+
+    With ``whole_folders``, those have to be all that readers see in the folders when the change takes effect.
+    """
 
     name: str
     staged: str
     folders: list[str]
     n_files: int
     replaced: list[str]
+    whole_folders: bool = False
 
     @property
     def key(self) -> str:
         """The name of the change's record and marker, and the prefix of its files."""
         return _key(self.name)
 
+    def added_among(self, files: set[str]) -> set[str]:
+        """Those of the table's files that this change moved in."""
+        key = self.key
+        return {file for file in files if file.rpartition("/")[2].startswith(key)}
+
 
 def staged_folder(table: str, name: str) -> str:
     """Where a write waits, unseen by the table's readers."""
@@ -66,36 +83,92 @@ class CommitLog:
 
     def open_changes(self) -> list[Change]:
         """The changes that are under way or were stopped."""
-        keys = storage.child_names(self._spark, f"{self._log}/open")
-        records = (storage.read_text(self._spark, f"{self._log}/open/{key}") for key in keys)
-        return [Change(**json.loads(record)) for record in records if record]
+        return self._records("open")
+
+    def completed(self, name: str) -> list[Change]:
+        """The closed changes of that name that took effect."""
+        return self._records("closed", _key(name))
 
-    def begin(self, name: str, staged: str, folders: Sequence[str], replaced: Sequence[str] = ()) -> Change:
+    def history(self) -> DataFrame:
+        """Every change with its ``state``, which is ``pending``, ``committed`` or ``abandoned``, and its files.
+
+        ``is_open`` marks those that are under way or were stopped.
+        """
+        folders = [f"{self._log}/{state}" for state in ("open", "closed")]
+        written = [folder for folder in folders if storage.exists(self._spark, folder)]
+        pending = [change.key for change in self.open_changes() if not self.is_committed(change.name)]
+        record = F.col("_metadata.file_name")
+        state = F.when(record.endswith(_ABANDONED), "abandoned").when(record.isin(pending), "pending")
+        return self._spark.read.json(written, _RECORD_SCHEMA).select(
+            "name",
+            state.otherwise("committed").alias("state"),
+            F.substring_index("_metadata.file_path", "/", -2).startswith("open/").alias("is_open"),
+            F.col("_metadata.file_modification_time").alias("opened_at"),
+            "folders",
+            F.col("n_files").alias("n_files_added"),
+            F.array_size("replaced").alias("n_files_replaced"),
+        )
+
+    def visible_files(self, folders: Sequence[str]) -> set[str]:
+        """The files of those folders that readers see, as they stood at one moment."""
+        while True:
+            version, files = self._version(), self._files(self._table, folders)
+            for change in self.open_changes():
+                files -= set(change.replaced) if self.is_committed(change.name) else change.added_among(files)
+            if self._version() == version:
+                return files
+
+    def contested_files(self) -> set[str]:
+        """The files that several open changes mean to replace."""
+        claims = Counter(file for change in self.open_changes() for file in change.replaced)
+        return {file for file, n_claims in claims.items() if n_claims > 1}
+
+    def begin(
+        self, name: str, staged: str, folders: Sequence[str], replaced: Sequence[str] = (), whole_folders: bool = False
+    ) -> Change:
         """Open the record of a change whose new files are completely written."""
         n_files = len(self._files(staged_folder(self._table, staged), folders))
-        change = Change(name, staged, list(folders), n_files, list(replaced))
+        change = Change(name, staged, list(folders), n_files, list(replaced), whole_folders)
         draft = f"drafts/{change.key}-{staged}"
         storage.write_text(self._spark, f"{self._log}/{draft}", json.dumps(asdict(change)))
         storage.rename(self._spark, self._log, {draft: f"open/{change.key}"})
         return change
 
-    def finish(self, change: Change) -> bool:
+    def finish(self, change: Change, contested: set[str] | None = None) -> bool:
         """Do what is left of an open change, and say whether it took effect.
 
-        It is abandoned if one of its old or new files has gone, as happens when a load replaces one of its dates.
+        It is abandoned if one of its old or new files has gone, as happens when a load replaces one of its dates, or if
+        one is among the ``contested_files``. Those may have been read at any time since the change was opened.
         """
         if not self.is_committed(change.name):
             self._publish(change)
-            present = self._files(self._table, change.folders)
-            added = [file for file in present if file.rpartition("/")[2].startswith(change.key)]
-            if len(added) != change.n_files or not present.issuperset(change.replaced):
-                self._close(change, added)
+            if self._is_overtaken(change, self.contested_files() if contested is None else contested):
+                self.abandon(change)
                 return False
             self._commit(change)
         left = self._files(self._table, change.folders).intersection(change.replaced) if change.replaced else []
         self._close(change, sorted(left))
         return True
 
+    def abandon(self, change: Change) -> None:
+        """Give up an open change that has not taken effect."""
+        if self.is_committed(change.name):
+            raise ValueError(f"{change.name} has taken effect")
+        self._close(change, sorted(change.added_among(self._files(self._table, change.folders))), _ABANDONED)
+
+    def _is_overtaken(self, change: Change, contested: set[str]) -> bool:
+        """A rival moves its old files out before it closes its record, so the files are read after the records."""
+        present = self._files(self._table, change.folders)
+        if len(change.added_among(present)) != change.n_files or not (present - contested).issuperset(change.replaced):
+            return True
+        return change.whole_folders and self.visible_files(change.folders) != set(change.replaced)
+
+    def _records(self, state: str, prefix: str = "") -> list[Change]:
+        folder = f"{self._log}/{state}"
+        names = [name for name in storage.child_names(self._spark, folder) if not name.endswith(_ABANDONED)]
+        records = (storage.read_text(self._spark, f"{folder}/{name}") for name in names if name.startswith(prefix))
+        return [Change(**json.loads(record)) for record in records if record]
+
     def _publish(self, change: Change) -> None:
         waiting = self._files(staged_folder(self._table, change.staged), change.folders)
         names = {f"_staged/{change.staged}/{file}": file.replace("/", f"/{change.key}-") for file in sorted(waiting)}
@@ -104,14 +177,15 @@ class CommitLog:
     def _commit(self, change: Change) -> None:
         storage.create_marker(self._spark, f"{self._log}/committed/{change.key}")
 
-    def _close(self, change: Change, unwanted: Sequence[str]) -> None:
+    def _close(self, change: Change, unwanted: Sequence[str], outcome: str = "") -> None:
         storage.move(self._spark, self._table, f"{self._table}/_replaced/{change.staged}", unwanted)
-        storage.rename(self._spark, self._log, {f"open/{change.key}": f"closed/{change.key}-{change.staged}"})
+        storage.rename(self._spark, self._log, {f"open/{change.key}": f"closed/{change.key}-{change.staged}{outcome}"})
 
     def _hides(self, change: Change) -> Column:
         """Spark applies a condition on file names to its list of files, and never opens those that fail it."""
         if self.is_committed(change.name):
-            file = F.substring_index("_metadata.file_path", "/", -2)
+            at_top = F.concat(F.lit("./"), "_metadata.file_name")
+            file = at_top if change.folders == ["."] else F.substring_index("_metadata.file_path", "/", -2)
             return F.array_contains(constant(change.replaced, "array<string>"), file)
         return F.col("_metadata.file_name").startswith(change.key)
 

@@ -22,6 +22,7 @@ from porchlight.sinks.commits import CommitLog, staged_folder
 from porchlight.sinks.dated import DATE_COLUMN, date_folders
 
 FILE_BYTES = 256 << 20
+_SWAP = "swap "
 
 
 @dataclass(frozen=True)
@@ -71,9 +72,10 @@ def compact(
 def finish_swaps(spark: SparkSession, table: str) -> None:
     """Carry out every swap that was prepared, or abandon it if its old files are no longer the table's."""
     log = CommitLog(spark, table)
-    for change in sorted(log.open_changes(), key=lambda change: change.folders):
-        if change.replaced:
-            log.finish(change)
+    swaps = [change for change in log.open_changes() if change.name.startswith(_SWAP)]
+    contested = log.contested_files()
+    for swap in sorted(swaps, key=lambda change: change.folders):
+        log.finish(swap, contested)
 
 
 def _prepare_swaps(spark: SparkSession, table: str, days: Sequence[_Day]) -> None:
@@ -89,16 +91,19 @@ def _prepare_swaps(spark: SparkSession, table: str, days: Sequence[_Day]) -> Non
     if differing := {str(day) for day, _ in _row_counts(old) ^ _row_counts(new)}:
         raise RuntimeError(f"compaction changed the row count of {sorted(differing)}; the old files stay")
     for day in days:
-        CommitLog(spark, table).begin(f"swap {staged} {day.iso_date}", staged, [day.folder], day.files)
+        CommitLog(spark, table).begin(f"{_SWAP}{staged} {day.iso_date}", staged, [day.folder], day.files)
 
 
 def _list_days(spark: SparkSession, table: str, folders: Sequence[str], file_bytes: int) -> list[_Day]:
     listed = {folder: storage.data_files(spark, f"{table}/{folder}") for folder in folders}
     # A load opens its record before it moves a file in, so the records are read after the files.
-    unfinished = tuple(change.key for change in CommitLog(spark, table).open_changes())
+    changes = CommitLog(spark, table).open_changes()
+    unfinished = tuple(change.key for change in changes)
+    claimed = {file for change in changes for file in change.replaced}
     days = []
     for folder, files in listed.items():
         sizes = {f"{folder}/{name}": size for name, size in files.items() if not name.startswith(unfinished)}
+        sizes = {file: size for file, size in sizes.items() if file not in claimed}
         days.append(_Day(folder, list(sizes), math.ceil(sum(sizes.values()) / file_bytes) or 1))
     return days
 

@@ -1,18 +1,22 @@
-"""Appends that readers see whole or not at all, and that land once however often they are tried."""
+"""Loads that readers see whole or not at all, that land once however often they are tried, and that can be undone."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from porchlight.sinks.commits import CommitLog, staged_folder
+from porchlight.sinks.commits import Change, CommitLog, staged_folder
 from porchlight.sinks.dated import DATE_COLUMN, date_folders, stage_rows
 from porchlight.sinks.folders import set_aside
 
 
 class NamedLoad:
-    """One append to a table, which remembers it by its ``name``. Loads with different names may run at once."""
+    """One load of a table, which remembers it by its ``name``.
+
+    Loads with different names may run at once, but only one of them may be replacing a given date.
+    """
 
     def __init__(self, spark: SparkSession, table: str, name: str):
         self._spark = spark
@@ -25,6 +29,31 @@ class NamedLoad:
         if not self.resume():
             self.publish(self.stage(rows))
 
+    def replace_dates(self, rows: DataFrame) -> None:
+        """Like ``append``, but the earlier rows of the dates in ``rows`` go at the moment at which these appear.
+
+        Other dates are not touched, so a load without rows changes nothing.
+        """
+        if DATE_COLUMN not in rows.columns:
+            raise ValueError(f"rows without {DATE_COLUMN} have no dates to replace")
+        if not self.resume():
+            self.publish(self.stage(rows), replace=True)
+
+    def withdraw(self) -> None:
+        """Take an append's rows out of the table at one moment, or give up a load that was stopped. No row is read.
+
+        A withdrawn load keeps its name, so that a late retry cannot bring its rows back. Repeating this changes
+        nothing. It is refused for a load that replaced rows, and for one with a file that was compacted or replaced.
+        """
+        withdrawal = f"withdrawal of {self._name}"
+        for change in self._log.open_changes():
+            if change.name == self._name and not self.is_finished():
+                self._log.abandon(change)
+            elif change.name in (self._name, withdrawal):
+                self._log.finish(change)
+        if self.is_finished() and not self._log.is_committed(withdrawal):
+            self._carry_out(self._log.begin(withdrawal, uuid.uuid4().hex, *self._stored_files()))
+
     def resume(self) -> bool:
         """Complete a try that stopped after writing its rows, and say whether the load is now in the table."""
         for change in self._log.open_changes():
@@ -32,6 +61,10 @@ class NamedLoad:
                 self._log.finish(change)
         return self.is_finished()
 
+    def was_begun(self) -> bool:
+        """Whether the table has a record of the load, in any state."""
+        return not self._log.history().where(F.col("name") == self._name).isEmpty()
+
     def is_finished(self) -> bool:
         """Whether readers see the load."""
         return self._log.is_committed(self._name)
@@ -44,8 +77,25 @@ class NamedLoad:
         set_aside(rows, staged_folder(self._table, staged))
         return staged
 
-    def publish(self, staged: str) -> None:
-        """Let staged rows appear, all at one moment."""
-        folders = date_folders(self._spark, staged_folder(self._table, staged)) or ["."]
-        if not self._log.finish(self._log.begin(self._name, staged, folders)):
-            raise RuntimeError(f"one of its dates was replaced while {self._name} was being published; run it again")
+    def publish(self, staged: str, replace: bool = False) -> None:
+        """Let staged rows appear, all at one moment, and with ``replace`` in place of the rows of their dates."""
+        dates = date_folders(self._spark, staged_folder(self._table, staged))
+        if replace:
+            old_files = sorted(self._log.visible_files(dates))
+            self._carry_out(self._log.begin(self._name, staged, dates, old_files, whole_folders=True))
+        else:
+            self._carry_out(self._log.begin(self._name, staged, dates or ["."]))
+
+    def _carry_out(self, change: Change) -> None:
+        if not self._log.finish(change):
+            raise RuntimeError(f"{change.name} met another change of its dates; let that finish and run it again")
+
+    def _stored_files(self) -> tuple[list[str], list[str]]:
+        """The folders and the files of a finished append, provided that these still hold all of its rows."""
+        load, *others = self._log.completed(self._name)
+        if load.replaced:
+            raise ValueError(f"{self._name} replaced earlier rows; replace its dates again instead")
+        files = load.added_among(self._log.visible_files(load.folders))
+        if others or len(files) != load.n_files:
+            raise ValueError(f"the rows of {self._name} can no longer be told apart; replace its dates instead")
+        return load.folders, sorted(files)

@@ -220,3 +220,18 @@ def test_command_writes_its_table(run, written, line):
 def test_an_unknown_query_lists_the_known_ones(run):
     with pytest.raises(SystemExit, match="top_price_cuts"):
         run("query nothing in/")
+
+
+def test_a_doubled_load_is_withdrawn_and_its_date_reloaded(spark, run, written, odd_feed):
+    n_rows = spark.read.parquet(f"{odd_feed}/listing_history.parquet").count()
+    for name in ("first", "second"):
+        run(f"append in/listing_history.parquet out/listings {name} --run-date 2024-06-01")
+    with pytest.raises(ValueError, match="no load named third"):
+        run("withdraw out/listings third")
+    run("withdraw out/listings second")
+    assert written("listings").count() == n_rows
+    run("append in/report_pages.parquet out/listings pages --run-date 2024-06-01 --replace-dates")
+    assert written("listings").count() == len(plain_pages.load_rows(odd_feed))
+    run("list-changes out/listings --finish --output out/changes")
+    names = ["load first", "load second", "withdrawal of load second", "load pages"]
+    assert_tuples(written("changes").select("name", "state"), *((name, "committed") for name in names))

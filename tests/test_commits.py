@@ -180,3 +180,102 @@ def test_a_repeated_page_load_doubles_neither_rows_nor_rejections(spark, odd_fee
         load_pages_whole(REPORT_PAGES.load(spark, odd_feed), table, f"{tmp_path}/aside", "monday")
     assert_rows(LISTING_HISTORY.read(spark, table), plain_pages.load_rows(odd_feed))
     assert spark.read.parquet(f"{tmp_path}/aside").count() == sum(not p.loadable for p in plain_pages.pages(odd_feed))
+
+
+def test_a_replacement_stopped_after_any_move_shows_all_old_rows_or_all_new(
+    spark, table, rows, seen, one_move_at_a_time
+):
+    ingest_append(rows("a1 a2 a3"), table)
+    views = one_move_at_a_time(lambda: NamedLoad(spark, table, "b").replace_dates(rows("b1 b2 b4")))
+    assert list(dict.fromkeys(views)) == ["a1 a2 a3", "a3 b1 b2 b4"]
+    NamedLoad(spark, table, "b").replace_dates(rows("c1"))
+    NamedLoad(spark, table, "empty").replace_dates(rows("c1").limit(0))
+    assert seen() == "a3 b1 b2 b4"
+    assert spark.read.parquet(table).count() == 4
+
+
+def test_a_stopped_replacement_also_replaces_what_was_loaded_meanwhile(spark, table, rows, seen, stopped_at):
+    with stopped_at("_commit"):
+        NamedLoad(spark, table, "a").replace_dates(rows("a1"))
+    NamedLoad(spark, table, "b").replace_dates(rows("b1 b2"))
+    NamedLoad(spark, table, "a").replace_dates(rows("a1"))
+    assert seen() == "a1 b2"
+
+
+@pytest.mark.parametrize("step, meanwhile", [("_commit", "a1 b1"), ("_close", "c1")])
+def test_a_compaction_leaves_a_stopped_replacement_alone(spark, table, rows, seen, stopped_at, step, meanwhile):
+    for values in ("a1", "b1"):
+        ingest_append(rows(values), table)
+    with stopped_at(step):
+        NamedLoad(spark, table, "c").replace_dates(rows("c1"))
+    compaction.compact(spark, table)
+    assert seen() == meanwhile
+    assert NamedLoad(spark, table, "c").resume()
+    assert seen() == "c1"
+
+
+def test_of_two_changes_of_one_file_only_one_takes_effect(spark, table, rows, seen, monkeypatch):
+    for name in "ab":
+        NamedLoad(spark, table, name).append(rows(f"{name}1"))
+    commit = CommitLog._commit
+
+    def after_rivals(log, swap):
+        monkeypatch.undo()
+        with pytest.raises(RuntimeError, match="met another change"):
+            NamedLoad(spark, table, "c").replace_dates(rows("c1"))
+        with pytest.raises(RuntimeError, match="met another change"):
+            NamedLoad(spark, table, "a").withdraw()
+        commit(log, swap)
+
+    monkeypatch.setattr(CommitLog, "_commit", after_rivals)
+    assert compaction.compact(spark, table).first().n_files_after == 1
+    assert seen() == "a1 b1"
+    NamedLoad(spark, table, "c").replace_dates(rows("c1"))
+    assert seen() == "c1"
+
+
+def test_compacted_rows_can_be_replaced_but_not_withdrawn(spark, table, rows, seen, stopped_at):
+    for name in "ab":
+        NamedLoad(spark, table, name).append(rows(f"{name}1"))
+    with stopped_at("_close"):
+        compaction.compact(spark, table)
+    with pytest.raises(ValueError, match="no longer be told apart"):
+        NamedLoad(spark, table, "a").withdraw()
+    NamedLoad(spark, table, "c").replace_dates(rows("c1"))
+    with pytest.raises(ValueError, match="replaced earlier rows"):
+        NamedLoad(spark, table, "c").withdraw()
+    assert seen() == "c1"
+    compaction.finish_swaps(spark, table)
+    assert spark.read.parquet(table).count() == 1
+
+
+@pytest.mark.parametrize("columns", [["value", "ingest_date"], ["value"]])
+def test_a_withdrawal_is_whole_after_any_move_and_final(spark, table, rows, seen, one_move_at_a_time, columns):
+    wrong = NamedLoad(spark, table, "b")
+    NamedLoad(spark, table, "a").append(rows("a1 a2").select(columns))
+    wrong.append(rows("a1 b2 b3").select(columns))
+    assert set(one_move_at_a_time(wrong.withdraw)) == {"a1 a2"}
+    wrong.withdraw()
+    wrong.append(rows("a1 b2 b3").select(columns))
+    assert seen() == "a1 a2"
+    assert spark.read.parquet(table).count() == 2
+
+
+def test_the_history_shows_what_became_of_each_try(spark, table, rows, seen, stopped_at):
+    log = CommitLog(spark, table)
+    assert log.history().isEmpty()
+    for name, step in [("a", "_commit"), ("b", "_commit"), ("c", "_close")]:
+        with stopped_at(step):
+            NamedLoad(spark, table, name).append(rows(f"{name}1"))
+    first = NamedLoad(spark, table, "a")
+    first.withdraw()
+    first.append(rows("a2 a3"))
+    first.withdraw()
+    assert seen() == "c1"
+    assert sorted(log.history().drop("opened_at", "folders").collect()) == [
+        ("load a", "abandoned", False, 1, 0),
+        ("load a", "committed", False, 2, 0),
+        ("load b", "pending", True, 1, 0),
+        ("load c", "committed", True, 1, 0),
+        ("withdrawal of load a", "committed", False, 0, 2),
+    ]
