@@ -161,6 +161,11 @@ def withdraw(spark: SparkSession, table: str, name: str) -> None:
     named.withdraw()
 
 
+def remove_reruns(spark: SparkSession, table: str, name: str) -> None:
+    """Drop the listing table's exact repeats in place, as one change called NAME. Only their dates are rewritten."""
+    cleanup.remove_reruns(spark, table, name)
+
+
 def list_changes(spark: SparkSession, table: str, finish: bool = False) -> DataFrame:
     """List a table's named loads, withdrawals and swaps, newest first.
 
@@ -409,6 +414,7 @@ COMMANDS = (
     ingest,
     append,
     withdraw,
+    remove_reruns,
     list_changes,
     append_labels,
     extract,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight import storage
@@ -13,7 +13,9 @@ from porchlight.plans.history.photos import stored_urls
 from porchlight.plans.history.sightings import numbered
 from porchlight.sinks.dated import ingest_split
 from porchlight.sinks.folders import read_back
+from porchlight.sinks.named_loads import NamedLoad
 from porchlight.site import TEXT_NAMES
+from porchlight.sources.tables import LISTING_HISTORY
 
 INTEGER_TEXTS = ("bedrooms", "full_baths", "half_baths", "year_built", "approx_unit_sqtf")
 AMOUNT_TEXTS = ("taxes", "monthly_maintenance", "municipal_assessment")
@@ -40,6 +42,20 @@ def write_deduplicated(history: DataFrame, target: str, unnumbered: str) -> Data
     return read_back(spark, target, kept.schema)
 
 
+def remove_reruns(spark: SparkSession, table: str, name: str) -> None:
+    """Leave one of each set of rows that are equal in every stored column, in place and at one moment.
+
+    A pass that shuffles only hashes finds the dates with repeats, and no other date is rewritten. The rows themselves
+    are then compared, so equal hashes never lose one. A stopped run is completed by the next with the same ``name``.
+    """
+    removal = NamedLoad(spark, table, name)
+    if not removal.resume():
+        history = LISTING_HISTORY.read(spark, table)
+        repeats = history.groupBy("ingest_date", F.xxhash64(*history.columns)).count().where("count > 1")
+        dates = [day for (day,) in repeats.select("ingest_date").distinct().collect()]
+        removal.rewrite_dates(dates, lambda rows: rows.distinct())
+
+
 def with_types(history: DataFrame) -> DataFrame:
     """Every row with trimmed text, real nulls, numbers and flags. The floor area becomes ``sqft``."""
     texts = [name for name in TEXT_NAMES if name != "ml_num"]

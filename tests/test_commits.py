@@ -279,3 +279,15 @@ def test_the_history_shows_what_became_of_each_try(spark, table, rows, seen, sto
         ("load c", "committed", True, 1, 0),
         ("withdrawal of load a", "committed", False, 0, 2),
     ]
+
+
+def test_a_rewrite_can_empty_a_date_and_keeps_what_is_appended_meanwhile(spark, table, rows, seen):
+    ingest_append(rows("a1 b1 a2 a3"), table)
+
+    def without_a(stored):
+        NamedLoad(spark, table, "late").append(rows("a1"))
+        return stored.where("value NOT LIKE 'a%'")
+
+    for _ in range(2):
+        NamedLoad(spark, table, "purge").rewrite_dates([date(2024, 1, day) for day in (1, 2, 9)], without_a)
+        assert seen() == "a1 a3 b1"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from porchlight.plans.history import anomalies, cleanup, quality
 from porchlight.plans.history.shift_repair import SHIFTED_COLUMNS, repair_shifts
+from porchlight.sinks.dated import ingest_append
 from porchlight.sources.tables import LISTING_HISTORY
 from tests.support.builders import frame, sighting, write_table
 from tests.support.compare import assert_rows, assert_tuples, rows_of, table_rows
@@ -19,6 +20,18 @@ def test_deduplication_accounts_for_every_row(spark, odd_feed, tmp_path):
     assert_rows(cleanup.one_row_per_day(kept.drop("n_rows")), [{**row, "n_rows": 1} for row in rows_of(kept)])
 
 
+def test_reruns_are_removed_from_their_dates_alone(spark, tmp_path):
+    # Spark's hash skips nulls, so the last two rows differ and yet hash alike.
+    kept = [sighting("1", 0), sighting("1", 1), sighting("2", 1, misc="x", pets=None)]
+    kept.append(sighting("2", 1, misc=None, pets="x"))
+    ingest_append(frame(spark, LISTING_HISTORY, kept + kept[1:2] * 3), str(tmp_path))
+    untouched = sorted(tmp_path.glob("ingest_date=2024-01-01/*.parquet"))
+    for name in ("first", "second"):
+        cleanup.remove_reruns(spark, str(tmp_path), name)
+        assert_rows(LISTING_HISTORY.read(spark, str(tmp_path)), rows_of(frame(spark, LISTING_HISTORY, kept)))
+    assert untouched and all(file.exists() for file in untouched)
+
+
 def test_failing_rows_are_quarantined_with_their_rules(spark, tmp_path):
     rows = [sighting("ok", 0), sighting("", 0, 0), sighting("odd", 0, zipcode="101", misc="Gasempty", pets="nan")]
     source = LISTING_HISTORY.path(write_table(tmp_path, LISTING_HISTORY, rows))
