@@ -9,11 +9,11 @@ from porchlight.functions.json_objects import parse_object
 from porchlight.functions.text import first_match
 from porchlight.operators.columns import with_computed
 from porchlight.sinks.commits import staged_folder
-from porchlight.sinks.folders import read_back
+from porchlight.sinks.folders import compressed, read_back
 from porchlight.sinks.named_loads import NamedLoad
 from porchlight.site import FIELD_NAMES, INTEGER_NAMES
 from porchlight.sources.tables import HISTORY_COLUMNS, LISTING_HISTORY
-from porchlight.workspace import materialize_measured
+from porchlight.workspace import scratch_folder
 
 # The members of a dumped line. The warehouse spells one column name with a capital.
 DUMP_MEMBERS = {name: "sub_Style" if name == "sub_style" else name for name in ("partition_time", *FIELD_NAMES)}
@@ -21,7 +21,7 @@ DUMP_SCHEMA = ", ".join(f"{member} string" for member in DUMP_MEMBERS.values())
 
 
 def import_dump(spark: SparkSession, folder: str, target: str, quarantine: str, name: str | None = None) -> None:
-    """Append the JSON lines in ``folder`` to the listing table, and the unreadable ones to ``quarantine``.
+    """Append the plain or gzipped JSON lines in ``folder`` to the listing table, and unreadable ones to ``quarantine``.
 
     Text is stored exactly as dumped, and an absent member as null. The rows appear in the table all at once, after
     those stored and those rejected are seen to add up to the lines read. Running a stopped import again completes it,
@@ -31,14 +31,17 @@ def import_dump(spark: SparkSession, folder: str, target: str, quarantine: str,
     load = NamedLoad(spark, target, name)
     if load.resume():
         return
-    lines, counts = materialize_measured(
-        read_dump(spark.read.text(folder, recursiveFileLookup=True)), n_read=F.count("*"), n_rejected=F.count("reason")
-    )
-    staged = load.stage(lines.where("reason IS NULL").selectExpr(*HISTORY_COLUMNS))
-    n_stored = read_back(spark, staged_folder(target, staged), LISTING_HISTORY.schema).count()
-    if n_stored + counts["n_rejected"] != counts["n_read"]:
-        raise RuntimeError(f"of {counts['n_read']} lines, {n_stored} were stored and {counts['n_rejected']} rejected")
-    NamedLoad(spark, quarantine, name).append(lines.where("reason IS NOT NULL").select("reason", "line"))
+    parsed = read_dump(spark.read.text(folder, recursiveFileLookup=True))
+    # The lines are parsed once and kept as Parquet. A checkpoint would take as much room as the uncompressed dump.
+    with scratch_folder(spark, "dump-lines") as scratch:
+        compressed(parsed).parquet(scratch)
+        lines = read_back(spark, scratch, parsed.schema)
+        n_read, n_rejected = lines.select(F.count("*"), F.count("reason")).first()
+        staged = load.stage(lines.where("reason IS NULL").selectExpr(*HISTORY_COLUMNS))
+        n_stored = read_back(spark, staged_folder(target, staged), LISTING_HISTORY.schema).count()
+        if n_stored + n_rejected != n_read:
+            raise RuntimeError(f"of {n_read} lines, {n_stored} were stored and {n_rejected} rejected")
+        NamedLoad(spark, quarantine, name).append(lines.where("reason IS NOT NULL").select("reason", "line"))
     load.publish(staged)
 
 

@@ -7,8 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from porchlight import storage
+from porchlight.operators.packed_texts import TextPacking
 from porchlight.sinks.commits import staged_folder
-from porchlight.sinks.folders import read_back
+from porchlight.sinks.folders import compressed, read_back
 
 DATE_COLUMN = "ingest_date"
 
@@ -40,7 +41,7 @@ def ingest_create(rows: DataFrame, path: str, date_column: str = DATE_COLUMN) ->
 def ingest_split(rows: DataFrame, flag: str, flagged_path: str, other_path: str) -> None:
     """Append each row to one of two tables of one file system, by the boolean column ``flag``, in a single pass."""
     folder = staged_folder(other_path, uuid.uuid4().hex)
-    _by_date(rows, DATE_COLUMN).partitionBy(flag, DATE_COLUMN).parquet(folder)
+    _by_date(rows, DATE_COLUMN, flag).parquet(folder)
     move_dates(rows.sparkSession, f"{folder}/{flag}=true", flagged_path)
     move_dates(rows.sparkSession, f"{folder}/{flag}=false", other_path)
 
@@ -69,6 +70,8 @@ def date_folders(spark: SparkSession, path: str) -> list[str]:
     return [name for name in storage.child_names(spark, path) if name.startswith(f"{DATE_COLUMN}=")]
 
 
-def _by_date(rows: DataFrame, date_column: str) -> DataFrameWriter:
+def _by_date(rows: DataFrame, date_column: str, *outer_folders: str) -> DataFrameWriter:
     """Rebalancing gives a small date one file and splits a large date over as many tasks as it needs."""
-    return rows.hint("rebalance", date_column).write.partitionBy(date_column)
+    packing, folders = TextPacking(rows.drop(date_column).schema), [*outer_folders, date_column]
+    dealt = rows.select(date_column, *packing.columns()).hint("rebalance", date_column)
+    return compressed(packing.unpack(dealt.sortWithinPartitions(folders))).partitionBy(folders)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from porchlight import storage
 from porchlight.sinks.commits import CommitLog
 
 
+def compressed(rows: DataFrame) -> DataFrameWriter:
+    """A writer of Zstandard Parquet, which suits text better than Spark's default, unless the session names a codec."""
+    return rows.write.option("compression", rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))
+
+
 def write_new(rows: DataFrame, path: str) -> DataFrame:
     """Write a new folder, failing if ``path`` exists, and return its rows as stored."""
     rows.write.parquet(path)

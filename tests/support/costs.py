@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 
 def group_costs(spark, group: str) -> Counter:
-    """The rows ``read`` from files, ``shuffled`` and ``written`` by the finished jobs of a group."""
+    """The rows ``read`` from files, ``shuffled`` and ``written`` by a group's finished jobs, and ``shuffled_bytes``."""
     context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
@@ -18,6 +18,7 @@ def group_costs(spark, group: str) -> Counter:
     costs = Counter()
     for stage in map(context._jsc.sc().statusStore().lastStageAttempt, stages):
         costs.update(read=stage.inputRecords(), shuffled=stage.shuffleReadRecords(), written=stage.outputRecords())
+        costs.update(shuffled_bytes=stage.shuffleWriteBytes())
     return costs
 
 
