@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight import storage
 from porchlight.functions.text import amount_parse, int_parse, present_text
 from porchlight.operators.columns import as_array, name_items
+from porchlight.operators.date_slices import date_sizes, reduce_in_slices
 from porchlight.operators.first_rows import first_whole_rows
+from porchlight.operators.packed_texts import TextPacking
 from porchlight.plans.history.photos import stored_urls
 from porchlight.plans.history.sightings import numbered
 from porchlight.sinks.dated import ingest_split
@@ -27,7 +31,7 @@ def one_row_per_day(history: DataFrame) -> DataFrame:
 
 
 def write_deduplicated(history: DataFrame, target: str, unnumbered: str) -> DataFrame:
-    """Write ``one_row_per_day`` as a new table and return it, reading the history once.
+    """Write ``one_row_per_day`` as a new table and return it. Whole rows are read once, after a count of their keys.
 
     Rows without a number go to the table ``unnumbered``. They stand only for their exact copies.
     """
@@ -35,11 +39,18 @@ def write_deduplicated(history: DataFrame, target: str, unnumbered: str) -> Data
     if storage.exists(spark, target):
         raise FileExistsError(target)
     is_blank = F.col("ml_num") == ""
-    keyed = history.withColumn("blank_row", F.when(is_blank, F.to_json(F.struct("*"))))
-    kept = first_whole_rows(keyed, ["ingest_date", "ml_num", "blank_row"], [F.col("last_price")], n_rows=F.count("*"))
-    kept = kept.drop("blank_row")
-    ingest_split(kept.withColumn("is_blank", is_blank), "is_blank", unnumbered, target)
-    return read_back(spark, target, kept.schema)
+    marks = {"is_blank": is_blank, "blank_row": F.when(is_blank, F.to_json(F.struct("*")))}
+    keys = ["is_blank", "ingest_date", "ml_num", "blank_row"]
+    packing = TextPacking(history.drop(*keys, "n_rows").schema)
+    packed = history.withColumns(marks).select(*keys, *packing.columns(), F.lit(1).alias("n_rows"))
+
+    def cheapest(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return first_whole_rows(rows, by, [F.col("last_price")], n_rows=F.sum("n_rows"))
+
+    kept = reduce_in_slices(packed, "ingest_date", keys, date_sizes(history, "ingest_date", F.col("ml_num")), cheapest)
+    kept = packing.unpack(kept).select(*history.drop("n_rows").columns, "n_rows", "is_blank")
+    ingest_split(kept, "is_blank", unnumbered, target, gathered=True)
+    return read_back(spark, target, kept.drop("is_blank").schema)
 
 
 def remove_reruns(spark: SparkSession, table: str, name: str) -> None:

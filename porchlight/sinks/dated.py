@@ -38,10 +38,13 @@ def ingest_create(rows: DataFrame, path: str, date_column: str = DATE_COLUMN) ->
     return read_back(rows.sparkSession, path, rows.schema)
 
 
-def ingest_split(rows: DataFrame, flag: str, flagged_path: str, other_path: str) -> None:
-    """Append each row to one of two tables of one file system, by the boolean column ``flag``, in a single pass."""
+def ingest_split(rows: DataFrame, flag: str, flagged_path: str, other_path: str, gathered: bool = False) -> None:
+    """Append each row to one of two tables of one file system, by the boolean column ``flag``, in a single pass.
+
+    Rows that are already ``gathered`` by date are written from the partitions that they are in.
+    """
     folder = staged_folder(other_path, uuid.uuid4().hex)
-    _by_date(rows, DATE_COLUMN, flag).parquet(folder)
+    _by_date(rows, DATE_COLUMN, flag, gathered=gathered).parquet(folder)
     move_dates(rows.sparkSession, f"{folder}/{flag}=true", flagged_path)
     move_dates(rows.sparkSession, f"{folder}/{flag}=false", other_path)
 
@@ -70,8 +73,11 @@ def date_folders(spark: SparkSession, path: str) -> list[str]:
     return [name for name in storage.child_names(spark, path) if name.startswith(f"{DATE_COLUMN}=")]
 
 
-def _by_date(rows: DataFrame, date_column: str, *outer_folders: str) -> DataFrameWriter:
+def _by_date(rows: DataFrame, date_column: str, *outer_folders: str, gathered: bool = False) -> DataFrameWriter:
     """Rebalancing gives a small date one file and splits a large date over as many tasks as it needs."""
-    packing, folders = TextPacking(rows.drop(date_column).schema), [*outer_folders, date_column]
+    folders = [*outer_folders, date_column]
+    if gathered:
+        return compressed(rows).partitionBy(folders)
+    packing = TextPacking(rows.drop(date_column).schema)
     dealt = rows.select(date_column, *packing.columns()).hint("rebalance", date_column)
     return compressed(packing.unpack(dealt.sortWithinPartitions(folders))).partitionBy(folders)

@@ -6,6 +6,8 @@ import random
 
 import pytest
 
+from porchlight.operators import date_slices
+from porchlight.plans.history import cleanup
 from porchlight.plans.ingest.dump import DUMP_MEMBERS, import_dump
 from porchlight.site import FIELD_NAMES, TEXT_NAMES
 from porchlight.sources.tables import LISTING_HISTORY
@@ -48,3 +50,23 @@ def test_a_gzipped_dump_is_imported_without_an_unpacked_copy(spark, sightings, p
         import_dump(spark, f"{tmp_path}/dump", f"{tmp_path}/table", f"{tmp_path}/aside")
     assert costs["shuffled_bytes"] < 0.7 * plain_bytes
     assert_rows(LISTING_HISTORY.read(spark, f"{tmp_path}/table"), sightings)
+
+
+def test_deduplication_shuffles_whole_rows_once(spark, sightings, history, plain_bytes, tmp_path):
+    with measured(spark) as costs:
+        kept = cleanup.write_deduplicated(history, f"{tmp_path}/kept", f"{tmp_path}/unnumbered")
+    assert costs["shuffled_bytes"] < 0.7 * plain_bytes
+    assert len(list(tmp_path.glob("kept/ingest_date=*/*.parquet"))) == 3
+    assert_rows(kept, [row | {"n_rows": 1} for row in sightings])
+
+
+def test_deduplication_cuts_a_large_date_and_reduces_a_hot_listing_first(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(date_slices, "_SLICE_ROWS", 1000)
+    others = [sighting(str(number), 0) for number in range(50)]
+    hot = [sighting("hot", 0, price) for price in range(3000, 0, -1)]
+    history = LISTING_HISTORY.load(spark, write_table(tmp_path, LISTING_HISTORY, others + hot))
+    with measured(spark) as costs:
+        kept = cleanup.write_deduplicated(history, f"{tmp_path}/kept", f"{tmp_path}/unnumbered")
+    assert costs["shuffled"] < 500
+    assert len(list(tmp_path.glob("kept/ingest_date=*/*.parquet"))) == 4
+    assert_rows(kept, [hot[-1] | {"n_rows": 3000}, *(row | {"n_rows": 1} for row in others)])
