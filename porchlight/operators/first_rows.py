@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from porchlight.operators.columns import as_struct, with_computed
 from porchlight.operators.joins import attach, row_bytes
+from porchlight.operators.packed_texts import TextPacking
 from porchlight.workspace import materialize, materialize_measured
 
 
@@ -36,7 +37,7 @@ def first_rows(
     them. If some do, a second pass reads it for the days of those rows and shuffles just those rows. ``day`` names the
     table's partition column, in which rows of equal rank must agree.
     """
-    carried = list(dict.fromkeys([*columns, day]))
+    carried = as_struct(list(dict.fromkeys([*columns, day])))
     candidates = rows.groupBy(*keys).agg(
         F.min(_ranked(ranks, carried)).alias("_first"),
         F.max(_ranked([descending(rank) for rank in ranks], carried)).alias("_rival"),
@@ -68,13 +69,14 @@ def first_rows(
 def _least_rows(
     rows: DataFrame, keys: Sequence[str], ranks: Sequence[Column], compared: Sequence[str], totals: dict[str, Column]
 ) -> DataFrame:
-    ranked = with_computed(rows, "_ranked", _ranked(ranks, [name for name in compared if name not in keys]))
+    packing = TextPacking(rows.schema[name] for name in compared if name not in keys)
+    ranked = with_computed(rows, "_ranked", _ranked(ranks, F.struct(*packing.columns())))
     least = ranked.groupBy(*keys).agg(F.min("_ranked").alias("_first"), *_named(totals))
-    return least.selectExpr(*keys, "_first.row.*", *totals)
+    return packing.unpack(least.selectExpr(*keys, "_first.row.*", *totals))
 
 
-def _ranked(ranks: Sequence[Column], columns: Sequence[str]) -> Column:
-    return F.struct(_as_one(ranks).alias("ranks"), as_struct(columns).alias("row"))
+def _ranked(ranks: Sequence[Column], row: Column) -> Column:
+    return F.struct(_as_one(ranks).alias("ranks"), row.alias("row"))
 
 
 def _as_one(ranks: Sequence[Column]) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from porchlight.functions.arrays import constant
 from porchlight.operators.columns import as_array
+from porchlight.operators.packed_texts import pack_texts, unpack_texts
 from porchlight.plans.history.cleanup import one_row_per_day
 from porchlight.plans.history.sightings import day_prices, latest_first, priced, still_offered, timeline
 from porchlight.site import FIELD_NAMES
@@ -73,9 +74,10 @@ def field_changes(history: DataFrame) -> DataFrame:
     differing = F.filter(compared, lambda pair: ~pair["old_value"].eqNullSafe(pair["new_value"]))
     return (
         one_row_per_day(history)
-        .select("ml_num", "ingest_date", as_array(TRACKED_FIELDS).alias("new"))
+        .select("ml_num", "ingest_date", pack_texts(as_array(TRACKED_FIELDS)).alias("new"))
         .withColumns({"previous_date": F.lag("ingest_date").over(timeline()), "old": F.lag(new).over(timeline())})
         .where(old != new)
+        .withColumns({side: unpack_texts(F.col(side), len(TRACKED_FIELDS)) for side in ("old", "new")})
         .select("ml_num", "ingest_date", "previous_date", F.inline(differing))
         .select("ml_num", "ingest_date", "field", "previous_date", "old_value", "new_value")
     )

@@ -27,7 +27,8 @@ AMOUNT_TEXTS = ("taxes", "monthly_maintenance", "municipal_assessment")
 
 def one_row_per_day(history: DataFrame) -> DataFrame:
     """Each listing's cheapest row of each date, unchanged; ``n_rows`` counts the rows that it stands for."""
-    return first_whole_rows(numbered(history), ["ingest_date", "ml_num"], [F.col("last_price")], n_rows=F.count("*"))
+    # Rows are sorted by their key. With the number first, a listing's sightings lie together and compress well.
+    return first_whole_rows(numbered(history), ["ml_num", "ingest_date"], [F.col("last_price")], n_rows=F.count("*"))
 
 
 def write_deduplicated(history: DataFrame, target: str, unnumbered: str) -> DataFrame:

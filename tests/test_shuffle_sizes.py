@@ -7,7 +7,7 @@ import random
 import pytest
 
 from porchlight.operators import date_slices
-from porchlight.plans.history import cleanup
+from porchlight.plans.history import changes, cleanup
 from porchlight.plans.ingest.dump import DUMP_MEMBERS, import_dump
 from porchlight.site import FIELD_NAMES, TEXT_NAMES
 from porchlight.sources.tables import LISTING_HISTORY
@@ -70,3 +70,11 @@ def test_deduplication_cuts_a_large_date_and_reduces_a_hot_listing_first(spark,
     assert costs["shuffled"] < 500
     assert len(list(tmp_path.glob("kept/ingest_date=*/*.parquet"))) == 4
     assert_rows(kept, [hot[-1] | {"n_rows": 3000}, *(row | {"n_rows": 1} for row in others)])
+
+
+def test_field_changes_are_found_on_packed_rows(spark, sightings, history, plain_bytes):
+    with measured(spark) as costs:
+        n_changes = changes.field_changes(history).count()
+    assert costs["shuffled_bytes"] < 1.3 * plain_bytes
+    pairs = zip(sightings, sightings[1000:])
+    assert n_changes == sum(old[name] != new[name] for old, new in pairs for name in changes.TRACKED_FIELDS)
