@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from porchlight import storage
 from porchlight.functions.text import amount_parse, int_parse, present_text
 from porchlight.operators.columns import as_array, name_items
-from porchlight.operators.date_slices import date_sizes, reduce_in_slices
+from porchlight.operators.date_slices import DateSize, date_sizes, reduce_in_slices
 from porchlight.operators.first_rows import first_whole_rows
 from porchlight.operators.packed_texts import TextPacking
 from porchlight.plans.history.photos import stored_urls
@@ -63,9 +63,9 @@ def remove_reruns(spark: SparkSession, table: str, name: str) -> None:
     removal = NamedLoad(spark, table, name)
     if not removal.resume():
         history = LISTING_HISTORY.read(spark, table)
-        repeats = history.groupBy("ingest_date", F.xxhash64(*history.columns)).count().where("count > 1")
-        dates = [day for (day,) in repeats.select("ingest_date").distinct().collect()]
-        removal.rewrite_dates(dates, lambda rows: rows.distinct())
+        sizes = date_sizes(history, "ingest_date", F.xxhash64(*history.columns))
+        repeated = [size for size in sizes if size.largest_group > 1]
+        removal.rewrite_dates([size.day for size in repeated], lambda rows: _distinct(rows, repeated), gathered=True)
 
 
 def with_types(history: DataFrame) -> DataFrame:
@@ -82,3 +82,10 @@ def with_types(history: DataFrame) -> DataFrame:
             "for_lease": F.when(F.col("for_lease").isin("Y", "N"), F.col("for_lease") == "Y"),
         }
     ).withColumnRenamed("approx_unit_sqtf", "sqft")
+
+
+def _distinct(rows: DataFrame, sizes: Sequence[DateSize]) -> DataFrame:
+    packing = TextPacking(rows.schema)
+    packed = rows.select(packing.columns())
+    kept = reduce_in_slices(packed, "ingest_date", packed.columns, sizes, lambda copies, _: copies.distinct())
+    return packing.unpack(kept.sortWithinPartitions("ingest_date"))

@@ -49,10 +49,10 @@ def ingest_split(rows: DataFrame, flag: str, flagged_path: str, other_path: str,
     move_dates(rows.sparkSession, f"{folder}/{flag}=false", other_path)
 
 
-def stage_rows(rows: DataFrame, path: str) -> str:
+def stage_rows(rows: DataFrame, path: str, gathered: bool = False) -> str:
     """Write rows where the table's readers do not look, and return the name under which they wait."""
     name = uuid.uuid4().hex
-    _by_date(rows, DATE_COLUMN).parquet(staged_folder(path, name))
+    _by_date(rows, DATE_COLUMN, gathered=gathered).parquet(staged_folder(path, name))
     return name
 
 

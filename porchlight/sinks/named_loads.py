@@ -41,18 +41,21 @@ class NamedLoad:
         if not self.resume():
             self.publish(self.stage(rows), replace=True)
 
-    def rewrite_dates(self, dates: Iterable[date], rewrite: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite_dates(
+        self, dates: Iterable[date], rewrite: Callable[[DataFrame], DataFrame], gathered: bool = False
+    ) -> None:
         """Put what ``rewrite`` makes of the stored rows of some dates in their place, at one moment.
 
         It gets every stored column and may leave a date without rows. Only the files that it read are replaced, so
-        rows that are appended meanwhile stay as they are.
+        rows that are appended meanwhile stay as they are. If its result is ``gathered`` by date, it is not shuffled.
         """
         if self.resume():
             return
         folders = [f"{DATE_COLUMN}={day}" for day in dates]
         if old_files := sorted(self._log.visible_files(folders)):
             reader = self._spark.read.options(basePath=self._table, mergeSchema=True)
-            staged = stage_rows(rewrite(reader.parquet(*(f"{self._table}/{file}" for file in old_files))), self._table)
+            stored = reader.parquet(*(f"{self._table}/{file}" for file in old_files))
+            staged = stage_rows(rewrite(stored), self._table, gathered)
             touched = {*folders, *date_folders(self._spark, staged_folder(self._table, staged))}
             self._carry_out(self._log.begin(self._name, staged, sorted(touched), old_files))
 

@@ -9,6 +9,7 @@ import pytest
 from porchlight.operators import date_slices
 from porchlight.plans.history import changes, cleanup
 from porchlight.plans.ingest.dump import DUMP_MEMBERS, import_dump
+from porchlight.sinks.dated import ingest_append
 from porchlight.site import FIELD_NAMES, TEXT_NAMES
 from porchlight.sources.tables import LISTING_HISTORY
 from tests.support.builders import sighting, write_table
@@ -78,3 +79,22 @@ def test_field_changes_are_found_on_packed_rows(spark, sightings, history, plain
     assert costs["shuffled_bytes"] < 1.3 * plain_bytes
     pairs = zip(sightings, sightings[1000:])
     assert n_changes == sum(old[name] != new[name] for old, new in pairs for name in changes.TRACKED_FIELDS)
+
+
+def test_rerun_removal_shuffles_whole_rows_once(spark, sightings, history, plain_bytes, tmp_path):
+    ingest_append(history.union(history.where("ml_num = '7'")), str(tmp_path))
+    with measured(spark) as costs:
+        cleanup.remove_reruns(spark, str(tmp_path), "cleanup")
+    assert costs["shuffled_bytes"] < 0.7 * plain_bytes
+    assert len(list(tmp_path.glob("ingest_date=*/*.parquet"))) == 3
+    assert_rows(LISTING_HISTORY.read(spark, str(tmp_path)), sightings)
+
+
+def test_rerun_removal_does_not_send_many_copies_of_a_row_to_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(date_slices, "_SLICE_ROWS", 1000)
+    rows, table = [sighting(str(number), 0) for number in range(50)], f"{tmp_path}/table"
+    ingest_append(LISTING_HISTORY.load(spark, write_table(tmp_path, LISTING_HISTORY, rows + rows[:1] * 3000)), table)
+    with measured(spark) as costs:
+        cleanup.remove_reruns(spark, table, "cleanup")
+    assert costs["shuffled"] < 500
+    assert_rows(LISTING_HISTORY.read(spark, table), rows)
