@@ -44,12 +44,12 @@ def use_small_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_SETTING, "384k")
 
 
-def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Submit independent actions at once, so that one fills the cores that another leaves idle.
+def run_together[T](spark: SparkSession, *actions: Callable[[], T], at_once: int | None = None) -> list[T]:
+    """Submit independent actions, all or some ``at_once``, so that one fills the cores that another leaves idle.
 
     Their results come in order. They stay in the caller's job group, and all have ended before an error is raised.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         submitted = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in submitted]
 

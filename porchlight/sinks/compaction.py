@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 
 from porchlight import storage
 from porchlight.functions.arrays import constant
+from porchlight.session import run_together
 from porchlight.sinks.commits import CommitLog, staged_folder
 from porchlight.sinks.dated import DATE_COLUMN, date_folders
+from porchlight.sinks.folders import compressed
 
 FILE_BYTES = 256 << 20
 _SWAP = "swap "
@@ -82,10 +85,14 @@ def _prepare_swaps(spark: SparkSession, table: str, days: Sequence[_Day]) -> Non
     staged, paths = uuid.uuid4().hex, [f"{table}/{file}" for day in days for file in day.files]
     # Some loads store each row's origin in further columns, which must survive.
     old = spark.read.options(basePath=table, mergeSchema=True).parquet(*paths)
-    n_files = constant({day.iso_date: day.n_needed for day in days}, "map<string, int>")
-    file_no = F.pmod(F.xxhash64(*old.columns), n_files[F.col(DATE_COLUMN).cast("string")])
-    dealt = old.repartition(sum(day.n_needed for day in days), DATE_COLUMN, file_no)
-    dealt.write.partitionBy(DATE_COLUMN).parquet(staged_folder(table, staged))
+    stored = old.drop(DATE_COLUMN).schema
+
+    def merge(day: _Day) -> None:
+        rows = spark.read.schema(stored).parquet(*(f"{table}/{file}" for file in day.files))
+        compressed(rows.coalesce(day.n_needed)).parquet(f"{staged_folder(table, staged)}/{day.folder}")
+
+    # A date's files hold no other date, so its rows pass straight from the old files to the new, unshuffled.
+    run_together(spark, *(partial(merge, day) for day in days), at_once=spark.sparkContext.defaultParallelism)
 
     new = spark.read.schema(old.schema).parquet(staged_folder(table, staged))
     if differing := {str(day) for day, _ in _row_counts(old) ^ _row_counts(new)}:

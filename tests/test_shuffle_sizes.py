@@ -9,6 +9,7 @@ import pytest
 from porchlight.operators import date_slices
 from porchlight.plans.history import changes, cleanup
 from porchlight.plans.ingest.dump import DUMP_MEMBERS, import_dump
+from porchlight.sinks.compaction import compact
 from porchlight.sinks.dated import ingest_append
 from porchlight.site import FIELD_NAMES, TEXT_NAMES
 from porchlight.sources.tables import LISTING_HISTORY
@@ -98,3 +99,14 @@ def test_rerun_removal_does_not_send_many_copies_of_a_row_to_one_task(spark, tmp
         cleanup.remove_reruns(spark, table, "cleanup")
     assert costs["shuffled"] < 500
     assert_rows(LISTING_HISTORY.read(spark, table), rows)
+
+
+def test_compaction_shuffles_only_its_row_counts(spark, sightings, history, tmp_path):
+    for _ in range(2):
+        ingest_append(history, str(tmp_path))
+    with measured(spark) as costs:
+        report = compact(spark, str(tmp_path)).collect()
+    assert [(day.n_files_before, day.n_files_after) for day in report] == [(2, 1)] * 3
+    assert costs["written"] == 2 * len(sightings)
+    assert costs["shuffled"] < 50
+    assert_rows(LISTING_HISTORY.read(spark, str(tmp_path)), sightings * 2)
