@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 # Spark puts at most 32 small files into a split, which is less work than starting a Python task.
 _SPLITS_PER_TASK = 32
+_TASK_BYTES = 128 << 20
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,14 +62,24 @@ def read_mail_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def in_larger_tasks(files: DataFrame) -> DataFrame:
-    """Gather a scan of many small files into fewer tasks, but enough for every core."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.coalesce(max(cores, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+    """Gather a scan of many small files into fewer tasks, but enough for every core.
+
+    Spark puts the largest files into neighbouring splits. So a task gets only as many splits as would stay within its
+    bytes if they were the largest ones, going by the files' ``n_bytes``.
+    """
+    cores, n_splits = files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()
+    if n_splits <= cores:
+        return files
+    sizes = files.select(F.spark_partition_id().alias("split"), "n_bytes").coalesce(cores)
+    splits = sizes.groupBy("split").agg(F.sum("n_bytes").alias("n_bytes"))
+    largest = splits.orderBy(F.desc("n_bytes")).take(_SPLITS_PER_TASK)
+    n_fitting = sum(total <= _TASK_BYTES for total in accumulate(split.n_bytes for split in largest))
+    return files.coalesce(max(cores, math.ceil(n_splits / (n_fitting or 1))))
 
 
 def _whole_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-    return _with_names(in_larger_tasks(files), suffix)
+    return in_larger_tasks(_with_names(files, suffix))
 
 
 def _as_pages(files: DataFrame) -> DataFrame:

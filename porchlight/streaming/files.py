@@ -38,7 +38,7 @@ class PageFileIngest(ListingIngest):
         return files
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        files = materialize(in_larger_tasks(batch))
+        files = in_larger_tasks(materialize(batch))
         super().store(check_pages(self._with_urls(named_pages(files)), self._layout), batch_id)
         self.misnamed.write(misnamed_files(files), batch_id)
 
