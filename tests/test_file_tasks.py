@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from porchlight.plans.ingest import page_files
 from porchlight.session import temporary_settings
 from porchlight.sources import files
 from tests.support.builders import entry_html, report_html
@@ -29,3 +30,18 @@ def test_a_task_reads_a_bounded_share_of_the_largest_files(spark, tmp_path, n_pa
     tasks = pages.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("n_bytes").alias("size")).collect()
     assert max(task.size for task in tasks) <= TASK_BYTES
     assert [task.n for task in tasks] == [2] * (n_pages // 2)
+
+
+def test_a_load_of_files_writes_its_page_table_from_bounded_tasks(spark, tmp_path, n_pages, monkeypatch):
+    create, task_sizes = page_files.ingest_create, []
+
+    def watched(pages, *target):
+        tasks = pages.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("html")))
+        task_sizes.extend(size for _, size in tasks.collect())
+        return create(pages, *target)
+
+    monkeypatch.setattr(page_files, "ingest_create", watched)
+    page_files.load_page_files(spark, *(f"{tmp_path}/{name}" for name in ("saved", "pages", "listings", "aside")))
+    assert max(task_sizes) <= TASK_BYTES
+    counts = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("pages", "listings", "aside")]
+    assert counts == [n_pages, 8, n_pages - 8]
