@@ -11,6 +11,7 @@ from porchlight.plans.history import changes, cleanup
 from porchlight.plans.ingest.dump import DUMP_MEMBERS, import_dump
 from porchlight.sinks.compaction import compact
 from porchlight.sinks.dated import ingest_append
+from porchlight.sinks.named_loads import NamedLoad
 from porchlight.site import FIELD_NAMES, TEXT_NAMES
 from porchlight.sources.tables import LISTING_HISTORY
 from tests.support.builders import sighting, write_table
@@ -110,3 +111,13 @@ def test_compaction_shuffles_only_its_row_counts(spark, sightings, history, tmp_
     assert costs["written"] == 2 * len(sightings)
     assert costs["shuffled"] < 50
     assert_rows(LISTING_HISTORY.read(spark, str(tmp_path)), sightings * 2)
+
+
+def test_two_loads_and_a_withdrawal_shuffle_only_the_packed_loads(spark, sightings, history, plain_bytes, tmp_path):
+    with measured(spark) as costs:
+        for name in ("first", "rerun"):
+            NamedLoad(spark, str(tmp_path), name).append(history)
+        NamedLoad(spark, str(tmp_path), "rerun").withdraw()
+    assert costs["shuffled"] == costs["written"] == 2 * len(sightings)
+    assert costs["shuffled_bytes"] < 1.3 * plain_bytes
+    assert_rows(LISTING_HISTORY.read(spark, str(tmp_path)), sightings)
