@@ -21,6 +21,15 @@ _NULL, _END, _ESCAPE = "\x00", "\x01", "\x02"
 _ESCAPED = {_ESCAPE: f"{_ESCAPE}2", _END: f"{_ESCAPE}1", _NULL: f"{_ESCAPE}0"}
 # Fewer adjacent texts than this save too little to be worth copying.
 _SHORTEST_RUN = 4
+_BULKY = "bulky"
+
+
+def mark_bulky(rows: DataFrame, name: str) -> DataFrame:
+    """Note that one value of a column can be a large part of a task's memory.
+
+    Unpacking copies a row twice, so ``TextPacking`` leaves rows with such a column as they are.
+    """
+    return rows.withMetadata(name, {_BULKY: True})
 
 
 def pack_texts(texts: Column) -> Column:
@@ -58,11 +67,13 @@ class TextPacking:
     """Packs each run of adjacent text ``fields`` into one column at its place, so that rows compare as before."""
 
     def __init__(self, fields: Iterable[StructField]):
+        fields = list(fields)
+        is_bulky = any(field.metadata.get(_BULKY) for field in fields)
         self._runs: dict[str, list[str]] = {}
         self._names: list[str] = []
         for is_text, run in groupby(fields, lambda field: field.dataType == StringType()):
             names = [field.name for field in run]
-            if is_text and len(names) >= _SHORTEST_RUN:
+            if is_text and len(names) >= _SHORTEST_RUN and not is_bulky:
                 self._names.append(f"_texts_{len(self._runs)}")
                 self._runs[self._names[-1]] = names
             else:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from porchlight.functions.dates import utc_date
 from porchlight.functions.fields import joined_photo_urls
 from porchlight.functions.text import strip_quotes
+from porchlight.operators.packed_texts import mark_bulky
 from porchlight.plans.listings.extract import rename_by_spec
 from porchlight.plans.listings.pages import check_pages, insist, is_rejected, rejected_pages
 from porchlight.sinks.dated import ingest_append, ingest_overwrite
@@ -39,7 +40,8 @@ def load_rows(checked: DataFrame, *origin: str, run_date: date | None = None) ->
     texts = [strip_quotes(F.col("photos")[name]).alias(name) for name in ("prefix", "suffix", "fallback")]
     stored = [stored_form("values").alias("values"), F.struct("photos.count", *texts).alias("photos")]
     listings = rename_by_spec(records.select(*origin, "ingest_date", *stored))
-    return listings.withColumn("image_urls", joined_photo_urls(F.col("photos"), URL_SEPARATOR)).drop("photos")
+    listings = listings.withColumn("image_urls", joined_photo_urls(F.col("photos"), URL_SEPARATOR))
+    return mark_bulky(listings.drop("photos"), "image_urls")
 
 
 def load_pages(

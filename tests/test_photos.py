@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from porchlight.operators import ranges
+from porchlight.operators.packed_texts import TextPacking
 from porchlight.operators.ranges import explode_range
 from porchlight.plans.ingest.load import load_pages, load_rows
 from porchlight.plans.listings.extract import extract_listings, photos
@@ -76,3 +77,8 @@ def test_a_load_stores_a_long_list_whole_or_quarantines_its_page(spark, tmp_path
     assert_tuples(stored, *((page_id, digest_of_list(counts[page_id])) for page_id in loaded))
     rejected = spark.read.parquet(f"{tmp_path}/aside").select("page_id", "reason")
     assert_tuples(rejected, *((page_id, "oversized_photo_list") for page_id in range(len(loaded), 3)))
+
+
+def test_a_load_s_lists_are_not_copied_by_packing(spark):
+    rows = load_rows(check_pages(counted(spark, 2)))
+    assert rows.select(TextPacking(rows.schema).columns()).columns == rows.columns
