@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from porchlight.session import use_small_arrow_batches
 
-# A column is converted about this many bytes at a time, which keeps a task's working arrays small.
+# A column is converted at most this many bytes, or one value, at a time, which keeps a task's working arrays small.
 _SLICE_BYTES = 1 << 20
 
 
@@ -27,9 +27,16 @@ def convert_column(
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            step = 1 + batch.num_rows * _SLICE_BYTES // (1 + batch[source].nbytes)
-            for start in range(0, batch.num_rows, step):
-                part = batch.slice(start, step)
+            for part in _slices(batch, source):
                 yield pa.record_batch([*part.drop_columns(source).columns, *convert(part[source])], names)
 
     return rows.mapInArrow(convert_batches, schema)
+
+
+def _slices(batch: pa.RecordBatch, source: str) -> Iterator[pa.RecordBatch]:
+    """Each slice is measured, because large values can be neighbours: Spark reads files in the order of their size."""
+    if batch.num_rows > 1 and batch[source].nbytes > _SLICE_BYTES:
+        yield from _slices(batch.slice(0, batch.num_rows // 2), source)
+        yield from _slices(batch.slice(batch.num_rows // 2), source)
+    elif batch.num_rows:
+        yield batch

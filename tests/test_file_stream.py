@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from porchlight.cli import main
+from porchlight.operators import documents
+from porchlight.session import temporary_settings
 from porchlight.sources.files import stream_page_files
 from porchlight.streaming.files import PageFileIngest
 from tests.support import plain_pages
@@ -65,3 +67,26 @@ def test_the_command_needs_no_index_and_loads_equal_files_each(spark, tmp_path):
     main(command)
     main(command)
     assert_tuples(spark.read.parquet(f"{tmp_path}/listings").select("page_id", "ml_num"), (1, "9001"), (2, "9001"))
+
+
+def test_large_pages_among_small_ones_are_parsed_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    for page_id in range(30):
+        html = report_html(entry_html()).ljust(600_000) if page_id < 4 else "<title>Sign in</title>"
+        save(tmp_path, f"2024-05-01/{page_id}.html", html)
+    convert_column = documents.convert_column
+
+    def watched(rows, source, convert, added):
+        def bounded(html):
+            if html.nbytes > 1 << 20:
+                raise MemoryError(f"{html.nbytes} bytes are parsed at once")
+            return convert(html)
+
+        return convert_column(rows, source, bounded, added)
+
+    monkeypatch.setattr(documents, "convert_column", watched)
+    job = PageFileIngest(spark, f"{tmp_path}/job")
+    in_one_batch = {"spark.sql.files.minPartitionNum": "1", "spark.sql.execution.arrow.maxBytesPerBatch": "64m"}
+    with temporary_settings(spark, in_one_batch):
+        listings = job.catch_up(stream_page_files(spark, f"{tmp_path}/saved"))
+    assert_tuples(listings.select("page_id"), (0,), (1,), (2,), (3,))
+    assert job.quarantine.read().count() == 26
