@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -42,11 +42,16 @@ def attach_parsed(
     if n_bytes is None:
         lookup, measures = materialize_measured(lookup, n_bytes=F.sum(row_bytes(lookup)))
         n_bytes = measures["n_bytes"] or 0
-    if n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
+    if fits_broadcast(rows.sparkSession, n_bytes):
         return parse(rows.join(F.broadcast(lookup), list(keys), how))
     return salted_join(parse(rows), lookup, keys, how, counted=rows)
 
 
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether a lookup whose ``row_bytes`` add up to ``n_bytes`` may be sent to every task."""
+    return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory each row takes."""
     varying = (StringType, BinaryType, ArrayType, MapType, StructType)

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from porchlight.functions.dates import utc_midnight
+from porchlight.operators.joins import fits_broadcast, row_bytes
 from porchlight.plans.ingest.load import load_pages
 from porchlight.plans.listings.extract import ENTRY_KEY
 from porchlight.plans.listings.pages import split_pages
+from porchlight.session import temporary_settings
 from porchlight.sinks.dated import ingest_append, ingest_create
 from porchlight.sinks.folders import read_back, set_aside
 from porchlight.site import LAYOUT, ReportLayout
-from porchlight.sources.files import read_page_files, read_url_index
+from porchlight.sources.files import read_page_files, read_url_index, tasks_needed
 from porchlight.sources.tables import REPORT_PAGES
 
 _IS_NAMED = "page_id IS NOT NULL AND fetch_date IS NOT NULL"
@@ -41,8 +43,10 @@ def load_page_files(
     layout: ReportLayout = LAYOUT,
 ) -> None:
     """Keep the files as a new ``page_table``, and load that into the listing table with each row's page and entry."""
-    ingest_create(_saved_pages(spark, folder, url_index, page_table), page_table, "fetch_date")
-    load_pages(REPORT_PAGES.read(spark, page_table), target, quarantine, layout=layout, origin=ENTRY_KEY)
+    stored = ingest_create(_saved_pages(spark, folder, url_index, page_table), page_table, "fetch_date")
+    # Spark cuts a scan by stored bytes, and one split of well compressed pages would hold gigabytes of HTML.
+    with temporary_settings(spark, {"spark.sql.files.minPartitionNum": str(tasks_needed(stored))}):
+        load_pages(REPORT_PAGES.read(spark, page_table), target, quarantine, layout=layout, origin=ENTRY_KEY)
 
 
 def named_pages(files: DataFrame) -> DataFrame:
@@ -63,4 +67,13 @@ def _saved_pages(spark: SparkSession, folder: str, url_index: str | None, page_t
     set_aside(misnamed_files(files), f"{page_table.rstrip('/')}_misnamed")
     if url_index is None:
         return named_pages(files).withColumn("url", F.lit(None).cast("string"))
-    return named_pages(files).join(read_url_index(spark, url_index), "page_id", "left")
+    return _with_urls(named_pages(files), read_url_index(spark, url_index))
+
+
+def _with_urls(pages: DataFrame, urls: DataFrame) -> DataFrame:
+    """The HTML is shuffled only if the addresses are too many to broadcast, and then unsorted and in bounded parts."""
+    if fits_broadcast(pages.sparkSession, urls.agg(F.sum(row_bytes(urls))).first()[0] or 0):
+        return pages.join(F.broadcast(urls), "page_id", "left")
+    n_tasks = tasks_needed(pages)
+    dealt_urls = urls.repartition(n_tasks, "page_id").hint("shuffle_hash")
+    return pages.repartition(n_tasks, "page_id").join(dealt_urls, "page_id", "left")

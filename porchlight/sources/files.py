@@ -77,6 +77,12 @@ def in_larger_tasks(files: DataFrame) -> DataFrame:
     return files.coalesce(max(cores, math.ceil(n_splits / (n_fitting or 1))))
 
 
+def tasks_needed(files: DataFrame) -> int:
+    """How many tasks have to share the files' ``n_bytes`` for each to get a bounded part, and every core to get one."""
+    n_bytes = files.agg(F.sum("n_bytes")).first()[0] or 0
+    return max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / _TASK_BYTES))
+
+
 def _whole_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
     return in_larger_tasks(_with_names(files, suffix))

@@ -1,5 +1,7 @@
 """Small files share a task, but the largest ones do not all meet in one."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from porchlight.plans.ingest import page_files
 from porchlight.session import temporary_settings
 from porchlight.sources import files
 from tests.support.builders import entry_html, report_html
+from tests.support.compare import assert_tuples
 
 TASK_BYTES = 250_000
 
@@ -45,3 +48,51 @@ def test_a_load_of_files_writes_its_page_table_from_bounded_tasks(spark, tmp_pat
     assert max(task_sizes) <= TASK_BYTES
     counts = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("pages", "listings", "aside")]
     assert counts == [n_pages, 8, n_pages - 8]
+
+
+def watch_tasks(monkeypatch, step):
+    """A list that is filled with the bytes of HTML in each task of the pages that ``step`` is given."""
+    run, task_sizes = getattr(page_files, step), []
+
+    def watched(pages, *arguments, **options):
+        tasks = pages.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("html")), F.count("url"))
+        task_sizes.extend(size for _, size, _ in tasks.collect())
+        return run(pages, *arguments, **options)
+
+    monkeypatch.setattr(page_files, step, watched)
+    return task_sizes
+
+
+def test_the_page_table_is_parsed_in_tasks_sized_by_its_html(spark, tmp_path, monkeypatch):
+    for page_id in range(1, 9):
+        day = tmp_path / "saved" / f"2024-01-0{page_id}"
+        day.mkdir(parents=True)
+        (day / f"{page_id}.html").write_bytes(report_html(entry_html()).ljust(100_000).encode())
+    monkeypatch.setattr(files, "_TASK_BYTES", TASK_BYTES)
+    task_sizes = watch_tasks(monkeypatch, "load_pages")
+    with temporary_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        page_files.load_page_files(spark, *(f"{tmp_path}/{name}" for name in ("saved", "pages", "listings", "aside")))
+    assert max(task_sizes) <= TASK_BYTES
+    assert spark.read.parquet(f"{tmp_path}/listings").count() == 8
+
+
+def test_adding_the_addresses_keeps_tasks_bounded(spark, tmp_path, monkeypatch, either_join):
+    day = tmp_path / "saved" / "2024-01-01"
+    day.mkdir(parents=True)
+    urls = {page_id: f"https://example.test/{page_id}" if page_id % 2 else None for page_id in range(120)}
+    for page_id in urls:
+        (day / f"{page_id}.html").write_text("<title>Sign in</title>".ljust(10_000))
+    lines = [json.dumps({"page_id": page_id, "url": url}) for page_id, url in urls.items() if url]
+    (tmp_path / "index").write_text("\n".join(lines))
+    monkeypatch.setattr(files, "_TASK_BYTES", TASK_BYTES // 2)
+    task_sizes = watch_tasks(monkeypatch, "ingest_create")
+    paths = [f"{tmp_path}/{name}" for name in ("saved", "pages", "listings", "aside", "index")]
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.files.maxPartitionBytes": "16m",
+    }
+    with temporary_settings(spark, settings):
+        page_files.load_page_files(spark, *paths)
+    assert max(task_sizes) <= TASK_BYTES
+    assert_tuples(spark.read.parquet(f"{tmp_path}/pages").select("page_id", "url"), *urls.items())
