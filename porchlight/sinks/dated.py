@@ -5,14 +5,23 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from porchlight import storage
 from porchlight.operators.packed_texts import TextPacking
+from porchlight.session import temporary_settings
 from porchlight.sinks.commits import staged_folder
 from porchlight.sinks.folders import compressed, read_back
 
 DATE_COLUMN = "ingest_date"
 
+# Stored rows of fewer bytes than this are shuffled sooner than it takes to find out whether they need to be.
+_SMALL_SOURCE_BYTES = 16 << 20
+# Files with fewer rows than this, on average, are worth a shuffle that gathers them.
+_FILE_ROWS = 4_000
+# A task sorts the listing rows of this much Parquet in memory. Those of Spark's default, 128 MB, take over a gigabyte.
+_SPLIT_SETTING, _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes", "32m"
+
 
 def ingest_append(rows: DataFrame, path: str, date_column: str = DATE_COLUMN) -> None:
     """Add rows to their dates, keeping all earlier rows. Appending a batch twice stores it twice."""
@@ -50,9 +59,16 @@ def ingest_split(rows: DataFrame, flag: str, flagged_path: str, other_path: str,
 
 
 def stage_rows(rows: DataFrame, path: str, gathered: bool = False) -> str:
-    """Write rows where the table's readers do not look, and return the name under which they wait."""
-    name = uuid.uuid4().hex
-    _by_date(rows, DATE_COLUMN, gathered=gathered).parquet(staged_folder(path, name))
+    """Write rows where the table's readers do not look, and return the name under which they wait.
+
+    Rows that are copied from files are written by the tasks that read them, unless that would give small files.
+    """
+    spark, name = rows.sparkSession, uuid.uuid4().hex
+    if gathered or not _is_large_scan(rows):
+        _by_date(rows, DATE_COLUMN, gathered=gathered).parquet(staged_folder(path, name))
+    else:
+        with temporary_settings(spark, {_SPLIT_SETTING: spark.conf.get(_SPLIT_SETTING, _SPLIT_BYTES)}):
+            _by_date(rows, DATE_COLUMN, shuffle=_is_scattered(rows)).parquet(staged_folder(path, name))
     return name
 
 
@@ -73,11 +89,28 @@ def date_folders(spark: SparkSession, path: str) -> list[str]:
     return [name for name in storage.child_names(spark, path) if name.startswith(f"{DATE_COLUMN}=")]
 
 
-def _by_date(rows: DataFrame, date_column: str, *outer_folders: str, gathered: bool = False) -> DataFrameWriter:
+def _is_scattered(rows: DataFrame) -> bool:
+    """Whether the tasks of a scan have too few rows of their dates to fill a file for each. Only dates are read."""
+    files = rows.groupBy(F.spark_partition_id(), DATE_COLUMN).count()
+    return (files.agg(F.avg("count")).first()[0] or 0) < _FILE_ROWS
+
+
+def _is_large_scan(rows: DataFrame) -> bool:
+    """Rows that come from a join, a shuffle or a parser are no scan: looking at them first would repeat that work."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.stats().sizeInBytes() >= _SMALL_SOURCE_BYTES
+
+
+def _by_date(
+    rows: DataFrame, date_column: str, *outer_folders: str, gathered: bool = False, shuffle: bool = True
+) -> DataFrameWriter:
     """Rebalancing gives a small date one file and splits a large date over as many tasks as it needs."""
     folders = [*outer_folders, date_column]
     if gathered:
         return compressed(rows).partitionBy(folders)
     packing = TextPacking(rows.drop(date_column).schema)
-    dealt = rows.select(date_column, *packing.columns()).hint("rebalance", date_column)
+    packed = rows.select(date_column, *packing.columns())
+    dealt = packed.hint("rebalance", date_column) if shuffle else packed
     return compressed(packing.unpack(dealt.sortWithinPartitions(folders))).partitionBy(folders)

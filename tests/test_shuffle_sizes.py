@@ -9,6 +9,8 @@ import pytest
 from porchlight.operators import date_slices
 from porchlight.plans.history import changes, cleanup
 from porchlight.plans.ingest.dump import DUMP_MEMBERS, import_dump
+from porchlight.session import temporary_settings
+from porchlight.sinks import dated
 from porchlight.sinks.compaction import compact
 from porchlight.sinks.dated import ingest_append
 from porchlight.sinks.named_loads import NamedLoad
@@ -121,3 +123,35 @@ def test_two_loads_and_a_withdrawal_shuffle_only_the_packed_loads(spark, sightin
     assert costs["shuffled"] == costs["written"] == 2 * len(sightings)
     assert costs["shuffled_bytes"] < 1.3 * plain_bytes
     assert_rows(LISTING_HISTORY.read(spark, str(tmp_path)), sightings)
+
+
+@pytest.fixture
+def large_source(monkeypatch):
+    """Lets the sightings count as a large source, of which half a day fills a file."""
+    monkeypatch.setattr(dated, "_SMALL_SOURCE_BYTES", 0, raising=False)
+    monkeypatch.setattr(dated, "_FILE_ROWS", 500, raising=False)
+
+
+def test_loads_of_a_large_source_shuffle_only_its_date_counts(spark, sightings, history, tmp_path, large_source):
+    with measured(spark) as costs:
+        for name in ("first", "rerun"):
+            NamedLoad(spark, str(tmp_path), name).append(history)
+        NamedLoad(spark, str(tmp_path), "rerun").withdraw()
+    assert costs["written"] == 2 * len(sightings)
+    assert costs["shuffled"] < 50
+    assert len(list(tmp_path.glob("ingest_date=*/*.parquet"))) == 3
+    assert_rows(LISTING_HISTORY.read(spark, str(tmp_path)), sightings)
+
+
+def test_a_load_gathers_dates_that_are_scattered_over_its_source(spark, sightings, history, tmp_path, large_source):
+    history.repartition(8).write.parquet(f"{tmp_path}/source")
+    with temporary_settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        NamedLoad(spark, f"{tmp_path}/table", "first").append(LISTING_HISTORY.read(spark, f"{tmp_path}/source"))
+    assert len(list(tmp_path.glob("table/ingest_date=*/*.parquet"))) == 3
+    assert_rows(LISTING_HISTORY.read(spark, f"{tmp_path}/table"), sightings)
+
+
+def test_a_load_computes_joined_rows_once(spark, sightings, history, tmp_path, large_source):
+    with measured(spark) as costs:
+        NamedLoad(spark, str(tmp_path), "first").append(history.crossJoin(spark.sql("VALUES (1), (2)")))
+    assert (costs["read"], costs["written"]) == (len(sightings), 2 * len(sightings))
